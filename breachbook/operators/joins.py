@@ -8,10 +8,12 @@ from pyspark.sql.types import StringType
 
 from breachbook.functions.arithmetic import sum_or_zero
 from breachbook.operators.frequent import hash_cell, heavy_cells
-from breachbook.session import shuffle_partitions
+from breachbook.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
+# A hot key is split finer than a task's share, since some of its parts land in the same task.
+_SALTS_PER_TASK = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -46,20 +48,33 @@ def join_on_labels(
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Do an inner, left, semi or anti join of a large table, in which one key may be hot.
-
-    A lookup table that measures small is broadcast. Otherwise each key with more than one task's
-    share of the facts is salted by the column `spread_by`, which must vary within a key, and only
-    the lookup rows that those keys need are copied.
-    """
+    """Join a large table to a lookup table: by broadcast if that measures small, else salted."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how)
+
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
+    """Do an inner, left, semi or anti join of two large tables, when keys of `facts` may be hot.
+
+    Each key with more than one task's share of the facts is split by the column `spread_by`, which
+    must vary within a key. Only the lookup rows that those keys need are copied. If a table with
+    the same keys is cheaper to scan than `facts`, name it in `measured_on`.
+    """
     tasks = shuffle_partitions(facts.sparkSession)
-    hot = heavy_cells(facts, keys, tasks).select(
-        "_cell", F.ceil(F.col("_cell_rows") * tasks / F.col("_all_rows")).alias("_salts")
+    hot = materialize(
+        heavy_cells(facts if measured_on is None else measured_on, keys, tasks).select(
+            "_cell", F.ceil(F.col("_cell_rows") * tasks / F.col("_all_rows")).alias("_salts")
+        )
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce(F.col("_salts") * _SALTS_PER_TASK, F.lit(1))
 
     def with_salts(df: DataFrame) -> DataFrame:
         return df.withColumn("_cell", hash_cell(keys, tasks)).join(F.broadcast(hot), "_cell", "left")

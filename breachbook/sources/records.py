@@ -4,7 +4,7 @@ A record has ten or more fields, of which year, loss, user count and hours are v
 line names the first and the third field. Every other line is bad.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,9 +101,10 @@ def is_bad_line() -> Column:
     return F.col("reason").isNotNull()
 
 
-def records_of(classified: DataFrame) -> DataFrame:
-    """Keep the records among classified lines: their origin and the ten typed fields."""
-    return classified.where("is_record").select(*origin_columns(classified), *INCIDENT_FIELDS)
+def records_of(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keep the records among classified lines: their origin, the ten typed fields and `keep`."""
+    records = classified.where("is_record")
+    return records.select(*origin_columns(classified), *INCIDENT_FIELDS, *keep)
 
 
 def bad_lines_of(classified: DataFrame) -> DataFrame:

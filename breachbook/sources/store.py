@@ -111,13 +111,17 @@ class Store:
         if not draft.rename_to_new(self._record(number)):
             raise ConcurrentWriteError(f"another run has written to {self.root}")
 
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, in a commit of its own, and read them back."""
+        with self.commit() as commit:
+            return commit.replace(table, rows)
+
     def compact(self, max_upserts: int = MAX_PENDING_UPSERTS) -> None:
         """Rewrite the tables with more than `max_upserts` upserts, to keep reading them cheap."""
         self._catch_up()
         for table, versions in list(self._live.items()):
             if versions[-1].keys and len(versions) - 1 > max_upserts:
-                with self.commit() as commit:
-                    commit.replace(table, self.read(table))
+                self.replace(table, self.read(table))
 
     def _record(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{number:08d}.json")
