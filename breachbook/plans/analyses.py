@@ -66,10 +66,7 @@ OCCURRENCES = Measure("occurrences", "matches", F.sum)
 
 @dataclass
 class Analysis:
-    """A summary to compute, the step that answers from it, and the columns of the answer.
-
-    `from_summary` also keeps the exact totals behind its means, from which reports are rounded.
-    """
+    """A summary to compute, the step that answers from it, and the columns of the answer."""
 
     keys: Sequence[str]
     measures: Sequence[Measure]
@@ -88,8 +85,12 @@ class Analysis:
             drop_nulls(incidents, needed), self.keys, {"incident_count": F.count("*"), **aggregates}
         )
 
+    def details(self, incidents: DataFrame, **options) -> DataFrame:
+        """Give the answer with the exact totals behind its means, from which reports round."""
+        return self.from_summary(self.summarize(incidents), **options)
+
     def __call__(self, incidents: DataFrame, **options) -> DataFrame:
-        return self.from_summary(self.summarize(incidents), **options).select(*self.columns)
+        return self.details(incidents, **options).select(*self.columns)
 
 
 def analysis(

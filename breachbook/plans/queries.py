@@ -180,7 +180,7 @@ def input_policy_audit(spark: SparkSession, source: str) -> DataFrame:
 def _publish_archive_report(
     job: jobs.ReportJob, incidents: DataFrame, output: str | None, decimal_mark: str
 ) -> DataFrame:
-    result = job.analysis.from_summary(job.analysis.summarize(incidents), **job.options)
+    result = job.analysis.details(incidents, **job.options)
     report = materialize(job.layout.render(result, decimal_mark=decimal_mark))
     sink_text_report(report, output, order=job.layout.order)
     return report

@@ -28,6 +28,18 @@ def count_labels(incidents: DataFrame, columns: Sequence[str] = LABEL_FIELDS) ->
     return group_count(unpivot_cells(incidents, columns), ["field_name", "label"])
 
 
+def common_labels(
+    incidents: DataFrame, columns: Sequence[str], one_in: int
+) -> dict[str, list[str]]:
+    """List, per column, the non-empty labels of at least one in `one_in` incidents, sorted.
+
+    A column can't have more than `one_in` of them, however long its tail of rare labels is.
+    """
+    is_common = F.col("incident_count") * one_in >= incidents.agg(F.count("*")).scalar()
+    rows = count_labels(incidents, columns).where(is_common & (F.col("label") != "")).collect()
+    return {name: sorted(row.label for row in rows if row.field_name == name) for name in columns}
+
+
 def commonest_label() -> Column:
     """Aggregate over counted labels: the most frequent one, ties to the smallest."""
     return F.min(F.struct(-F.col("incident_count"), "label"))["label"]
