@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from breachbook.functions.arithmetic import sum_losses
 from breachbook.session import run_together
 from breachbook.sources.records import bad_lines_of, classify_lines, records_of
-from breachbook.sources.store import Commit
+from breachbook.sources.store import Commit, Store
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -25,3 +27,13 @@ def load_lines(commit: Commit, lines: DataFrame, append: bool = False) -> None:
         partial(write, RECORDS, records_of(classified), partition_by="year"),
         partial(write, QUARANTINE, bad_lines_of(classified)),
     )
+
+
+def describe_loaded_files(store: Store) -> DataFrame:
+    """Count each file's stored records and quarantined lines, and total the records' losses."""
+    rows = store.read(RECORDS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
+    return rows.groupBy("file_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("record_count"),
+        F.count("reason").alias("bad_count"),
+        sum_losses().alias("total_loss"),
+    )

@@ -42,7 +42,8 @@ def association_rules(
         raise ValueError(f"one_in must lie between 1 and {_MAX_CODE}, not {one_in}")
     total = incidents.count()
     min_count = -(-total // one_in)
-    labels = common_labels(incidents, _COLUMNS, one_in)
+    common = common_labels(incidents, _COLUMNS, one_in)
+    labels = {name: [label for label in common[name] if label] for name in _COLUMNS}
     itemsets = _frequent_itemsets(evaluate_once(incidents, {"items": _encode(labels)}), min_count)
 
     whole, item = F.col("items"), F.col("consequent")

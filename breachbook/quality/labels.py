@@ -31,13 +31,14 @@ def count_labels(incidents: DataFrame, columns: Sequence[str] = LABEL_FIELDS) ->
 def common_labels(
     incidents: DataFrame, columns: Sequence[str], one_in: int
 ) -> dict[str, list[str]]:
-    """List, per column, the non-empty labels of at least one in `one_in` incidents, sorted.
+    """List, per column, the labels of at least one in `one_in` incidents, commonest first.
 
     A column can't have more than `one_in` of them, however long its tail of rare labels is.
     """
     is_common = F.col("incident_count") * one_in >= incidents.agg(F.count("*")).scalar()
-    rows = count_labels(incidents, columns).where(is_common & (F.col("label") != "")).collect()
-    return {name: sorted(row.label for row in rows if row.field_name == name) for name in columns}
+    rows = count_labels(incidents, columns).where(is_common).collect()
+    rows.sort(key=lambda row: (-row.incident_count, row.label))
+    return {name: [row.label for row in rows if row.field_name == name] for name in columns}
 
 
 def commonest_label() -> Column:

@@ -2,7 +2,7 @@
 
 Each write goes to a new folder, `<root>/<table>/version=<id>`. A small file under
 `<root>/_commits`, created last, makes the folders of one commit visible. A run that stops half way
-therefore leaves the last complete output in place, and a labelled commit is never applied twice.
+therefore leaves the last complete output in place, and a labelled commit need not be made twice.
 
 Replacing a table supersedes its earlier versions without deleting them, so running readers are
 safe. `Store.superseded_folders` lists what a retention policy may remove.
@@ -12,90 +12,130 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from typing import Literal
+from dataclasses import asdict
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from breachbook.errors import ConcurrentWriteError, OutputExistsError
-from breachbook.operators.joins import join_on_labels
-from breachbook.operators.ranking import first_per_group
 from breachbook.session import new_work_folder
 from breachbook.sources.filesystem import OwnFolder, SharedPath
+from breachbook.sources.versions import DELETED, Version, VersionedTables
 
 SaveMode = Literal["overwrite", "errorifexists"]
 
 # Upserts that a table may gather before `Store.compact` folds them into one version.
 MAX_PENDING_UPSERTS = 16
 
+# Only the CSV writer can start every file with a header. Given one column without line ends, these
+# options leave it nothing to trim, quote or escape.
+_VERBATIM_CSV = {
+    "header": True,
+    "sep": "\r",
+    "comment": "\r",
+    "lineSep": "\n",
+    "escapeQuotes": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-@dataclass(frozen=True)
-class _Version:
-    """One written folder of a table, and what it does to the folders before it."""
 
-    table: str
-    id: str
-    schema: dict | None = None
-    replaces_all: bool = False
-    partition_by: str | None = None
-    replaces_partitions: list = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+class Commit(VersionedTables):
+    """The writes of one commit, at most one per table. Reading a commit includes its own writes.
 
+    Each table write returns the rows it was given, read back from where they are now stored.
+    """
+
+    def __init__(self, store: "Store", commit_id: str):
+        super().__init__(store.spark, store.root)
+        self.id = commit_id
+        self.written: list[Version] = []
+        self._before = list(store.history())
+        self._folders: list[OwnFolder] = []
+
+    def history(self) -> list[Version]:
+        return self._before + self.written
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table."""
+        return self._write(table, rows, replaces_all=True, partition_by=partition_by)
+
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add `rows` to the table."""
+        return self._write(table, rows, partition_by=partition_by)
 
-class Store:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, partitions: Sequence[int | str]
+    ) -> DataFrame:
+        """Empty the named partitions and add `rows`; the files of the others stay as they are."""
+        return self._write(
+            table, rows, partition_by=partition_by, replaces_partitions=list(partitions)
+        )
+
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
+    ) -> DataFrame:
+        """Insert or replace one row per key, or remove the key where `delete` holds."""
+        if delete is not None:
+            rows = rows.withColumn(DELETED, F.when(delete, True))
+        return self._write(table, rows, keys=list(keys))
+
+    def replace_text(self, table: str, lines: DataFrame, header: str | None = None) -> None:
+        """Make a one-column table the lines of a UTF-8 text folder, unquoted and unescaped.
+
+        With a `header`, each file starts with it; lines must then be single and not empty.
+        """
+        folder = self.replace_folder(table)
+        if header is None:
+            lines.write.mode("append").text(folder)
+        else:
+            lines.toDF(header).write.mode("append").options(**_VERBATIM_CSV).csv(folder)
+
+    def replace_folder(self, table: str) -> str:
+        """Give a new, empty folder for the caller to fill, to be found with `folder(table)`."""
+        return self._new_folder(Version(table, self.id, replaces_all=True))
+
+    def discard(self) -> None:
+        """Remove the folders that this commit has created."""
+        for folder in self._folders:
+            folder.discard()
+
+    def _new_folder(self, version: Version) -> str:
+        self._folders.append(OwnFolder(self.spark, self._folder(version)))
+        self.written.append(version)
+        return self._folder(version)
+
+    def _write(self, table: str, rows: DataFrame, **effect) -> DataFrame:
+        version = Version(table, self.id, rows.drop(DELETED).schema.jsonValue(), **effect)
+        rows.write.parquet(self._new_folder(version), "append", partitionBy=version.partition_by)
+        return self._resolve([version])
+
+
+class Store(VersionedTables):
     """The tables under one output folder. Many may read it, but only one run may write at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self._labels: list[str | None] = []
-        self._live: dict[str, list[_Version]] = {}
-        self._superseded: list[_Version] = []
+        self._history: list[Version] = []
+
+    def history(self) -> list[Version]:
+        self._catch_up()
+        return self._history
 
     def has_commit(self, label: str) -> bool:
-        """Tell whether the commit with this label has been made, so that it can be skipped."""
+        """Tell whether a commit with this label has been made."""
         self._catch_up()
         return label in self._labels
 
     def last_label(self) -> str | None:
-        """Give the label of the newest commit, if there is one."""
+        """Give the label of the newest commit, if it has one."""
         self._catch_up()
         return self._labels[-1] if self._labels else None
 
-    def has_table(self, table: str) -> bool:
-        self._catch_up()
-        return table in self._live
-
-    def folder(self, table: str) -> str:
-        """Give the folder of a table's newest version, such as the files of a text report."""
-        return self._folder(self._versions(table)[-1])
-
-    def superseded_folders(self) -> list[str]:
-        """List the folders that newer versions have replaced entirely."""
-        self._catch_up()
-        return [self._folder(version) for version in self._superseded]
-
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """Read a table as of the last commit. Until it is first written, it is an empty `like`."""
-        if like is not None and not self.has_table(table):
-            return like.limit(0)
-        base, *later = versions = self._versions(table)
-        columns = StructType.fromJson(base.schema).names
-        keys = versions[-1].keys
-        if keys and later:
-            # Only the upserts are ranked. The base is not shuffled while they are few.
-            upserts = self._scan(later)
-            newest = first_per_group(upserts, keys, [F.desc("version")]) if later[1:] else upserts
-            rows = join_on_labels(self._scan([base]), upserts.select(*keys), keys, "anti")
-            rows = rows.unionByName(newest)
-        else:
-            rows = self._scan(versions)
-        return (rows.where(F.col("_deleted").isNull()) if keys else rows).select(*columns)
-
     @contextmanager
-    def commit(self, label: str | None = None) -> Iterator["Commit"]:
+    def commit(self, label: str | None = None) -> Iterator[Commit]:
         """Gather writes, and publish them all when the block ends. An error discards them."""
         self._catch_up()
         number = len(self._labels) + 1
@@ -105,7 +145,7 @@ class Store:
         except Exception:
             commit.discard()
             raise
-        record = {"label": label, "versions": [asdict(version) for version in commit.versions]}
+        record = {"label": label, "versions": [asdict(version) for version in commit.written]}
         draft = SharedPath(self.spark, f"{self.root}/_commits/{commit.id}.draft")
         draft.write_new_text(json.dumps(record))
         if not draft.rename_to_new(self._record(number)):
@@ -118,9 +158,9 @@ class Store:
 
     def compact(self, max_upserts: int = MAX_PENDING_UPSERTS) -> None:
         """Rewrite the tables with more than `max_upserts` upserts, to keep reading them cheap."""
-        self._catch_up()
-        for table, versions in list(self._live.items()):
-            if versions[-1].keys and len(versions) - 1 > max_upserts:
+        for table in self.tables():
+            _, *later = self._live_versions(table)
+            if len(later) > max_upserts and later[-1].keys:
                 self.replace(table, self.read(table))
 
     def _record(self, number: int) -> SharedPath:
@@ -130,95 +170,7 @@ class Store:
         while (path := self._record(len(self._labels) + 1)).exists():
             record = json.loads(path.read_text())
             self._labels.append(record["label"])
-            for version in (_Version(**entry) for entry in record["versions"]):
-                if version.replaces_all:
-                    self._superseded += self._live.pop(version.table, [])
-                self._live.setdefault(version.table, []).append(version)
-
-    def _versions(self, table: str) -> list[_Version]:
-        if not self.has_table(table):
-            raise FileNotFoundError(f"{self.root} holds no table named {table}")
-        return self._live[table]
-
-    def _folder(self, version: _Version) -> str:
-        return f"{self.root}/{version.table}/version={version.id}"
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[0].schema)
-        reader = self.spark.read.schema(schema.add("_deleted", "boolean").add("version", "string"))
-        reader = reader.option("basePath", f"{self.root}/{versions[0].table}")
-        rows = reader.parquet(*map(self._folder, versions))
-        for version in versions[1:]:
-            if version.replaces_partitions:
-                replaced = F.col(version.partition_by).isin(version.replaces_partitions)
-                rows = rows.where(~replaced.eqNullSafe(True) | (F.col("version") >= version.id))
-        return rows
-
-
-class Commit:
-    """The writes of one commit, at most one per table. Each returns the rows as they were stored."""
-
-    def __init__(self, store: Store, commit_id: str):
-        self.id = commit_id
-        self.versions: list[_Version] = []
-        self._store = store
-        self._folders: list[OwnFolder] = []
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table."""
-        return self._write(table, rows, replaces_all=True, partition_by=partition_by)
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add `rows` to the table."""
-        return self._write(table, rows, partition_by=partition_by)
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, partitions: Sequence[int | str]
-    ) -> DataFrame:
-        """Empty the named partitions and add `rows`; the files of the others stay as they are."""
-        return self._write(
-            table, rows, partition_by=partition_by, replaces_partitions=list(partitions)
-        )
-
-    def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
-    ) -> DataFrame:
-        """Insert or replace one row per key, or remove the key where `delete` holds."""
-        if delete is not None:
-            rows = rows.withColumn("_deleted", F.when(delete, True))
-        return self._write(table, rows, keys=list(keys))
-
-    def replace_text(self, table: str, lines: DataFrame, header: str | None = None) -> None:
-        """Make a one-column table the lines of a UTF-8 text folder, unquoted and unescaped.
-
-        With a `header`, each file starts with that line, and no line may be empty.
-        """
-        folder = self._new_folder(_Version(table, self.id, replaces_all=True))
-        if header is None:
-            lines.write.mode("append").text(folder)
-        else:
-            # Only the CSV writer can start each file with a line; these options make it literal.
-            literal = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-            lines.toDF(header).write.mode("append").csv(
-                folder, header=True, sep="\r", lineSep="\n", quote="\n", escapeQuotes=False, **literal
-            )
-
-    def discard(self) -> None:
-        """Remove the folders that this commit has created."""
-        for folder in self._folders:
-            folder.discard()
-
-    def _new_folder(self, version: _Version) -> str:
-        folder = self._store._folder(version)
-        self._folders.append(OwnFolder(self._store.spark, folder))
-        self.versions.append(version)
-        return folder
-
-    def _write(self, table: str, rows: DataFrame, **effect) -> DataFrame:
-        schema = StructType([column for column in rows.schema if column.name != "_deleted"])
-        version = _Version(table, self.id, schema.jsonValue(), **effect)
-        rows.write.parquet(self._new_folder(version), "append", partitionBy=version.partition_by)
-        return self._store._scan([version]).select(*schema.names)
+            self._history += [Version(**entry) for entry in record["versions"]]
 
 
 def open_output(spark: SparkSession, output: str | None, mode: SaveMode = "overwrite") -> Store:
@@ -226,8 +178,8 @@ def open_output(spark: SparkSession, output: str | None, mode: SaveMode = "overw
 
     With the mode "errorifexists", an existing folder fails the job before anything is changed.
     """
-    if mode not in ("overwrite", "errorifexists"):
-        raise ValueError(f"mode must be 'overwrite' or 'errorifexists', not {mode!r}")
+    if mode not in get_args(SaveMode):
+        raise ValueError(f"mode must be one of {get_args(SaveMode)}, not {mode!r}")
     if output is None:
         return Store(spark, new_work_folder(spark))
     if mode == "errorifexists" and SharedPath(spark, output).exists():

@@ -1,0 +1,99 @@
+"""Read a table that is spread over the folders which successive commits have written."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from breachbook.operators.joins import join_on_labels
+from breachbook.operators.ranking import first_per_group
+
+# The column that marks an upserted key as removed.
+DELETED = "_deleted"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One written folder of a table, and what it replaces: everything, partitions, keys or nothing."""
+
+    table: str
+    id: str
+    schema: dict | None = None
+    partition_by: str | None = None
+    replaces_all: bool = False
+    replaces_partitions: list[int | str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+
+class VersionedTables(ABC):
+    """The reading side of an output folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @abstractmethod
+    def history(self) -> list[Version]:
+        """List the versions of all tables, oldest first."""
+
+    def tables(self) -> list[str]:
+        return sorted({version.table for version in self.history()})
+
+    def has_table(self, table: str) -> bool:
+        return table in self.tables()
+
+    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
+        """Read a table as it stands now. Until it is first written, it is an empty `like`."""
+        if like is not None and not self.has_table(table):
+            return like.limit(0)
+        return self._resolve(self._live_versions(table))
+
+    def folder(self, table: str) -> str:
+        """Give the folder of a table's newest version, such as the files of a text report."""
+        return self._folder(self._live_versions(table)[-1])
+
+    def superseded_folders(self) -> list[str]:
+        """List the folders that newer versions have replaced entirely."""
+        live = {self._folder(each) for table in self.tables() for each in self._live_versions(table)}
+        return [folder for folder in map(self._folder, self.history()) if folder not in live]
+
+    def _folder(self, version: Version) -> str:
+        return f"{self.root}/{version.table}/version={version.id}"
+
+    def _live_versions(self, table: str) -> list[Version]:
+        versions = [version for version in self.history() if version.table == table]
+        if not versions:
+            raise FileNotFoundError(f"{self.root} holds no table named {table}")
+        fresh_starts = [index for index, version in enumerate(versions) if version.replaces_all]
+        return versions[max(fresh_starts, default=0) :]
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        base, *later = versions
+        keys = versions[-1].keys
+        if keys and later:
+            # Only the upserts are ranked. The base isn't shuffled while they are few.
+            upserts = self._scan(later)
+            newest = first_per_group(upserts, keys, [F.desc("version")]) if later[1:] else upserts
+            unchanged = join_on_labels(self._scan([base]), upserts.select(*keys), keys, "anti")
+            rows = unchanged.unionByName(newest)
+        else:
+            rows = self._scan(versions)
+        if keys:
+            rows = rows.where(F.col(DELETED).isNull())
+        return rows.select(*StructType.fromJson(base.schema).names)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        first, *later = versions
+        schema = StructType.fromJson(first.schema).add(DELETED, "boolean").add("version", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{first.table}")
+        rows = reader.parquet(*map(self._folder, versions))
+        replaced_in = {value: each.id for each in later for value in each.replaces_partitions}
+        if replaced_in:
+            # This tests partition columns only, so the replaced files are never opened.
+            valid_from = F.create_map(*(F.lit(part) for entry in replaced_in.items() for part in entry))
+            oldest = F.try_element_at(valid_from, F.col(first.partition_by))
+            rows = rows.where(oldest.isNull() | (F.col("version") >= oldest))
+        return rows
