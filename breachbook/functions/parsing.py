@@ -3,6 +3,9 @@
 Parsers give null for anything they don't accept, whether or not the session is in ANSI mode.
 """
 
+import re
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,9 +16,12 @@ from breachbook.schema import LOSS_TYPE
 NUMBER_DIGITS = 15
 
 _PADDING = r"[\x00-\x20]"
+_UNPADDED = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PLAIN_NUMBER = rf"-?[0-9]{{1,{NUMBER_DIGITS}}}+(?:\.[0-9]*+)?+"
+# Zero times a power of ten, or an exponent so low that a decimal would take ages to spell it out.
+_VANISHING = r"\A[^1-9]*[eE]|[eE]-0*+[0-9]{6}"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
@@ -57,13 +63,17 @@ def unquote_field(field: Column) -> Column:
 def trim_field(field: Column) -> Column:
     """Strip characters up to U+0020 from both ends; no-break spaces and byte order marks stay."""
     is_bare = (field >= "!") & (F.substring(field.cast("binary"), -1, 1) >= F.lit(b"!"))
-    padding = rf"\A{_PADDING}++|(?<!{_PADDING}){_PADDING}++\z"
-    return F.when(is_bare, field).otherwise(F.regexp_replace(field, padding, ""))
+    return F.when(is_bare, field).otherwise(F.regexp_extract(field, _UNPADDED, 0))
+
+
+def trims_to(field: Column, text: str) -> Column:
+    """Whether a field equals `text` once trimmed, without building the trimmed field."""
+    return field.contains(text) & _is_all(field, re.escape(text), padded=True)
 
 
 def parse_label(field: Column) -> Column:
     """Read a label: trimmed, and null if nothing is left."""
-    return F.when((field >= "!") | ~_is_all(field, "", padded=True), trim_field(field))
+    return F.when((field >= "!") | ~trims_to(field, ""), trim_field(field))
 
 
 def parse_integer(field: Column, padded: bool = True) -> Column:
@@ -78,16 +88,15 @@ def parse_number(field: Column, scale: int = 15) -> Column:
     """
     number_type = DecimalType(NUMBER_DIGITS + 1 + scale, scale)
     number = field.try_cast(number_type)
-
-    # A double sizes up the unusual spellings first, as a decimal would spell out 1e-999999999.
-    # It rounds a long run of nines up to the limit, which the leading digit gives away.
-    size = F.abs(field.try_cast("double"))
-    limit = 10.0**NUMBER_DIGITS
-    in_range = (size < limit) | ((size == limit) & field.rlike(r"\A[^1-9]*+9"))
-    unusual = F.when(size < 10.0 ** -(scale + 1), F.lit(0).cast(number_type)).when(in_range, number)
-
-    return F.when(_is_all(field, _PLAIN_NUMBER), number).when(
-        _is_all(field, _NUMBER, padded=True), unusual
+    # A run of nines can be rounded up to the limit, although it is below it.
+    limit = Decimal(10**NUMBER_DIGITS)
+    just_below = Decimal(f"{'9' * NUMBER_DIGITS}.{'9' * scale}")
+    greatest = F.when(field.rlike(r"\A[^1-9]*+9"), limit).otherwise(just_below)
+    return (
+        F.when(_is_all(field, _PLAIN_NUMBER), number)
+        .when(~_is_all(field, _NUMBER, padded=True), None)
+        .when(field.rlike(_VANISHING), F.lit(0).cast(number_type))
+        .when(F.abs(number) <= greatest, number)
     )
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.operators.aggregates import group_summary
+from breachbook.operators.filters import drop_nulls
+from breachbook.plans.analyses import Measure
 from breachbook.plans.jobs import ReportJob
 from breachbook.session import materialize
-from breachbook.sources.policies import FATAL, USED, VERDICTS, Field, read_fields
+from breachbook.sources.policies import FATAL, USED, VERDICTS, read_fields
 from breachbook.sources.records import origin_columns
 
 
@@ -23,59 +25,61 @@ def _judge(lines: DataFrame, jobs: Sequence[ReportJob]) -> DataFrame:
     return parsed.withColumns({job.name: job.policy.verdict() for job in jobs})
 
 
-def _summary_fields(job: ReportJob) -> dict[str, Field]:
-    """Map each column of a job's summary to the reading of a field that it comes from."""
-    readings = {field.name: field for field in job.policy.fields}
-    keys = {key: readings[key] for key in job.analysis.keys}
-    return keys | {measure.name: readings[measure.field] for measure in job.analysis.measures}
-
-
-def _slot(job: ReportJob, column: str) -> str:
-    """Name the shared column for a summary column. A year is text to one job, a number to another."""
-    return f"{column}_{_summary_fields(job)[column].kind}"
+def _measure_slots(job: ReportJob) -> dict[str, Measure]:
+    """Name the shared column of each measure. Hours are whole to most jobs, fractional to one."""
+    measures = job.analysis.measures
+    return {f"{each.name}_{job.policy.field(each.field).kind}": each for each in measures}
 
 
 class SharedScan:
     """The summaries and the quarantined lines of several jobs, computed together and checkpointed."""
 
     def __init__(self, lines: DataFrame, jobs: Sequence[ReportJob]):
+        self._jobs = list(jobs)
+        self._keys = [f"key_{index}" for index in range(max(len(job.analysis.keys) for job in jobs))]
+        self._measures = {slot: each for job in jobs for slot, each in _measure_slots(job).items()}
         quarantines = any(job.policy.quarantines for job in jobs)
         self._line_columns = [*origin_columns(lines), "line"] if quarantines else []
-        keys = sorted({_slot(job, key) for job in jobs for key in job.analysis.keys})
-        measures = {_slot(job, each.name): each for job in jobs for each in job.analysis.measures}
 
-        entries = F.array(*(self._entry(job, [*keys, *measures]) for job in jobs))
-        counted = _judge(lines, jobs).select(F.inline(entries))
-        counted = counted.where(F.col("verdict").isin(USED, FATAL))
-        aggregates = {slot: measure.aggregate(F.col(slot)) for slot, measure in measures.items()}
+        entries = _judge(lines, jobs).select(F.inline(F.array(*map(self._entry, jobs))))
+        aggregates = {slot: each.aggregate(F.col(slot)) for slot, each in self._measures.items()}
         self._groups = materialize(
             group_summary(
-                counted,
-                ["job", "verdict", *keys, *self._line_columns],
+                drop_nulls(entries, ["is_fatal"]),
+                ["job", "is_fatal", *self._keys, *self._line_columns],
                 {"incident_count": F.count("*"), **aggregates},
             )
         )
 
     def summary(self, job: ReportJob) -> DataFrame:
         """Give the summary that the job's analysis answers from."""
-        columns = [F.col(_slot(job, name)).alias(name) for name in _summary_fields(job)]
-        return self._rows(job, USED).select(*columns, "incident_count")
+        keys = [
+            F.col(slot).try_cast("int" if job.policy.field(key).kind == "integer" else "string").alias(key)
+            for slot, key in zip(self._keys, job.analysis.keys)
+        ]
+        measures = [F.col(slot).alias(each.name) for slot, each in _measure_slots(job).items()]
+        return self._rows(job, is_fatal=False).select(*keys, "incident_count", *measures)
 
     def quarantined(self, job: ReportJob) -> DataFrame:
         """Give the lines that are fatal to the job, with their file and offset."""
-        return self._rows(job, FATAL).select(*self._line_columns)
-
-    def _rows(self, job: ReportJob, verdict: str) -> DataFrame:
-        return self._groups.where((F.col("job") == job.name) & (F.col("verdict") == verdict))
-
-    def _entry(self, job: ReportJob, slots: Sequence[str]) -> Column:
-        verdict = F.col(job.name)
-        filled = {_slot(job, name): field.column for name, field in _summary_fields(job).items()}
+        return self._rows(job, is_fatal=True).select(*self._line_columns)
+
+    def _rows(self, job: ReportJob, is_fatal: bool) -> DataFrame:
+        is_own = F.col("job") == self._jobs.index(job)
+        return self._groups.where(is_own & (F.col("is_fatal") == is_fatal))
+
+    def _entry(self, job: ReportJob) -> Column:
+        """Say what a judged line adds to a job; `is_fatal` is null if it adds nothing."""
+        fields = dict(zip(self._keys, job.analysis.keys))
+        fields |= {slot: each.field for slot, each in _measure_slots(job).items()}
+        values = {slot: F.col(job.policy.field(name).column) for slot, name in fields.items()}
+        nothing, is_fatal = F.lit(None), F.col(job.name) == FATAL
         return F.struct(
-            F.lit(job.name).alias("job"),
-            verdict.alias("verdict"),
-            *((F.col(filled[slot]) if slot in filled else F.lit(None)).alias(slot) for slot in slots),
-            *(F.when(verdict == FATAL, F.col(name)).alias(name) for name in self._line_columns),
+            F.lit(self._jobs.index(job)).alias("job"),
+            F.when(F.col(job.name) == USED, False).when(is_fatal, True).alias("is_fatal"),
+            *(values.get(slot, nothing).cast("string").alias(slot) for slot in self._keys),
+            *(values.get(slot, nothing).alias(slot) for slot in self._measures),
+            *(F.when(is_fatal, F.col(name)).alias(name) for name in self._line_columns),
         )
 
 

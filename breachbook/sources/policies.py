@@ -18,6 +18,7 @@ from breachbook.functions.parsing import (
     parse_number,
     split_fields,
     trim_field,
+    trims_to,
 )
 from breachbook.operators.filters import evaluate_once
 from breachbook.schema import ATTACK_TYPE_HEADING, COUNTRY_HEADING, FIELD_POSITIONS
@@ -91,7 +92,7 @@ def mentions_heading() -> Column:
 
 def labelled_as_heading() -> Column:
     """Header rule: any line whose trimmed third field is "Attack Type"."""
-    return trim_field(raw_field("attack_type")) == ATTACK_TYPE_HEADING
+    return trims_to(raw_field("attack_type"), ATTACK_TYPE_HEADING)
 
 
 def no_line() -> Column:
@@ -118,6 +119,10 @@ class InputPolicy:
         """Whether a line can be fatal under this policy."""
         return self.on_bad_number == FATAL
 
+    def field(self, name: str) -> Field:
+        """Give this policy's reading of a field."""
+        return {field.name: field for field in self.fields}[name]
+
     def verdict(self) -> Column:
         """Judge a line that `read_fields` has prepared for this policy."""
         verdict = F.when(self.header(), HEADER)
@@ -148,8 +153,8 @@ def apply_policy(lines: DataFrame, policy: InputPolicy, strict: bool = False) ->
         file = "file_path" if "file_path" in origin else "file_id"
         fault = F.format_string("invalid line in file %s at byte offset %s", file, "byte_offset")
         verdict = F.when(verdict == FATAL, F.raise_error(fault)).otherwise(verdict)
-    judged = evaluate_once(read_fields(lines, [policy]), {"verdict": verdict})
-    values = [F.col(field.column).alias(field.name) for field in policy.fields]
+    values = {field.name: F.col(field.column) for field in policy.fields}
+    judged = evaluate_once(read_fields(lines, [policy]), {"verdict": verdict, **values})
     return judged.where(F.col("verdict") == USED).select(*origin, *values)
 
 

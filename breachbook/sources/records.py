@@ -15,7 +15,7 @@ from breachbook.functions.parsing import (
     parse_label,
     parse_loss,
     split_quoted_fields,
-    trim_field,
+    trims_to,
     unquote_field,
 )
 from breachbook.operators.filters import (
@@ -57,8 +57,8 @@ def origin_columns(lines: DataFrame) -> list[str]:
 
 def is_header_line() -> Column:
     """Header rule: the line contains "Country", and its trimmed third field is "Attack Type"."""
-    attack_type = trim_field(F.get("fields", FIELD_POSITIONS["attack_type"]))
-    return attack_type.eqNullSafe(ATTACK_TYPE_HEADING) & F.col("line").contains(COUNTRY_HEADING)
+    is_heading = trims_to(F.get("fields", FIELD_POSITIONS["attack_type"]), ATTACK_TYPE_HEADING)
+    return is_heading.eqNullSafe(True) & F.col("line").contains(COUNTRY_HEADING)
 
 
 def _with_declared_types(parsed: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     is_record = first_invalid.isNull()
     fault = (
-        F.when(trim_field(F.col("line")) == "", "blank")
+        F.when(trims_to(F.col("line"), ""), "blank")
         .when(F.size("fields") < len(INCIDENT_FIELDS), "short")
         .otherwise(first_invalid)
     )
