@@ -19,18 +19,28 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 T = TypeVar("T")
 
 
-def get_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the session: a local one on `cores` cores, or else the one that the launcher set up."""
+def get_session(
+    cores: int | None = None, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return the session that the launcher set up, or with `cores` a local one with that `memory`.
+
+    The jobs give the same results in any session; these settings only make them faster.
+    """
     chosen = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Loops, micro-batches and report sets run the same generated code many times over.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     if cores is not None:
         chosen |= {
             "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
             "spark.ui.showConsoleProgress": "false",

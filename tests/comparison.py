@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's or with each other, regardless of row order."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from breachbook.schema import TABLE_SCHEMAS
+from breachbook.sql_definitions import sql_definition
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -47,6 +49,16 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def definition_name(job: Callable) -> str:
+    """Name the SQL definition of an entry point."""
+    return f"{job.__module__.split('.')[1]}/{job.__name__}"
+
+
+def assert_matches_definition(actual: DataFrame, job: Callable, data_dir: str | Path) -> None:
+    """Check a result against an entry point's SQL definition over the tables in `data_dir`."""
+    assert_same_rows(actual, run_sql(data_dir, sql_definition(definition_name(job))))
+
+
 def _plain(value: object) -> object:
     return value.timestamp() if hasattr(value, "timestamp") else value
 
