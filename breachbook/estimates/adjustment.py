@@ -13,7 +13,7 @@ from breachbook.functions.arithmetic import ratio
 from breachbook.operators.aggregates import reaggregate
 from breachbook.operators.filters import drop_nulls
 from breachbook.operators.joins import fits_broadcast, salted_join
-from breachbook.session import materialize, stage
+from breachbook.session import materialize
 
 # The factors, in the order in which a sweep updates their effects.
 _FACTORS = ("attack_type", "vulnerability_type", "defense_mechanism")
@@ -69,5 +69,5 @@ def _backfit(cells: DataFrame, overall_mean: float, sweeps: int) -> DataFrame:
             else:
                 joined = salted_join(own_pairs, partners, ["partner"], "level")
             effects = others.unionByName(joined.groupBy("factor", "level").agg(effect.alias("effect")))
-        effects = stage(effects)
+        effects = materialize(effects)
     return effects

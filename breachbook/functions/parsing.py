@@ -107,9 +107,10 @@ def parse_loss(field: Column) -> Column:
 
 def count_cells(line: Column, token: str) -> Column:
     """Count the comma-separated cells of a line that equal `token` exactly."""
-    cells = F.split(line, ",")
-    matches = F.size(cells) - F.size(F.array_remove(cells, token))
-    return F.when(line.contains(token), matches).otherwise(0)
+    if "," in token:
+        return F.lit(0)
+    whole_cell = F.lit(f"(?<![^,]){re.escape(token)}(?![^,])")
+    return F.when(line.contains(token), F.regexp_count(line, whole_cell)).otherwise(0)
 
 
 def breaks_key(label: Column, separator: str) -> Column:

@@ -2,51 +2,71 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from breachbook.operators.frequent import frequent_keys
 from breachbook.operators.ordering import cut_into_slices, scan_in_order
 from breachbook.schema import INCIDENT_FIELDS, RETRACT
+from breachbook.session import shuffle_partitions
 
 HISTORY = "history"
 
+# The order of an incident's entries. The archive row has nulls here, which puts it first.
+_ORDER = ("changed_at", "update_id")
+
 
 def build_history(archive: DataFrame, updates: DataFrame) -> DataFrame:
     """Number each incident's versions and give them `valid_from` and `valid_to`.
 
     The archive row comes first, then the updates by time and id. A retraction only ends the version
-    before it. Updates are cut into ranges of equal size, so an incident that changes all the time
-    is numbered by many tasks.
+    before it. An incident with more than one task's share of the updates is numbered by many tasks;
+    there can't be more such incidents than tasks.
     """
-    order = ["changed_at", "update_id"]
+    archived = archive.withColumnRenamed("reported_at", "valid_from").withColumn("step", F.lit(1))
     changes = updates.select(
         "incident_id",
-        *order,
+        *_ORDER,
         F.col("changed_at").alias("valid_from"),
-        (F.col("change_type") != RETRACT).alias("is_version"),
-        *INCIDENT_FIELDS,
-    )
-    archived = archive.select(
-        "incident_id",
-        F.col("reported_at").alias("valid_from"),
-        F.lit(True).alias("is_version"),
-        F.lit(-1).alias("slice"),
+        (F.col("change_type") != RETRACT).cast("int").alias("step"),
         *INCIDENT_FIELDS,
     )
-    entries = cut_into_slices(changes.distinct(), ["incident_id", *order]).unionByName(
-        archived, allowMissingColumns=True
+    entries = changes.unionByName(archived, allowMissingColumns=True)
+
+    busy = frequent_keys(updates, ["incident_id"], shuffle_partitions(updates.sparkSession))
+    busy_ids = [row.incident_id for row in busy.collect()]
+    is_busy = F.col("incident_id").isin(busy_ids)
+    versions = _versions(_number_in_one_task(entries.where(~is_busy)))
+    if busy_ids:
+        versions = versions.unionByName(_versions(_number_in_slices(entries.where(is_busy))))
+    return versions
+
+
+def _number_in_one_task(entries: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("incident_id").orderBy(*_ORDER)
+    replayed = (F.lag("update_id").over(in_order) == F.col("update_id")).eqNullSafe(True)
+    distinct = entries.withColumn("replayed", replayed).where(~F.col("replayed"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return distinct.withColumns(
+        {"number": F.sum("step").over(so_far), "valid_to": F.lead("changed_at").over(in_order)}
     )
-    numbered = scan_in_order(
-        entries,
+
+
+def _number_in_slices(entries: DataFrame) -> DataFrame:
+    return scan_in_order(
+        cut_into_slices(entries.distinct(), ["incident_id", F.col("update_id").isNotNull(), *_ORDER]),
         ["incident_id"],
-        order,
+        _ORDER,
         F.col("slice"),
-        running={"version_number": F.col("is_version").cast("int")},
+        running={"number": F.col("step")},
         following={"valid_to": F.col("changed_at")},
     )
-    return numbered.where("is_version").select(
+
+
+def _versions(numbered: DataFrame) -> DataFrame:
+    return numbered.where(F.col("step") == 1).select(
         "incident_id",
-        F.col("version_number").cast("int"),
+        F.col("number").cast("int").alias("version_number"),
         "update_id",
         "valid_from",
         "valid_to",

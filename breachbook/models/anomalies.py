@@ -20,7 +20,7 @@ _ONE_IN = 300
 
 def _magnitude(value: Column) -> Column:
     """Bin a value by powers of two, with bins of their own for negative values."""
-    return F.round(F.log2(1 + F.abs(value.cast("double")))).cast("bigint") * 2 + (value < 0).cast("int")
+    return F.floor(F.log2(1 + F.abs(value.cast("double")))) * 2 + (value < 0).cast("int")
 
 
 def score_incidents(incidents: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from breachbook.models.features import fit_label_encoder, with_label_tokens
 from breachbook.operators.aggregates import group_count
 from breachbook.schema import LABEL_FIELDS
 
+PREDICTION_SCHEMA = "incident_id bigint, predicted_source string, confidence double"
+
 _CLUES = [name for name in LABEL_FIELDS if name != "attack_source"]
 
 

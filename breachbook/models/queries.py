@@ -41,6 +41,8 @@ def attribute_attack_source(
 ) -> DataFrame:
     """Suggest the source of unattributed incidents, and of those in the latest years."""
     store, incidents = open_output(spark, output), read_incidents(spark, data_dir)
+    if incidents.isEmpty():
+        return spark.createDataFrame([], attribution.PREDICTION_SCHEMA)
     save_model(store, attribution.fit_source_model(incidents.where(F.col("year") < holdout_from)))
     wanted = incidents.where(~attribution.has_known_source() | (F.col("year") >= holdout_from))
     return attribution.predict_sources(load_model(store), wanted)

@@ -6,7 +6,7 @@ typical incident and not the mean. The normal equations need a single pass over
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ _SIZE_FEATURES = ["log_users", "log_users_squared", "users_unknown", "log_hours"
 
 def fit_hours_model(incidents: DataFrame) -> PipelineModel:
     """Learn resolution time from the six labels of the incidents that have 0 or more hours."""
-    training = incidents.where(F.col("resolution_hours") >= 0)
+    training = _training_rows(incidents, "resolution_hours")
     encoders = [fit_label_encoder(training, LABEL_FIELDS)]
     return _fit(with_label_tokens(training, LABEL_FIELDS), encoders, "resolution_hours")
 
@@ -35,7 +35,7 @@ def predict_hours(model: PipelineModel, incidents: DataFrame) -> DataFrame:
 
 def fit_loss_model(incidents: DataFrame) -> PipelineModel:
     """Learn the loss from the labels, users and hours of the incidents with a loss of 0 or more."""
-    training = incidents.where(F.col("financial_loss") >= 0)
+    training = _training_rows(incidents, "financial_loss")
     encoders = [
         fit_label_encoder(training, LABEL_FIELDS, "labels"),
         VectorAssembler(inputCols=["labels", *_SIZE_FEATURES], outputCol="features"),
@@ -49,6 +49,15 @@ def estimate_losses(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     return scored.select("incident_id", _estimate().alias("estimated_loss"))
 
 
+def _training_rows(incidents: DataFrame, target: str) -> DataFrame:
+    """Keep the incidents with a usable target. Without any, the model learns to answer 0."""
+    usable = incidents.where(F.col(target) >= 0)
+    if not usable.isEmpty():
+        return usable
+    blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in incidents.schema]
+    return incidents.sparkSession.range(1).select(blank).withColumn(target, F.lit(0))
+
+
 def _loss_inputs(incidents: DataFrame) -> DataFrame:
     users = F.log1p(F.greatest("affected_users", F.lit(0)))
     hours = F.log1p(F.greatest("resolution_hours", F.lit(0)))
@@ -58,7 +67,7 @@ def _loss_inputs(incidents: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame, encoders: list[Transformer], target: str) -> PipelineModel:
     encoded = PipelineModel(encoders).transform(training)
-    regression = LinearRegression(solver="normal", regParam=_PENALTY)
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=_PENALTY)
     fitted = regression.fit(encoded.select("features", F.log1p(target).alias("label")))
     return PipelineModel([*encoders, fitted])
 

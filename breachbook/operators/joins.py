@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampType
 
 from breachbook.functions.arithmetic import sum_or_zero
 from breachbook.operators.frequent import hash_cell, heavy_cells
@@ -17,18 +17,21 @@ _SALTS_PER_TASK = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor.
+    """Measure whether a table is small enough to send to every executor.
 
     This runs `df`, so pass a stored or checkpointed table. Nothing fits in a session that has
     broadcast joins turned off.
     """
     if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = F.lit(_BYTES_PER_VALUE * len(df.columns))
-    for field in df.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return df.agg(sum_or_zero(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+    row_bytes = sum(_bytes(df[field.name], field.dataType) for field in df.schema)
+    return df.agg(sum_or_zero(F.lit(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, (NumericType, BooleanType, TimestampType, DateType)):
+        return _BYTES_PER_VALUE
+    return _BYTES_PER_VALUE + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

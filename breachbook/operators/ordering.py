@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from breachbook.functions.arithmetic import ColumnOrName
 from breachbook.operators.ranking import ascending
 from breachbook.session import materialize, shuffle_partitions
 
@@ -24,7 +25,7 @@ def sort_by_composite_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*ascending(keys))
 
 
-def cut_into_slices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cut_into_slices(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """Sort a table into ranges of about equal size, numbered upwards in the column `slice`.
 
     Range bounds come from a sample and differ between runs, so the result is checkpointed.
@@ -87,7 +88,9 @@ def scan_in_order(
         *(F.lead(name).over(group).alias(name) for name in following),
     )
 
-    within = Window.partitionBy("_piece").orderBy(*order)
+    # The join and the window share one shuffle. A hash in front of the key speeds up their sorts.
+    rows, carried = (side.withColumn("_hash", F.xxhash64("_piece")) for side in (rows, carried))
+    within = Window.partitionBy("_hash", "_piece").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     has_next = F.lead(F.lit(True)).over(within)
     sums = {
@@ -98,4 +101,4 @@ def scan_in_order(
         name: F.when(has_next, F.lead(value).over(within)).otherwise(F.col(name))
         for name, value in following.items()
     }
-    return rows.join(carried, "_piece").withColumns(sums | nexts).drop("_piece")
+    return rows.join(carried, ["_hash", "_piece"]).withColumns(sums | nexts).drop("_hash", "_piece")

@@ -33,6 +33,7 @@ MAX_PENDING_UPSERTS = 16
 _VERBATIM_CSV = {
     "header": True,
     "sep": "\r",
+    "quote": "\r",
     "comment": "\r",
     "lineSep": "\n",
     "escapeQuotes": False,

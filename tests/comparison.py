@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,12 @@ def assert_matches_definition(actual: DataFrame, job: Callable, data_dir: str |
     assert_same_rows(actual, run_sql(data_dir, sql_definition(definition_name(job))))
 
 
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 def _plain(value: object) -> object:
     return value.timestamp() if hasattr(value, "timestamp") else value
 

@@ -2,13 +2,18 @@
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from breachbook.schema import TABLE_SCHEMAS
 from breachbook.session import SHARED_FOLDER_SETTING, get_session
+from breachbook.sources.filesystem import SharedPath
+from breachbook.sources.store import Store
 from tests.odd_tables import odd_tables
 from tests.samples import write_tables
 
@@ -20,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.debug.maxToStringFields": "1000",
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -39,7 +46,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
     yield set_option
     for name, value in reversed(changed):
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -67,3 +77,42 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLE_SCHEMAS})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Run a test on the generated tables and on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    """An output folder that doesn't exist yet."""
+    return Store(spark, str(tmp_path / "output"))
+
+
+def _stop_run(run: Callable[[], object], after_commits: int, publish_last: bool) -> None:
+    publish, attempts = SharedPath.rename_to_new, count()
+
+    def publish_or_stop(draft: SharedPath, record: SharedPath) -> bool:
+        if next(attempts) < after_commits:
+            return publish(draft, record)
+        if publish_last:
+            publish(draft, record)
+        raise RuntimeError("the run was stopped")
+
+    with patch.object(SharedPath, "rename_to_new", publish_or_stop):
+        with pytest.raises(Exception, match="the run was stopped"):
+            run()
+
+
+@pytest.fixture
+def stop_before_commit() -> Callable[..., None]:
+    """Stop a run when it has written a commit's files but not published them."""
+    return partial(_stop_run, after_commits=0, publish_last=False)
+
+
+@pytest.fixture
+def stop_after_commit() -> Callable[..., None]:
+    """Stop a run the moment it has published a commit."""
+    return partial(_stop_run, after_commits=0, publish_last=True)

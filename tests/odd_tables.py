@@ -34,6 +34,7 @@ _ODD_LABELS = [
     "#1 %s {0} \\",
     '"Quoted" name',
     "Upper",
+    "Upper (Old)",
     "pasted " * 40,
 ]
 _UNEXPORTABLE_LABELS = ["Vale, Inner", "two\nlines", "carriage\rreturn"]

@@ -34,8 +34,6 @@ def test_no_entry_point_goes_unchecked():
     assert entry_points().keys() - DEFINED.keys() == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_result_matches_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_definition(DEFINED[name](spark, folder), DEFINED[name], folder)
+def test_result_matches_definition(spark, any_dir, name):
+    assert_matches_definition(DEFINED[name](spark, any_dir), DEFINED[name], any_dir)
