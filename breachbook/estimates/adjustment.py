@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from breachbook.functions.arithmetic import ratio
 from breachbook.operators.aggregates import reaggregate
 from breachbook.operators.filters import drop_nulls
-from breachbook.operators.joins import fits_broadcast, salted_join
+from breachbook.operators.joins import fits_broadcast, lookup_join
 from breachbook.session import materialize
 
 # The factors, in the order in which a sweep updates their effects.
@@ -64,10 +64,8 @@ def _backfit(cells: DataFrame, overall_mean: float, sweeps: int) -> DataFrame:
             others = effects.where(F.col("factor") != factor)
             partners = others.select(F.col("level").alias("partner"), "effect")
             own_pairs = pairs.where(F.col("factor") == factor)
-            if are_few:
-                joined = own_pairs.join(F.broadcast(partners), "partner")
-            else:
-                joined = salted_join(own_pairs, partners, ["partner"], "level")
-            effects = others.unionByName(joined.groupBy("factor", "level").agg(effect.alias("effect")))
+            joined = lookup_join(own_pairs, partners, ["partner"], "level", is_small=are_few)
+            updated = joined.groupBy("factor", "level").agg(effect.alias("effect"))
+            effects = others.unionByName(updated)
         effects = materialize(effects)
     return effects

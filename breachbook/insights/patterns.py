@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from breachbook.functions.arithmetic import ratio, ratio_order
 from breachbook.operators.aggregates import grand_total, group_count, group_sum, group_summary
 from breachbook.operators.filters import drop_nulls, filter_groups
-from breachbook.operators.joins import join_on_labels
+from breachbook.operators.joins import join_on_labels, lookup_join
 from breachbook.operators.ranking import argmin_per_group, top_k_per_group
 from breachbook.schema import PATTERN
 from breachbook.session import materialize
@@ -41,37 +41,43 @@ def defense_playbook(incidents: DataFrame, k: int = 3, min_incidents: int = 5) -
     return playbook.select(*commonest.columns, "best_defense", "best_defense_hours")
 
 
-def _standing(count: str, labels: list[str]) -> Column:
-    """Give a value that sorts like a leaderboard: by count descending, then labels, nulls last."""
-    parts = [-F.col(count)]
-    for label in labels:
-        parts += [F.col(label).isNull(), F.col(label)]
-    return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
+def _standing(count: str) -> Column:
+    """Give a value that sorts like a leaderboard: by count descending, then pattern, nulls last."""
+    parts = [(-F.col(count)).alias("descending_count")]
+    for label in PATTERN:
+        parts += [F.col(label).isNull().alias(f"no_{label}"), F.col(label)]
+    return F.struct(*parts)
 
 
 def rank_movement(incidents: DataFrame, k: int = 3) -> DataFrame:
     """Give each country's top `k` patterns per year, with their rank and count the year before.
 
-    The earlier rank is one more than the number of patterns that stood ahead. Counting those needs
-    no complete ranking of a year, which would put all of a large country's patterns in one task.
+    The earlier rank is the number of patterns that stood at least as high. Counting those needs no
+    complete ranking of a year, which would put all of a large country's patterns in one task.
     """
-    place = ["country", "year"]
-    dated = drop_nulls(incidents, ["year"])
-    counts = materialize(group_count(dated, [*place, *PATTERN]))
-    leaders = top_k_per_group(counts, place, "incident_count", PATTERN, k, "pattern_rank")
-    leaders = leaders.select(*place, "pattern_rank", *PATTERN, "incident_count")
-
-    year_before = counts.withColumn("year", F.col("year").cast("bigint") + 1)
-    own = year_before.withColumnRenamed("incident_count", "previous_count")
-    leaders = join_on_labels(leaders, own, [*place, *PATTERN], "left").fillna(0, ["previous_count"])
-
-    rival_labels = [f"rival_{label}" for label in PATTERN]
-    rivals = year_before.toDF(*place, *rival_labels, "rival_count")
-    is_ahead = _standing("rival_count", rival_labels) < _standing("previous_count", list(PATTERN))
-    previous_rank = F.when(F.col("previous_count") > 0, F.count_if(is_ahead) + 1).cast("int")
-    moved = join_on_labels(leaders, rivals, place, "left").groupBy(leaders.columns)
-    return moved.agg(previous_rank.alias("previous_rank")).select(
-        *place, "pattern_rank", *PATTERN, "incident_count", "previous_rank", "previous_count"
+    board = ["country", "year"]
+    counts = materialize(group_count(drop_nulls(incidents, ["year"]), [*board, *PATTERN]))
+    year_before = counts.withColumn("year", F.try_add("year", F.lit(1)))
+    year_before = year_before.withColumnRenamed("incident_count", "previous_count")
+
+    leaders = top_k_per_group(counts, board, "incident_count", PATTERN, k, "pattern_rank")
+    leaders = join_on_labels(leaders, year_before, [*board, *PATTERN], "left")
+    leaders = materialize(leaders.withColumn("board", F.struct(*board)))
+
+    standing = _standing("previous_count")
+    rivals = year_before.select(F.struct(*board).alias("board"), standing.alias("rival"))
+    returning = drop_nulls(leaders, ["previous_count"]).select(
+        "board", "pattern_rank", standing.alias("own")
+    )
+    previous_ranks = (
+        lookup_join(rivals, returning, ["board"], "rival")
+        .where(F.col("rival") <= F.col("own"))
+        .groupBy("board", "pattern_rank")
+        .agg(F.count("*").cast("int").alias("previous_rank"))
+    )
+    moved = leaders.join(previous_ranks, ["board", "pattern_rank"], "left")
+    return moved.fillna(0, ["previous_count"]).select(
+        *board, "pattern_rank", *PATTERN, "incident_count", "previous_rank", "previous_count"
     )
 
 

@@ -1,8 +1,9 @@
-"""Connected components of a graph, in a logarithmic number of passes."""
+"""Connected components of a graph, in a number of passes that grows far slower than its chains."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachbook.operators.joins import fits_broadcast, lookup_join
 from breachbook.session import stage
 
 
@@ -16,25 +17,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
+    # No pass adds edges, so this measurement holds for all of them.
+    are_few = fits_broadcast(edges)
     while not _are_stars(edges):
-        edges = stage(_hook_smaller_neighbors(_hook_larger_neighbors(edges)))
+        edges = stage(_hook_smaller_neighbors(_hook_larger_neighbors(edges, are_few), are_few))
     return edges
 
 
-def _smallest_neighbors(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _with_smallest_neighbor(edges: DataFrame, end: str, other_end: str, are_few: bool) -> DataFrame:
+    """Add `smallest`: the smallest neighbor below the node at one end, if it has any."""
+    smallest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("smallest"))
+    return lookup_join(edges, smallest, [end], other_end, "left", are_few)
 
 
-def _hook_larger_neighbors(edges: DataFrame) -> DataFrame:
+def _hook_larger_neighbors(edges: DataFrame, are_few: bool) -> DataFrame:
     """Point each node's larger neighbors at its smallest neighbor, if it has a smaller one."""
-    onward = edges.join(_smallest_neighbors(edges).withColumnRenamed("node", "root"), "root", "left")
-    return onward.select("node", F.coalesce("smallest", "root").alias("root"))
+    joined = _with_smallest_neighbor(edges, "root", "node", are_few)
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _hook_smaller_neighbors(edges: DataFrame) -> DataFrame:
+def _hook_smaller_neighbors(edges: DataFrame, are_few: bool) -> DataFrame:
     """Point each node and its smaller neighbors at the smallest of them."""
     hooked = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbors(edges), "node")
+    joined = _with_smallest_neighbor(edges, "node", "root", are_few)
     return joined.select(hooked.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

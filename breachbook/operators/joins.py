@@ -49,38 +49,33 @@ def join_on_labels(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join a large table to a lookup table: by broadcast if that measures small, else salted."""
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, spread_by, how)
-
-
-def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    measured_on: DataFrame | None = None,
+    is_small: bool | None = None,
+    same_keys_as: DataFrame | None = None,
 ) -> DataFrame:
-    """Do an inner, left, semi or anti join of two large tables, when keys of `facts` may be hot.
+    """Do an inner, left, semi or anti join of a large table in which some keys may be hot.
 
-    Each key with more than one task's share of the facts is split by the column `spread_by`, which
-    must vary within a key. Only the lookup rows that those keys need are copied. If a table with
-    the same keys is cheaper to scan than `facts`, name it in `measured_on`.
+    A lookup table that measures small is broadcast; a loop can measure once with `fits_broadcast`
+    and pass the answer as `is_small`. Otherwise each key with more than one task's share of the
+    facts is split by the column `spread_by`, which must vary within a key, and only the lookup rows
+    that those keys need are copied. The hot keys are found in `same_keys_as` if that is cheaper to
+    scan than `facts`.
     """
+    if fits_broadcast(lookup) if is_small is None else is_small:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+
     tasks = shuffle_partitions(facts.sparkSession)
-    hot = materialize(
-        heavy_cells(facts if measured_on is None else measured_on, keys, tasks).select(
-            "_cell", F.ceil(F.col("_cell_rows") * tasks / F.col("_all_rows")).alias("_salts")
-        )
-    )
-    salts = F.coalesce(F.col("_salts") * _SALTS_PER_TASK, F.lit(1))
+    cells = heavy_cells(facts if same_keys_as is None else same_keys_as, keys, tasks)
+    parts = F.ceil(F.col("_cell_rows") * tasks / F.col("_all_rows")) * _SALTS_PER_TASK
+    hot = F.broadcast(materialize(cells.select("_cell", parts.alias("_salts"))))
+    salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(df: DataFrame) -> DataFrame:
-        return df.withColumn("_cell", hash_cell(keys, tasks)).join(F.broadcast(hot), "_cell", "left")
+        return df.withColumn("_cell", hash_cell(keys, tasks)).join(hot, "_cell", "left")
 
     spread = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +42,13 @@ def cut_into_slices(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
 def number_rows(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
     """Sort a table and number its rows from 1. Written as it is, its files are in that order.
 
-    Each slice counts its own rows and adds the sizes of the slices before it. Those sizes are one
-    number per slice, at most `_MAX_SLICES` of them, so they are summed in one task and broadcast.
+    Each slice counts its own rows and adds the sizes of the slices before it. Only those sizes
+    leave the executors: one number for each of at most `_MAX_SLICES` slices.
     """
     sliced = cut_into_slices(df, keys)
-    before = Window.partitionBy(F.col("slice") * 0).orderBy("slice")
-    starts = sliced.groupBy("slice").count()
-    starts = starts.select("slice", (F.sum("count").over(before) - F.col("count")).alias("_start"))
+    sizes = sliced.groupBy("slice").count().toArrow().sort_by("slice")
+    before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    starts = df.sparkSession.createDataFrame(sizes.set_column(1, "_start", before))
     counted = sliced.withColumn("_row", F.monotonically_increasing_id() % 2**_ROW_BITS)
     numbered = counted.join(F.broadcast(starts), "slice", "left")
     return numbered.select(*df.columns, (F.col("_start") + F.col("_row") + 1).alias(name))

@@ -27,7 +27,7 @@ def find_duplicate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("line")).alias("checksum")
     )
     listed = materialize(checksums.join(files.select("file_id", "received_at"), "file_id"))
-    suspects = materialize(_with_copies(listed, ["line_count", "checksum"]).select(listed.columns))
+    suspects = _with_copies(listed, ["line_count", "checksum"]).select(listed.columns)
 
     their_lines = lookup_join(lines, suspects.select("file_id"), ["file_id"], "byte_offset", "semi")
     digested = materialize(suspects.join(content_digests(their_lines), "file_id"))
@@ -41,7 +41,7 @@ def _with_copies(files: DataFrame, content: list[str]) -> DataFrame:
         F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id"),
         F.count("*").alias("copies"),
     )
-    return files.join(groups.where(F.col("copies") > 1), content)
+    return lookup_join(files, materialize(groups.where(F.col("copies") > 1)), content, "file_id")
 
 
 def content_digests(

@@ -11,7 +11,7 @@ from breachbook.functions.arithmetic import ratio
 from breachbook.functions.parsing import breaks_key
 from breachbook.operators.aggregates import group_count
 from breachbook.operators.filters import unpivot_cells
-from breachbook.operators.joins import fits_broadcast, salted_join
+from breachbook.operators.joins import fits_broadcast, lookup_join
 from breachbook.plans.analyses import PATTERN_SEPARATOR, TREND_SEPARATOR
 from breachbook.schema import LABEL_FIELDS, PATTERN
 from breachbook.session import materialize
@@ -80,10 +80,9 @@ def replace_labels(incidents: DataFrame, mapping: DataFrame) -> DataFrame:
         lookup = changes.where(F.col("field_name") == name).select(
             F.col("label").alias(name), "canonical_label", F.lit(True).alias("changes")
         )
-        if are_few:
-            replaced = replaced.join(F.broadcast(lookup), name, "left")
-        else:
-            replaced = salted_join(replaced, lookup, [name], "incident_id", "left", incidents)
+        replaced = lookup_join(
+            replaced, lookup, [name], "incident_id", "left", are_few, same_keys_as=incidents
+        )
         label = F.when(F.col("changes"), F.col("canonical_label")).otherwise(F.col(name))
         replaced = replaced.withColumn(name, label).select(incidents.columns)
     return replaced

@@ -8,10 +8,11 @@ same signature therefore connects the same clusters as all pairs would.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachbook.operators.components import connected_components
+from breachbook.operators.joins import lookup_join
 from breachbook.quality.labels import commonest_label, count_labels
 from breachbook.session import materialize, shuffle_partitions
 
@@ -26,58 +27,50 @@ def cluster_spellings(incidents: DataFrame, columns: Sequence[str] = SPELLED_FIE
     """Give each non-empty label its cluster's commonest label and number of labels."""
     counted = count_labels(incidents, columns).where(F.col("label") != "")
     labels = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
-    roots = connected_components(_links(labels))
-    members = labels.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = labels.join(connected_components(_links(labels)), "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
     clusters = members.groupBy("root").agg(
         commonest_label().alias("suggested_label"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "root").drop("root", "node")
+    return lookup_join(members, materialize(clusters), ["root"], "node").drop("root", "node")
 
 
 def _links(labels: DataFrame) -> DataFrame:
-    signature = ["context", "before", "after"]
-    signatures = materialize(_signatures(_shared_stretches(labels)))
-    groups = signatures.groupBy(*signature).agg(F.min("node").alias("smallest"))
-    return signatures.join(groups, signature).select("node", "smallest")
+    """Link labels by signature. One signature fits at most one label per character that exists."""
+    stretch, gap, skipped = F.col("stretch"), F.col("gap"), F.col("skipped")
+    gaps = F.sequence(F.lit(0), F.length(stretch) - skipped)
+    signatures = (
+        _stretches(labels)
+        .withColumn("gap", F.explode(gaps))
+        .select(
+            "node",
+            "context",
+            F.left(stretch, gap).alias("before"),
+            F.substr(stretch, gap + skipped + 1).alias("after"),
+        )
+    )
+    smallest = F.min("node").over(Window.partitionBy("context", "before", "after"))
+    return signatures.select("node", smallest.alias("smallest"))
 
 
-def _shared_stretches(labels: DataFrame) -> DataFrame:
-    """Cut labels into stretches, and keep those around which another label reads the same.
+def _stretches(labels: DataFrame) -> DataFrame:
+    """Cut labels into stretches, each with a digest of all that surrounds it as its `context`.
 
     `skipped` is 1 where the gap will replace a character and 0 where it will stand between two.
     Working by stretch spares a pasted text of thousands of characters from being copied for each.
     """
     label, start, skipped = F.col("label"), F.col("start"), F.col("skipped")
-    width = skipped + _STRETCH
-    around = F.concat_ws(
-        ":",
-        "field_name",
-        F.length(label) - skipped,
-        start,
-        F.left(label, start),
-        F.substr(label, start + width + 1),
-    )
-    stretches = materialize(
+    width, gapless_length = skipped + _STRETCH, F.length(label) - skipped
+    around = [F.left(label, start), F.substr(label, start + width + 1)]
+    context = F.sha2(F.concat_ws(":", "field_name", gapless_length, start, *around), 256)
+    return (
         labels.repartition(shuffle_partitions(labels.sparkSession), "node")
-        .withColumn("skipped", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(label) - skipped, F.lit(_STRETCH))))
+        .withColumn("skipped", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), gapless_length, F.lit(_STRETCH))))
         .select(
             "node",
             "skipped",
-            F.unhex(F.sha2(around, 256)).alias("context"),
+            F.unhex(context).alias("context"),
             F.substr(label, start + 1, width).alias("stretch"),
         )
     )
-    shared = stretches.groupBy("context").count().where(F.col("count") > 1)
-    return stretches.join(shared, "context", "semi")
-
-
-def _signatures(stretches: DataFrame) -> DataFrame:
-    stretch, gap, skipped = F.col("stretch"), F.col("gap"), F.col("skipped")
-    gapped = stretches.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(stretch) - skipped)))
-    return gapped.select(
-        "node",
-        "context",
-        F.left(stretch, gap).alias("before"),
-        F.substr(stretch, gap + skipped + 1).alias("after"),
-    )

@@ -16,6 +16,8 @@ from breachbook.errors import JobError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 T = TypeVar("T")
 
 
@@ -37,7 +39,10 @@ def get_session(
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    if cores is not None:
+    if cores is None:
+        # The number of groups in a streaming summary grows with the labels, so keep them on disk.
+        chosen["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_STATE_STORE
+    else:
         chosen |= {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,

@@ -124,7 +124,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
 def test_salting_spreads_the_hot_key(spark, skewed):
     lookup = spark.range(301).toDF("key")
     assert largest_task_share(skewed.join(lookup, "key")) > 0.5
-    assert largest_task_share(joins.salted_join(skewed, lookup, ["key"], "id")) < 0.4
+    assert largest_task_share(joins.lookup_join(skewed, lookup, ["key"], "id")) < 0.4
 
 
 def test_only_a_table_that_measures_small_is_broadcast(spark):
