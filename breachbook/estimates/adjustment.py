@@ -1,11 +1,13 @@
 """Compare defenses fairly, by backfitting additive effects of attack, vulnerability and defense.
 
-The incidents are read once, into counts per pair of labels. An effect is a weighted mean of the
-effects that its label is paired with, so each update is one join and one aggregation over pairs.
+The incidents are read once, into counts and sums per combination of the three labels. In a sweep,
+each label's effect in turn becomes the mean of what the other two factors leave unexplained.
 """
 
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,51 +15,63 @@ from breachbook.functions.arithmetic import ratio
 from breachbook.operators.aggregates import reaggregate
 from breachbook.operators.filters import drop_nulls
 from breachbook.operators.joins import fits_broadcast, lookup_join
-from breachbook.session import materialize
+from breachbook.session import materialize, stage
 
 # The factors, in the order in which a sweep updates their effects.
 _FACTORS = ("attack_type", "vulnerability_type", "defense_mechanism")
-_SUMS = ("incident_count", "total_hours")
-
-
-def _level(factor: str) -> Column:
-    """Name a label uniquely across factors. A null label is the factor's bare name."""
-    return F.concat_ws("=", F.lit(factor), factor)
 
 
 def adjusted_defense_hours(incidents: DataFrame, sweeps: int = 10) -> DataFrame:
     """Give each defense its plain mean hours, and the mean adjusted for what it had to face."""
-    cells = materialize(
+    combinations = materialize(
         drop_nulls(incidents, ["resolution_hours"])
         .groupBy(*_FACTORS)
         .agg(F.count("*").alias("incident_count"), F.sum("resolution_hours").alias("total_hours"))
     )
-    overall_mean = cells.agg(ratio(F.sum("total_hours"), F.sum("incident_count"))).first()[0]
-    effects = _backfit(cells, overall_mean or 0.0, sweeps)
-    defenses = reaggregate(cells, ["defense_mechanism"], _SUMS)
+    count, hours = F.col("incident_count"), F.col("total_hours")
+    overall_mean = combinations.agg(ratio(F.sum(hours), F.sum(count))).first()[0] or 0.0
+    cells = combinations.select(
+        *(_level(factor).alias(factor) for factor in _FACTORS),
+        count,
+        (hours - count * overall_mean).alias("excess"),
+    )
+    # Sums small enough to broadcast aren't worth a shuffle for each of thirty updates.
+    backfit = _backfit_in_memory if fits_broadcast(cells) else _backfit_by_joins
+    effects = backfit(cells, sweeps)
+
+    defenses = reaggregate(combinations, ["defense_mechanism"], ["incident_count", "total_hours"])
     return defenses.join(effects, _level("defense_mechanism") == F.col("level")).select(
         "defense_mechanism",
-        "incident_count",
-        ratio("total_hours", "incident_count").alias("avg_hours"),
+        count,
+        ratio(hours, count).alias("avg_hours"),
         (F.col("effect") + overall_mean).alias("adjusted_hours"),
     )
 
 
-def _backfit(cells: DataFrame, overall_mean: float, sweeps: int) -> DataFrame:
-    """Give `factor`, `level` and `effect` after updating every factor `sweeps` times."""
+def _level(factor: str) -> Column:
+    """Name a label uniquely across factors. A null label is the factor's bare name."""
+    return F.concat_ws("=", F.lit(factor), factor)
+
+
+def _backfit_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Give each `level` its `effect`, for any number of labels.
+
+    An effect depends only on how often its label is paired with each label of the other factors, so
+    an update is one join and one aggregation over the observed pairs.
+    """
     pairings = [
-        F.struct(F.lit(own).alias("factor"), _level(own).alias("level"), _level(other).alias("partner"))
-        for own, other in permutations(_FACTORS, 2)
+        F.struct(F.lit(own).alias("factor"), cells[own].alias("level"), cells[to].alias("partner"))
+        for own, to in permutations(_FACTORS, 2)
     ]
-    paired = cells.select(F.inline(F.array(*pairings)), *_SUMS)
-    pairs = materialize(reaggregate(paired, ["factor", "level", "partner"], _SUMS))
-    effects = materialize(pairs.groupBy("factor", "level").agg(F.lit(0.0).alias("effect")))
+    sums = ["incident_count", "excess"]
+    paired = cells.select(F.inline(F.array(*pairings)), *sums)
+    pairs = stage(reaggregate(paired, ["factor", "level", "partner"], sums))
+    effects = stage(pairs.groupBy("factor", "level").agg(F.lit(0.0).alias("effect")))
     are_few = fits_broadcast(effects)
 
-    # Each incident of a label is in one pair per other factor, and so is counted that many times.
-    count = F.sum("incident_count")
-    partner_effects = F.sum(F.col("incident_count") * F.col("effect")) * (len(_FACTORS) - 1)
-    effect = (F.sum("total_hours") - partner_effects) / count - overall_mean
+    # A label's pairs count each of its incidents once per other factor, but each effect only once.
+    explained = F.sum(F.col("incident_count") * F.col("effect")) * (len(_FACTORS) - 1)
+    effect = (F.sum("excess") - explained) / F.sum("incident_count")
 
     for _ in range(sweeps):
         for factor in _FACTORS:
@@ -67,5 +81,23 @@ def _backfit(cells: DataFrame, overall_mean: float, sweeps: int) -> DataFrame:
             joined = lookup_join(own_pairs, partners, ["partner"], "level", is_small=are_few)
             updated = joined.groupBy("factor", "level").agg(effect.alias("effect"))
             effects = others.unionByName(updated)
-        effects = materialize(effects)
-    return effects
+        effects = stage(effects)
+    return effects.select("level", "effect")
+
+
+def _backfit_in_memory(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Give each defense's `level` its `effect`, from cells that have measured small."""
+
+    def backfit(table: pa.Table) -> pa.Table:
+        counts, unexplained = table["incident_count"].to_numpy(), table["excess"].to_numpy()
+        coded = {factor: table[factor].combine_chunks().dictionary_encode() for factor in _FACTORS}
+        effects = {factor: np.zeros(len(coded[factor].dictionary)) for factor in _FACTORS}
+        for factor in _FACTORS * sweeps:
+            codes = coded[factor].indices.to_numpy()
+            change = np.bincount(codes, unexplained) / np.bincount(codes, counts)
+            effects[factor] += change
+            unexplained = unexplained - counts * change[codes]
+        defenses = coded["defense_mechanism"].dictionary
+        return pa.table({"level": defenses, "effect": effects["defense_mechanism"]})
+
+    return cells.groupBy().applyInArrow(backfit, "level string, effect double")

@@ -1,20 +1,23 @@
-"""Number labels by their place in a short, known list."""
+"""Short lists as constants, and labels numbered by their place in such a list."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _as_array(vocabulary: Sequence[str]) -> Column:
-    return F.lit(list(vocabulary)).cast("array<string>")
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """Give an array constant. It reaches the JVM in one piece, where `lit` sends each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def label_code(column: str, vocabulary: Sequence[str]) -> Column:
     """Give a label's place in `vocabulary`, from 1; null and all other labels get 0."""
-    return F.coalesce(F.array_position(_as_array(vocabulary), F.col(column)), F.lit(0))
+    place = F.array_position(constant_array(vocabulary, "string"), F.col(column))
+    return F.coalesce(place, F.lit(0))
 
 
 def label_of(code: Column, vocabulary: Sequence[str]) -> Column:
     """Turn a `label_code` back into its label, and 0 into null."""
-    return F.get(_as_array(vocabulary), code.cast("int") - 1)
+    return F.get(constant_array(vocabulary, "string"), code.cast("int") - 1)

@@ -4,12 +4,16 @@ The ledger of deliveries and the records change in the same commit, so a run tha
 nothing and the next one takes up the same deliveries.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import sum_losses
 from breachbook.functions.instants import utc_date
 from breachbook.ingest.loading import RECORDS
+from breachbook.operators.filters import drop_nulls
 from breachbook.operators.joins import lookup_join
 from breachbook.session import materialize, run_together
 from breachbook.sources.records import classify_lines, records_of
@@ -18,55 +22,71 @@ from breachbook.sources.store import Store
 LEDGER = "deliveries"
 PERIOD = "received_period"
 
+Period = Literal["year", "quarter", "month", "week"]
+
+
+def _delivery() -> Column:
+    """Order the deliveries of a path: by time, ties by id."""
+    return F.struct("received_at", "file_id")
+
+
+def current_deliveries(files: DataFrame) -> DataFrame:
+    """Keep each path's last delivery, and add the number of `replaced_files` before it."""
+    paths = files.groupBy("file_path").agg(
+        F.max(_delivery()).alias("last"), (F.count("*") - 1).alias("replaced_files")
+    )
+    return paths.select("file_path", "last.*", "replaced_files")
+
 
-def sync_deliveries(files: DataFrame, lines: DataFrame, store: Store, period: str = "year") -> None:
+def sync_deliveries(
+    files: DataFrame, lines: DataFrame, store: Store, period: Period = "year"
+) -> None:
     """Load the listed deliveries that the ledger lacks, and remove the rows of those they replace.
 
-    Records are stored by the `period` (year, quarter, month or week) in which their file arrived,
-    and only the periods that lose a delivery are rewritten. Keep it the same for one table.
+    Records are stored by the `period` in which their file arrived, and only the periods that lose a
+    delivery are rewritten. A table keeps the period with which it was started.
     """
+    if store.last_label() not in (None, period):
+        raise ValueError(f"{store.root} is stored by {store.last_label()}, not by {period}")
     known = store.read(LEDGER, like=files)
-    new = materialize(files.join(known, "file_id", "anti"))
+    new = files.join(known, "file_id", "anti")
     if store.has_table(LEDGER) and new.isEmpty():
         return
+    replaced, current = _handovers(known, new, period)
 
-    delivery = F.struct("received_at", "file_id")
-    both = known.withColumn("is_known", F.lit(True)).unionByName(new, allowMissingColumns=True)
-    paths = both.groupBy("file_path").agg(
-        F.max(F.when(F.col("is_known"), delivery)).alias("before"), F.max(delivery).alias("after")
-    )
-    changed = materialize(paths.where(~F.col("before").eqNullSafe(F.col("after"))))
-
-    def deliveries(side: str) -> DataFrame:
-        received = F.trunc(utc_date(f"{side}.received_at"), period).cast("string")
-        return changed.where(F.col(side).isNotNull()).select(f"{side}.file_id", received.alias(PERIOD))
-
-    arrived = lookup_join(lines, deliveries("after"), ["file_id"], "byte_offset")
+    arrived = lookup_join(lines, current, ["file_id"], "byte_offset")
     rows = records_of(classify_lines(arrived), keep=[PERIOD])
-    replaced = deliveries("before")
-    reopened = [row[0] for row in replaced.select(PERIOD).distinct().collect()]
+    reopened = [row[PERIOD] for row in replaced.select(PERIOD).distinct().collect()]
     if reopened:
         stored = store.read(RECORDS).where(F.col(PERIOD).isin(reopened))
         kept = lookup_join(stored, replaced.drop(PERIOD), ["file_id"], "byte_offset", "anti")
         rows = rows.unionByName(kept)
-    with store.commit() as commit:
+    with store.commit(period) as commit:
         run_together(
             store.spark,
-            lambda: commit.replace_partitions(RECORDS, rows, PERIOD, reopened),
-            lambda: commit.append(LEDGER, new),
+            partial(commit.replace_partitions, RECORDS, rows, PERIOD, reopened),
+            partial(commit.append, LEDGER, new),
         )
 
 
+def _handovers(known: DataFrame, new: DataFrame, period: str) -> tuple[DataFrame, DataFrame]:
+    """Give the id and period of the deliveries that stop being current, and of those that start."""
+    both = known.withColumn("was_known", F.lit(True)).unionByName(new, allowMissingColumns=True)
+    paths = both.groupBy("file_path").agg(
+        F.max(F.when(F.col("was_known"), _delivery())).alias("before"),
+        F.max(_delivery()).alias("after"),
+    )
+    changed = materialize(paths.where(~F.col("before").eqNullSafe(F.col("after"))))
+    received = F.trunc(utc_date("received_at"), period).cast("string").alias(PERIOD)
+    return tuple(
+        drop_nulls(changed, [side]).select(f"{side}.*").select("file_id", received)
+        for side in ("before", "after")
+    )
+
+
 def loaded_paths(store: Store) -> DataFrame:
     """Describe each path: its current delivery, how many that replaced, and what it has loaded."""
-    paths = (
-        store.read(LEDGER)
-        .groupBy("file_path")
-        .agg(
-            F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id"),
-            (F.count("*") - 1).alias("replaced_files"),
-        )
-    )
+    paths = current_deliveries(store.read(LEDGER)).drop("received_at")
     loaded = (
         store.read(RECORDS)
         .groupBy("file_id")

@@ -6,7 +6,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachbook.ingest.deliveries import loaded_paths, sync_deliveries
+from breachbook.ingest.deliveries import Period, loaded_paths, sync_deliveries
 from breachbook.ingest.export import export_csv
 from breachbook.ingest.gate import gate_files
 from breachbook.ingest.loading import QUARANTINE, RECORDS, load_lines
@@ -57,7 +57,7 @@ def load_latest_deliveries(
     data_dir: str,
     output: str | None = None,
     batches: int = 2,
-    period: str = "year",
+    period: Period = "year",
 ) -> DataFrame:
     """Bring a table in step with the newest delivery of each path, in `batches` commits."""
     store = open_output(spark, output)

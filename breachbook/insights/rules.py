@@ -6,7 +6,6 @@ of the table. Three scans find all frequent combinations: one for single labels,
 frequent labels, and one for the larger sets in which every pair is frequent.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -14,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import ratio
-from breachbook.functions.vocabulary import label_code, label_of
+from breachbook.functions.vocabulary import constant_array, label_code, label_of
 from breachbook.operators.aggregates import group_count
-from breachbook.operators.filters import evaluate_once
 from breachbook.quality.labels import common_labels
 from breachbook.schema import LABEL_FIELDS
 from breachbook.session import materialize
@@ -27,8 +25,6 @@ _COLUMNS = sorted(LABEL_FIELDS)
 _CODE_BITS = 10
 _MAX_CODE = 2**_CODE_BITS - 1
 _SHIFTS = {name: _CODE_BITS * index for index, name in enumerate(_COLUMNS)}
-# A set of column pairs is one number too, with one bit per pair.
-_PAIR_BITS = {pair: 1 << index for index, pair in enumerate(combinations(_COLUMNS, 2))}
 
 
 def association_rules(
@@ -41,70 +37,85 @@ def association_rules(
     if not 1 <= one_in <= _MAX_CODE:
         raise ValueError(f"one_in must lie between 1 and {_MAX_CODE}, not {one_in}")
     total = incidents.count()
-    min_count = -(-total // one_in)
     common = common_labels(incidents, _COLUMNS, one_in)
     labels = {name: [label for label in common[name] if label] for name in _COLUMNS}
-    itemsets = _frequent_itemsets(evaluate_once(incidents, {"items": _encode(labels)}), min_count)
+    itemsets = _frequent_itemsets(incidents, labels, min_count=-(-total // one_in))
 
-    whole, item = F.col("items"), F.col("consequent")
-    splits = itemsets.withColumn("consequent", F.explode(F.array(*(_only([c]) for c in _COLUMNS))))
-    rules = splits.where((item != 0) & (item != whole)).withColumn("antecedent", whole - item)
+    whole = F.col("items")
+    masks = constant_array([_mask([name]) for name in _COLUMNS], "bigint")
+    item = whole.bitwiseAND(F.col("mask"))
+    rules = itemsets.withColumn("mask", F.explode(masks)).select(
+        (whole - item).alias("antecedent_items"), item.alias("consequent_items"), "incident_count"
+    )
+    # Both sides of a rule are frequent sets themselves. The empty set isn't, and so drops out.
+    described = itemsets.select("items", _describe(labels), "incident_count")
     for side in ("antecedent", "consequent"):
-        rules = rules.join(F.broadcast(itemsets.toDF(side, f"{side}_count")), side)
+        lookup = described.toDF(f"{side}_items", side, f"{side}_count")
+        rules = rules.join(F.broadcast(lookup), f"{side}_items")
 
     confidence = ratio("incident_count", "antecedent_count")
     is_confident = F.col("incident_count") * 100 >= F.col("antecedent_count") * min_confidence_pct
     return rules.where(is_confident).select(
-        _describe("antecedent", labels),
-        _describe("consequent", labels),
+        "antecedent",
+        "consequent",
         "incident_count",
         confidence.alias("confidence"),
         (confidence / ratio("consequent_count", F.lit(total))).alias("lift"),
     )
 
 
-def _frequent_itemsets(coded: DataFrame, min_count: int) -> DataFrame:
-    def count(rows: DataFrame, subsets: Iterable[Column]) -> DataFrame:
-        listed = rows.select(F.explode(F.array(*subsets)).alias("items")).dropna()
-        return group_count(listed, ["items"]).where(F.col("incident_count") >= min_count)
-
-    singles = [F.when(_only([name]) != 0, _only([name])) for name in _COLUMNS]
-    pairs = [F.when((_only([a]) != 0) & (_only([b]) != 0), _only([a, b])) for a, b in _PAIR_BITS]
-    small = materialize(count(coded, singles + pairs))
+def _frequent_itemsets(
+    incidents: DataFrame, labels: dict[str, list[str]], min_count: int
+) -> DataFrame:
+    codes = (F.shiftleft(label_code(name, labels[name]), _SHIFTS[name]) for name in _COLUMNS)
+    coded = incidents.select(sum(codes).alias("items"))
+    singles = [
+        code << _SHIFTS[name] for name in _COLUMNS for code in range(1, len(labels[name]) + 1)
+    ]
+    small = _count_subsets(coded, range(1, 3), singles, 1, min_count)
+    known = [row["items"] for row in small.collect()]
+    large = _count_subsets(coded, range(3, len(_COLUMNS) + 1), known, 2, min_count)
+    return small.unionByName(large)
+
+
+def _count_subsets(
+    coded: DataFrame, sizes: range, frequent: list[int], part_size: int, min_count: int
+) -> DataFrame:
+    """Count the incidents' subsets of `sizes` in which each part of `part_size` is in `frequent`.
 
-    by_columns = defaultdict(list)
-    for row in small.collect():
-        filled = tuple(name for name in _COLUMNS if row["items"] & _mask([name]))
-        by_columns[filled].append(row["items"])
-    frequent_pairs = sum(
-        F.when(_only(pair).isin(by_columns[pair]), bit).otherwise(0)
-        for pair, bit in _PAIR_BITS.items()
+    An incident's frequent parts are noted in one number, with a bit for each set of columns.
+    """
+    bits = {part: 1 << index for index, part in enumerate(combinations(_COLUMNS, part_size))}
+    tests = []
+    for part, bit in bits.items():
+        values = [f"{items}L" for items in frequent if _columns_of(items) == part]
+        tests.append(f"if((items & {_mask(part)}L) IN ({', '.join(values)}), {bit}, 0)" if values else "0")
+
+    subsets = [
+        {"mask": _mask(columns), "needed": sum(map(bits.get, combinations(columns, part_size)))}
+        for size in sizes
+        for columns in combinations(_COLUMNS, size)
+    ]
+    listed = (
+        coded.withColumn("parts", F.expr(" + ".join(tests)))
+        .select("*", F.inline(constant_array(subsets, "struct<mask: bigint, needed: int>")))
+        .where(F.col("parts").bitwiseAND(F.col("needed")) == F.col("needed"))
+        .select(F.col("items").bitwiseAND(F.col("mask")).alias("items"))
     )
-    larger = []
-    for size in range(3, len(_COLUMNS) + 1):
-        for columns in combinations(_COLUMNS, size):
-            needed = sum(_PAIR_BITS[pair] for pair in combinations(columns, 2))
-            larger.append(F.when(F.col("pairs").bitwiseAND(needed) == needed, _only(columns)))
-    large = count(evaluate_once(coded, {"pairs": frequent_pairs}), larger)
-    return small.unionByName(materialize(large))
+    return materialize(group_count(listed, ["items"]).where(F.col("incident_count") >= min_count))
 
 
 def _mask(columns: Iterable[str]) -> int:
     return sum(_MAX_CODE << _SHIFTS[name] for name in columns)
 
 
-def _only(columns: Iterable[str]) -> Column:
-    """Keep the items of the named columns."""
-    return F.col("items").bitwiseAND(_mask(columns))
-
-
-def _encode(labels: dict[str, list[str]]) -> Column:
-    return sum(F.shiftleft(label_code(name, labels[name]), _SHIFTS[name]) for name in _COLUMNS)
+def _columns_of(items: int) -> tuple[str, ...]:
+    return tuple(name for name in _COLUMNS if items & _mask([name]))
 
 
-def _describe(column: str, labels: dict[str, list[str]]) -> Column:
-    items = []
+def _describe(labels: dict[str, list[str]]) -> Column:
+    texts = []
     for name in _COLUMNS:
-        code = F.shiftright(column, _SHIFTS[name]).bitwiseAND(_MAX_CODE)
-        items.append(F.concat(F.lit(f"{name}="), label_of(code, labels[name])))
-    return F.concat_ws("; ", *items).alias(column)
+        code = F.shiftright("items", _SHIFTS[name]).bitwiseAND(_MAX_CODE)
+        texts.append(label_of(code, [f"{name}={label}" for label in labels[name]]))
+    return F.concat_ws("; ", *texts)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from breachbook.maintenance.changes import deciding_updates, live
 from breachbook.operators.frequent import frequent_keys
 from breachbook.operators.ordering import cut_into_slices, scan_in_order
 from breachbook.schema import INCIDENT_FIELDS, RETRACT
@@ -79,3 +80,12 @@ def as_of(history: DataFrame, instant: datetime) -> DataFrame:
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= instant)
     ended = F.col("valid_to").isNotNull() & (F.col("valid_to") <= instant)
     return history.where(begun & ~ended)
+
+
+def incidents_at(archive: DataFrame, updates: DataFrame, instant: datetime) -> DataFrame:
+    """Give the incidents of `as_of` for one instant, without building the whole history first."""
+    states = deciding_updates(updates.where(F.col("changed_at") <= instant))
+    reported = archive.where(F.col("reported_at").isNull() | (F.col("reported_at") <= instant))
+    unchanged = reported.join(states, "incident_id", "anti")
+    columns = ["incident_id", *INCIDENT_FIELDS]
+    return unchanged.select(columns).unionByName(live(states).select(columns))

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from breachbook.maintenance import backfill, changes, history, refresh, summaries
 from breachbook.operators.batches import split_by_time
 from breachbook.operators.filters import drop_nulls
+from breachbook.plans.analyses import stats_by_country_attack
 from breachbook.sources.records import read_records
 from breachbook.sources.store import open_output
 from breachbook.sources.tables import read_incidents, read_table
 
 PUBLICATION_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
+MID_DECEMBER = datetime(2025, 12, 15, tzinfo=timezone.utc)
 
 
 def summary_table_roundtrip(
@@ -87,6 +89,15 @@ def incident_revision_history(
     )
 
 
+def past_country_attack_stats(
+    spark: SparkSession, data_dir: str, instant: datetime = MID_DECEMBER
+) -> DataFrame:
+    """Reproduce the figures per country and attack type as they stood at a past instant."""
+    updates = read_table(spark, data_dir, "incident_updates")
+    incidents = history.incidents_at(read_incidents(spark, data_dir), updates, instant)
+    return stats_by_country_attack(incidents)
+
+
 def backfill_late_incidents(
     spark: SparkSession,
     data_dir: str,

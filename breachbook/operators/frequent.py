@@ -13,7 +13,10 @@ _CELLS_PER_HEAVY_KEY = 32
 
 def hash_cell(keys: Sequence[str], one_in: int) -> Column:
     """Give the hash cell in which `heavy_cells` counts a row."""
-    return F.pmod(F.xxhash64(*keys), F.lit(one_in * _CELLS_PER_HEAVY_KEY))
+    # Unlike a remainder, a mask can't be null. A join on it thus adds no filter to the scan, which
+    # would keep Spark from sharing that scan with the grand total.
+    bits = (one_in * _CELLS_PER_HEAVY_KEY).bit_length()
+    return F.xxhash64(*keys).bitwiseAND(2**bits - 1)
 
 
 def heavy_cells(df: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:

@@ -54,7 +54,7 @@ class Measure:
 
 def _wide_sum(values: Column) -> Column:
     """Sum beyond 64 bits, which a trillion incidents of millions of users each would exceed."""
-    return F.sum(values.cast("decimal(20,0)"))
+    return F.sum(values.cast("decimal(28,0)")).cast("decimal(28,0)")
 
 
 TOTAL_HOURS = Measure("total_hours", "resolution_hours", F.sum)

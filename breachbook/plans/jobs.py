@@ -52,7 +52,12 @@ class ReportJob:
     mode: SaveMode = "overwrite"
     options: Mapping[str, object] = field(default_factory=dict)
 
+    def answer(self, summary: DataFrame) -> DataFrame:
+        """Give the analysis' result, with the exact totals that the layout prints from."""
+        return self.analysis.from_summary(summary, **self.options)
+
     def with_options(self, **options) -> "ReportJob":
+        """Give a copy of the job with some options changed."""
         return replace(self, options={**self.options, **options})
 
 

@@ -5,14 +5,29 @@ table `incident_lines`. Without `output`, a job writes to a new folder in the sh
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from breachbook.plans import analyses, jobs
-from breachbook.plans.runner import run_report, run_reports
+from breachbook.plans.runner import (
+    Summarized,
+    run_report,
+    run_reports,
+    summarize_incidents,
+    summarize_lines,
+)
 from breachbook.plans.shared_scan import audit_policies
+from breachbook.quality.duplicates import lines_counted_once
 from breachbook.session import materialize
-from breachbook.sources.tables import lines_fingerprint, read_incidents, read_lines
+from breachbook.sources.tables import (
+    fingerprint,
+    lines_path,
+    read_incidents,
+    read_lines,
+    read_table,
+    table_path,
+)
 from breachbook.sources.text_reports import report_entry, sink_text_report
 
 
@@ -168,8 +183,47 @@ def run_all_reports(
     A report counts as finished until the input files or the settings change.
     """
     chosen = jobs.standard_jobs(only, token)
-    lines, input_id = read_lines(spark, source), lines_fingerprint(spark, source)
-    return run_reports(chosen, lines, input_id, output, strict, decimal_mark)
+    input_id = fingerprint(spark, lines_path(spark, source))
+
+    def summarize(unfinished: Sequence[jobs.ReportJob]) -> list[Summarized]:
+        return summarize_lines(read_lines(spark, source), unfinished)
+
+    return run_reports(spark, chosen, summarize, input_id, output, strict, decimal_mark)
+
+
+def run_current_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    only: Sequence[str] = (),
+    token: str = analyses.DEFAULT_TOKEN,
+    strict: bool = False,
+    decimal_mark: str = ".",
+) -> DataFrame:
+    """Publish the twelve reports without the deliveries that were replaced or merely sent again."""
+    chosen, tables = jobs.standard_jobs(only, token), ["incident_files", "incident_lines"]
+    input_id = fingerprint(spark, *(table_path(data_dir, name) for name in tables))
+
+    def summarize(unfinished: Sequence[jobs.ReportJob]) -> list[Summarized]:
+        files, lines = (read_table(spark, data_dir, name) for name in tables)
+        return summarize_lines(lines_counted_once(files, lines), unfinished)
+
+    return run_reports(spark, chosen, summarize, input_id, output, strict, decimal_mark)
+
+
+def run_archive_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    only: Sequence[str] = (),
+    token: str = analyses.DEFAULT_TOKEN,
+    decimal_mark: str = ".",
+) -> DataFrame:
+    """Publish the twelve reports from the typed archive instead of from delivered lines."""
+    chosen = jobs.standard_jobs(only, token)
+    input_id = fingerprint(spark, table_path(data_dir, "incidents"))
+    summarize = partial(summarize_incidents, read_incidents(spark, data_dir))
+    return run_reports(spark, chosen, summarize, input_id, output, decimal_mark=decimal_mark)
 
 
 def input_policy_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.formatting import as_text, format_measure, format_ratio, key_label
+from breachbook.functions.reuse import built_once
 from breachbook.operators.aggregates import ordered_points
 from breachbook.plans.analyses import TREND_SEPARATOR
 
@@ -30,7 +31,7 @@ TREND_TEXT = (
     "\nPeriod: {first_year}-{last_year}\n"
     "Total Occurrences: {total_count}\n"
     "Yearly Breakdown:\n{breakdown}"
-    "Trend: {direction} {growth}% ({first_count} → {last_count})\n"
+    "Trend: {direction} {growth_size}% ({first_count} → {last_count})\n"
 )
 TREND_YEAR_TEXT = "  {year}: {count} attacks\n"
 KEY_SEPARATOR = " - "
@@ -39,17 +40,25 @@ KEY_SEPARATOR = " - "
 _TOTAL_BEHIND = {"avg_hours": "total_hours", "avg_loss": "total_loss", "avg_users": "total_users"}
 
 
-def _fill(template: str, decimal_mark: str, **values: Column) -> Column:
-    def printed(name: str) -> Column:
-        if name in _TOTAL_BEHIND:
-            return format_ratio(_TOTAL_BEHIND[name], "incident_count", 2, decimal_mark)
-        if name == "total_loss":
-            return format_measure(name, 2, decimal_mark)
-        return as_text(values.get(name, name))
+@built_once
+def _printed(column: str, decimal_mark: str) -> Column:
+    if column in _TOTAL_BEHIND:
+        return format_ratio(_TOTAL_BEHIND[column], "incident_count", 2, decimal_mark)
+    if column == "total_loss":
+        return format_measure(column, 2, decimal_mark)
+    if column == "growth_size":
+        change = F.abs(F.col("last_count") - F.col("first_count"))
+        return format_ratio(change * 100, "first_count", 1, decimal_mark)
+    return as_text(column)
+
 
+def _fill(template: str, decimal_mark: str, **values: Column) -> Column:
+    """Put `values`, and the columns with the other names, in their places in a template."""
     parts = []
     for literal, name, _, _ in Formatter().parse(template):
-        parts += [F.lit(literal), printed(name)] if name else [F.lit(literal)]
+        parts.append(F.lit(literal))
+        if name:
+            parts.append(as_text(values[name]) if name in values else _printed(name, decimal_mark))
     return F.concat(*parts)
 
 
@@ -76,12 +85,6 @@ def report_trend(trends: DataFrame, decimal_mark: str = ".") -> DataFrame:
         "series",
         lambda point: _fill(TREND_YEAR_TEXT, decimal_mark, year=point["year"], count=point["count"]),
     )
-    change = F.abs(F.col("last_count") - F.col("first_count"))
-    block = _fill(
-        TREND_TEXT,
-        decimal_mark,
-        breakdown=F.array_join(years, ""),
-        growth=format_ratio(change * 100, "first_count", 1, decimal_mark),
-    )
+    block = _fill(TREND_TEXT, decimal_mark, breakdown=F.array_join(years, ""))
     key = key_label(["country", "attack_type"], TREND_SEPARATOR)
     return trends.withColumns({"report_key": key, "report_text": block})

@@ -1,22 +1,24 @@
-"""Run report jobs from lines to published output, alone or as a set that can be resumed.
+"""Run report jobs to published output, alone or as a set that can be resumed.
 
 A job's output folder gets three things in one commit: the text `report`, the typed `result` and,
-if its policy has fatal lines, the `quarantine`. A job that fails publishes none of them.
+if lines can be fatal to it, the `quarantine`. A job that fails publishes none of them.
 """
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachbook.errors import JobError
 from breachbook.operators.aggregates import union_all
+from breachbook.plans import analyses
 from breachbook.plans.jobs import ReportJob
 from breachbook.plans.shared_scan import SharedScan
-from breachbook.session import new_work_folder, run_together
+from breachbook.session import materialize, new_work_folder, run_together
 from breachbook.sources.records import refuse_lines
 from breachbook.sources.store import Store, open_output
 from breachbook.sources.text_reports import report_entry, write_report
@@ -27,6 +29,37 @@ QUARANTINE = "quarantine"
 _log = logging.getLogger(__name__)
 
 
+class Summarized(NamedTuple):
+    """All that a job needs of its input, already computed."""
+
+    summary: DataFrame
+    quarantined: DataFrame | None = None
+
+
+def summarize_lines(lines: DataFrame, jobs: Sequence[ReportJob]) -> list[Summarized]:
+    """Summarize delivered lines for each job under its own input policy, in one scan."""
+    scan = SharedScan(jobs)
+    tally = materialize(scan.tally(lines))
+    return [
+        Summarized(
+            scan.summary(tally, job),
+            scan.quarantined(tally, job) if job.policy.quarantines else None,
+        )
+        for job in jobs
+    ]
+
+
+def summarize_incidents(incidents: DataFrame, jobs: Sequence[ReportJob]) -> list[Summarized]:
+    """Summarize a typed table for each job. Each reads only its own two to four columns."""
+
+    def summarize(job: ReportJob) -> Summarized:
+        if job.analysis is analyses.token_total:
+            return Summarized(materialize(analyses.token_occurrences(incidents, **job.options)))
+        return Summarized(materialize(job.analysis.summarize(incidents)))
+
+    return run_together(incidents.sparkSession, *(partial(summarize, job) for job in jobs))
+
+
 def run_report(
     job: ReportJob,
     lines: DataFrame,
@@ -39,8 +72,8 @@ def run_report(
     With `strict`, a line due for quarantine fails the run instead.
     """
     store = open_output(lines.sparkSession, output, job.mode)
-    _publish(job, SharedScan(lines, [job]), store, strict, decimal_mark)
-    result = store.read(RESULT)
+    [summarized] = summarize_lines(lines, [job])
+    result = _publish(job, summarized, store, strict, decimal_mark)
     if not job.layout.line_per_row:
         return result.select(*job.analysis.columns)
     report = job.layout.render(result, decimal_mark=decimal_mark)
@@ -48,41 +81,48 @@ def run_report(
 
 
 def run_reports(
+    spark: SparkSession,
     jobs: Sequence[ReportJob],
-    lines: DataFrame,
+    summarize: Callable[[Sequence[ReportJob]], list[Summarized]],
     input_id: str,
     output: str | None = None,
     strict: bool = False,
     decimal_mark: str = ".",
 ) -> DataFrame:
-    """Run jobs over one scan, each into `<output>/<name>`, and return all their report entries.
+    """Run jobs over one input, each into `<output>/<name>`, and return all their report entries.
 
     A job's commit records `input_id` and the settings. A job whose current output has the same
     record is finished and isn't run again. If some jobs fail, the others are still published.
     """
-    spark = lines.sparkSession
-    root = output or new_work_folder(spark)
-    stores = {job.name: Store(spark, f"{root.rstrip('/')}/{job.name}") for job in jobs}
+    root = (output or new_work_folder(spark)).rstrip("/")
+    stores = {job.name: Store(spark, f"{root}/{job.name}") for job in jobs}
     labels = {job.name: json.dumps([input_id, strict, decimal_mark, job.options]) for job in jobs}
     unfinished = [job for job in jobs if stores[job.name].last_label() != labels[job.name]]
     failures: dict[str, Exception] = {}
 
-    def attempt(job: ReportJob, scan: SharedScan) -> None:
+    def attempt(job: ReportJob, summarized: Summarized) -> None:
         try:
-            _publish(job, scan, stores[job.name], strict, decimal_mark, labels[job.name])
+            _publish(job, summarized, stores[job.name], strict, decimal_mark, labels[job.name])
         except Exception as failure:
             failures[job.name] = failure
 
     _log.info("%d of %d analyses are still to run", len(unfinished), len(jobs))
     if unfinished:
-        scan = SharedScan(lines, unfinished)
-        run_together(spark, *(partial(attempt, job, scan) for job in unfinished))
+        work = zip(unfinished, summarize(unfinished))
+        run_together(spark, *(partial(attempt, job, summarized) for job, summarized in work))
     if failures:
-        reasons = "".join(f"\n  {name}: {failure}" for name, failure in sorted(failures.items()))
+        reasons = "".join(f"\n  {name}: {failures[name]}" for name in sorted(failures))
         raise JobError(f"these analyses failed:{reasons}") from next(iter(failures.values()))
+    results = {name: store.read(RESULT) for name, store in stores.items()}
+    return report_entries(jobs, results, decimal_mark)
 
+
+def report_entries(
+    jobs: Sequence[ReportJob], results: Mapping[str, DataFrame], decimal_mark: str = "."
+) -> DataFrame:
+    """List the entries of several reports, as `analysis` and `report_entry`."""
     return union_all(
-        job.layout.render(stores[job.name].read(RESULT), decimal_mark=decimal_mark).select(
+        job.layout.render(results[job.name], decimal_mark=decimal_mark).select(
             F.lit(job.name).alias("analysis"), report_entry().alias("report_entry")
         )
         for job in jobs
@@ -91,21 +131,23 @@ def run_reports(
 
 def _publish(
     job: ReportJob,
-    scan: SharedScan,
+    summarized: Summarized,
     store: Store,
     strict: bool,
     decimal_mark: str,
     label: str | None = None,
-) -> None:
-    if strict and job.policy.quarantines:
-        refuse_lines(scan.quarantined(job))
-    result = job.analysis.from_summary(scan.summary(job), **job.options)
+) -> DataFrame:
+    summary, quarantined = summarized
+    if strict and quarantined is not None:
+        refuse_lines(quarantined)
+    result = job.answer(summary)
     report = job.layout.render(result, decimal_mark=decimal_mark)
     with store.commit(label) as commit:
         writes = [
             partial(commit.replace, RESULT, result),
             partial(write_report, commit, report, job.layout.order),
         ]
-        if job.policy.quarantines:
-            writes.append(partial(commit.replace, QUARANTINE, scan.quarantined(job)))
-        run_together(store.spark, *writes)
+        if quarantined is not None:
+            writes.append(partial(commit.replace, QUARANTINE, quarantined))
+        stored_result, *_ = run_together(store.spark, *writes)
+    return stored_result

@@ -1,8 +1,9 @@
 """One pass over the lines that serves any number of report jobs.
 
-Splitting and parsing text is most of a job's cost, so it happens once. Each line then yields one
-narrow entry per job, and a single aggregation combines the entries before they are shuffled. A
-line due for quarantine passes through as a group of its own, which saves a second scan to find it.
+Reading, splitting and parsing text is most of a job's cost, so it happens once. Each line then
+yields one narrow entry per job, and a single aggregation combines the entries before they are
+shuffled. A line due for quarantine passes through as a group of its own, which saves a second scan
+to find it.
 """
 
 from collections.abc import Sequence
@@ -14,81 +15,91 @@ from breachbook.operators.aggregates import group_summary
 from breachbook.operators.filters import drop_nulls
 from breachbook.plans.analyses import Measure
 from breachbook.plans.jobs import ReportJob
-from breachbook.session import materialize
 from breachbook.sources.policies import FATAL, USED, VERDICTS, read_fields
 from breachbook.sources.records import origin_columns
 
 
-def _judge(lines: DataFrame, jobs: Sequence[ReportJob]) -> DataFrame:
-    """Add every field that the jobs read, and each job's verdict under the job's name."""
-    parsed = read_fields(lines, [job.policy for job in jobs])
-    return parsed.withColumns({job.name: job.policy.verdict() for job in jobs})
-
-
-def _measure_slots(job: ReportJob) -> dict[str, Measure]:
-    """Name the shared column of each measure. Hours are whole to most jobs, fractional to one."""
-    measures = job.analysis.measures
-    return {f"{each.name}_{job.policy.field(each.field).kind}": each for each in measures}
-
-
 class SharedScan:
-    """The summaries and the quarantined lines of several jobs, computed together and checkpointed."""
-
-    def __init__(self, lines: DataFrame, jobs: Sequence[ReportJob]):
-        self._jobs = list(jobs)
-        self._keys = [f"key_{index}" for index in range(max(len(job.analysis.keys) for job in jobs))]
-        self._measures = {slot: each for job in jobs for slot, each in _measure_slots(job).items()}
-        quarantines = any(job.policy.quarantines for job in jobs)
-        self._line_columns = [*origin_columns(lines), "line"] if quarantines else []
-
-        entries = _judge(lines, jobs).select(F.inline(F.array(*map(self._entry, jobs))))
-        aggregates = {slot: each.aggregate(F.col(slot)) for slot, each in self._measures.items()}
-        self._groups = materialize(
-            group_summary(
-                drop_nulls(entries, ["is_fatal"]),
-                ["job", "is_fatal", *self._keys, *self._line_columns],
-                {"incident_count": F.count("*"), **aggregates},
-            )
-        )
+    """Computes and takes apart a *tally*: the groups of several jobs in one table.
 
-    def summary(self, job: ReportJob) -> DataFrame:
-        """Give the summary that the job's analysis answers from."""
-        keys = [
-            F.col(slot).try_cast("int" if job.policy.field(key).kind == "integer" else "string").alias(key)
-            for slot, key in zip(self._keys, job.analysis.keys)
-        ]
-        measures = [F.col(slot).alias(each.name) for slot, each in _measure_slots(job).items()]
-        return self._rows(job, is_fatal=False).select(*keys, "incident_count", *measures)
+    A row of a tally has the position of its `job`, that job's keys as text, a count and measures.
+    If `is_fatal`, it stands for one quarantined line instead, and holds that line and its origin.
+    """
 
-    def quarantined(self, job: ReportJob) -> DataFrame:
-        """Give the lines that are fatal to the job, with their file and offset."""
-        return self._rows(job, is_fatal=True).select(*self._line_columns)
-
-    def _rows(self, job: ReportJob, is_fatal: bool) -> DataFrame:
-        is_own = F.col("job") == self._jobs.index(job)
-        return self._groups.where(is_own & (F.col("is_fatal") == is_fatal))
+    def __init__(self, jobs: Sequence[ReportJob]):
+        self.jobs = list(jobs)
+        most_keys = max(len(job.analysis.keys) for job in jobs)
+        self._keys = [f"key_{index}" for index in range(most_keys)]
+        self._measures = {slot: each for job in jobs for slot, each in _measure_slots(job).items()}
 
-    def _entry(self, job: ReportJob) -> Column:
+    def tally(self, lines: DataFrame) -> DataFrame:
+        """Scan the lines for all the jobs."""
+        quarantines = any(job.policy.quarantines for job in self.jobs)
+        line_columns = [*origin_columns(lines), "line"] if quarantines else []
+        entries = F.array(*(self._entry(job, line_columns) for job in self.jobs))
+        counted = drop_nulls(_judge(lines, self.jobs).select(F.inline(entries)), ["is_fatal"])
+        return self._combine(counted, F.count("*"), line_columns)
+
+    def merge(self, first: DataFrame, second: DataFrame) -> DataFrame:
+        """Add up the summaries in two tallies, leaving out their quarantined lines."""
+        both = first.unionByName(second, allowMissingColumns=True)
+        return self._combine(both.where(~F.col("is_fatal")), F.sum("incident_count"), [])
+
+    def summary(self, tally: DataFrame, job: ReportJob) -> DataFrame:
+        """Give the summary that a job's analysis answers from."""
+        columns = {"incident_count": F.col("incident_count")}
+        for slot, key in zip(self._keys, job.analysis.keys):
+            is_integer = job.policy.field(key).kind == "integer"
+            columns[key] = F.col(slot).try_cast("int") if is_integer else F.col(slot)
+        columns |= {each.name: F.col(slot) for slot, each in _measure_slots(job).items()}
+        return self._rows(tally, job, is_fatal=False).withColumns(columns).select(*columns)
+
+    def quarantined(self, tally: DataFrame, job: ReportJob) -> DataFrame:
+        """Give the lines that are fatal to a job, with their file and offset."""
+        return self._rows(tally, job, is_fatal=True).select(*origin_columns(tally), "line")
+
+    def _rows(self, tally: DataFrame, job: ReportJob, is_fatal: bool) -> DataFrame:
+        return tally.where((F.col("job") == self.jobs.index(job)) & (F.col("is_fatal") == is_fatal))
+
+    def _combine(self, rows: DataFrame, count: Column, line_columns: list[str]) -> DataFrame:
+        measures = {slot: each.aggregate(F.col(slot)) for slot, each in self._measures.items()}
+        keys = ["job", "is_fatal", *self._keys, *line_columns]
+        return group_summary(rows, keys, {"incident_count": count, **measures})
+
+    def _entry(self, job: ReportJob, line_columns: list[str]) -> Column:
         """Say what a judged line adds to a job; `is_fatal` is null if it adds nothing."""
         fields = dict(zip(self._keys, job.analysis.keys))
         fields |= {slot: each.field for slot, each in _measure_slots(job).items()}
         values = {slot: F.col(job.policy.field(name).column) for slot, name in fields.items()}
         nothing, is_fatal = F.lit(None), F.col(job.name) == FATAL
         return F.struct(
-            F.lit(self._jobs.index(job)).alias("job"),
+            F.lit(self.jobs.index(job)).alias("job"),
             F.when(F.col(job.name) == USED, False).when(is_fatal, True).alias("is_fatal"),
             *(values.get(slot, nothing).cast("string").alias(slot) for slot in self._keys),
             *(values.get(slot, nothing).alias(slot) for slot in self._measures),
-            *(F.when(is_fatal, F.col(name)).alias(name) for name in self._line_columns),
+            *(F.when(is_fatal, F.col(name)).alias(name) for name in line_columns),
         )
 
 
 def audit_policies(lines: DataFrame, jobs: Sequence[ReportJob]) -> DataFrame:
     """Count, for each job, the lines that it would skip as headers, drop, quarantine or use."""
 
-    def tally(job: ReportJob) -> Column:
-        counts = (F.count_if(F.col(job.name) == each).alias(f"{each}_lines") for each in VERDICTS)
+    def audit(job: ReportJob) -> Column:
+        verdict = F.col(job.name)
+        counts = (F.count_if(verdict == each).alias(f"{each}_lines") for each in VERDICTS)
         return F.struct(F.lit(job.name).alias("analysis"), *counts)
 
-    tallies = _judge(lines, jobs).agg(F.array(*map(tally, jobs)).alias("tallies"))
-    return tallies.select(F.inline("tallies"))
+    audits = _judge(lines, jobs).agg(F.array(*map(audit, jobs)).alias("audits"))
+    return audits.select(F.inline("audits"))
+
+
+def _judge(lines: DataFrame, jobs: Sequence[ReportJob]) -> DataFrame:
+    """Add every field that the jobs read, and each job's verdict under the job's name."""
+    parsed = read_fields(lines, [job.policy for job in jobs])
+    return parsed.withColumns({job.name: job.policy.verdict() for job in jobs})
+
+
+def _measure_slots(job: ReportJob) -> dict[str, Measure]:
+    """Name the shared column of each measure. Hours are whole to most jobs, fractional to one."""
+    measures = job.analysis.measures
+    return {f"{each.name}_{job.policy.field(each.field).kind}": each for each in measures}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import whole_quotient
+from breachbook.ingest.deliveries import current_deliveries
 from breachbook.operators.aggregates import ordered_points
 from breachbook.operators.joins import lookup_join
 from breachbook.operators.ordering import scan_in_order
@@ -36,6 +37,15 @@ def find_duplicate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_counted_once(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keep the lines of each path's current delivery, and of those with equal content the first."""
+    current = materialize(current_deliveries(files))
+    copies = find_duplicate_deliveries(current, lines)
+    repeats = copies.where(F.col("file_id") != F.col("first_file_id"))
+    counted = materialize(current.select("file_id").join(repeats, "file_id", "anti"))
+    return lookup_join(lines, counted, ["file_id"], "byte_offset", "semi")
+
+
 def _with_copies(files: DataFrame, content: list[str]) -> DataFrame:
     groups = files.groupBy(*content).agg(
         F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id"),

@@ -20,6 +20,7 @@ from breachbook.functions.parsing import (
     trim_field,
     trims_to,
 )
+from breachbook.functions.reuse import built_once
 from breachbook.operators.filters import evaluate_once
 from breachbook.schema import ATTACK_TYPE_HEADING, COUNTRY_HEADING, FIELD_POSITIONS
 from breachbook.sources.records import origin_columns
@@ -51,6 +52,7 @@ class Field:
         """The name under which `read_fields` adds this reading."""
         return f"{self.name}_{self.kind}{'_trimmed' if self.trim else ''}"
 
+    @built_once
     def value(self) -> Column:
         text = raw_field(self.name)
         match self.kind:
@@ -123,6 +125,7 @@ class InputPolicy:
         """Give this policy's reading of a field."""
         return {field.name: field for field in self.fields}[name]
 
+    @built_once
     def verdict(self) -> Column:
         """Judge a line that `read_fields` has prepared for this policy."""
         verdict = F.when(self.header(), HEADER)

@@ -18,6 +18,7 @@ from breachbook.functions.parsing import (
     trims_to,
     unquote_field,
 )
+from breachbook.functions.reuse import built_once
 from breachbook.operators.filters import (
     drop_short_rows,
     drop_unparsable_rows,
@@ -61,21 +62,15 @@ def is_header_line() -> Column:
     return is_heading.eqNullSafe(True) & F.col("line").contains(COUNTRY_HEADING)
 
 
-def _with_declared_types(parsed: DataFrame) -> DataFrame:
-    labels = {name: parse_label(F.col(name)) for name in LABEL_FIELDS}
-    numbers = {name: F.col(name).cast(INCIDENT_SCHEMA[name].dataType) for name in NUMBER_PARSERS}
-    return parsed.withColumns(labels | numbers)
+@built_once
+def _parsed_numbers() -> dict[str, Column]:
+    return {
+        name: parse(F.get("fields", FIELD_POSITIONS[name])) for name, parse in NUMBER_PARSERS.items()
+    }
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the ten typed fields, `field_count`, `is_record` and, for a bad line, the `reason`."""
-    parsed = evaluate_once(
-        with_fields(lines),
-        {
-            name: parse(F.get("fields", FIELD_POSITIONS[name]))
-            for name, parse in NUMBER_PARSERS.items()
-        },
-    )
+@built_once
+def _judgement() -> dict[str, Column]:
     first_invalid = F.coalesce(
         *(F.when(F.col(name).isNull(), reason) for name, reason in _NUMBER_REASONS.items())
     )
@@ -85,15 +80,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") < len(INCIDENT_FIELDS), "short")
         .otherwise(first_invalid)
     )
-    judged = parsed.withColumns(
-        {
-            "field_count": F.size("fields"),
-            "is_record": is_record,
-            "reason": F.when(~is_record & ~is_header_line(), fault),
-        }
-    )
+    return {
+        "field_count": F.size("fields"),
+        "is_record": is_record,
+        "reason": F.when(~is_record & ~is_header_line(), fault),
+    }
+
+
+@built_once
+def _declared_types() -> dict[str, Column]:
+    """Turn raw labels and parsed numbers into the columns of the incident schema."""
+    labels = {name: parse_label(F.col(name)) for name in LABEL_FIELDS}
+    numbers = {name: F.col(name).cast(INCIDENT_SCHEMA[name].dataType) for name in NUMBER_PARSERS}
+    return labels | numbers
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add the ten typed fields, `field_count`, `is_record` and, for a bad line, the `reason`."""
+    judged = evaluate_once(with_fields(lines), _parsed_numbers()).withColumns(_judgement())
     labelled = project_fields(judged, {name: FIELD_POSITIONS[name] for name in LABEL_FIELDS})
-    return _with_declared_types(labelled)
+    return labelled.withColumns(_declared_types())
 
 
 def is_bad_line() -> Column:
@@ -127,7 +133,7 @@ def read_quoted_records(lines: DataFrame) -> DataFrame:
     split = evaluate_once(lines, {"fields": split_quoted_fields(F.col("line"))})
     quoted = project_fields(drop_short_rows(split, len(INCIDENT_FIELDS)), FIELD_POSITIONS)
     texts = quoted.withColumns({name: unquote_field(F.col(name)) for name in INCIDENT_FIELDS})
-    records = _with_declared_types(drop_unparsable_rows(texts, NUMBER_PARSERS))
+    records = drop_unparsable_rows(texts, NUMBER_PARSERS).withColumns(_declared_types())
     return records.select(*origin_columns(lines), *INCIDENT_FIELDS)
 
 

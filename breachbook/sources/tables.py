@@ -23,25 +23,24 @@ def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incidents")
 
 
-def _lines_table(spark: SparkSession, location: str) -> str | None:
-    if location.rstrip("/").endswith(".parquet"):
-        return location
-    inside = table_path(location, "incident_lines")
-    return inside if SharedPath(spark, inside).exists() else None
+def lines_path(spark: SparkSession, source: str) -> str:
+    """Give the table `incident_lines` if the folder `source` has one, and else `source` itself."""
+    inside = table_path(source, "incident_lines")
+    is_folder = not SharedPath(spark, source).is_file()
+    return inside if is_folder and SharedPath(spark, inside).exists() else source.rstrip("/")
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """Read delivered lines from the table `incident_lines`, a folder that has it, or CSV files."""
-    table = _lines_table(spark, location)
-    if table is None:
-        return read_csv_lines(spark, location)
-    return spark.read.schema(TABLE_SCHEMAS["incident_lines"]).parquet(table)
+    path = lines_path(spark, source)
+    if path.endswith(".parquet"):
+        return spark.read.schema(TABLE_SCHEMAS["incident_lines"]).parquet(path)
+    return read_csv_lines(spark, path)
 
 
-def lines_fingerprint(spark: SparkSession, location: str) -> str:
-    """Digest the names, sizes and times of the files behind `read_lines`, without opening them."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load(_lines_table(spark, location) or location)
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Digest the names, sizes and times of the files under `paths`, without opening them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 

@@ -16,9 +16,11 @@ def report_entry() -> Column:
     return F.concat_ws("\t", "report_key", "report_text")
 
 
-def write_report(commit: Commit, report: DataFrame, order: Sequence[str] = ("report_key",)) -> None:
+def write_report(
+    commit: Commit, report: DataFrame, order: Sequence[str], name: str = REPORT
+) -> None:
     """Write a report's entries to text files that, read in name order, are sorted by `order`."""
-    commit.replace_text(REPORT, sort_by_composite_key(report, order).select(report_entry()))
+    commit.replace_text(name, sort_by_composite_key(report, order).select(report_entry()))
 
 
 def sink_text_report(

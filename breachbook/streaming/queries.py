@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from breachbook.ingest.loading import describe_loaded_files, load_lines
 from breachbook.insights.watchlists import watched_tokens
 from breachbook.plans import analyses, jobs
+from breachbook.plans.runner import report_entries
+from breachbook.plans.shared_scan import SharedScan
 from breachbook.session import materialize
 from breachbook.sources.policies import apply_policy
 from breachbook.sources.store import Store, open_output
 from breachbook.sources.tables import read_table, stream_table
-from breachbook.streaming import alerts, deadlines, leaderboards, waves, windows
+from breachbook.streaming import alerts, deadlines, leaderboards, reports, waves, windows
 from breachbook.streaming.runner import BatchHandler, run_stream
 
 
@@ -30,6 +32,20 @@ def stream_load_incidents(
     return describe_loaded_files(store)
 
 
+def stream_all_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    decimal_mark: str = ".",
+) -> DataFrame:
+    """Keep all twelve text reports current as lines arrive, reading each line only once."""
+    store, scan = open_output(spark, output), SharedScan(jobs.standard_jobs())
+    handle = partial(reports.refresh_reports, scan=scan, decimal_mark=decimal_mark)
+    run_stream(stream_table(spark, data_dir, "incident_lines"), store, handle, every)
+    return report_entries(scan.jobs, reports.answers(scan, store.read(reports.TALLY)), decimal_mark)
+
+
 def stream_stats_by_country_attack(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -33,6 +33,8 @@ _ODD_LABELS = [
     "\N{FIRE}",
     "#1 %s {0} \\",
     '"Quoted" name',
+    "nul\x00a",
+    "nul\x00b",
     "Upper",
     "Upper (Old)",
     "pasted " * 40,

@@ -140,9 +140,9 @@ def assert_matches_plain_backfitting(adjusted: list, incidents: list[dict], swee
         assert figures == pytest.approx(expected, rel=1e-9)
 
 
-def test_adjusted_hours(spark, small_dir):
-    adjusted = queries.adjusted_defense_hours(spark, small_dir).collect()
-    assert_matches_plain_backfitting(adjusted, table_rows(small_dir, "incidents"), sweeps=10)
+def test_adjusted_hours(spark, any_dir):
+    adjusted = queries.adjusted_defense_hours(spark, any_dir).collect()
+    assert_matches_plain_backfitting(adjusted, table_rows(any_dir, "incidents"), sweeps=10)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])

@@ -115,6 +115,13 @@ def test_a_past_state_can_be_read_from_the_history(spark):
         assert [row.country for row in in_force.collect()] == expected
 
 
+def test_one_instant_can_be_rebuilt_without_the_history(spark, odd_dir, archive):
+    updates, instant = read_table(spark, odd_dir, "incident_updates"), FEED_START + timedelta(days=2)
+    rebuilt = history.incidents_at(archive, updates, instant)
+    versions = history.as_of(history.build_history(archive, updates), instant)
+    assert_same_rows(rebuilt, versions.select(rebuilt.columns))
+
+
 def test_a_backfill_rewrites_only_reopened_years(spark, odd_dir, archive, store, stop_before_commit):
     def run():
         return queries.backfill_late_incidents(spark, odd_dir, store.root)

@@ -50,11 +50,10 @@ def test_a_ranking_of_incidents_is_cut_before_the_shuffle(spark, small_dir, job)
 
 
 @pytest.fixture
-def line_scans(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(shared_scan, "materialize", lambda groups: groups)
+def line_scans(spark, small_dir):
     lines, stats = read_lines(spark, small_dir), jobs.STATS_BY_COUNTRY_ATTACK
     return [
-        shared_scan.SharedScan(lines, jobs.standard_jobs()).summary(stats),
+        shared_scan.SharedScan(jobs.standard_jobs()).tally(lines),
         shared_scan.audit_policies(lines, jobs.standard_jobs()),
         stats.analysis(apply_policy(lines, stats.policy)),
         read_records(lines).where("year > 2020 AND country = 'Brazil'"),

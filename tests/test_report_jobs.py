@@ -1,13 +1,15 @@
 """Report jobs from end to end: their text, order, quarantine, save modes and resumption."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from breachbook.errors import InvalidInputError, JobError, OutputExistsError
-from breachbook.ingest.export import CSV_HEADER
+from breachbook.ingest.export import CSV_HEADER, export_csv
 from breachbook.plans import queries
 from breachbook.sources.store import Store
+from breachbook.sources.tables import read_incidents
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.samples import GOLDEN_LINES, file_lines, folder_text, part_files, table_rows, write_tables
 
@@ -86,6 +88,21 @@ def test_csv_files_give_the_same_reports_as_their_table(spark, odd_dir, tmp_path
     assert_matches_definition(entries, queries.run_all_reports, odd_dir)
 
 
+def test_the_archive_and_its_export_give_the_same_reports(spark, data_dir, tmp_path):
+    def reads_back_unchanged(row):
+        texts = [str(value) for value in row.values() if value is not None]
+        tidy = [text for text in texts if text == text.strip() and not re.search("Country|[,\n]", text)]
+        return len(tidy) == len(row)
+
+    incidents = list(filter(reads_back_unchanged, table_rows(data_dir, "incidents")))
+    archive = write_tables(tmp_path / "archive", incidents=incidents)
+    exported = Store(spark, str(tmp_path / "export"))
+    export_csv(read_incidents(spark, archive), exported)
+    from_archive = queries.run_archive_reports(spark, archive).toArrow()
+    assert set(from_archive["analysis"].to_pylist()) == set(OPENINGS)
+    assert_same_rows(from_archive, queries.run_all_reports(spark, exported.folder("csv")))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_report_in_many_files_is_ordered_by_its_keys(spark, odd_dir, store):
     rows = queries.stats_by_country_attack(spark, odd_dir, store.root).collect()

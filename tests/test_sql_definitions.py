@@ -13,7 +13,7 @@ DEFINED = {
     if files("breachbook").joinpath(definition_name(job).replace("/", "/sql/") + ".sql").is_file()
 }
 
-# These are checked against brute force or held-out data, in the tests of their own packages.
+# These are checked against brute force, a round trip or held-out data in other test modules.
 WITHOUT_SQL = {
     "adjusted_defense_hours",
     "approx_distinct_patterns",
@@ -25,6 +25,7 @@ WITHOUT_SQL = {
     "estimate_missing_loss",
     "label_spelling_clusters",
     "predict_resolution_hours",
+    "run_archive_reports",
     "stratified_incident_sample",
     "unusual_incidents",
 }

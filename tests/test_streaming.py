@@ -14,6 +14,7 @@ from tests.samples import FEED_START, table, update, write_tables
 SOURCES = {
     queries.stream_load_incidents: "incident_lines",
     queries.stream_stats_by_country_attack: "incident_lines",
+    queries.stream_all_reports: "incident_lines",
     queries.stream_top_patterns: "incidents",
     queries.stream_best_defense: "incident_updates",
     queries.stream_attack_windows: "incident_updates",
