@@ -53,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_build_parser().parse_args(argv))
     job = entry_points()[options.pop("command")]
     try:
-        _run(get_session(options.pop("cores")), job, options.pop("input"), **options)
+        spark = get_session(options.pop("cores"), options.pop("memory"))
+        _run(spark, job, options.pop("input"), **options)
     except (JobError, PySparkException, ValueError) as failure:
         _log.error("%s", failure)
         return 1
@@ -64,7 +65,8 @@ def _run(
     spark: SparkSession, job: Callable[..., DataFrame], source: str, output: str | None, **options
 ) -> None:
     stores_itself = "output" in inspect.signature(job).parameters
-    result = job(spark, source, output, **options) if stores_itself else job(spark, source, **options)
+    locations = [source, output] if stores_itself else [source]
+    result = job(spark, *locations, **options)
     if output is None:
         result.show(truncate=60)
         return
@@ -76,7 +78,7 @@ def _run(
 
 
 def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("breachbook", description="Security-incident analytics on Spark.")
+    parser = argparse.ArgumentParser("breachbook", description="Security-incident analytics.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, job in entry_points().items():
         description = inspect.getdoc(job)
@@ -85,8 +87,9 @@ def _build_parser() -> argparse.ArgumentParser:
         _, source, *parameters = inspect.signature(job).parameters.values()
         takes_csv = ", or CSV files" if source.name == "source" else ""
         command.add_argument("input", help=f"the folder of the input tables{takes_csv}")
-        command.add_argument("output", nargs="?", help="the output folder; without it, show some rows")
+        command.add_argument("output", nargs="?", help="the output folder; omit it to see rows")
         command.add_argument("--cores", type=int, help="run on this machine, with this many cores")
+        command.add_argument("--memory", default="8g", help="with --cores; default: %(default)s")
         for parameter in parameters:
             if parameter.name != "output":
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))

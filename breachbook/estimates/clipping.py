@@ -102,11 +102,13 @@ def _clip_within_rows(counts: DataFrame, deviations: int) -> DataFrame:
         return F.when(unsettled, F.aggregate(before["cells"], zero, add, remove)).otherwise(before)
 
     groups = counts.groupBy("group").agg(
-        F.sum("rows").alias("incident_count"), F.collect_list(F.struct("value", "rows")).alias("cells")
+        F.sum("rows").alias("incident_count"),
+        F.collect_list(F.struct("value", "rows")).alias("cells"),
     )
     # Every removal takes out at least one distinct value, so this many attempts always suffice.
     attempts = F.sequence(F.lit(1), F.size("cells"))
-    settled = groups.withColumn("end", F.aggregate(attempts, state(F.col("cells"), F.lit(0)), clip_once))
+    start = state(F.col("cells"), F.lit(0))
+    settled = groups.withColumn("end", F.aggregate(attempts, start, clip_once))
     moments = F.aggregate("end.cells", zero, add)
     return settled.select("group", "incident_count", moments.alias("moments"), "end.rounds")
 

@@ -17,7 +17,7 @@ def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_patterns(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a pattern sketch per country and year, and estimate each country's distinct patterns."""
+    """Store a sketch per country and year, and estimate each country's distinct patterns."""
     yearly = sketches.sketch_patterns(read_incidents(spark, data_dir))
     return sketches.distinct_patterns(open_output(spark, output).replace(PATTERN_SKETCHES, yearly))
 

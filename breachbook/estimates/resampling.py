@@ -25,8 +25,8 @@ def win_probabilities(incidents: DataFrame, resamples: int = 256, seed: int = 0)
 
     The standard error is at most 0.5 / sqrt(`resamples`). The same seed gives the same values.
     """
-    hours = F.col("resolution_hours")
-    counts = group_count(drop_nulls(incidents, [*_GROUP, "resolution_hours"]), [*_GROUP, hours], "rows")
+    hours, cell = F.col("resolution_hours"), [*_GROUP, "resolution_hours"]
+    counts = group_count(drop_nulls(incidents, cell), cell, "rows")
     pieces = materialize(
         counts.groupBy(*_GROUP, whole_quotient(hours, _VALUES_PER_PIECE).alias("piece")).agg(
             ordered_points("resolution_hours", "rows").alias("counts"),

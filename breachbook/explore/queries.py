@@ -68,7 +68,7 @@ def valid_numbers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def accepted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the numbers of the files that pass the gate strictly, so that an invalid one would fail."""
+    """Read the numbers of the files that pass the gate, failing if one is invalid after all."""
     lines = read_table(spark, data_dir, "incident_lines")
     verdicts = materialize(judge_files(read_table(spark, data_dir, "incident_files"), lines))
     split = filters.with_fields(accepted_lines(lines, verdicts))
@@ -127,7 +127,8 @@ def vulnerability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean reported loss per vulnerability, and 0 where none was reported."""
     mean = arithmetic.safe_mean(F.sum("financial_loss"), F.count("financial_loss"))
     measures = {"loss_count": F.count("financial_loss"), "avg_loss": mean}
-    return aggregates.group_summary(read_incidents(spark, data_dir), ["vulnerability_type"], measures)
+    incidents = read_incidents(spark, data_dir)
+    return aggregates.group_summary(incidents, ["vulnerability_type"], measures)
 
 
 def series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +188,8 @@ def fastest_defense_by_attack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vulnerability_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.group_count(read_incidents(spark, data_dir), ["country", "vulnerability_type"])
+    keys = ["country", "vulnerability_type"]
+    return aggregates.group_count(read_incidents(spark, data_dir), keys)
 
 
 def top_vulnerabilities(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

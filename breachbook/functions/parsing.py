@@ -56,12 +56,13 @@ def split_quoted_fields(line: Column) -> Column:
 
 def unquote_field(field: Column) -> Column:
     """Remove a field's outer quotes, if it has them, and undouble the quotes between."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def trim_field(field: Column) -> Column:
     """Strip characters up to U+0020 from both ends; no-break spaces and byte order marks stay."""
+    # Most fields have no padding, and a look at both ends is cheaper than the pattern.
     is_bare = (field >= "!") & (F.substring(field.cast("binary"), -1, 1) >= F.lit(b"!"))
     return F.when(is_bare, field).otherwise(F.regexp_extract(field, _UNPADDED, 0))
 
@@ -77,7 +78,7 @@ def parse_label(field: Column) -> Column:
 
 
 def parse_integer(field: Column, padded: bool = True) -> Column:
-    """Read an optional sign and ASCII digits, within 32 bits. `padded` allows padding around them."""
+    """Read an optional sign and ASCII digits, within 32 bits; with padding only if `padded`."""
     return F.when(_is_all(field, _INTEGER, padded), field.try_cast("int"))
 
 
@@ -114,5 +115,5 @@ def count_cells(line: Column, token: str) -> Column:
 
 
 def breaks_key(label: Column, separator: str) -> Column:
-    """Whether a label holds ASCII white space or `separator`, so that a packed key can't carry it."""
+    """Whether a label holds ASCII white space or `separator`, which a packed key can't carry."""
     return label.rlike(r"[ \x09-\x0D]") | label.contains(separator)

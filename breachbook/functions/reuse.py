@@ -17,4 +17,9 @@ def built_once(build: Builder) -> Builder:
     for as long as the Spark context lives.
     """
     remembered = lru_cache(maxsize=256)(lambda _context, *arguments: build(*arguments))
-    return wraps(build)(lambda *arguments: remembered(SparkContext._active_spark_context, *arguments))
+
+    @wraps(build)
+    def reuse(*arguments):
+        return remembered(SparkContext._active_spark_context, *arguments)
+
+    return reuse

@@ -1,4 +1,4 @@
-"""Attack patterns in context: what stops them, where they stood before, and whom they single out."""
+"""Attack patterns in context: what stops them, where they stood before, and whom they hit."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +24,13 @@ def defense_playbook(incidents: DataFrame, k: int = 3, min_incidents: int = 5) -
         return group_summary(drop_nulls(timed, [label]), [*PATTERN, label], measures)
 
     mean_hours = ratio("total_hours", "incident_count")
+    by_industry, by_defense = per_pattern("target_industry"), per_pattern("defense_mechanism")
     commonest = top_k_per_group(
-        per_pattern("target_industry"), ["target_industry"], "incident_count", PATTERN, k, "pattern_rank"
+        by_industry, ["target_industry"], "incident_count", PATTERN, k, "pattern_rank"
     ).select(
         "target_industry", "pattern_rank", *PATTERN, "incident_count", mean_hours.alias("avg_hours")
     )
-    proven = filter_groups(per_pattern("defense_mechanism"), F.col("incident_count") >= min_incidents)
+    proven = filter_groups(by_defense, F.col("incident_count") >= min_incidents)
     fastest = argmin_per_group(
         proven, PATTERN, ratio_order("total_hours", "incident_count"), "defense_mechanism"
     ).select(

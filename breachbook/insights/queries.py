@@ -34,7 +34,9 @@ def costliest_incidents_by_industry(spark: SparkSession, data_dir: str, k: int =
     return extremes.costliest_incidents(read_incidents(spark, data_dir), k)
 
 
-def sort_by_composite_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sort_by_composite_key(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the archive as one numbered listing by country and attack type, in ordered files."""
     incidents = read_incidents(spark, data_dir).select("incident_id", "country", "attack_type")
     listing = number_rows(incidents, ["country", "attack_type", "incident_id"], "list_position")
@@ -76,7 +78,7 @@ def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_defense_playbook(
     spark: SparkSession, data_dir: str, k: int = 3, min_incidents: int = 5
 ) -> DataFrame:
-    """For each industry's commonest attack patterns, name the defense that resolves them fastest."""
+    """Name the fastest defense against each industry's commonest attack patterns."""
     return patterns.defense_playbook(read_incidents(spark, data_dir), k, min_incidents)
 
 

@@ -86,10 +86,10 @@ def _count_subsets(
     An incident's frequent parts are noted in one number, with a bit for each set of columns.
     """
     bits = {part: 1 << index for index, part in enumerate(combinations(_COLUMNS, part_size))}
-    tests = []
+    tests = ["0"]
     for part, bit in bits.items():
-        values = [f"{items}L" for items in frequent if _columns_of(items) == part]
-        tests.append(f"if((items & {_mask(part)}L) IN ({', '.join(values)}), {bit}, 0)" if values else "0")
+        if values := ", ".join(f"{items}L" for items in frequent if _columns_of(items) == part):
+            tests.append(f"if((items & {_mask(part)}L) IN ({values}), {bit}, 0)")
 
     subsets = [
         {"mask": _mask(columns), "needed": sum(map(bits.get, combinations(columns, part_size)))}

@@ -13,7 +13,8 @@ def country_scorecard(incidents: DataFrame) -> DataFrame:
     """
     facets = ["attack_type", "defense_mechanism", "year"]
     # A row has a value in at most one facet, so a non-null facet says what the row counts.
-    counts = incidents.groupingSets([["country", facet] for facet in facets], "country", *facets).agg(
+    groupings = [["country", facet] for facet in facets]
+    counts = incidents.groupingSets(groupings, "country", *facets).agg(
         (F.grouping("year") == 0).alias("by_year"),
         F.count("*").alias("incidents"),
         F.sum("financial_loss").alias("loss"),

@@ -21,7 +21,7 @@ def yearly_counts(incidents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def chart_series(incidents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each key its observed `years` and their `counts` as two lists in ascending year order."""
+    """Give each key its observed `years` and their `counts` as two lists, oldest first."""
     return collect_series(yearly_counts(incidents, keys), keys, "year", "incident_count").select(
         *keys,
         F.col("series.year").alias("years"),
@@ -31,7 +31,7 @@ def chart_series(incidents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def loss_trends(incidents: DataFrame) -> DataFrame:
-    """Compare the first and last yearly loss of each country and industry with two or more years."""
+    """Compare the first and last yearly loss of each country and industry seen in several years."""
     keys = ["country", "target_industry"]
     known = drop_nulls(incidents, ["year", "financial_loss"])
     yearly = group_sum(known, [*keys, "year"], "financial_loss", "loss")

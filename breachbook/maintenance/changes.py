@@ -44,7 +44,8 @@ def newer_states(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Keep the candidate states that outrank what is stored. Each side has one row per incident."""
     rank = F.struct("changed_at", "last_update_id")
     updated = stored.where(F.col("last_update_id").isNotNull())
-    paired = candidates.join(updated.select("incident_id", rank.alias("rank")), "incident_id", "left")
+    stored_ranks = updated.select("incident_id", rank.alias("rank"))
+    paired = candidates.join(stored_ranks, "incident_id", "left")
     return paired.where(F.col("rank").isNull() | (rank > F.col("rank"))).drop("rank")
 
 

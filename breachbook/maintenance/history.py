@@ -37,13 +37,13 @@ def build_history(archive: DataFrame, updates: DataFrame) -> DataFrame:
     busy = frequent_keys(updates, ["incident_id"], shuffle_partitions(updates.sparkSession))
     busy_ids = [row.incident_id for row in busy.collect()]
     is_busy = F.col("incident_id").isin(busy_ids)
-    versions = _versions(_number_in_one_task(entries.where(~is_busy)))
+    versions = _versions(_number_by_window(entries.where(~is_busy)))
     if busy_ids:
         versions = versions.unionByName(_versions(_number_in_slices(entries.where(is_busy))))
     return versions
 
 
-def _number_in_one_task(entries: DataFrame) -> DataFrame:
+def _number_by_window(entries: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("incident_id").orderBy(*_ORDER)
     replayed = (F.lag("update_id").over(in_order) == F.col("update_id")).eqNullSafe(True)
     distinct = entries.withColumn("replayed", replayed).where(~F.col("replayed"))
@@ -54,8 +54,9 @@ def _number_in_one_task(entries: DataFrame) -> DataFrame:
 
 
 def _number_in_slices(entries: DataFrame) -> DataFrame:
+    archive_first = ["incident_id", F.col("update_id").isNotNull(), *_ORDER]
     return scan_in_order(
-        cut_into_slices(entries.distinct(), ["incident_id", F.col("update_id").isNotNull(), *_ORDER]),
+        cut_into_slices(entries.distinct(), archive_first),
         ["incident_id"],
         _ORDER,
         F.col("slice"),

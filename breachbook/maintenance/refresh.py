@@ -33,11 +33,31 @@ def _summarize(rows: DataFrame) -> DataFrame:
     )
 
 
-def _flag(states: DataFrame, archived: bool, current: Column | bool, touched: Column | bool) -> DataFrame:
+def _flag(
+    states: DataFrame, archived: bool, current: Column | bool, touched: Column | bool
+) -> DataFrame:
     flags = {"archived": archived, "current": current, "touched": touched}
     return states.select(*_FIELDS, *(F.lit(flag).alias(name) for name, flag in flags.items()))
 
 
+def _all_states(archive: DataFrame, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Flag the archive rows and both sets of overrides. A state is touched if it starts or ends."""
+    fresh_ids = fresh.select("incident_id", F.lit(True).alias("now"))
+    earlier_ids = earlier.select("incident_id", F.lit(True).alias("before"))
+    now, before = F.col("now").isNotNull(), F.col("before").isNotNull()
+
+    overridden = fresh_ids.join(earlier_ids, "incident_id", "full")
+    archived = archive.join(overridden, "incident_id", "left")
+    revised = live(earlier).join(fresh_ids, "incident_id", "left")
+    return union_all(
+        [
+            _flag(archived, archived=True, current=~now & ~before, touched=now & ~before),
+            _flag(revised, archived=False, current=~now, touched=now),
+            _flag(live(fresh), archived=False, current=True, touched=True),
+        ]
+    )
+
+
 def store_archive_summary(store: Store, archive: DataFrame) -> None:
     """Start the summary from the archive, unless it has been started before."""
     if not store.has_table(SUMMARY):
@@ -55,20 +75,6 @@ def refresh_summary(store: Store, archive: DataFrame, updates: DataFrame) -> Non
     earlier = store.read(OVERRIDES, like=deciding)
     with store.commit() as commit:
         fresh = commit.upsert(OVERRIDES, newer_states(deciding, earlier), ["incident_id"])
-        fresh_ids = fresh.select("incident_id", F.lit(True).alias("now"))
-        earlier_ids = earlier.select("incident_id", F.lit(True).alias("before"))
-        now, before = F.col("now").isNotNull(), F.col("before").isNotNull()
-
-        overridden = fresh_ids.join(earlier_ids, "incident_id", "full")
-        archived = archive.join(overridden, "incident_id", "left")
-        revised = live(earlier).join(fresh_ids, "incident_id", "left")
-        rows = union_all(
-            [
-                _flag(archived, archived=True, current=~now & ~before, touched=now & ~before),
-                _flag(revised, archived=False, current=~now, touched=now),
-                _flag(live(fresh), archived=False, current=True, touched=True),
-            ]
-        )
-        touched = _summarize(rows).where("touched").drop("touched")
+        touched = _summarize(_all_states(archive, earlier, fresh)).where("touched").drop("touched")
         commit.upsert(SUMMARY, touched, _GROUP, delete=F.col("incident_count") == 0)
     store.compact()

@@ -31,24 +31,19 @@ def score_incidents(incidents: DataFrame) -> DataFrame:
     common = common_labels(incidents, LABEL_FIELDS, _ONE_IN)
     codes = {name: label_code(name, common[name]) for name in LABEL_FIELDS}
     peers = codes.pop("attack_type")
-    dollars = F.col("financial_loss").cast("double") * 1e6
+    dollars, users = F.col("financial_loss").cast("double") * 1e6, F.col("affected_users")
     traits = codes | {
         "financial_loss": _magnitude(dollars),
-        "affected_users": _magnitude(F.col("affected_users")),
+        "affected_users": _magnitude(users),
         "resolution_hours": _magnitude(F.col("resolution_hours")),
-        "loss_per_user": _magnitude(F.when(F.col("affected_users") > 0, dollars / F.col("affected_users"))),
+        "loss_per_user": _magnitude(F.when(users > 0, dollars / users)),
     }
     binned = incidents.select(
         "incident_id", "attack_type", peers.alias("peers"), F.array(*traits.values()).alias("bins")
     )
 
     looked_up = binned.join(F.broadcast(_surprise_tables(binned, len(traits))), "peers")
-    surprises = F.array(
-        *(
-            F.coalesce(F.get(F.get("surprises", trait), F.get("bins", trait).cast("int")), F.lit(0.0))
-            for trait in range(len(traits))
-        )
-    )
+    surprises = F.array(*map(_own_surprise, range(len(traits))))
     scored = looked_up.select("incident_id", "attack_type", surprises.alias("surprises"))
     greatest = F.array_max("surprises")
     main_trait = F.array_position("surprises", greatest).cast("int") - 1
@@ -60,6 +55,11 @@ def score_incidents(incidents: DataFrame) -> DataFrame:
     )
 
 
+def _own_surprise(trait: int) -> Column:
+    own_bin = F.get("bins", trait).cast("int")
+    return F.coalesce(F.get(F.get("surprises", trait), own_bin), F.lit(0.0))
+
+
 def _surprise_tables(binned: DataFrame, traits: int) -> DataFrame:
     """Give each peer group the array `surprises`, indexed by trait and then by bin."""
     cells = binned.select("peers", F.posexplode("bins").alias("trait", "bin")).dropna()

@@ -26,7 +26,8 @@ def has_known_source() -> Column:
 def fit_source_model(incidents: DataFrame, classes: int = 16) -> PipelineModel:
     """Learn to tell the commonest `classes` sources apart, from incidents with a known source."""
     known = incidents.where(has_known_source())
-    ranked = group_count(known, ["attack_source"]).orderBy(F.desc("incident_count"), "attack_source")
+    counts = group_count(known, ["attack_source"])
+    ranked = counts.orderBy(F.desc("incident_count"), "attack_source")
     sources = [row.attack_source for row in ranked.take(classes)]
     if not sources:
         raise InvalidInputError("no training incident has a known source")

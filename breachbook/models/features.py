@@ -21,7 +21,7 @@ def with_label_tokens(incidents: DataFrame, columns: Sequence[str]) -> DataFrame
 def fit_label_encoder(
     training: DataFrame, columns: Sequence[str], output: str = "features"
 ) -> CountVectorizerModel:
-    """Fit an encoder of `tokens`. Rare and unseen labels set no feature, so they count as average."""
+    """Fit an encoder of `tokens`. Rare and unseen labels set no feature."""
     common = common_labels(training, columns, _ONE_IN)
     vocabulary = [*columns, *(f"{name}={label}" for name in columns for label in common[name])]
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", output)

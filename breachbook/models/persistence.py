@@ -1,4 +1,4 @@
-"""Keep a fitted model in an output folder, where a newer one replaces it only once it is complete."""
+"""Keep a fitted model in an output folder, where only a complete one replaces it."""
 
 from pyspark.ml import PipelineModel
 

@@ -20,10 +20,11 @@ HOLDOUT_FROM = 2024
 def predict_resolution_hours(
     spark: SparkSession, data_dir: str, output: str | None = None, holdout_from: int = HOLDOUT_FROM
 ) -> DataFrame:
-    """Learn from past incidents how long one takes to resolve, and predict it for the latest years."""
+    """Learn how long an incident takes to resolve, and predict that for the latest years."""
     store, incidents = open_output(spark, output), read_incidents(spark, data_dir)
     save_model(store, regression.fit_hours_model(incidents.where(F.col("year") < holdout_from)))
-    return regression.predict_hours(load_model(store), incidents.where(F.col("year") >= holdout_from))
+    wanted = incidents.where(F.col("year") >= holdout_from)
+    return regression.predict_hours(load_model(store), wanted)
 
 
 def estimate_missing_loss(
@@ -33,7 +34,8 @@ def estimate_missing_loss(
     incidents = read_incidents(spark, data_dir)
     model = regression.fit_loss_model(incidents.where(F.col("year") < holdout_from))
     wanted = incidents.where(F.col("financial_loss").isNull() | (F.col("year") >= holdout_from))
-    return open_output(spark, output).replace(LOSS_ESTIMATES, regression.estimate_losses(model, wanted))
+    estimates = regression.estimate_losses(model, wanted)
+    return open_output(spark, output).replace(LOSS_ESTIMATES, estimates)
 
 
 def attribute_attack_source(

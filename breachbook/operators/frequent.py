@@ -20,7 +20,7 @@ def hash_cell(keys: Sequence[str], one_in: int) -> Column:
 
 
 def heavy_cells(df: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
-    """Give `_cell`, `_cell_rows` and `_all_rows` for the hash cells with at least 1/`one_in` of rows.
+    """Give `_cell`, `_cell_rows` and `_all_rows` for each hash cell with 1/`one_in` of the rows.
 
     Every key with that share lies in such a cell. There can be at most `one_in` of these cells,
     each a row of three numbers, so the result is safe to broadcast.

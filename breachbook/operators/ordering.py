@@ -36,7 +36,8 @@ def cut_into_slices(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
         ranges = df.repartitionByRange(_MAX_SLICES, *order)
     else:
         ranges = df.repartitionByRange(*order)
-    return materialize(ranges.sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id()))
+    in_order = ranges.sortWithinPartitions(*order)
+    return materialize(in_order.withColumn("slice", F.spark_partition_id()))
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:

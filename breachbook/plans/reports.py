@@ -83,7 +83,7 @@ def report_trend(trends: DataFrame, decimal_mark: str = ".") -> DataFrame:
     """Render each series as a block with its period, total, yearly breakdown and growth."""
     years = F.transform(
         "series",
-        lambda point: _fill(TREND_YEAR_TEXT, decimal_mark, year=point["year"], count=point["count"]),
+        lambda each: _fill(TREND_YEAR_TEXT, decimal_mark, year=each["year"], count=each["count"]),
     )
     block = _fill(TREND_TEXT, decimal_mark, breakdown=F.array_join(years, ""))
     key = key_label(["country", "attack_type"], TREND_SEPARATOR)

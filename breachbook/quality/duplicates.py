@@ -73,7 +73,7 @@ def content_digests(
 
 
 def drop_repeated_incidents(incidents: DataFrame) -> DataFrame:
-    """Keep the first report among incidents equal in all ten fields, and add their number, `copies`.
+    """Keep the first report among incidents equal in all ten fields, with the number of `copies`.
 
     An incident without a report time comes last, and ties go to the lowest id.
     """

@@ -61,7 +61,7 @@ def normal_form(label: Column) -> Column:
 
 
 def canonical_labels(incidents: DataFrame) -> DataFrame:
-    """Map each label to the commonest of its column with the same normal form; a blank one to null."""
+    """Map each label to its column's commonest with the same normal form, or if blank to null."""
     forms = materialize(count_labels(incidents).withColumn("form", normal_form(F.col("label"))))
     spellings = (
         forms.where(F.col("form") != "")

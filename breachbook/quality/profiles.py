@@ -58,7 +58,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
 
 def score_feeds(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Count each sender's files, bad lines, repeated records and late records per year of arrival."""
+    """Count each sender's files, bad lines, repeats and late records per year of arrival."""
     years = files.select("file_id", F.year(utc_date("received_at")).alias("received_year"))
     classified = classify_lines(lookup_join(lines, years, ["file_id"], "byte_offset"))
     is_record = F.col("is_record")

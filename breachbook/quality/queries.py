@@ -50,7 +50,7 @@ def harmonize_labels(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def lost_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which labels, and how many incidents, the pattern and trend reports lose in compat mode."""
+    """Show which labels, and how many incidents, the reports in compat mode lose."""
     return audit_lost_keys(read_incidents(spark, data_dir))
 
 

@@ -50,7 +50,7 @@ def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _locate_splits(text: DataFrame) -> DataFrame:
-    """Find where each split's first line starts, and the byte order mark that the reader removed."""
+    """Find where each split's first line starts, and any byte order mark the reader removed."""
     sizes = text.groupBy("file_id", "split", "file_path", "file_size").agg(
         F.sum("bytes").alias("bytes")
     )
@@ -60,13 +60,17 @@ def _locate_splits(text: DataFrame) -> DataFrame:
     unread = F.col("file_size") - F.sum("bytes").over(file)
     has_mark = unread.isin(_MARK_BYTES - 1, _MARK_BYTES) & ~F.col("file_path").rlike(_COMPRESSED)
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    not_text = F.raise_error(F.concat(F.lit("expected CSV text, but found "), path))
     return sizes.select(
         "file_id",
         "split",
         path.alias("file_path"),
         F.split_part(path, F.lit("/"), F.lit(-2)).alias("feed"),
         (F.sum("bytes").over(file.orderBy("split")) - F.col("bytes")).alias("split_start"),
-        F.when(has_mark, _BYTE_ORDER_MARK).otherwise("").alias("mark"),
+        F.when(path.endswith(".parquet"), not_text)
+        .when(has_mark, _BYTE_ORDER_MARK)
+        .otherwise("")
+        .alias("mark"),
     )
 
 
@@ -76,7 +80,7 @@ def _with_offset_in_split(text: DataFrame) -> DataFrame:
     def add_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_read: dict[tuple[int, int], int] = {}
         for batch in batches:
-            files, splits, sizes = (batch[name].to_numpy() for name in ("file_id", "split", "bytes"))
+            files, splits, sizes = map(np.asarray, batch.select(["file_id", "split", "bytes"]))
             breaks = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
             offsets = np.empty(len(batch), np.int64)
             for start, stop in zip([0, *breaks], [*breaks, len(batch)]):

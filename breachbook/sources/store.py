@@ -25,8 +25,8 @@ from breachbook.sources.versions import DELETED, Version, VersionedTables
 
 SaveMode = Literal["overwrite", "errorifexists"]
 
-# Upserts that a table may gather before `Store.compact` folds them into one version.
-MAX_PENDING_UPSERTS = 16
+# How many batch folders `Store.compact` merges into one.
+FOLDERS_PER_MERGE = 16
 
 # Only the CSV writer can start every file with a header. Given one column without line ends, these
 # options leave it nothing to trim, quote or escape.
@@ -82,6 +82,12 @@ class Commit(VersionedTables):
             rows = rows.withColumn(DELETED, F.when(delete, True))
         return self._write(table, rows, keys=list(keys))
 
+    def merge(self, newest: Sequence[Version]) -> None:
+        """Rewrite a table's newest versions as one, without changing what the table holds."""
+        last = newest[-1]
+        rows = self._merged(newest).drop("version")
+        self._write(last.table, rows, keys=last.keys, replaces_last=len(newest), tier=last.tier + 1)
+
     def replace_text(self, table: str, lines: DataFrame, header: str | None = None) -> None:
         """Make a one-column table the lines of a UTF-8 text folder, unquoted and unescaped.
 
@@ -114,7 +120,7 @@ class Commit(VersionedTables):
 
 
 class Store(VersionedTables):
-    """The tables under one output folder. Many may read it, but only one run may write at a time."""
+    """The tables under one output folder. Many may read it, but only one may write at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -150,6 +156,7 @@ class Store(VersionedTables):
         draft = SharedPath(self.spark, f"{self.root}/_commits/{commit.id}.draft")
         draft.write_new_text(json.dumps(record))
         if not draft.rename_to_new(self._record(number)):
+            commit.discard()
             raise ConcurrentWriteError(f"another run has written to {self.root}")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -157,12 +164,20 @@ class Store(VersionedTables):
         with self.commit() as commit:
             return commit.replace(table, rows)
 
-    def compact(self, max_upserts: int = MAX_PENDING_UPSERTS) -> None:
-        """Rewrite the tables with more than `max_upserts` upserts, to keep reading them cheap."""
+    def compact(self, folders: int = FOLDERS_PER_MERGE) -> None:
+        """Merge a table's newest `folders` appends or upserts once they hold equally many batches.
+
+        Like the digits of a counter, the number of folders then grows with the logarithm of the
+        number of batches, and so does the number of times that a row is rewritten. A table's full
+        copy and partitioned tables are left alone.
+        """
         for table in self.tables():
-            _, *later = self._live_versions(table)
-            if len(later) > max_upserts and later[-1].keys:
-                self.replace(table, self.read(table))
+            while len(newest := self._live_versions(table)[-folders:]) == folders:
+                oldest = newest[0]
+                if oldest.replaces_all or oldest.partition_by or oldest.tier != newest[-1].tier:
+                    break
+                with self.commit() as commit:
+                    commit.merge(newest)
 
     def _record(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{number:08d}.json")

@@ -1,4 +1,4 @@
-"""The input tables, `<data_dir>/<name>.parquet`, read as batches or streams with declared schemas."""
+"""Read the input tables, `<data_dir>/<name>.parquet`, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,5 +53,6 @@ def stream_table(
     if SharedPath(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    # By default, Spark would pass over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachbook.operators.ordering import sort_by_composite_key
+from breachbook.operators.ordering import sort_by_composite_key, sort_by_key
 from breachbook.sources.store import Commit, SaveMode, Store, open_output
 
 REPORT = "report"
@@ -20,7 +20,8 @@ def write_report(
     commit: Commit, report: DataFrame, order: Sequence[str], name: str = REPORT
 ) -> None:
     """Write a report's entries to text files that, read in name order, are sorted by `order`."""
-    commit.replace_text(name, sort_by_composite_key(report, order).select(report_entry()))
+    in_order = sort_by_composite_key(report, order) if order[1:] else sort_by_key(report, order[0])
+    commit.replace_text(name, in_order.select(report_entry()))
 
 
 def sink_text_report(

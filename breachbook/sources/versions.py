@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,19 @@ DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class Version:
-    """One written folder of a table, and what it replaces: everything, partitions, keys or nothing."""
+    """One written folder of a table, and what it replaces of those before it.
+
+    That is all of them, the last few (which it merges, one `tier` up), some partitions, the rows
+    with the same `keys`, or nothing.
+    """
 
     table: str
     id: str
     schema: dict | None = None
     partition_by: str | None = None
     replaces_all: bool = False
+    replaces_last: int = 0
+    tier: int = 0
     replaces_partitions: list[int | str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
 
@@ -57,34 +64,41 @@ class VersionedTables(ABC):
 
     def superseded_folders(self) -> list[str]:
         """List the folders that newer versions have replaced entirely."""
-        live = {self._folder(each) for table in self.tables() for each in self._live_versions(table)}
-        return [folder for folder in map(self._folder, self.history()) if folder not in live]
+        live = [version for table in self.tables() for version in self._live_versions(table)]
+        return sorted(set(map(self._folder, self.history())) - set(map(self._folder, live)))
 
     def _folder(self, version: Version) -> str:
         return f"{self.root}/{version.table}/version={version.id}"
 
     def _live_versions(self, table: str) -> list[Version]:
-        versions = [version for version in self.history() if version.table == table]
-        if not versions:
+        live: list[Version] = []
+        for version in self.history():
+            if version.table == table:
+                kept = 0 if version.replaces_all else len(live) - version.replaces_last
+                live[kept:] = [version]
+        if not live:
             raise FileNotFoundError(f"{self.root} holds no table named {table}")
-        fresh_starts = [index for index, version in enumerate(versions) if version.replaces_all]
-        return versions[max(fresh_starts, default=0) :]
+        return live
 
     def _resolve(self, versions: Sequence[Version]) -> DataFrame:
         base, *later = versions
         keys = versions[-1].keys
         if keys and later:
             # Only the upserts are ranked. The base isn't shuffled while they are few.
-            upserts = self._scan(later)
-            newest = first_per_group(upserts, keys, [F.desc("version")]) if later[1:] else upserts
-            unchanged = join_on_labels(self._scan([base]), upserts.select(*keys), keys, "anti")
-            rows = unchanged.unionByName(newest)
+            changed = self._scan(later).select(*keys)
+            unchanged = join_on_labels(self._scan([base]), changed, keys, "anti")
+            rows = unchanged.unionByName(self._merged(later))
         else:
             rows = self._scan(versions)
         if keys:
             rows = rows.where(F.col(DELETED).isNull())
         return rows.select(*StructType.fromJson(base.schema).names)
 
+    def _merged(self, versions: Sequence[Version]) -> DataFrame:
+        """Give all rows of appends, or the newest row per key of upserts, removals included."""
+        rows, keys = self._scan(versions), versions[-1].keys
+        return first_per_group(rows, keys, [F.desc("version")]) if keys and versions[1:] else rows
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         first, *later = versions
         schema = StructType.fromJson(first.schema).add(DELETED, "boolean").add("version", "string")
@@ -93,7 +107,7 @@ class VersionedTables(ABC):
         replaced_in = {value: each.id for each in later for value in each.replaces_partitions}
         if replaced_in:
             # This tests partition columns only, so the replaced files are never opened.
-            valid_from = F.create_map(*(F.lit(part) for entry in replaced_in.items() for part in entry))
+            valid_from = F.create_map(*map(F.lit, chain.from_iterable(replaced_in.items())))
             oldest = F.try_element_at(valid_from, F.col(first.partition_by))
             rows = rows.where(oldest.isNull() | (F.col("version") >= oldest))
         return rows

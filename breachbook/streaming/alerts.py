@@ -14,6 +14,6 @@ _ALERT = ["incident_id", "watchlist", "token"]
 
 def append_alerts(commit: Commit, updates: DataFrame, tokens: DataFrame) -> None:
     """Append the matches in a batch for which no alert has been raised. None is ever withdrawn."""
-    cells = updates.select("update_id", "incident_id", F.explode(F.array(*LABEL_FIELDS)).alias("token"))
+    cells = updates.withColumn("token", F.explode(F.array(*LABEL_FIELDS)))
     matches = lookup_join(cells, tokens, ["token"], "update_id").select(*_ALERT).distinct()
     commit.append(ALERTS, matches.join(commit.read(ALERTS, like=matches), _ALERT, "anti"))

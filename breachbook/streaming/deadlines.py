@@ -38,10 +38,12 @@ def update_statuses(commit: Commit, updates: DataFrame) -> None:
     )
     time_is_up = clock.scalar() > _deadline()
 
-    openings = kept.where(is_opening()).select("incident_id", F.col("changed_at").alias("opened_at"))
+    opened_at = F.col("changed_at").alias("opened_at")
+    openings = kept.where(is_opening()).select("incident_id", opened_at)
     if commit.has_table(STATUSES):
         ids = openings.select("incident_id").union(new_closings.select("incident_id")).distinct()
-        stored = commit.read(STATUSES).join(ids.withColumn("touched", F.lit(True)), "incident_id", "left")
+        touched = ids.withColumn("touched", F.lit(True))
+        stored = commit.read(STATUSES).join(touched, "incident_id", "left")
         due = stored.where(F.col("touched") | ((F.col("status") == "pending") & time_is_up))
         openings = openings.unionByName(due.select(openings.columns))
     opened = materialize(openings.groupBy("incident_id").agg(F.min("opened_at").alias("opened_at")))
@@ -53,8 +55,9 @@ def _deadline() -> Column:
 
 
 def _statuses(opened: DataFrame, closings: DataFrame, time_is_up: Column) -> DataFrame:
+    recent = closings.where(F.col("changed_at") >= opened.agg(F.min("opened_at")).scalar())
     first_in_time = (
-        lookup_join(closings, opened, ["incident_id"], "update_id")
+        lookup_join(recent, opened, ["incident_id"], "update_id")
         .where(F.col("changed_at").between(F.col("opened_at"), _deadline()))
         .groupBy("incident_id")
         .agg(F.min(F.struct("changed_at", "update_id", "retracts")).alias("closing"))
@@ -66,5 +69,8 @@ def _statuses(opened: DataFrame, closings: DataFrame, time_is_up: Column) -> Dat
         .otherwise("pending")
     )
     return opened.join(first_in_time, "incident_id", "left").select(
-        "incident_id", "opened_at", F.col("closing.changed_at").alias("closed_at"), status.alias("status")
+        "incident_id",
+        "opened_at",
+        F.col("closing.changed_at").alias("closed_at"),
+        status.alias("status"),
     )

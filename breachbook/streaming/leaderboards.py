@@ -1,4 +1,4 @@
-"""Keep the standard analyses current. Each batch changes a stored summary, and they answer from it."""
+"""Keep standard analyses current. Each batch changes a stored summary, and they answer from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

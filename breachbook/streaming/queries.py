@@ -57,7 +57,11 @@ def stream_stats_by_country_attack(
 
 
 def stream_top_patterns(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, k: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    k: int = 3,
 ) -> DataFrame:
     """Keep each year's leaderboard of attack patterns current as incidents are reported."""
     store = open_output(spark, output)
@@ -85,7 +89,7 @@ def stream_best_defense(
 def stream_attack_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count opened incidents per attack type over a sliding day, despite replays and late arrivals."""
+    """Count openings per attack type over a sliding day, despite replays and late arrivals."""
     store = _follow_change_feed(spark, data_dir, output, every, windows.update_windows)
     return store.read(windows.WINDOWS)
 
@@ -114,6 +118,6 @@ def stream_watchlist_alerts(
 def stream_overdue_incidents(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pair each opened incident with its resolution, and flag those not resolved within two days."""
+    """Pair each opened incident with its resolution, and flag those still open after two days."""
     store = _follow_change_feed(spark, data_dir, output, every, deadlines.update_statuses)
     return store.read(deadlines.STATUSES)

@@ -56,7 +56,8 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_SERIES).orderBy("wave_start", F.desc("stored"))
     reached = F.max("wave_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     leads = F.coalesce(F.col("wave_start") > shifted(reached, MAX_GAP), F.lit(True))
-    numbered = spans.withColumn("leads", leads).withColumn("wave", F.count_if("leads").over(in_order))
+    marked = spans.withColumn("leads", leads)
+    numbered = marked.withColumn("wave", F.count_if("leads").over(in_order))
 
     wave = Window.partitionBy(*_SERIES, "wave")
     totals = {

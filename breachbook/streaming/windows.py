@@ -1,9 +1,12 @@
 """Count newly opened incidents per attack type over a sliding day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import sum_losses
+from breachbook.operators.aggregates import group_summary
 from breachbook.operators.joins import join_on_labels
 from breachbook.session import run_together
 from breachbook.sources.store import Commit
@@ -20,19 +23,17 @@ _KEYS = ("window_start", "attack_type")
 def update_windows(commit: Commit, updates: DataFrame) -> None:
     """Add a batch's openings to the stored windows, and its late ones to a table of their own."""
     openings = first_arrivals(commit, updates.where(is_opening()))
+    window_start = F.window("changed_at", _WINDOW, _SLIDE)["start"].alias("window_start")
     added = (
         openings.where(~is_late())
-        .groupBy(F.window("changed_at", _WINDOW, _SLIDE)["start"].alias("window_start"), "attack_type")
+        .groupBy(window_start, "attack_type")
         .agg(F.count("*").alias("opened_count"), sum_losses().alias("total_loss"))
     )
     so_far = join_on_labels(commit.read(WINDOWS, like=added), added.select(*_KEYS), _KEYS, "semi")
-    windows = (
-        so_far.unionByName(added)
-        .groupBy(*_KEYS)
-        .agg(F.sum("opened_count").alias("opened_count"), sum_losses("total_loss").alias("total_loss"))
-    )
+    totals = {"opened_count": F.sum("opened_count"), "total_loss": sum_losses("total_loss")}
+    windows = group_summary(so_far.unionByName(added), _KEYS, totals)
     run_together(
         updates.sparkSession,
-        lambda: commit.upsert(WINDOWS, windows, _KEYS),
-        lambda: commit.append(LATE_UPDATES, openings.where(is_late())),
+        partial(commit.upsert, WINDOWS, windows, _KEYS),
+        partial(commit.append, LATE_UPDATES, openings.where(is_late())),
     )

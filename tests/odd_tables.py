@@ -48,14 +48,19 @@ _USUAL_NUMBERS = {
 }
 _ODD_NUMBERS = {
     "year": [None, None, 21, -5, 2**31 - 1, -(2**31)],
-    "financial_loss": [None, None, Decimal("-0.50"), Decimal("-99.99"), Decimal("99999999999999.99")],
+    "financial_loss": [
+        None, None, Decimal("-0.50"), Decimal("-99.99"), Decimal("99999999999999.99")
+    ],
     "affected_users": [None, -1, 2**31 - 1],
     "resolution_hours": [None, None, 0, -1, 5_000_000, 2**31 - 1, -(2**31)],
 }
 _ODD_CELLS = [
-    "", " ", " 7", "7\t", "+7", "007", "-0", "7.", ".5", "7.005", "-7.005", "1.25E1", "5e-1", "1e15",
-    "2147483648", "NaN", "Infinity", "7d", "0x10", "1_000", "n/a", '"7"', '" 7 "', '"a,b"', '"a""b"',
-    '"open', '"a"b', "\N{ARABIC-INDIC DIGIT SEVEN}", "7\N{NO-BREAK SPACE}",
+    *["", " ", " 7", "7\t"],
+    *"+7 007 -0 7. .5 7.005 -7.005 1.25E1 5e-1".split(),
+    *"1e15 2147483648 NaN Infinity 7d 0x10 1_000 n/a".split(),
+    *['"7"', '" 7 "', '"a,b"', '"a""b"', '"open', '"a"b'],
+    "\N{ARABIC-INDIC DIGIT SEVEN}",
+    "7\N{NO-BREAK SPACE}",
 ]
 _ODD_LINES = [
     "",
@@ -96,7 +101,9 @@ def _fields(random: Random, odd_labels: list) -> dict:
         return random.choice(odd if random.random() < 0.15 else usual)
 
     labels = {name: pick(_USUAL_LABELS[name], odd_labels) for name in LABEL_FIELDS}
-    return labels | {name: pick(usual, _ODD_NUMBERS[name]) for name, usual in _USUAL_NUMBERS.items()}
+    return labels | {
+        name: pick(usual, _ODD_NUMBERS[name]) for name, usual in _USUAL_NUMBERS.items()
+    }
 
 
 def _incidents(random: Random) -> list[dict]:
@@ -116,7 +123,9 @@ def _line(random: Random, dirt: float) -> str:
         return random.choice(_ODD_LINES)
     fields = _fields(random, _ODD_LABELS)
     missing = {name: "" if name in LABEL_FIELDS else "1" for name in INCIDENT_FIELDS}
-    cells = [missing[name] if fields[name] is None else str(fields[name]) for name in INCIDENT_FIELDS]
+    cells = [
+        missing[name] if fields[name] is None else str(fields[name]) for name in INCIDENT_FIELDS
+    ]
     if random.random() < dirt:
         cells[random.choice([0, 1, 2, 4, 4, 5, 9, 9])] = random.choice(_ODD_CELLS)
     return ",".join(cells) + random.choice(["", "", "", ",,", ",Brazil,extra"])
@@ -129,11 +138,15 @@ def _deliveries(random: Random) -> tuple[list[dict], list[dict]]:
         for size, dirt in [(500, 0.6), (40, 0.5), (40, 0.5), (30, 0), (5, 0), (3, 0), (1, 0)]
     ]
     small = contents[4]
-    contents += [small, small, small[::-1], small + small[-1:] * 2, contents[1], [CSV_HEADER], [], []]
+    contents += [
+        small, small, small[::-1], small + small[-1:] * 2, contents[1], [CSV_HEADER], [], []
+    ]
 
     new_year = datetime(2024, 1, 1, tzinfo=timezone.utc)
     times = [new_year - timedelta(seconds=1), new_year, new_year, new_year + timedelta(days=500)]
-    files, lines = [], file_lines(small + ["unlisted"], file_id=999) + file_lines(small, file_id=998)
+    files, lines = [], file_lines(
+        small + ["unlisted"], file_id=999
+    ) + file_lines(small, file_id=998)
     for file_id, content in enumerate(contents):
         path = f"drop/{random.randrange(8)}.csv"
         files.append({"file_id": file_id, "file_path": path, "received_at": random.choice(times)})
@@ -145,7 +158,9 @@ def _updates(random: Random) -> list[dict]:
     rows = []
     for update_id in range(700):
         incident_id = 5 if random.random() < 0.3 else random.randrange(560, 800)
-        change_type = random.choice(["open", "open", "open", "revise", "revise", "retract", "Retract"])
+        change_type = random.choice(
+            ["open", "open", "open", "revise", "revise", "retract", "Retract"]
+        )
         minute = random.choice([0, 48 * 60, 96 * 60]) + 30 * random.randrange(40)
         minute += random.choice([0, 0, 0, 0.001])
         fields = {} if change_type == "retract" else _fields(random, _ODD_LABELS)

@@ -45,7 +45,9 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return frame(spark, rows, TABLE_SCHEMAS[name])
 
 
-def file_lines(texts: list[str], file_id: int = 1, line_end: str = "\n", feed: str = "desk") -> list[dict]:
+def file_lines(
+    texts: list[str], file_id: int = 1, line_end: str = "\n", feed: str = "desk"
+) -> list[dict]:
     """Give the rows of `incident_lines` for one file."""
     rows, offset = [], 0
     for text in texts:
@@ -58,7 +60,9 @@ def lines_frame(spark: SparkSession, texts: list[str]) -> DataFrame:
     return table(spark, "incident_lines", file_lines(texts))
 
 
-def update(update_id: int, incident_id: int, change_type: str, minute: float, delay: float = 0, **fields) -> dict:
+def update(
+    update_id: int, incident_id: int, change_type: str, minute: float, delay: float = 0, **fields
+) -> dict:
     """Give a change made `minute` minutes into the feed, which arrived `delay` hours later."""
     changed_at = FEED_START + timedelta(minutes=minute)
     return {

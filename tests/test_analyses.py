@@ -41,7 +41,9 @@ EXPECTED = {
         ("Encryption", "Hacker Group", 25, 2),
         ("Firewall", "Insider", 14, 5),
     ],
-    "costliest_country_by_attack": [("DDoS", "Brazil", 20), ("Malware", "UK", 60), ("Phishing", "UK", 6)],
+    "costliest_country_by_attack": [
+        ("DDoS", "Brazil", 20), ("Malware", "UK", 60), ("Phishing", "UK", 6)
+    ],
     "best_defense_by_country": [
         ("Brazil", "Encryption", 15),
         ("China", "Antivirus", 72),

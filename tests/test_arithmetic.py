@@ -52,7 +52,9 @@ def test_doubles_print_half_up_without_grouping(spark):
 
 def test_a_null_label_keeps_its_separator(spark):
     rows = frame(spark, [(None, "b"), ("a", None)], "a string, b string")
-    assert [row[0] for row in rows.select(key_label(["a", "b"], " - ")).collect()] == [" - b", "a - "]
+    assert (
+        [row[0] for row in rows.select(key_label(["a", "b"], " - ")).collect()] == [" - b", "a - "]
+    )
 
 
 def test_growth_needs_a_positive_start_and_zero_growth_rises(spark):

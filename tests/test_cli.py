@@ -40,7 +40,9 @@ def test_a_plain_query_is_shown_or_stored(small_dir, store, capsys):
 
 
 def test_a_date_option_is_read_as_utc(small_dir, store):
-    assert cli.main(["backfill_late_incidents", small_dir, store.root, "--cutoff", "2030-01-01"]) == 0
+    assert (
+        cli.main(["backfill_late_incidents", small_dir, store.root, "--cutoff", "2030-01-01"]) == 0
+    )
     assert store.last_label() == "2030-01-01T00:00:00+00:00"
 
 

@@ -3,9 +3,11 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from breachbook.sources.csv_files import read_csv_lines
-from tests.samples import GOLDEN_LINES, file_lines
+from breachbook.sources.tables import read_lines
+from tests.samples import GOLDEN_LINES, file_lines, write_tables
 
 MARK = "\N{BYTE ORDER MARK}"
 LINES = [*GOLDEN_LINES, "", "Café \N{FIRE},2016", "x" * 900, "stray\rreturn", "", "last"]
@@ -38,5 +40,13 @@ def test_lines_and_offsets_are_exact(spark, configure, tmp_path, split_bytes):
             expected.append((f"file:{path}", path.parent.name, row["byte_offset"], row["line"]))
 
     rows = read_csv_lines(spark, str(tmp_path)).collect()
-    assert sorted((row.file_path, row.feed, row.byte_offset, row.line) for row in rows) == sorted(expected)
+    assert sorted(
+        (row.file_path, row.feed, row.byte_offset, row.line) for row in rows
+    ) == sorted(expected)
     assert len({row.file_id for row in rows}) == len(FILES) - 1
+
+
+def test_parquet_files_are_not_mistaken_for_text(spark, tmp_path):
+    folder = write_tables(tmp_path, incidents=[{"incident_id": 1}])
+    with pytest.raises(PySparkException, match="expected CSV text"):
+        read_lines(spark, folder)

@@ -74,10 +74,14 @@ def test_pattern_sketches_stay_small_and_count_a_repeated_pattern_once(spark):
 
 def test_the_sample_is_stratified_weighted_and_uniform(spark, any_dir):
     strata = grouped(table_rows(any_dir, "incidents"), ["country"], [])
-    ids = {country: sorted(row["incident_id"] for row in rows) for (country,), rows in strata.items()}
+    ids = {
+        country: sorted(row["incident_id"] for row in rows) for (country,), rows in strata.items()
+    }
     sample = queries.stratified_incident_sample(spark, any_dir).collect()
 
-    assert Counter(row.country for row in set(sample)) == {c: min(len(v), 50) for c, v in ids.items()}
+    assert Counter(row.country for row in set(sample)) == {
+        c: min(len(v), 50) for c, v in ids.items()
+    }
     assert all(row.stratum_size == len(ids[row.country]) for row in sample)
     assert sum(row.weight for row in sample) == pytest.approx(sum(map(len, ids.values())))
     places = [(ids[row.country].index(row.incident_id) + 0.5) / row.stratum_size for row in sample]
@@ -108,7 +112,9 @@ def test_win_probabilities_match_resampling_each_incident(spark, any_dir):
             expected[country, defense] = (len(own), hours[index].mean(), wins[index] / resamples)
 
     rows = queries.best_defense_confidence(spark, any_dir).collect()
-    assert {row[:2]: row[2:4] for row in rows} == {key: value[:2] for key, value in expected.items()}
+    assert {row[:2]: row[2:4] for row in rows} == {
+        key: value[:2] for key, value in expected.items()
+    }
     errors = [abs(row.win_probability - expected[row[:2]][2]) for row in rows]
     assert max(errors) <= 0.25 and fmean(error <= 0.1 for error in errors) >= 0.97
     for own in grouped([row.asDict() for row in rows], ["country"], []).values():
@@ -124,7 +130,9 @@ def test_win_probabilities_are_repeatable(spark, odd_dir):
 def assert_matches_plain_backfitting(adjusted: list, incidents: list[dict], sweeps: int) -> None:
     factors = ["attack_type", "vulnerability_type", "defense_mechanism"]
     groups = {factor: grouped(incidents, [factor], ["resolution_hours"]) for factor in factors}
-    overall = fmean(row["resolution_hours"] for row in grouped(incidents, [], ["resolution_hours"])[()])
+    overall = fmean(
+        row["resolution_hours"] for row in grouped(incidents, [], ["resolution_hours"])[()]
+    )
     effects = defaultdict(float)
     for factor in factors * sweeps:
         others = [other for other in factors if other != factor]
@@ -166,7 +174,9 @@ def clipped(values: list[int]) -> tuple:
 def test_clipped_means(spark, any_dir):
     keys = ["country", "defense_mechanism"]
     groups = grouped(table_rows(any_dir, "incidents"), keys, ["resolution_hours"])
-    expected = {key: clipped([row["resolution_hours"] for row in rows]) for key, rows in groups.items()}
+    expected = {
+        key: clipped([row["resolution_hours"] for row in rows]) for key, rows in groups.items()
+    }
     rows = queries.clipped_mean_resolution(spark, any_dir).collect()
     assert len(rows) == len(expected) and {row[:2]: row[2:] for row in rows} == expected
 
@@ -182,7 +192,13 @@ def test_clipping_is_exact_within_rows_and_in_passes(spark, max_values_in_row):
         None: [5],
         "equal": [7, 7, 7],
     }
-    rows = frame(spark, [(k, v) for k, values in groups.items() for v in values], "key string, x int")
+    rows = frame(
+        spark, [(k, v) for k, values in groups.items() for v in values], "key string, x int"
+    )
     result = clipping.clipped_means(rows, ["key"], "x", max_values_in_row=max_values_in_row)
-    assert {row.key: row[1:] for row in result.collect()} == {k: clipped(v) for k, v in groups.items()}
-    assert [clipped(groups[key])[3] for key in ("on the bound", "just beyond", "cascade")] == [0, 1, 4]
+    assert (
+        {row.key: row[1:] for row in result.collect()} == {k: clipped(v) for k, v in groups.items()}
+    )
+    assert (
+        [clipped(groups[key])[3] for key in ("on the bound", "just beyond", "cascade")] == [0, 1, 4]
+    )

@@ -30,7 +30,9 @@ def test_loading_again_or_after_a_stop_doubles_nothing(spark, odd_dir, store, st
 
     assert_matches_definition(records, queries.load_incident_table, odd_dir)
     assert_matches_definition(store.read("quarantine"), queries.quarantine_bad_lines, odd_dir)
-    assert {"year=2016", "year=-5"} <= {path.name for path in Path(store.folder("records")).iterdir()}
+    assert {"year=2016", "year=-5"} <= {
+        path.name for path in Path(store.folder("records")).iterdir()
+    }
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -76,7 +78,9 @@ def test_exported_files_hold_a_header_and_exactly_the_lines(spark, configure, od
 def deliveries(spark):
     """Three deliveries of one path, of which the last two tie in time, and one of another path."""
     later = FEED_START + timedelta(days=400)
-    files = [(1, "a.csv", FEED_START), (2, "a.csv", later), (3, "a.csv", later), (4, "b.csv", FEED_START)]
+    files = [
+        (1, "a.csv", FEED_START), (2, "a.csv", later), (3, "a.csv", later), (4, "b.csv", FEED_START)
+    ]
     lines = [row for n in (1, 2, 3, 4) for row in file_lines(GOLDEN_LINES[: n + 1], file_id=n)]
     return files, table(spark, "incident_lines", lines)
 
@@ -86,12 +90,16 @@ def test_the_newest_delivery_wins_in_any_order(spark, store, deliveries, order):
     files, lines = deliveries
     for index in order:
         sync_deliveries(table(spark, "incident_files", [files[index], files[3]]), lines, store)
-    assert sorted(loaded_paths(store).collect()) == [("a.csv", 3, 2, 3, 71), ("b.csv", 4, 0, 4, 100)]
+    assert sorted(loaded_paths(store).collect()) == [
+        ("a.csv", 3, 2, 3, 71), ("b.csv", 4, 0, 4, 100)
+    ]
     assert sorted(row.file_id for row in store.read("records").collect()) == [3, 3, 3, 4, 4, 4, 4]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_syncing_resumes_after_a_stop_and_then_skips_everything(spark, odd_dir, store, stop_before_commit):
+def test_syncing_resumes_after_a_stop_and_then_skips_everything(
+    spark, odd_dir, store, stop_before_commit
+):
     def run():
         return queries.load_latest_deliveries(spark, odd_dir, store.root, period="month")
 

@@ -16,7 +16,11 @@ def test_the_listing_files_are_in_order(spark, odd_dir, store):
     listing = queries.sort_by_composite_key(spark, odd_dir, store.root)
     assert_matches_definition(listing, queries.sort_by_composite_key, odd_dir)
     files = part_files(store.folder(queries.LISTING))
-    places = [place for file in files for place in pq.ParquetFile(file).read()["list_position"].to_pylist()]
+    places = [
+        place for file in files for place in pq.ParquetFile(file).read()[
+            "list_position"
+        ].to_pylist()
+    ]
     assert len(files) > 1 and places == list(range(1, listing.count() + 1))
 
 

@@ -45,12 +45,14 @@ def test_upserts_ignore_order_and_replays(odd_dir, archive, scrambled_batches, s
     changes.store_archive(store, archive)
     for batch in scrambled_batches:
         changes.apply_updates(store, batch)
-        store.compact(max_upserts=2)
+        store.compact(folders=2)
     current = changes.current_incidents(store)
     assert_matches_definition(current, queries.upsert_incident_updates, odd_dir)
 
 
-def test_a_stopped_merge_leaves_the_last_table_readable(spark, odd_dir, archive, store, stop_before_commit):
+def test_a_stopped_merge_leaves_the_last_table_readable(
+    spark, odd_dir, archive, store, stop_before_commit
+):
     def run():
         return queries.upsert_incident_updates(spark, odd_dir, store.root)
 
@@ -61,7 +63,9 @@ def test_a_stopped_merge_leaves_the_last_table_readable(spark, odd_dir, archive,
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_summary_refreshed_in_batches_equals_a_fresh_one(odd_dir, archive, scrambled_batches, store):
+def test_a_summary_refreshed_in_batches_equals_a_fresh_one(
+    odd_dir, archive, scrambled_batches, store
+):
     refresh.store_archive_summary(store, archive)
     for batch in scrambled_batches:
         refresh.refresh_summary(store, archive, batch)
@@ -79,7 +83,11 @@ def test_a_refresh_writes_only_the_touched_groups(spark, store):
             for number, (country, users) in enumerate(incidents)
         ],
     )
-    feed = [update(1, 1, "retract", 0), update(2, 3, "revise", 0, country="new", financial_loss=Decimal(2))]
+    feed = [
+        update(1, 1, "retract", 0), update(
+            2, 3, "revise", 0, country="new", financial_loss=Decimal(2)
+        )
+    ]
 
     def refreshed_groups():
         refresh.refresh_summary(store, archive, table(spark, "incident_updates", feed))
@@ -102,7 +110,9 @@ def test_the_history_of_a_busy_incident_spans_tasks(spark, configure, odd_dir, s
     assert_matches_definition(versions, queries.incident_revision_history, odd_dir)
 
     final = history.as_of(store.read(history.HISTORY), FEED_START + timedelta(days=99))
-    current = queries.upsert_incident_updates(spark, odd_dir).withColumnRenamed("last_update_id", "update_id")
+    current = queries.upsert_incident_updates(spark, odd_dir).withColumnRenamed(
+        "last_update_id", "update_id"
+    )
     assert_same_rows(final.select(current.columns), current)
 
 
@@ -116,13 +126,17 @@ def test_a_past_state_can_be_read_from_the_history(spark):
 
 
 def test_one_instant_can_be_rebuilt_without_the_history(spark, odd_dir, archive):
-    updates, instant = read_table(spark, odd_dir, "incident_updates"), FEED_START + timedelta(days=2)
+    updates, instant = read_table(
+        spark, odd_dir, "incident_updates"
+    ), FEED_START + timedelta(days=2)
     rebuilt = history.incidents_at(archive, updates, instant)
     versions = history.as_of(history.build_history(archive, updates), instant)
     assert_same_rows(rebuilt, versions.select(rebuilt.columns))
 
 
-def test_a_backfill_rewrites_only_reopened_years(spark, odd_dir, archive, store, stop_before_commit):
+def test_a_backfill_rewrites_only_reopened_years(
+    spark, odd_dir, archive, store, stop_before_commit
+):
     def run():
         return queries.backfill_late_incidents(spark, odd_dir, store.root)
 

@@ -30,7 +30,9 @@ def scored_rows(result, expected: pd.DataFrame) -> pd.DataFrame:
 
 def test_predicted_hours_beat_the_median(spark, data_dir):
     incidents = archive(data_dir)
-    scored = scored_rows(queries.predict_resolution_hours(spark, data_dir), incidents.query("year >= 2024"))
+    scored = scored_rows(
+        queries.predict_resolution_hours(spark, data_dir), incidents.query("year >= 2024")
+    )
     held_out = scored.query("resolution_hours >= 0")
     median = incidents.query("year < 2024 and resolution_hours >= 0").resolution_hours.median()
     error = (held_out.predicted_hours - held_out.resolution_hours).abs().mean()
@@ -43,14 +45,18 @@ def test_predicted_hours_depend_on_the_labels_alone(spark, odd_dir, store):
     assert np.isfinite(scored.predicted_hours).all() and scored.predicted_hours.min() >= 0
     assert scored.groupby(list(LABEL_FIELDS), dropna=False).predicted_hours.nunique().max() == 1
 
-    labels = read_incidents(spark, odd_dir).where("year >= 2024").select("incident_id", *LABEL_FIELDS)
+    labels = read_incidents(spark, odd_dir).where("year >= 2024").select(
+        "incident_id", *LABEL_FIELDS
+    )
     assert_same_rows(regression.predict_hours(load_model(store), labels), predictions)
 
 
 def test_estimated_losses_beat_the_median(spark, data_dir):
     incidents = archive(data_dir)
     wanted = incidents[incidents.financial_loss.isna() | (incidents.year >= 2024)]
-    held_out = scored_rows(queries.estimate_missing_loss(spark, data_dir), wanted).query("financial_loss >= 0")
+    held_out = scored_rows(
+        queries.estimate_missing_loss(spark, data_dir), wanted
+    ).query("financial_loss >= 0")
     median = incidents.query("year < 2024 and financial_loss >= 0").financial_loss.median()
     actual = np.log1p(held_out.financial_loss)
     error = (np.log1p(held_out.estimated_loss) - actual).abs().mean()
@@ -82,13 +88,22 @@ def test_odd_incidents_get_a_source_that_was_seen_in_training(spark, odd_dir):
     known = incidents.attack_source.fillna("") != ""
     wanted = incidents[~known | (incidents.year >= 2024)]
     scored = scored_rows(queries.attribute_attack_source(spark, odd_dir), wanted)
-    assert set(scored.predicted_source) <= set(incidents[known & (incidents.year < 2024)].attack_source)
+    assert set(scored.predicted_source) <= set(
+        incidents[known & (incidents.year < 2024)].attack_source
+    )
     assert scored.confidence.between(0, 1).all()
 
 
 def test_one_training_incident_is_enough(spark, tmp_path):
-    past = {"year": 2020, "resolution_hours": 9, "financial_loss": Decimal(3), "attack_source": "Insider"}
-    folder = write_tables(tmp_path, incidents=[{"incident_id": 1, **past}, {"incident_id": 2, "year": 2024}])
+    past = {
+        "year": 2020,
+        "resolution_hours": 9,
+        "financial_loss": Decimal(3),
+        "attack_source": "Insider",
+    }
+    folder = write_tables(
+        tmp_path, incidents=[{"incident_id": 1, **past}, {"incident_id": 2, "year": 2024}]
+    )
     assert queries.predict_resolution_hours(spark, folder).first() == (2, pytest.approx(9))
     assert queries.estimate_missing_loss(spark, folder).first() == (2, pytest.approx(3))
     assert queries.attribute_attack_source(spark, folder).first() == (2, "Insider", 1.0)
@@ -132,13 +147,17 @@ def test_equal_profiles_share_a_group_even_without_a_common_attack(spark, attack
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
     def usual(attack_type, hours):
         labels = dict.fromkeys(LABEL_FIELDS, attack_type)
-        return labels | {"financial_loss": Decimal(1), "affected_users": 1000, "resolution_hours": hours}
+        return labels | {
+            "financial_loss": Decimal(1), "affected_users": 1000, "resolution_hours": hours
+        }
 
     quick, slow = usual("Flood", 2), usual("Backdoor", 500)
     planted = [quick | {"resolution_hours": 500}, slow | {"country": "Flood"}]
     rows = [*planted, quick | {"resolution_hours": None}, *[quick, slow] * 100]
     incidents = table(spark, "incidents", [row | {"incident_id": n} for n, row in enumerate(rows)])
-    flagged = anomalies.score_incidents(incidents).where("unusual_score > 0 OR main_reason IS NOT NULL")
+    flagged = anomalies.score_incidents(incidents).where(
+        "unusual_score > 0 OR main_reason IS NOT NULL"
+    )
     assert {row.incident_id: row.main_reason for row in flagged.collect()} == {
         0: "resolution_hours",
         1: "country",

@@ -32,7 +32,9 @@ def largest_task_share(df):
 
 
 def test_ties_go_to_the_smallest_label_and_null_is_last(spark):
-    rows = [("g", None, 5), ("g", "b", 5), ("g", "B", 5), ("g", "z", 1), ("g", "y", 1), ("g", "n", None)]
+    rows = [
+        ("g", None, 5), ("g", "b", 5), ("g", "B", 5), ("g", "z", 1), ("g", "y", 1), ("g", "n", None)
+    ]
     scores = frame(spark, rows, "key string, label string, score int")
     assert ranking.argmax_per_group(scores, ["key"], "score", "label").collect() == [("g", "B", 5)]
     assert ranking.argmin_per_group(scores, ["key"], "score", "label").collect() == [("g", "y", 1)]
@@ -64,7 +66,9 @@ def test_a_maximum_can_have_a_floor(spark):
 
 
 def test_each_matching_cell_gets_a_row(spark):
-    rows = frame(spark, [(1, "7", "7", 7), (2, " 7", None, 77)], "id int, a string, b string, c int")
+    rows = frame(
+        spark, [(1, "7", "7", 7), (2, " 7", None, 77)], "id int, a string, b string, c int"
+    )
     matches = filters.match_any_column(rows, "7", ["a", "b", "c"], keep=["id"])
     assert sorted(matches.collect()) == [(1, "a", "7"), (1, "b", "7"), (1, "c", "7")]
 
@@ -98,7 +102,12 @@ def test_rows_are_numbered_by_many_tasks(skewed):
 def test_a_scan_in_pieces_equals_one_window(skewed):
     value = F.when(F.col("score") > 20, F.col("score"))
     scanned = ordering.scan_in_order(
-        skewed, ["key"], ["id"], F.floor(F.col("id") / 700), {"sum": F.col("score")}, {"next": value}
+        skewed,
+        ["key"],
+        ["id"],
+        F.floor(F.col("id") / 700),
+        {"sum": F.col("score")},
+        {"next": value},
     )
     window = Window.partitionBy("key").orderBy("id")
     expected = skewed.withColumns(
@@ -129,7 +138,9 @@ def test_salting_spreads_the_hot_key(spark, skewed):
 
 def test_only_a_table_that_measures_small_is_broadcast(spark):
     def table(rows):
-        return spark.range(rows).select(F.struct(F.repeat(F.lit("x"), 2**20).alias("text")).alias("s"))
+        return spark.range(rows).select(
+            F.struct(F.repeat(F.lit("x"), 2**20).alias("text")).alias("s")
+        )
 
     assert joins.fits_broadcast(table(3))
     assert not joins.fits_broadcast(table(100))

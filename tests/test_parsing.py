@@ -13,12 +13,20 @@ from tests.samples import frame
 PADDING = "".join(map(chr, range(0x21)))
 
 EDGE_NUMBERS = [
-    "2147483647", "2147483648", "-2147483648", "-2147483649", "0" * 30 + "7", "7\n", "\x007", "7\x7f",
-    "999999999999999", "999999999999999.994", "999999999999999.995", "9.99999999999999999e14",
-    "1000000000000000", "1e15", "-1e15", "1000000000000000.001", "9e15", "0.1e16", "0.09e16",
-    "1e-999999999", "1e999999999", "1e99999999999", "0e999", "-0.0E+50", "1e-000002", "0." + "4" * 60,
-    "NaN", "Infinity", "-inf", "1d", "1f", "0x1p3", "1,5", "\N{ARABIC-INDIC DIGIT SEVEN}",
-    "7\N{NO-BREAK SPACE}", "7\N{LINE SEPARATOR}", "2.675", "-2.675", "0.005", "0.00499999999999999999",
+    *"2147483647 2147483648 -2147483648 -2147483649".split(),
+    *"999999999999999 999999999999999.994 999999999999999.995 9.99999999999999999e14".split(),
+    *"1000000000000000 1e15 -1e15 1000000000000000.001 9e15 0.1e16 0.09e16".split(),
+    *"1e-999999999 1e999999999 1e99999999999 0e999 -0.0E+50 1e-000002".split(),
+    *"NaN Infinity -inf 1d 1f 0x1p3 1,5".split(),
+    *"2.675 -2.675 0.005 0.00499999999999999999".split(),
+    "0" * 30 + "7",
+    "0." + "4" * 60,
+    "7\n",
+    "\x007",
+    "7\x7f",
+    "\N{ARABIC-INDIC DIGIT SEVEN}",
+    "7\N{NO-BREAK SPACE}",
+    "7\N{LINE SEPARATOR}",
 ]
 
 

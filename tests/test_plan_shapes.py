@@ -23,7 +23,9 @@ def columns_read(plan: str) -> set[str]:
 
 
 @pytest.mark.parametrize("analysis", TYPED_ANALYSES, ids=lambda analysis: analysis.__name__)
-def test_an_analysis_reads_only_its_columns_and_combines_before_shuffling(spark, small_dir, analysis):
+def test_an_analysis_reads_only_its_columns_and_combines_before_shuffling(
+    spark, small_dir, analysis
+):
     plan = physical_plan(analysis(read_incidents(spark, small_dir)))
     assert columns_read(plan) == {*analysis.keys, *(measure.field for measure in analysis.measures)}
     assert plan.count("FileScan") == 1 and plan.count("Exchange") <= 2 and "Python" not in plan
@@ -32,8 +34,12 @@ def test_an_analysis_reads_only_its_columns_and_combines_before_shuffling(spark,
 
 def test_filters_reach_the_scan(spark, small_dir):
     incidents = read_incidents(spark, small_dir)
-    assert "IsNotNull(resolution_hours)" in physical_plan(analyses.best_defense_by_country(incidents))
-    assert "GreaterThan(financial_loss,0.00)" in physical_plan(insights.loss_concentration(spark, small_dir))
+    assert "IsNotNull(resolution_hours)" in physical_plan(
+        analyses.best_defense_by_country(incidents)
+    )
+    assert "GreaterThan(financial_loss,0.00)" in physical_plan(
+        insights.loss_concentration(spark, small_dir)
+    )
 
 
 @pytest.mark.parametrize(
@@ -46,7 +52,9 @@ def test_filters_reach_the_scan(spark, small_dir):
     ids=lambda job: job.__name__,
 )
 def test_a_ranking_of_incidents_is_cut_before_the_shuffle(spark, small_dir, job):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir)))
+    assert re.search(
+        r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir))
+    )
 
 
 @pytest.fixture

@@ -53,7 +53,9 @@ def test_compat_trends_drop_a_lost_key_before_checking_its_year(spark):
 def test_a_strict_scan_fails_at_the_fatal_line(spark):
     lines = lines_frame(spark, [CSV_HEADER, "UK,2015,DDoS", GOLDEN_LINES[1]])
     policy = jobs.BEST_DEFENSE_BY_COUNTRY.policy
-    assert apply_policy(lines, policy).select("country", "resolution_hours").collect() == [("Brazil", 10)]
+    assert apply_policy(lines, policy).select(
+        "country", "resolution_hours"
+    ).collect() == [("Brazil", 10)]
     with pytest.raises(PySparkException, match=f"file 1 at byte offset {len(CSV_HEADER) + 1}"):
         apply_policy(lines, policy, strict=True).count()
 

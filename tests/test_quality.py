@@ -35,7 +35,9 @@ def test_kept_incidents_are_whole_rows_and_a_second_pass_removes_nothing(spark,
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_harmonized_incidents_carry_the_canonical_labels(spark, configure, odd_dir, store, broadcast_limit):
+def test_harmonized_incidents_carry_the_canonical_labels(
+    spark, configure, odd_dir, store, broadcast_limit
+):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     mapping = queries.harmonize_labels(spark, odd_dir, store.root).collect()
     canonical = {(row.field_name, row.label): row.canonical_label for row in mapping}
@@ -49,7 +51,11 @@ def test_harmonized_incidents_carry_the_canonical_labels(spark, configure, odd_d
 def test_lower_casing_follows_unicode_rules_without_a_locale(spark):
     countries = ["ΟΔΟΣ", "οδος", "οδος", "οδοσ", "I", "i", "İ", "ı"]
     mapping = canonical_labels(table(spark, "incidents", [{"country": name} for name in countries]))
-    changed = {row.label: row.canonical_label for row in mapping.where("label != canonical_label").collect()}
+    changed = {
+        row.label: row.canonical_label for row in mapping.where(
+            "label != canonical_label"
+        ).collect()
+    }
     assert changed == {"ΟΔΟΣ": "οδος", "i": "I"}
 
 

@@ -11,7 +11,14 @@ from breachbook.plans import queries
 from breachbook.sources.store import Store
 from breachbook.sources.tables import read_incidents
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.samples import GOLDEN_LINES, file_lines, folder_text, part_files, table_rows, write_tables
+from tests.samples import (
+    GOLDEN_LINES,
+    file_lines,
+    folder_text,
+    part_files,
+    table_rows,
+    write_tables,
+)
 
 # How each report on the golden lines begins.
 OPENINGS = {
@@ -91,7 +98,9 @@ def test_csv_files_give_the_same_reports_as_their_table(spark, odd_dir, tmp_path
 def test_the_archive_and_its_export_give_the_same_reports(spark, data_dir, tmp_path):
     def reads_back_unchanged(row):
         texts = [str(value) for value in row.values() if value is not None]
-        tidy = [text for text in texts if text == text.strip() and not re.search("Country|[,\n]", text)]
+        tidy = [
+            text for text in texts if text == text.strip() and not re.search("Country|[,\n]", text)
+        ]
         return len(tidy) == len(row)
 
     incidents = list(filter(reads_back_unchanged, table_rows(data_dir, "incidents")))
@@ -137,11 +146,15 @@ def test_the_decimal_mark_leaves_labels_alone(spark, tmp_path):
     lines = file_lines(["St. Orn,2015,DDoS,IT,1234.50,1,Insider,Zero-day,Gateway v2.1,7"])
     source = write_tables(tmp_path, incident_lines=lines)
     result = queries.best_defense_by_country(spark, source, decimal_mark=",")
-    assert result.first().report_line == "St. Orn\tBest Defense: Gateway v2.1 (Avg Time: 7,00 hours)"
+    assert (
+        result.first().report_line == "St. Orn\tBest Defense: Gateway v2.1 (Avg Time: 7,00 hours)"
+    )
 
 
 def test_the_token_is_a_parameter(spark, clean_input):
-    assert queries.token_occurrences(spark, clean_input, token="IT").collect() == [("IT", 5, "IT\t5")]
+    assert (
+        queries.token_occurrences(spark, clean_input, token="IT").collect() == [("IT", 5, "IT\t5")]
+    )
     assert queries.token_occurrences(spark, clean_input, token="Braz").collect() == []
 
 
@@ -167,7 +180,9 @@ def test_a_rerun_replaces_an_earlier_or_stopped_one(
     assert report_text(spark, store.root).count("\n") == 4 and store.read("quarantine").isEmpty()
 
 
-def test_a_strict_run_fails_on_a_fatal_line_and_writes_nothing(spark, clean_input, dirty_input, store):
+def test_a_strict_run_fails_on_a_fatal_line_and_writes_nothing(
+    spark, clean_input, dirty_input, store
+):
     with pytest.raises(InvalidInputError, match=f"file 9 at byte offset {len(CSV_HEADER) + 1}"):
         queries.impact_by_industry(spark, dirty_input, store.root, strict=True)
     assert not Path(store.root).exists()
@@ -176,13 +191,17 @@ def test_a_strict_run_fails_on_a_fatal_line_and_writes_nothing(spark, clean_inpu
 
 def test_quarantines_hold_the_lines_that_the_audit_calls_fatal(spark, odd_dir, store):
     queries.run_all_reports(spark, odd_dir, store.root)
-    lines = {(r["file_id"], r["byte_offset"], r["line"]) for r in table_rows(odd_dir, "incident_lines")}
+    lines = {
+        (r["file_id"], r["byte_offset"], r["line"]) for r in table_rows(odd_dir, "incident_lines")
+    }
     for audit in queries.input_policy_audit(spark, odd_dir).where("fatal_lines > 0").collect():
         quarantined = Store(spark, f"{store.root}/{audit.analysis}").read("quarantine").collect()
         assert len(lines.intersection(quarantined)) == len(quarantined) == audit.fatal_lines
 
 
-def test_a_stopped_set_resumes_with_the_unfinished_reports(spark, clean_input, store, stop_before_commit):
+def test_a_stopped_set_resumes_with_the_unfinished_reports(
+    spark, clean_input, store, stop_before_commit
+):
     names = ["incidents_by_country", "attack_trends"]
     queries.run_all_reports(spark, clean_input, store.root, only=names[:1])
     finished = part_files(f"{store.root}/{names[0]}")
@@ -195,7 +214,9 @@ def test_a_stopped_set_resumes_with_the_unfinished_reports(spark, clean_input, s
 
 def test_new_input_or_settings_make_a_report_unfinished(spark, clean_input, store):
     def entries(**options):
-        rows = queries.run_all_reports(spark, clean_input, store.root, ["token_occurrences"], **options)
+        rows = queries.run_all_reports(
+            spark, clean_input, store.root, ["token_occurrences"], **options
+        )
         return [row.report_entry for row in rows.collect()]
 
     assert [entries(), entries(token="UK"), entries()] == [["Brazil\t4"], ["UK\t5"], ["Brazil\t4"]]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from breachbook.errors import ConcurrentWriteError, OutputExistsError
 from breachbook.sources.store import Store, open_output
+from tests.comparison import assert_same_rows
 from tests.samples import frame, part_files
 
 
@@ -54,22 +55,24 @@ def test_a_commit_sees_its_own_writes_before_readers_do(store, pairs):
         assert (commit.read("t").count(), store.read("t").count()) == (2, 1)
 
 
-def test_upserts_insert_replace_delete_and_survive_compaction(store, pairs):
-    for rows in [
-        [("a", 1), ("b", 1), (None, 1), ("never", None)],
-        [("a", None), (None, 2), ("c", 2)],
-        [("a", 3), ("c", None)],
-    ]:
+def test_upserts_and_appends_hold_through_compaction(store, pairs):
+    expected = {"a": 0, "b": 0, None: 0}
+    store.replace("keyed", pairs(*expected.items()))
+    full_copy = store.folder("keyed")
+    batches = [
+        {"a": None, "c": 1, "never": None}, {None: 2}, {"c": None, "d": 3}, {"d": 4}, {"a": 5}
+    ]
+    for number, batch in enumerate(batches):
         with store.commit() as commit:
-            commit.upsert("t", pairs(*rows), ["key"], delete=F.col("value").isNull())
-    expected = {("a", 3), ("b", 1), (None, 2)}
-    assert set(store.read("t").collect()) == expected and store.read("t").count() == 3
-
-    store.compact(max_upserts=2)
-    assert store.superseded_folders() == []
-    store.compact(max_upserts=1)
-    assert len(store.superseded_folders()) == 3
-    assert set(store.read("t").collect()) == expected
+            commit.upsert("keyed", pairs(*batch.items()), ["key"], delete=F.col("value").isNull())
+            commit.append("log", pairs(("batch", number)))
+        store.compact(folders=2)
+        expected = {key: value for key, value in (expected | batch).items() if value is not None}
+        assert_same_rows(store.read("keyed"), pairs(*expected.items()))
+
+    assert sorted(row.value for row in store.read("log").collect()) == [0, 1, 2, 3, 4]
+    assert len({Path(file).parent for file in store.read("log").inputFiles()}) == 2
+    assert full_copy not in store.superseded_folders()
 
 
 def test_partitions_are_replaced_or_emptied(store, pairs):

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of rows, the batch boundaries and the stops."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -25,7 +26,9 @@ SOURCES = {
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, store, stop_before_commit, job):
+def test_shuffled_batches_and_a_stop_change_nothing(
+    spark, tmp_path, store, stop_before_commit, job
+):
     tables = odd_tables(seed=11)
     folder = write_tables(tmp_path / "in", watch_tokens=tables["watch_tokens"])
     for part in range(3):
@@ -39,7 +42,9 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, store, stop
 
 
 @pytest.mark.parametrize("job", list(SOURCES)[:2], ids=lambda job: job.__name__)
-def test_a_batch_that_spark_repeats_is_not_applied_twice(spark, tmp_path, store, stop_after_commit, job):
+def test_a_batch_that_spark_repeats_is_not_applied_twice(
+    spark, tmp_path, store, stop_after_commit, job
+):
     lines = odd_tables()["incident_lines"]
     folder = write_tables(tmp_path / "in", incident_lines=lines[::2])
     stop_after_commit(lambda: job(spark, folder, store.root))
@@ -55,6 +60,18 @@ def test_a_backlog_is_read_in_batches_of_bounded_size(spark, odd_dir, store):
     assert store.read("copy").count() == len(odd_tables()["incidents"])
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, store):
+    folder = tmp_path / "in"
+    for incident_id, age in [(1, timedelta(0)), (2, timedelta(days=400))]:
+        known = set(folder.rglob("*.parquet"))
+        write_tables(folder, incidents=[{"incident_id": incident_id}])
+        for file in set(folder.rglob("*.parquet")) - known:
+            os.utime(file, (0, file.stat().st_mtime - age.total_seconds()))
+        stream = stream_table(spark, str(folder), "incidents")
+        run_stream(stream, store, lambda commit, batch: commit.append("copy", batch))
+    assert store.read("copy").count() == 2
+
+
 def test_a_folder_in_which_nothing_has_arrived_gives_empty_tables(spark, tmp_path):
     (tmp_path / "incident_updates.parquet").mkdir()
     assert queries.stream_overdue_incidents(spark, str(tmp_path)).collect() == []
@@ -107,7 +124,9 @@ def test_a_country_leaves_the_winners_with_its_last_incident(feed):
 
 def test_a_status_follows_the_clock_of_the_feed(feed):
     def status(*updates):
-        return {row[0]: row[3] for row in feed(deadlines.update_statuses, deadlines.STATUSES, *updates)}
+        return {
+            row[0]: row[3] for row in feed(deadlines.update_statuses, deadlines.STATUSES, *updates)
+        }
 
     deadline = 100 + 48 * 60
     assert status(update(1, 1, "open", 100), update(2, 2, "revise", deadline)) == {1: "pending"}
@@ -121,8 +140,17 @@ def test_an_alert_is_appended_in_the_batch_of_its_first_match(spark, store, feed
     tokens = table(spark, "watch_tokens", [("board", "Orn")])
 
     def appended(*updates):
-        feed(lambda commit, batch: alerts.append_alerts(commit, batch, tokens), alerts.ALERTS, *updates)
-        return [row.incident_id for row in spark.read.parquet(store.folder(alerts.ALERTS)).collect()]
+        feed(
+            lambda commit,
+            batch: alerts.append_alerts(commit, batch, tokens),
+            alerts.ALERTS,
+            *updates,
+        )
+        return [
+            row.incident_id for row in spark.read.parquet(store.folder(alerts.ALERTS)).collect()
+        ]
 
     assert appended(update(1, 1, "open", 0, country="Orn", attack_source="Orn")) == [1]
-    assert appended(update(2, 1, "revise", 1, country="Orn"), update(3, 2, "revise", 1, country="Orn")) == [2]
+    assert appended(
+        update(2, 1, "revise", 1, country="Orn"), update(3, 2, "revise", 1, country="Orn")
+    ) == [2]
