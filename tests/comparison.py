@@ -56,7 +56,9 @@ def definition_name(job: Callable) -> str:
     return f"{job.__module__.split('.')[1]}/{job.__name__}"
 
 
-def assert_matches_definition(actual: DataFrame, job: Callable, data_dir: str | Path) -> None:
+def assert_matches_definition(
+    actual: pa.Table | DataFrame, job: Callable, data_dir: str | Path
+) -> None:
     """Check a result against an entry point's SQL definition over the tables in `data_dir`."""
     assert_same_rows(actual, run_sql(data_dir, sql_definition(definition_name(job))))
 

@@ -3,13 +3,19 @@
 import pytest
 
 from breachbook.cli import entry_points
+from tests.sweeps import start_cases
 
-JOBS = {name: job for name, job in entry_points().items() if ".explore." not in job.__module__}
+JOBS = entry_points()
 
 # These describe a fixed set of things, and then report zeros for each.
 FIXED_ROWS = {"input_policy_audit": 12, "field_profile": 10}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_input_gives_no_rows(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    yield from start_cases(request, lambda name: JOBS[name](spark, empty_dir).collect())
+
+
+@pytest.mark.parametrize("case", JOBS)
+def test_no_input_gives_no_rows(results, case):
+    assert len(results[case].result()) == FIXED_ROWS.get(case, 0)

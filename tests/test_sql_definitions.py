@@ -1,11 +1,13 @@
 """Every entry point that has an SQL definition returns what DuckDB makes of that definition."""
 
 from importlib.resources import files
+from itertools import product
 
 import pytest
 
 from breachbook.cli import entry_points
 from tests.comparison import assert_matches_definition, definition_name
+from tests.sweeps import start_cases
 
 DEFINED = {
     name: job
@@ -35,6 +37,21 @@ def test_no_entry_point_goes_unchecked():
     assert entry_points().keys() - DEFINED.keys() == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_result_matches_definition(spark, any_dir, name):
-    assert_matches_definition(DEFINED[name](spark, any_dir), DEFINED[name], any_dir)
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir):
+    return {"generated": data_dir, "odd": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def run(case):
+        tables, name = case
+        return DEFINED[name](spark, folders[tables]).toArrow()
+
+    yield from start_cases(request, run)
+
+
+@pytest.mark.parametrize("case", list(product(["generated", "odd"], DEFINED)), ids="-".join)
+def test_result_matches_definition(results, folders, case):
+    tables, name = case
+    assert_matches_definition(results[case].result(), DEFINED[name], folders[tables])
