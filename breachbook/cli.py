@@ -74,7 +74,7 @@ def _run(
     if not stores_itself:
         store.replace("result", result)
     for table in store.tables():
-        print(table, store.folder(table), sep="\t")
+        print(table, *store.folders(table), sep="\t")
 
 
 def _build_parser() -> argparse.ArgumentParser:

@@ -30,16 +30,18 @@ def _is_all(text: Column, pattern: str, padded: bool = False) -> Column:
     return text.rlike(rf"\A{padding}{pattern}{padding}\z")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, needed: int | None = None) -> Column:
     """Split at every comma and drop trailing empty fields. Quotes mean nothing.
 
-    An empty line has one empty field, and a line of only commas has none.
+    An empty line has one empty field, and a line of only commas has none. If only the first
+    `needed` fields matter, the rest of the line stays in one further element, which is faster.
     """
+    limit = -1 if needed is None else needed + 1
     stripped = F.rtrim(line, F.lit(","))
     return (
-        F.when(~line.endswith(","), F.split(line, ","))
+        F.when(~line.endswith(","), F.split(line, ",", limit))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, ","))
+        .otherwise(F.split(stripped, ",", limit))
     )
 
 

@@ -22,8 +22,7 @@ def export_csv(incidents: DataFrame, store: Store) -> DataFrame:
     The format has no quoting, so an incident with a comma or a line end in a label is rejected.
     Nothing is trimmed, and a null is an empty field.
     """
-    labels = F.concat_ws("", *LABEL_FIELDS)
-    breaks_format = labels.contains(",") | labels.contains("\r") | labels.contains("\n")
+    breaks_format = F.concat_ws("", *LABEL_FIELDS).rlike(r"[,\r\n]")
     lines = incidents.where(~breaks_format).select(
         "incident_id", key_label(INCIDENT_FIELDS, ",").alias("line")
     )

@@ -62,7 +62,7 @@ def _own_surprise(trait: int) -> Column:
 
 def _surprise_tables(binned: DataFrame, traits: int) -> DataFrame:
     """Give each peer group the array `surprises`, indexed by trait and then by bin."""
-    cells = binned.select("peers", F.posexplode("bins").alias("trait", "bin")).dropna()
+    cells = binned.select("peers", F.posexplode_outer("bins").alias("trait", "bin")).dropna()
     usual = F.max("rows").over(Window.partitionBy("peers", "trait"))
     histograms = (
         group_count(cells, ["peers", "trait", "bin"], "rows")

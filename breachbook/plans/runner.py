@@ -21,7 +21,7 @@ from breachbook.plans.shared_scan import SharedScan
 from breachbook.session import materialize, new_work_folder, run_together
 from breachbook.sources.records import refuse_lines
 from breachbook.sources.store import Store, open_output
-from breachbook.sources.text_reports import report_entry, write_report
+from breachbook.sources.text_reports import REPORT, report_entry, write_report
 
 RESULT = "result"
 QUARANTINE = "quarantine"
@@ -110,6 +110,8 @@ def run_reports(
     if unfinished:
         work = zip(unfinished, summarize(unfinished))
         run_together(spark, *(partial(attempt, job, summarized) for job, summarized in work))
+    for name in sorted(stores.keys() - failures.keys()):
+        _log.info("%s is in %s", name, stores[name].folder(REPORT))
     if failures:
         reasons = "".join(f"\n  {name}: {failures[name]}" for name in sorted(failures))
         raise JobError(f"these analyses failed:{reasons}") from next(iter(failures.values()))

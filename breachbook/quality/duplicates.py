@@ -79,7 +79,6 @@ def drop_repeated_incidents(incidents: DataFrame) -> DataFrame:
     """
     undated = F.col("reported_at").isNull()
     first = F.min(F.struct(undated.alias("undated"), "reported_at", "incident_id"))
-    # This aggregation sorts by its keys. A hash in front settles nearly every comparison at once.
-    copies = incidents.groupBy(F.xxhash64(*INCIDENT_FIELDS), *INCIDENT_FIELDS)
+    copies = incidents.groupBy(*INCIDENT_FIELDS)
     kept = copies.agg(first.alias("first"), F.count("*").alias("copies"))
     return kept.select("first.incident_id", *INCIDENT_FIELDS, "first.reported_at", "copies")

@@ -4,7 +4,7 @@ An analysis checks only the fields it needs, so a bad loss doesn't remove a line
 resolution times. Under a policy, every line gets exactly one verdict.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -52,6 +52,11 @@ class Field:
         """The name under which `read_fields` adds this reading."""
         return f"{self.name}_{self.kind}{'_trimmed' if self.trim else ''}"
 
+    @property
+    def fields_needed(self) -> int:
+        """How many of a line's fields must be split off for this reading."""
+        return FIELD_POSITIONS.get(self.name, -1) + 1
+
     @built_once
     def value(self) -> Column:
         text = raw_field(self.name)
@@ -108,6 +113,7 @@ class InputPolicy:
 
     Header lines are skipped. Lines with under `min_fields` fields and lines that `exclude` picks
     are dropped. A line in which a number is missing or invalid gets the verdict `on_bad_number`.
+    The rules can see the first `min_fields` fields, and all up to the last one in `fields`.
     """
 
     fields: tuple[Field, ...]
@@ -138,10 +144,12 @@ class InputPolicy:
         return verdict.otherwise(USED)
 
 
-def read_fields(lines: DataFrame, policies: Iterable[InputPolicy]) -> DataFrame:
+def read_fields(lines: DataFrame, policies: Sequence[InputPolicy]) -> DataFrame:
     """Split the lines and add what the policies read. What several of them read is parsed once."""
     readings = {field.column: field for policy in policies for field in policy.fields}
-    split = lines.withColumn("fields", split_fields(F.col("line")))
+    needed = [field.fields_needed for field in readings.values()]
+    needed += [policy.min_fields for policy in policies]
+    split = lines.withColumn("fields", split_fields(F.col("line"), max(needed)))
     return split.withColumns({column: field.value() for column, field in readings.items()})
 
 

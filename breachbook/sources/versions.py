@@ -60,12 +60,16 @@ class VersionedTables(ABC):
 
     def folder(self, table: str) -> str:
         """Give the folder of a table's newest version, such as the files of a text report."""
-        return self._folder(self._live_versions(table)[-1])
+        return self.folders(table)[-1]
+
+    def folders(self, table: str) -> list[str]:
+        """List the folders that make up a table now, oldest first."""
+        return [self._folder(version) for version in self._live_versions(table)]
 
     def superseded_folders(self) -> list[str]:
         """List the folders that newer versions have replaced entirely."""
-        live = [version for table in self.tables() for version in self._live_versions(table)]
-        return sorted(set(map(self._folder, self.history())) - set(map(self._folder, live)))
+        live = {folder for table in self.tables() for folder in self.folders(table)}
+        return sorted(set(map(self._folder, self.history())) - live)
 
     def _folder(self, version: Version) -> str:
         return f"{self.root}/{version.table}/version={version.id}"

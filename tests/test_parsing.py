@@ -82,6 +82,15 @@ def test_split_drops_trailing_empty_fields(spark):
     check(spark, texts_over('a, "', 5), parsing.split_fields, plain_split)
 
 
+def test_a_split_can_stop_after_the_needed_fields(spark):
+    check(
+        spark,
+        texts_over("a,", 7),
+        lambda line: F.slice(parsing.split_fields(line, needed=2), 1, 2),
+        lambda line: plain_split(line)[:2],
+    )
+
+
 def test_trim_strips_control_characters_but_not_no_break_spaces(spark):
     texts = texts_over("a \t\n\x00!\N{NO-BREAK SPACE}\N{FIRE}", 4)
     check(spark, texts, parsing.trim_field, lambda text: text.strip(PADDING))
