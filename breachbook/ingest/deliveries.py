@@ -56,6 +56,7 @@ def sync_deliveries(
 
     arrived = lookup_join(lines, current, ["file_id"], "byte_offset")
     rows = records_of(classify_lines(arrived), keep=[PERIOD])
+    # One value per partition folder, so no longer than the table's own listing.
     reopened = [row[PERIOD] for row in replaced.select(PERIOD).distinct().collect()]
     if reopened:
         stored = store.read(RECORDS).where(F.col(PERIOD).isin(reopened))

@@ -41,6 +41,7 @@ def backfill(store: Store, incidents: DataFrame, cutoff: datetime) -> list[int]:
     current ones, so repeating a backfill gives the same table.
     """
     late = materialize(_count(incidents, F.col("reported_at") >= cutoff, "incident_count"))
+    # One value per partition folder, so no longer than the table's own listing.
     years = sorted(row.year for row in late.select("year").distinct().collect())
     published = (
         store.read(YEARLY_COUNTS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from breachbook.operators.joins import lookup_join
 from breachbook.schema import LABEL_FIELDS
 from breachbook.sources.store import Commit
+from breachbook.streaming.change_feed import stored_for_batch
 
 ALERTS = "alerts"
 
@@ -16,4 +17,5 @@ def append_alerts(commit: Commit, updates: DataFrame, tokens: DataFrame) -> None
     """Append the matches in a batch for which no alert has been raised. None is ever withdrawn."""
     cells = updates.withColumn("token", F.explode(F.array(*LABEL_FIELDS)))
     matches = lookup_join(cells, tokens, ["token"], "update_id").select(*_ALERT).distinct()
-    commit.append(ALERTS, matches.join(commit.read(ALERTS, like=matches), _ALERT, "anti"))
+    raised = stored_for_batch(commit, ALERTS, updates, like=matches)
+    commit.append(ALERTS, matches.join(raised, _ALERT, "anti"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.instants import shifted
+from breachbook.operators.joins import fits_broadcast
 from breachbook.schema import OPEN
 from breachbook.sources.store import Commit
 
@@ -42,3 +43,15 @@ def first_arrivals(commit: Commit, updates: DataFrame) -> DataFrame:
         seen = commit.read(SEEN_UPDATES).where(F.col("changed_at").between(earliest, latest))
         fresh = fresh.join(seen, "update_id", "anti")
     return commit.append(SEEN_UPDATES, fresh)
+
+
+def stored_for_batch(commit: Commit, table: str, updates: DataFrame, like: DataFrame) -> DataFrame:
+    """Read at least those rows of a stored table that belong to the incidents in a batch.
+
+    A batch is usually tiny next to the table. Its ids then filter the scan, so that joining the two
+    doesn't shuffle the whole table.
+    """
+    stored, ids = commit.read(table, like), updates.select("incident_id")
+    if commit.has_table(table) and fits_broadcast(ids):
+        return stored.join(F.broadcast(ids), "incident_id", "semi")
+    return stored

@@ -5,6 +5,7 @@ feed's own: an incident is overdue once any update was made after its deadline.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ def update_statuses(commit: Commit, updates: DataFrame) -> None:
     latest = times.unionByName(commit.read(CLOCK, like=times)).agg(F.max("now").alias("now"))
     new_closings, clock = run_together(
         updates.sparkSession,
-        lambda: commit.append(CLOSINGS, closing),
-        lambda: commit.replace(CLOCK, latest),
+        partial(commit.append, CLOSINGS, closing),
+        partial(commit.replace, CLOCK, latest),
     )
     time_is_up = clock.scalar() > _deadline()
 

@@ -11,6 +11,7 @@ from breachbook.plans.analyses import (
     top_patterns_by_year,
 )
 from breachbook.sources.store import Commit
+from breachbook.streaming.change_feed import stored_for_batch
 
 STATS = "stats"
 SUMMARY = "summary"
@@ -39,7 +40,7 @@ def publish_best_defenses(commit: Commit, updates: DataFrame) -> None:
     """
     analysis = best_defense_by_country
     deciding = deciding_updates(updates, [*analysis.keys, "resolution_hours"])
-    stored = commit.read(STATES, like=deciding)
+    stored = stored_for_batch(commit, STATES, updates, like=deciding)
     fresh = commit.upsert(STATES, newer_states(deciding, stored), ["incident_id"])
 
     added = analysis.summarize(live(fresh))

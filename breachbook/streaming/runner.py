@@ -8,6 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from breachbook.errors import OutputExistsError
+from breachbook.sources.filesystem import SharedPath
 from breachbook.sources.store import Commit, Store
 
 BatchHandler = Callable[[Commit, DataFrame], None]
@@ -20,6 +22,10 @@ def run_stream(
 
     If `stream` is an aggregation, `handle` gets the groups that the batch changed.
     """
+    progress = f"{store.root}/_stream"
+    if store.tables() and not SharedPath(store.spark, progress).exists():
+        # Batch numbers would start again, and new batches would pass for applied ones.
+        raise OutputExistsError(f"{store.root} holds tables, but no record of a stream's progress")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -35,7 +41,7 @@ def run_stream(
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.root}/_stream")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

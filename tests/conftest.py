@@ -27,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.debug.maxToStringFields": "1000",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[4,2]",
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -1,10 +1,14 @@
 """Streams give the batch result whatever the order of rows, the batch boundaries and the stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
+from breachbook.errors import OutputExistsError
 from breachbook.sources.tables import stream_table
 from breachbook.streaming import alerts, deadlines, leaderboards, queries, waves, windows
 from breachbook.streaming.runner import run_stream
@@ -72,6 +76,36 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, store):
     assert store.read("copy").count() == 2
 
 
+def test_a_stream_refuses_output_whose_progress_is_unknown(spark, odd_dir, store):
+    store.replace(leaderboards.LEADERBOARD, spark.range(1))
+    with pytest.raises(OutputExistsError, match="progress"):
+        queries.stream_top_patterns(spark, odd_dir, store.root)
+
+
+def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path, store):
+    feed = odd_tables()["incident_updates"]
+    folder = write_tables(tmp_path / "in", incident_updates=feed[::2])
+    later = Path(write_tables(tmp_path / "later", incident_updates=feed[1::2]))
+
+    def wait_for(label):
+        deadline = time.monotonic() + 300
+        while not store.has_commit(label):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(queries.stream_attack_windows, spark, folder, store.root, "1 second")
+        try:
+            wait_for("batch-0")
+            for file in later.glob("*/*.parquet"):
+                (Path(folder) / file.relative_to(later)).hardlink_to(file)
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_definition(running.result(), queries.stream_attack_windows, folder)
+
+
 def test_a_folder_in_which_nothing_has_arrived_gives_empty_tables(spark, tmp_path):
     (tmp_path / "incident_updates.parquet").mkdir()
     assert queries.stream_overdue_incidents(spark, str(tmp_path)).collect() == []
