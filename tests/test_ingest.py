@@ -108,3 +108,19 @@ def test_syncing_resumes_after_a_stop_and_then_skips_everything(
     files = part_files(store.root)
     assert sum(row.record_count for row in run().collect()) == store.read("records").count()
     assert part_files(store.root) == files
+
+
+def test_a_table_keeps_the_period_it_was_started_with(spark, store, deliveries):
+    files, lines = deliveries
+    sync_deliveries(table(spark, "incident_files", files[:1]), lines, store, "month")
+    with pytest.raises(ValueError, match="stored by month"):
+        sync_deliveries(table(spark, "incident_files", files), lines, store, "year")
+
+
+def test_an_emptied_file_removes_its_earlier_rows(spark, store, deliveries):
+    files, lines = deliveries
+    emptied = (5, "a.csv", FEED_START + timedelta(days=1))
+    for delivery in (files[0], emptied):
+        sync_deliveries(table(spark, "incident_files", [delivery]), lines, store)
+    assert loaded_paths(store).collect() == [("a.csv", 5, 1, 0, 0)]
+    assert store.read("records").isEmpty()

@@ -103,3 +103,12 @@ def test_save_modes(spark, tmp_path):
         open_output(spark, str(tmp_path), "errorifexists")
     with pytest.raises(ValueError, match="mode"):
         open_output(spark, str(tmp_path), "append")
+
+
+def test_merging_the_first_upserts_of_a_table_keeps_their_removals(store, pairs):
+    for batch in [[("a", 1), ("b", 1)], [("a", None)], [("c", 3)]]:
+        with store.commit() as commit:
+            commit.upsert("t", pairs(*batch), ["key"], delete=F.col("value").isNull())
+        store.compact(folders=2)
+    assert sorted(store.read("t").collect()) == [("b", 1), ("c", 3)]
+    assert len(store.folders("t")) == 2
