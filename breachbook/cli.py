@@ -30,6 +30,37 @@ PACKAGES = (
     "explore",
 )
 
+# An option means the same in every job that has it.
+OPTION_HELP = {
+    "batch": "the name of this batch of lines; a name that comes again replaces its summary",
+    "batches": "how many commits to divide the backlog into",
+    "cutoff": "when the counts were published, as an ISO date or time",
+    "decimal_mark": "the mark in printed numbers",
+    "deviations": "how many standard deviations from the mean a value may lie",
+    "every": "keep running, and look for new files this often, such as '1 minute'",
+    "first_year": "the first year that the trend line is fitted to",
+    "holdout_from": "the first year that the model doesn't learn from",
+    "instant": "the moment to reproduce, as an ISO date or time",
+    "k": "how many ranks or clusters to give",
+    "last_year": "the last year that the trend line is fitted to",
+    "min_confidence_pct": "how often a rule must hold, in percent",
+    "min_fields": "the fewest fields that a line may have",
+    "min_incidents": "the fewest incidents that a group needs to take part",
+    "min_openings": "the fewest openings that make a wave",
+    "min_years": "the fewest years in which a series must be seen",
+    "mode": "whether to replace existing output or fail on it",
+    "one_in": "report what at least one in this many incidents has",
+    "only": "run these reports instead of all twelve",
+    "percent": "the share of the total loss to cover",
+    "period": "the span of arrival times that is stored, and rewritten, together",
+    "resamples": "how many resamples to draw",
+    "seed": "the same seed gives the same result",
+    "size": "how many incidents to draw per country",
+    "strict": "fail on an invalid line instead of setting it aside",
+    "sweeps": "how many times to update every effect",
+    "token": "the cell value to count",
+}
+
 _log = logging.getLogger("breachbook")
 
 
@@ -89,7 +120,7 @@ def _build_parser() -> argparse.ArgumentParser:
         command.add_argument("input", help=f"the folder of the input tables{takes_csv}")
         command.add_argument("output", nargs="?", help="the output folder; omit it to see rows")
         command.add_argument("--cores", type=int, help="run on this machine, with this many cores")
-        command.add_argument("--memory", default="8g", help="with --cores; default: %(default)s")
+        command.add_argument("--memory", default="8g", help="with --cores (default: %(default)s)")
         for parameter in parameters:
             if parameter.name != "output":
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -97,14 +128,16 @@ def _build_parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    kind = parameter.annotation
+    kind, meaning = parameter.annotation, OPTION_HELP[parameter.name]
     if kind is bool:
-        return {"action": "store_true"}
-    option = {"default": parameter.default, "help": "default: %(default)s"}
+        return {"action": "store_true", "help": meaning}
+    if parameter.default not in (None, ()):
+        meaning += " (default: %(default)s)"
+    option = {"default": parameter.default, "help": meaning}
     if get_origin(kind) is Literal:
         return option | {"choices": get_args(kind)}
     if get_origin(kind) is Sequence:
-        return option | {"nargs": "+", "help": "default: all"}
+        return option | {"nargs": "+"}
     return option | {"type": {int: int, float: float, datetime: _instant}.get(kind, str)}
 
 
