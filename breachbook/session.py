@@ -5,14 +5,17 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from breachbook.errors import JobError
+from breachbook.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -88,17 +91,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a work table and read it back.
+def stage(df: DataFrame, inside: str | None = None) -> DataFrame:
+    """Compute `df` once into a work table, in the shared folder or `inside`, and read it back.
 
     Unlike a checkpoint, a table has a true size. Loops that join a result with itself need that:
     the estimates that a checkpoint inherits would be squared by every join.
     """
-    folder = new_work_folder(df.sparkSession)
+    folder = f"{inside}/{uuid.uuid4().hex}" if inside else new_work_folder(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a `stage` function whose work tables are removed when the block ends."""
+    location = new_work_folder(spark)
+    folder = OwnFolder(spark, location)
+    try:
+        yield partial(stage, inside=location)
+    finally:
+        folder.discard()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return how many ways the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,9 +26,13 @@ class SharedPath:
 
     def write_new_text(self, text: str) -> None:
         """Create the file with this text; fail if it exists."""
+        self.write_new_bytes(text.encode())
+
+    def write_new_bytes(self, content: bytes) -> None:
+        """Create the file with this content; fail if it exists."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
