@@ -2,7 +2,8 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breachbook.errors import JobError
 from breachbook.sources.tables import table_path
@@ -21,6 +22,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Mark the fifth of all ids whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ids that are labelled as good and aren't held out."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
+
+
 def tokenizer_file(path: str | None = None) -> str:
     """Give `path`, or else `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names."""
     if path:
