@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,17 @@ def offsets_of(lengths: ArrayLike) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """List the numbers of several ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Mark the first value, and each that differs from the one before."""
+    return np.concatenate([np.ones(len(values[:1]), bool), values[1:] != values[:-1]])
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """Give a table that tells for each byte value whether it is among `members`."""
     return np.isin(np.arange(256), list(members))
@@ -50,7 +62,10 @@ class Ragged:
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 
-    @property
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.values[self.offsets[row] : self.offsets[row + 1]]
+
+    @cached_property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
@@ -58,6 +73,17 @@ class Ragged:
         """Give the row of every value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def places(self) -> np.ndarray:
+        """Give every value's place in its row."""
+        return expand_ranges(np.zeros(len(self), np.int64), self.lengths)
+
+    def take(self, rows: np.ndarray) -> "Ragged":
+        return self.excerpts(self.offsets[rows], self.lengths[rows])
+
+    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
+        """Copy stretches of the values into rows of their own."""
+        return Ragged(self.values[expand_ranges(starts, lengths)], offsets_of(lengths))
+
     def to_binary(self) -> pa.Array:
         """Give each row's raw bytes."""
         ends = pa.py_buffer(self.offsets * self.values.itemsize)

@@ -81,6 +81,21 @@ def text_slices(
             start = stop
 
 
+def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by the number `key` into slices that split no group."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        keys, start = rows[key].to_numpy(), 0
+        step = len(rows) * SLICE_BYTES // max(rows.nbytes, 1)
+        while start + step < len(rows) and keys[start + step] < keys[-1]:
+            stop = int(np.searchsorted(keys, keys[start + step], side="right"))
+            yield rows[start:stop]
+            start = stop
+        waiting = [rows[start:]]
+    yield from waiting
+
+
 @lru_cache(maxsize=1)
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import breachbook, unless it was submitted as an archive anyway."""
