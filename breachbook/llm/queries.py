@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachbook.llm.bpe import encode_documents
+from breachbook.llm.chat import format_conversations, messages_from_turns
+from breachbook.llm.jaccard import near_duplicate_components
 from breachbook.llm.packing import cut_pieces, place_pieces
-from breachbook.llm.tables import read_corpus_table, tokenizer_file
+from breachbook.llm.quality_classifier import fit_classifier, score_documents
+from breachbook.llm.quality_rules import fit_log_ratios, judge_documents
+from breachbook.llm.repeats import cut_repeats
+from breachbook.llm.tables import is_held_out, read_corpus_table, read_trusted_ids, tokenizer_file
 from breachbook.llm.token_files import read_token_files, write_token_files
 from breachbook.llm.top_k import quantize, top_k_search
 from breachbook.llm.warc import read_warc, write_warc
@@ -41,6 +46,42 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels that aren't held out, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    forest = fit_classifier(docs, read_corpus_table(spark, data_dir, "labels"))
+    scores = score_documents(docs, forest)
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their five-word shingles, directly or in a chain."""
+    return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 200 bytes that occur twice, and tell what that does to each document."""
+    return cut_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with a loss mask over the assistant's texts."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(messages_from_turns(turns))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by fixed rules and by its likeness to those labelled as good."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_documents(docs, fit_log_ratios(docs, read_trusted_ids(spark, data_dir)))
+
+
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and give each piece's place."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(tokenizer))
