@@ -6,8 +6,6 @@ each label's effect in turn becomes the mean of what the other two factors leave
 
 from itertools import permutations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +33,7 @@ def adjusted_defense_hours(incidents: DataFrame, sweeps: int = 10) -> DataFrame:
         count,
         (hours - count * overall_mean).alias("excess"),
     )
-    # Sums small enough to broadcast aren't worth a shuffle for each of thirty updates.
-    backfit = _backfit_in_memory if fits_broadcast(cells) else _backfit_by_joins
-    effects = backfit(cells, sweeps)
+    effects = _backfit(cells, sweeps)
 
     defenses = reaggregate(combinations, ["defense_mechanism"], ["incident_count", "total_hours"])
     return defenses.join(effects, _level("defense_mechanism") == F.col("level")).select(
@@ -53,8 +49,8 @@ def _level(factor: str) -> Column:
     return F.concat_ws("=", F.lit(factor), factor)
 
 
-def _backfit_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    """Give each `level` its `effect`, for any number of labels.
+def _backfit(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Give each `level` its `effect`.
 
     An effect depends only on how often its label is paired with each label of the other factors, so
     an update is one join and one aggregation over the observed pairs.
@@ -83,21 +79,3 @@ def _backfit_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
             effects = others.unionByName(updated)
         effects = stage(effects)
     return effects.select("level", "effect")
-
-
-def _backfit_in_memory(cells: DataFrame, sweeps: int) -> DataFrame:
-    """Give each defense's `level` its `effect`, from cells that have measured small."""
-
-    def backfit(table: pa.Table) -> pa.Table:
-        counts, unexplained = table["incident_count"].to_numpy(), table["excess"].to_numpy()
-        coded = {factor: table[factor].combine_chunks().dictionary_encode() for factor in _FACTORS}
-        effects = {factor: np.zeros(len(coded[factor].dictionary)) for factor in _FACTORS}
-        for factor in _FACTORS * sweeps:
-            codes = coded[factor].indices.to_numpy()
-            change = np.bincount(codes, unexplained) / np.bincount(codes, counts)
-            effects[factor] += change
-            unexplained = unexplained - counts * change[codes]
-        defenses = coded["defense_mechanism"].dictionary
-        return pa.table({"level": defenses, "effect": effects["defense_mechanism"]})
-
-    return cells.groupBy().applyInArrow(backfit, "level string, effect double")

@@ -1,134 +1,91 @@
 """Means after sigma clipping: outliers are removed again and again until none is left.
 
-The work runs on counts per distinct value. A group with few distinct values is clipped to the end
-within one row. The others stay spread over the cluster and take one pass per removal.
+What remains of a group is always a range of its values. So the rows are counted once per distinct
+value, and each pass narrows one pair of bounds for every group that isn't settled yet.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import ratio
 from breachbook.operators.aggregates import group_count, union_all
 from breachbook.operators.filters import drop_nulls
-from breachbook.operators.joins import lookup_join
-from breachbook.session import materialize, stage
-
-MAX_VALUES_IN_ROW = 10_000
-
-_EXACT = "decimal(38,0)"
-_MOMENTS = ("size", "total", "squares")
+from breachbook.operators.joins import fits_broadcast, lookup_join
+from breachbook.session import stage
 
 
 def clipped_means(
-    df: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    deviations: int = 3,
-    max_values_in_row: int = MAX_VALUES_IN_ROW,
+    df: DataFrame, keys: Sequence[str], column: str, deviations: int = 3
 ) -> DataFrame:
-    """Clip an integer column per key; give `incident_count`, `kept_count`, `mean` and `rounds`.
+    """Clip a 32-bit column per key; give `incident_count`, `kept_count`, `mean` and `rounds`.
 
     A removal takes out all values more than `deviations` sample standard deviations from the mean
     of those that remain. `rounds` counts a group's removals.
     """
+    if deviations < 1:
+        raise ValueError(f"deviations must be at least 1, not {deviations}")
     counted = group_count(drop_nulls(df, [column]), [*keys, column], "rows")
-    counts = materialize(
-        counted.select(F.struct(*keys).alias("group"), F.col(column).alias("value"), "rows")
-    )
-    wide = materialize(
-        counts.groupBy("group")
-        .agg(F.count("*").alias("values"), F.sum("rows").alias("incident_count"))
-        .where(F.col("values") > max_values_in_row)
-        .drop("values")
+    counts = stage(counted.select(F.struct(*keys).alias("group"), column, "rows"))
+    value, rows = F.col(column), F.col("rows")
+    remaining, settled, are_few = counts.withColumn("kept", rows), [], False
+    for removals in count():
+        groups = stage(measure_groups(remaining, value, deviations))
+        settled.append(groups.where(~F.col("has_outliers")).withColumn("rounds", F.lit(removals)))
+        bounds = groups.where("has_outliers").select("group", "low", "high")
+        if bounds.isEmpty():
+            break
+        are_few = are_few or fits_broadcast(bounds)
+        judged = lookup_join(counts, bounds, ["group"], column, is_small=are_few)
+        stays = value.between(F.col("low"), F.col("high"))
+        remaining = judged.withColumn("kept", F.when(stays, rows))
+    return union_all(settled).select("group.*", "incident_count", "kept_count", "mean", "rounds")
+
+
+def measure_groups(counts: DataFrame, value: Column, deviations: int) -> DataFrame:
+    """Describe each group's `kept` rows, and give the bounds of those that stay once more."""
+    kept, kept_value = F.col("kept").cast("decimal(38,0)"), F.when(F.col("kept") > 0, value)
+    groups = counts.groupBy("group").agg(
+        F.sum("rows").alias("incident_count"),
+        F.sum("kept").alias("kept_count"),
+        F.sum(kept * value).alias("total"),
+        F.sum(kept * value * value).alias("squares"),
+        F.min(kept_value).alias("least"),
+        F.max(kept_value).alias("most"),
     )
-    if wide.isEmpty():
-        clipped = _clip_within_rows(counts, deviations)
-    else:
-        narrow_counts = lookup_join(counts, wide, ["group"], "value", "anti")
-        wide_counts = lookup_join(counts, wide, ["group"], "value")
-        clipped = union_all(
-            [_clip_within_rows(narrow_counts, deviations), _clip_in_passes(wide_counts, deviations)]
-        )
-    return clipped.select(
-        "group.*",
+    bounded = groups.withColumn("bounds", _exact_bounds(deviations))
+    low, high = F.greatest("least", "bounds.low"), F.least("most", "bounds.high")
+    return bounded.select(
+        "group",
         "incident_count",
-        F.col("moments.size").cast("bigint").alias("kept_count"),
-        ratio("moments.total", "moments.size").alias("mean"),
-        "rounds",
+        "kept_count",
+        ratio("total", "kept_count").alias("mean"),
+        low.alias("low"),
+        high.alias("high"),
+        ((low > F.col("least")) | (high < F.col("most"))).alias("has_outliers"),
     )
 
 
-def _moment_terms(value: Column, rows: Column) -> dict[str, Column]:
-    rows = rows.cast(_EXACT)
-    return dict(zip(_MOMENTS, [rows, rows * value, rows * value * value]))
-
-
-def _is_outlier(value: Column, moments: Column, deviations: int) -> Column:
-    """Compare without roots or division, in whole numbers as long as they fit in 38 digits."""
-
-    def compare(number_type: str) -> Column:
-        size, total, squares = (moments[name].cast(number_type) for name in _MOMENTS)
-        distance = size * value - total
-        spread = F.try_multiply(size, squares) - F.try_multiply(total, total)
-        allowed = F.try_multiply(size * deviations**2, spread)
-        return reduce(F.try_multiply, [distance, distance, size - 1]) > allowed
-
-    return F.coalesce(compare(_EXACT), compare("double"))
-
-
-def _clip_within_rows(counts: DataFrame, deviations: int) -> DataFrame:
-    def add(moments: Column, cell: Column) -> Column:
-        terms = _moment_terms(cell["value"], cell["rows"])
-        return F.struct(*((moments[name] + term).alias(name) for name, term in terms.items()))
-
-    zero = F.struct(*(F.lit(0).cast(_EXACT).alias(name) for name in _MOMENTS))
-
-    def state(cells: Column, removals: Column) -> Column:
-        return F.struct(cells.alias("cells"), removals.alias("rounds"))
-
-    def clip_once(before: Column, attempt: Column) -> Column:
-        def remove(moments: Column) -> Column:
-            def stays(cell: Column) -> Column:
-                return ~_is_outlier(cell["value"], moments, deviations)
-
-            after = state(F.filter(before["cells"], stays), attempt)
-            return F.when(F.forall(before["cells"], stays), before).otherwise(after)
-
-        unsettled = before["rounds"] == attempt - 1
-        return F.when(unsettled, F.aggregate(before["cells"], zero, add, remove)).otherwise(before)
-
-    groups = counts.groupBy("group").agg(
-        F.sum("rows").alias("incident_count"),
-        F.collect_list(F.struct("value", "rows")).alias("cells"),
-    )
-    # Every removal takes out at least one distinct value, so this many attempts always suffice.
-    attempts = F.sequence(F.lit(1), F.size("cells"))
-    start = state(F.col("cells"), F.lit(0))
-    settled = groups.withColumn("end", F.aggregate(attempts, start, clip_once))
-    moments = F.aggregate("end.cells", zero, add)
-    return settled.select("group", "incident_count", moments.alias("moments"), "end.rounds")
+def _exact_bounds(deviations: int) -> Column:
+    """Give the least and greatest integer that isn't an outlier, from a group's moments.
 
+    Their products outgrow Spark's 38 digits, so this one step per group uses Python's integers.
+    """
 
-def _clip_in_passes(counts: DataFrame, deviations: int) -> DataFrame:
-    terms = _moment_terms(F.col("value"), F.col("rows"))
-    moments = F.struct(*(F.sum(term).alias(name) for name, term in terms.items()))
-    lowest, highest = (_is_outlier(end("value"), moments, deviations) for end in (F.min, F.max))
-    settled = []
-    for removals in count():
-        groups = stage(
-            counts.groupBy("group", "incident_count").agg(
-                moments.alias("moments"), (lowest | highest).alias("has_outliers")
-            )
-        )
-        done = groups.where(~F.col("has_outliers")).drop("has_outliers")
-        settled.append(done.withColumn("rounds", F.lit(removals)))
-        unsettled = groups.where("has_outliers").select("group", "moments")
-        if unsettled.isEmpty():
-            return union_all(settled)
-        judged = lookup_join(counts, unsettled, ["group"], "value")
-        is_outlier = _is_outlier(F.col("value"), F.col("moments"), deviations)
-        counts = stage(judged.where(~is_outlier).drop("moments"))
+    @F.arrow_udf("low bigint, high bigint")
+    def bounds(sizes: pa.Array, totals: pa.Array, sums_of_squares: pa.Array) -> pa.Array:
+        lows, highs = [], []
+        moments = (map(int, each.to_pylist()) for each in (sizes, totals, sums_of_squares))
+        for size, total, squares in zip(*moments):
+            spread = size * (size * squares - total**2)
+            reach = math.isqrt(deviations**2 * spread // max(size - 1, 1))
+            lows.append(-((reach - total) // size))
+            highs.append((total + reach) // size)
+        columns = [pa.array(each, pa.int64()) for each in (lows, highs)]
+        return pa.StructArray.from_arrays(columns, ["low", "high"])
+
+    return bounds("kept_count", "total", "squares")

@@ -1,5 +1,6 @@
 """The estimates, against exact or brute-force versions in plain Python."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from breachbook.estimates import adjustment, clipping, queries, resampling, sampling, sketches
 from breachbook.schema import PATTERN
 from breachbook.sources.tables import read_incidents
+from tests.comparison import physical_plan
 from tests.samples import frame, table_rows
 
 
@@ -153,13 +155,24 @@ def test_adjusted_hours(spark, any_dir):
     assert_matches_plain_backfitting(adjusted, table_rows(any_dir, "incidents"), sweeps=10)
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_adjusted_hours_with_odd_labels(spark, configure, odd_dir, broadcast_limit):
-    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+@pytest.mark.usefixtures("like_a_cluster")
+def test_adjusted_hours_without_broadcasts(spark, odd_dir):
     adjusted = adjustment.adjusted_defense_hours(read_incidents(spark, odd_dir), sweeps=2).collect()
     assert_matches_plain_backfitting(adjusted, table_rows(odd_dir, "incidents"), sweeps=2)
 
 
+def test_no_step_of_the_adjustment_gathers_the_cells_in_one_task(spark, odd_dir, monkeypatch):
+    plans, stage = [], adjustment.stage
+
+    def watched_stage(df):
+        plans.append(physical_plan(df))
+        return stage(df)
+
+    monkeypatch.setattr(adjustment, "stage", watched_stage)
+    watched_stage(queries.adjusted_defense_hours(spark, odd_dir, sweeps=1))
+    assert len(plans) > 2 and not re.search("SinglePartition|Python|Arrow|Pandas", "".join(plans))
+
+
 def clipped(values: list[int]) -> tuple:
     kept, removals = list(map(Fraction, values)), 0
     while len(kept) > 1:
@@ -181,8 +194,7 @@ def test_clipped_means(spark, any_dir):
     assert len(rows) == len(expected) and {row[:2]: row[2:] for row in rows} == expected
 
 
-@pytest.mark.parametrize("max_values_in_row", [2, clipping.MAX_VALUES_IN_ROW])
-def test_clipping_is_exact_within_rows_and_in_passes(spark, max_values_in_row):
+def test_clipping_is_exact(spark):
     exactly_three_deviations = [-3, 3] + [0] * 17
     groups = {
         "on the bound": exactly_three_deviations,
@@ -195,10 +207,25 @@ def test_clipping_is_exact_within_rows_and_in_passes(spark, max_values_in_row):
     rows = frame(
         spark, [(k, v) for k, values in groups.items() for v in values], "key string, x int"
     )
-    result = clipping.clipped_means(rows, ["key"], "x", max_values_in_row=max_values_in_row)
+    result = clipping.clipped_means(rows, ["key"], "x")
     assert (
         {row.key: row[1:] for row in result.collect()} == {k: clipped(v) for k, v in groups.items()}
     )
     assert (
         [clipped(groups[key])[3] for key in ("on the bound", "just beyond", "cascade")] == [0, 1, 4]
     )
+
+
+def test_the_bounds_stay_exact_for_groups_beyond_38_digits(spark):
+    ends, far = 10**13, 2 * 10**9
+    counts = [
+        (name, value, rows)
+        for name, zeros in [("on the bound", 16 * ends + 1), ("just beyond", 16 * ends + 2)]
+        for value, rows in [(-far, ends), (far, ends), (0, zeros)]
+    ]
+    cells = frame(spark, counts, "group string, x int, rows long").withColumn("kept", F.col("rows"))
+    groups = clipping.measure_groups(cells, F.col("x"), deviations=3)
+    assert dict(groups.select("group", "high").collect()) == {
+        "on the bound": far,
+        "just beyond": far - 1,
+    }
