@@ -1,79 +1,91 @@
 """Score how unlike its peers an incident is. Its peers are the incidents of the same attack type.
 
-Each trait of an incident falls into a bin: a common label, or an order of magnitude. A trait's
-surprise is the logarithm of how much rarer that bin is among the peers than their usual one, and
-the score is the sum over traits (Goldstein and Dengel, "Histogram-based Outlier Score", 2012).
+Each trait of an incident falls into a bin: its exact label, null included, or an order of
+magnitude. A trait's surprise is the logarithm of how much rarer that bin is among the peers than
+their usual one, and the score is the sum over traits (Goldstein and Dengel, "Histogram-based
+Outlier Score", 2012). Every peer group is blended with a few incidents' worth of the whole archive,
+so an incident without peers is judged against everyone.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachbook.functions.vocabulary import label_code
 from breachbook.operators.aggregates import group_count
-from breachbook.quality.labels import common_labels
+from breachbook.operators.filters import drop_nulls
+from breachbook.operators.joins import lookup_join
 from breachbook.schema import LABEL_FIELDS
+from breachbook.session import stage
 
-# Labels rarer than one in this many incidents share a bin. Measures have under 200 bins, so the
-# histograms hold at most 301 peer groups x 9 traits x 301 bins, whatever the archive's size.
-_ONE_IN = 300
+PRIOR_INCIDENTS = 20
 
 
-def _magnitude(value: Column) -> Column:
-    """Bin a value by powers of two, with bins of their own for negative values."""
-    return F.floor(F.log2(1 + F.abs(value.cast("double")))) * 2 + (value < 0).cast("int")
-
-
-def score_incidents(incidents: DataFrame) -> DataFrame:
+def score_incidents(incidents: DataFrame, prior_incidents: int = PRIOR_INCIDENTS) -> DataFrame:
     """Give every incident an `unusual_score` and the trait that adds most to it, `main_reason`.
 
     A missing measure adds nothing. An incident that is usual in every way scores 0, with no reason.
     """
-    common = common_labels(incidents, LABEL_FIELDS, _ONE_IN)
-    codes = {name: label_code(name, common[name]) for name in LABEL_FIELDS}
-    peers = codes.pop("attack_type")
-    dollars, users = F.col("financial_loss").cast("double") * 1e6, F.col("affected_users")
-    traits = codes | {
-        "financial_loss": _magnitude(dollars),
-        "affected_users": _magnitude(users),
-        "resolution_hours": _magnitude(F.col("resolution_hours")),
-        "loss_per_user": _magnitude(F.when(users > 0, dollars / users)),
-    }
+    traits = _traits()
     binned = incidents.select(
-        "incident_id", "attack_type", peers.alias("peers"), F.array(*traits.values()).alias("bins")
+        "incident_id", "attack_type", F.posexplode(F.array(*traits.values())).alias("trait", "bin")
     )
+    cell = F.struct("attack_type", "trait", "bin").alias("cell")
+    cells = drop_nulls(binned, ["bin"]).select("incident_id", cell)
+    looked_up = lookup_join(cells, _surprises(cells, prior_incidents), ["cell"], "incident_id")
+
+    def surprise_of(trait: int) -> Column:
+        return F.max(F.when(F.col("cell.trait") == trait, F.col("surprise")).otherwise(0.0))
 
-    looked_up = binned.join(F.broadcast(_surprise_tables(binned, len(traits))), "peers")
-    surprises = F.array(*map(_own_surprise, range(len(traits))))
-    scored = looked_up.select("incident_id", "attack_type", surprises.alias("surprises"))
-    greatest = F.array_max("surprises")
-    main_trait = F.array_position("surprises", greatest).cast("int") - 1
+    scored = looked_up.groupBy("incident_id", "cell.attack_type").agg(
+        *(surprise_of(number).alias(name) for number, name in enumerate(traits))
+    )
+    greatest = F.greatest(*traits)
+    reasons = (F.when(F.col(name) == greatest, name) for name in traits)
     return scored.select(
         "incident_id",
         "attack_type",
-        sum(F.get("surprises", trait) for trait in range(len(traits))).alias("unusual_score"),
-        F.when(greatest > 0, F.get(F.lit(list(traits)), main_trait)).alias("main_reason"),
+        sum(map(F.col, traits)).alias("unusual_score"),
+        F.when(greatest > 0, F.coalesce(*reasons)).alias("main_reason"),
     )
 
 
-def _own_surprise(trait: int) -> Column:
-    own_bin = F.get("bins", trait).cast("int")
-    return F.coalesce(F.get(F.get("surprises", trait), own_bin), F.lit(0.0))
+def _traits() -> dict[str, Column]:
+    """Give each trait's bin as text. Only a missing measure has none."""
+    labels = [name for name in LABEL_FIELDS if name != "attack_type"]
+    dollars, users = F.col("financial_loss").cast("double") * 1e6, F.col("affected_users")
+    return {name: F.concat_ws("=", F.lit(""), name) for name in labels} | {
+        "financial_loss": _magnitude(dollars),
+        "affected_users": _magnitude(users),
+        "resolution_hours": _magnitude(F.col("resolution_hours")),
+        "loss_per_user": _magnitude(F.when(users > 0, dollars / users)),
+    }
 
 
-def _surprise_tables(binned: DataFrame, traits: int) -> DataFrame:
-    """Give each peer group the array `surprises`, indexed by trait and then by bin."""
-    cells = binned.select("peers", F.posexplode_outer("bins").alias("trait", "bin")).dropna()
-    usual = F.max("rows").over(Window.partitionBy("peers", "trait"))
-    histograms = (
-        group_count(cells, ["peers", "trait", "bin"], "rows")
-        .withColumn("surprise", F.log(usual / F.col("rows")))
-        .groupBy("peers", "trait")
-        .agg(_by_index("bin", "surprise", _ONE_IN + 1).alias("by_bin"))
+def _magnitude(value: Column) -> Column:
+    """Bin a value by powers of two, with bins of their own for negative values."""
+    power = F.floor(F.log2(1 + F.abs(value.cast("double"))))
+    return (power * 2 + (value < 0).cast("int")).cast("string")
+
+
+def _surprises(cells: DataFrame, prior_incidents: int) -> DataFrame:
+    """Give every cell that occurs its `surprise`."""
+    counts = stage(
+        group_count(cells, ["cell"], "rows").withColumns(
+            {
+                "anywhere": F.struct("cell.trait", "cell.bin"),
+                "histogram": F.struct("cell.attack_type", "cell.trait"),
+            }
+        )
     )
-    return histograms.groupBy("peers").agg(_by_index("trait", "by_bin", traits).alias("surprises"))
-
-
-def _by_index(index: str, value: str, size: int) -> Column:
-    """Aggregate: an array of `size` elements with each value at its index, and null elsewhere."""
-    entries = F.map_from_entries(F.collect_list(F.struct(index, value)))
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda place: entries[place])
+    overall = stage(counts.groupBy("anywhere").agg(F.sum("rows").alias("overall_rows")))
+    # One row for each of the nine traits.
+    traits = overall.groupBy("anywhere.trait").agg(
+        (prior_incidents / F.sum("overall_rows")).alias("prior"),
+        F.max("overall_rows").alias("commonest_rows"),
+    )
+    blended = lookup_join(counts, overall, ["anywhere"], "histogram")
+    blended = blended.join(F.broadcast(traits), F.col("cell.trait") == F.col("trait"))
+    weight = F.col("rows") + F.col("prior") * F.col("overall_rows")
+    usual = F.max(F.greatest(weight, F.col("prior") * F.col("commonest_rows")))
+    peaks = stage(blended.groupBy("histogram").agg(usual.alias("usual")))
+    compared = lookup_join(blended, peaks, ["histogram"], "anywhere", same_keys_as=counts)
+    return stage(compared.select("cell", F.log(F.col("usual") / weight).alias("surprise")))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from breachbook.errors import InvalidInputError
 from breachbook.functions.vocabulary import label_code
-from breachbook.models.features import fit_label_encoder, with_label_tokens
+from breachbook.models.features import LABEL_ONE_IN, fit_label_encoder, with_label_tokens
 from breachbook.operators.aggregates import group_count
 from breachbook.schema import LABEL_FIELDS
 
 PREDICTION_SCHEMA = "incident_id bigint, predicted_source string, confidence double"
+MAX_SOURCES = 16
 
 _CLUES = [name for name in LABEL_FIELDS if name != "attack_source"]
 
@@ -23,16 +24,22 @@ def has_known_source() -> Column:
     return F.col("attack_source").isNotNull() & (F.col("attack_source") != "")
 
 
-def fit_source_model(incidents: DataFrame, classes: int = 16) -> PipelineModel:
-    """Learn to tell the commonest `classes` sources apart, from incidents with a known source."""
+def fit_source_model(
+    incidents: DataFrame, max_sources: int = MAX_SOURCES, label_one_in: int = LABEL_ONE_IN
+) -> PipelineModel:
+    """Learn to tell the commonest `max_sources` sources apart, from the incidents that have one.
+
+    The model holds a weight for every source and feature, so both are bounded. Rarer sources are
+    never predicted, and their incidents teach it nothing.
+    """
     known = incidents.where(has_known_source())
     counts = group_count(known, ["attack_source"])
     ranked = counts.orderBy(F.desc("incident_count"), "attack_source")
-    sources = [row.attack_source for row in ranked.take(classes)]
+    sources = [row.attack_source for row in ranked.take(max_sources)]
     if not sources:
         raise InvalidInputError("no training incident has a known source")
 
-    encoder = fit_label_encoder(known, _CLUES)
+    encoder = fit_label_encoder(known, _CLUES, label_one_in)
     training = encoder.transform(with_label_tokens(known, _CLUES)).select(
         "features", (label_code("attack_source", sources) - 1).alias("label")
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from breachbook.quality.labels import common_labels
 
-# A label needs one in this many training incidents for a feature of its own.
-_ONE_IN = 500
+# By default, a label needs one in this many training incidents for a feature of its own.
+LABEL_ONE_IN = 500
 
 
 def with_label_tokens(incidents: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -19,9 +19,9 @@ def with_label_tokens(incidents: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def fit_label_encoder(
-    training: DataFrame, columns: Sequence[str], output: str = "features"
+    training: DataFrame, columns: Sequence[str], one_in: int, output: str = "features"
 ) -> CountVectorizerModel:
-    """Fit an encoder of `tokens`. Rare and unseen labels set no feature."""
-    common = common_labels(training, columns, _ONE_IN)
+    """Fit an encoder of `tokens`. Unseen labels, and those under one in `one_in`, set nothing."""
+    common = common_labels(training, columns, one_in)
     vocabulary = [*columns, *(f"{name}={label}" for name in columns for label in common[name])]
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", output)

@@ -1,5 +1,7 @@
 """Group countries that face a similar mix of attacks, with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -17,6 +19,12 @@ _COMMON_ONE_IN = 100
 # is left within the groups, a few times at most, and the best attempt wins.
 _GOOD_ENOUGH = 0.4
 _ATTEMPTS = 5
+# With more than this share left, the groups say little about their countries, which is logged.
+_TOO_LOOSE = 0.6
+# The seeded start picks rows by partition and position, so those mustn't depend on the session.
+_PARTITIONS = 8
+
+_log = logging.getLogger(__name__)
 
 
 def attack_profiles(incidents: DataFrame, min_incidents: int = 30) -> DataFrame:
@@ -38,9 +46,9 @@ def attack_profiles(incidents: DataFrame, min_incidents: int = 30) -> DataFrame:
 
 def cluster_countries(profiles: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     """Give each profiled country a `cluster_id` below `k`. The same seed gives the same groups."""
-    # The seeded start picks rows by position, so the rows get a position that a rerun repeats.
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    points = materialize(vectors.sortWithinPartitions("country"))
+    dealt_out = vectors.repartition(_PARTITIONS, "country")
+    points = materialize(dealt_out.sortWithinPartitions("country"))
     if points.isEmpty():
         return profiles.select("country", "incident_count", F.lit(0).alias("cluster_id"))
 
@@ -52,4 +60,6 @@ def cluster_countries(profiles: DataFrame, k: int = 6, seed: int = 0) -> DataFra
         if attempts[-1].summary.trainingCost <= _GOOD_ENOUGH * total_cost:
             break
     best = min(attempts, key=lambda model: model.summary.trainingCost)
+    if (cost := best.summary.trainingCost) > _TOO_LOOSE * total_cost > 0:
+        _log.warning("the groups leave %.0f%% of the variance unexplained", 100 * cost / total_cost)
     return best.transform(points).select("country", "incident_count", "cluster_id")

@@ -2,13 +2,15 @@
 
 A predictive model learns from the years before `holdout_from`, so its scores for the later years
 can be checked against what was reported. It is saved in the output folder, or else in the shared
-work folder, and scoring uses the saved copy.
+work folder, and scoring uses the saved copy. A label gets a feature of its own if at least one in
+`label_one_in` training incidents has it, which bounds the size of the model.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachbook.models import anomalies, attribution, peer_groups, regression
+from breachbook.models.features import LABEL_ONE_IN
 from breachbook.models.persistence import load_model, save_model
 from breachbook.sources.store import open_output
 from breachbook.sources.tables import read_incidents
@@ -18,34 +20,52 @@ HOLDOUT_FROM = 2024
 
 
 def predict_resolution_hours(
-    spark: SparkSession, data_dir: str, output: str | None = None, holdout_from: int = HOLDOUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    holdout_from: int = HOLDOUT_FROM,
+    label_one_in: int = LABEL_ONE_IN,
 ) -> DataFrame:
     """Learn how long an incident takes to resolve, and predict that for the latest years."""
     store, incidents = open_output(spark, output), read_incidents(spark, data_dir)
-    save_model(store, regression.fit_hours_model(incidents.where(F.col("year") < holdout_from)))
+    training = incidents.where(F.col("year") < holdout_from)
+    save_model(store, regression.fit_hours_model(training, label_one_in))
     wanted = incidents.where(F.col("year") >= holdout_from)
     return regression.predict_hours(load_model(store), wanted)
 
 
 def estimate_missing_loss(
-    spark: SparkSession, data_dir: str, output: str | None = None, holdout_from: int = HOLDOUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    holdout_from: int = HOLDOUT_FROM,
+    label_one_in: int = LABEL_ONE_IN,
 ) -> DataFrame:
     """Estimate the loss where it is missing and in the latest years, in a table of its own."""
     incidents = read_incidents(spark, data_dir)
-    model = regression.fit_loss_model(incidents.where(F.col("year") < holdout_from))
+    model = regression.fit_loss_model(incidents.where(F.col("year") < holdout_from), label_one_in)
     wanted = incidents.where(F.col("financial_loss").isNull() | (F.col("year") >= holdout_from))
     estimates = regression.estimate_losses(model, wanted)
     return open_output(spark, output).replace(LOSS_ESTIMATES, estimates)
 
 
 def attribute_attack_source(
-    spark: SparkSession, data_dir: str, output: str | None = None, holdout_from: int = HOLDOUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    holdout_from: int = HOLDOUT_FROM,
+    label_one_in: int = LABEL_ONE_IN,
+    max_sources: int = attribution.MAX_SOURCES,
 ) -> DataFrame:
-    """Suggest the source of unattributed incidents, and of those in the latest years."""
+    """Suggest the source of unattributed incidents, and of those in the latest years.
+
+    Only the `max_sources` commonest sources are learned and suggested.
+    """
     store, incidents = open_output(spark, output), read_incidents(spark, data_dir)
     if incidents.isEmpty():
         return spark.createDataFrame([], attribution.PREDICTION_SCHEMA)
-    save_model(store, attribution.fit_source_model(incidents.where(F.col("year") < holdout_from)))
+    training = incidents.where(F.col("year") < holdout_from)
+    save_model(store, attribution.fit_source_model(training, max_sources, label_one_in))
     wanted = incidents.where(~attribution.has_known_source() | (F.col("year") >= holdout_from))
     return attribution.predict_sources(load_model(store), wanted)
 

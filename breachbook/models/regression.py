@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachbook.models.features import fit_label_encoder, with_label_tokens
+from breachbook.models.features import LABEL_ONE_IN, fit_label_encoder, with_label_tokens
 from breachbook.schema import LABEL_FIELDS
 
 # Enough ridge penalty to settle features that always occur together, and too little to bias.
@@ -20,10 +20,10 @@ _MAX_LOG = 40.0
 _SIZE_FEATURES = ["log_users", "log_users_squared", "users_unknown", "log_hours", "hours_unknown"]
 
 
-def fit_hours_model(incidents: DataFrame) -> PipelineModel:
+def fit_hours_model(incidents: DataFrame, label_one_in: int = LABEL_ONE_IN) -> PipelineModel:
     """Learn resolution time from the six labels of the incidents that have 0 or more hours."""
     training = _training_rows(incidents, "resolution_hours")
-    encoders = [fit_label_encoder(training, LABEL_FIELDS)]
+    encoders = [fit_label_encoder(training, LABEL_FIELDS, label_one_in)]
     return _fit(with_label_tokens(training, LABEL_FIELDS), encoders, "resolution_hours")
 
 
@@ -33,11 +33,11 @@ def predict_hours(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     return scored.select("incident_id", _estimate().alias("predicted_hours"))
 
 
-def fit_loss_model(incidents: DataFrame) -> PipelineModel:
+def fit_loss_model(incidents: DataFrame, label_one_in: int = LABEL_ONE_IN) -> PipelineModel:
     """Learn the loss from the labels, users and hours of the incidents with a loss of 0 or more."""
     training = _training_rows(incidents, "financial_loss")
     encoders = [
-        fit_label_encoder(training, LABEL_FIELDS, "labels"),
+        fit_label_encoder(training, LABEL_FIELDS, label_one_in, "labels"),
         VectorAssembler(inputCols=["labels", *_SIZE_FEATURES], outputCol="features"),
     ]
     return _fit(_loss_inputs(training), encoders, "financial_loss")

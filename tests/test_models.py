@@ -14,7 +14,7 @@ from breachbook.models.persistence import load_model
 from breachbook.schema import LABEL_FIELDS
 from breachbook.sources.tables import read_incidents
 from tests.comparison import assert_same_rows
-from tests.samples import table, table_rows, write_tables
+from tests.samples import frame, table, table_rows, write_tables
 
 
 def archive(folder: str) -> pd.DataFrame:
@@ -134,6 +134,34 @@ def test_peer_groups_are_tight_and_repeatable(spark, data_dir):
     assert_same_rows(peer_groups.cluster_countries(reshuffled), result)
 
 
+def test_peer_groups_do_not_depend_on_partitioning(spark, configure, data_dir):
+    groupings = set()
+    for coalescing, partitions in [(True, 4), (False, 1), (False, 4), (False, 7)]:
+        configure("spark.sql.adaptive.coalescePartitions.enabled", coalescing)
+        configure("spark.sql.shuffle.partitions", partitions)
+        groupings.add(frozenset(queries.cluster_countries_by_attack_mix(spark, data_dir).collect()))
+    assert len(groupings) == 1
+
+
+def test_loose_peer_groups_are_logged(spark, caplog):
+    rows = [(str(number), 30, profile) for number, profile in enumerate(np.eye(9).tolist())]
+    profiles = frame(spark, rows, "country string, incident_count long, profile array<double>")
+    assert peer_groups.cluster_countries(profiles, k=2).count() == 9
+    assert "of the variance unexplained" in caplog.text
+
+
+def test_the_number_of_sources_and_the_feature_threshold_are_parameters(spark, tmp_path):
+    past = [("Orn", "Insider")] * 9 + [("Vale", "Gang")] * 6
+    rows = [{"year": 2020, "country": country, "attack_source": source} for country, source in past]
+    folder = write_tables(tmp_path, incidents=[*rows, {"year": 2024, "country": "Vale"}])
+
+    def suggested(**options):
+        return queries.attribute_attack_source(spark, folder, **options).first().predicted_source
+
+    assert suggested() == "Gang"
+    assert suggested(max_sources=1) == suggested(label_one_in=1) == "Insider"
+
+
 @pytest.mark.parametrize("attack_types", [1, 600])
 def test_equal_profiles_share_a_group_even_without_a_common_attack(spark, attack_types):
     incidents = spark.range(600).select(
@@ -164,6 +192,30 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     }
 
 
+def test_rare_labels_stand_out_from_a_long_tail_and_from_nulls(spark):
+    random = np.random.default_rng(5)
+
+    def label(name):
+        draw = random.random()
+        return None if draw < 0.1 else f"{name} {random.integers(3000) if draw < 0.15 else 0}"
+
+    usual = {"financial_loss": Decimal(1), "affected_users": 1000, "resolution_hours": 20}
+    crowd = [usual | {name: label(name) for name in LABEL_FIELDS} for _ in range(12_000)]
+    usual |= {name: f"{name} 0" for name in LABEL_FIELDS}
+    variants = [usual, usual | {"country": None}, usual | {"country": "never seen"}]
+    planted = [
+        usual | {"country": f"new {n}", "resolution_hours": 2 ** (9 + n), "affected_users": 9**n}
+        for n in range(10, 20)
+    ]
+    planted.append(planted[0] | {"attack_type": "without peers"})
+    rows = [row | {"incident_id": n} for n, row in enumerate([*variants, *planted, *crowd])]
+
+    scored = anomalies.score_incidents(table(spark, "incidents", rows)).toPandas()
+    scores = scored.sort_values("incident_id").unusual_score.to_numpy()
+    assert 0 == scores[0] < scores[1] < scores[2]
+    assert scores[3 : 3 + len(planted)].min() > np.quantile(scores, 0.99)
+
+
 def test_every_incident_gets_a_finite_score(spark, any_dir):
     scores = scored_rows(queries.unusual_incidents(spark, any_dir), archive(any_dir)).unusual_score
     assert np.isfinite(scores).all() and scores.min() >= 0 and scores.nunique() > 100
