@@ -32,9 +32,9 @@ PACKAGES = (
 
 # An option means the same in every job that has it.
 OPTION_HELP = {
-    "batch": "the name of this batch of lines; a name that comes again replaces its summary",
+    "batch": "the name of this batch of lines",
     "batches": "how many commits to divide the backlog into",
-    "cutoff": "when the counts were published, as an ISO date or time",
+    "cutoff": "the publication covers what had arrived by this ISO date or time",
     "decimal_mark": "the mark in printed numbers",
     "deviations": "how many standard deviations from the mean a value may lie",
     "every": "keep running, and look for new files this often, such as '1 minute'",
@@ -42,17 +42,21 @@ OPTION_HELP = {
     "holdout_from": "the first year that the model doesn't learn from",
     "instant": "the moment to reproduce, as an ISO date or time",
     "k": "how many ranks or clusters to give",
+    "label_one_in": "a label is a feature if at least one in this many training incidents has it",
     "last_year": "the last year that the trend line is fitted to",
+    "max_sources": "how many of the commonest sources to learn",
     "min_confidence_pct": "how often a rule must hold, in percent",
     "min_fields": "the fewest fields that a line may have",
     "min_incidents": "the fewest incidents that a group needs to take part",
     "min_openings": "the fewest openings that make a wave",
     "min_years": "the fewest years in which a series must be seen",
     "mode": "whether to replace existing output or fail on it",
+    "numbered": "take each file's id from its name, such as 7.csv, instead of hashing its path",
     "one_in": "report what at least one in this many incidents has",
     "only": "run these reports instead of all twelve",
     "percent": "the share of the total loss to cover",
     "period": "the span of arrival times that is stored, and rewritten, together",
+    "replace": "replace a different batch that is stored under the same name",
     "resamples": "how many resamples to draw",
     "seed": "the same seed gives the same result",
     "size": "how many incidents to draw per country",
@@ -105,7 +109,7 @@ def _run(
     if not stores_itself:
         store.replace("result", result)
     for table in store.tables():
-        print(table, *store.folders(table), sep="\t")
+        print(table, store.folder(table), sep="\t")
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -138,7 +142,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option | {"choices": get_args(kind)}
     if get_origin(kind) is Sequence:
         return option | {"nargs": "+"}
-    return option | {"type": {int: int, float: float, datetime: _instant}.get(kind, str)}
+    readers = {int: int, float: float, datetime: _instant, datetime | None: _instant}
+    return option | {"type": readers.get(kind, str)}
 
 
 def _instant(text: str) -> datetime:

@@ -1,7 +1,8 @@
 """Keep a table in step with the drop folder, where a file sent again replaces its earlier versions.
 
 The ledger of deliveries and the records change in the same commit, so a run that stops has loaded
-nothing and the next one takes up the same deliveries.
+nothing and the next one takes up the same deliveries. The ledger holds each delivery's number of
+lines, so one that was listed before all its lines had landed is loaded again.
 """
 
 from functools import partial
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from breachbook.functions.arithmetic import sum_losses
 from breachbook.functions.instants import utc_date
 from breachbook.ingest.loading import RECORDS
+from breachbook.operators.aggregates import group_count
 from breachbook.operators.filters import drop_nulls
 from breachbook.operators.joins import lookup_join
 from breachbook.session import materialize, run_together
@@ -25,9 +27,9 @@ PERIOD = "received_period"
 Period = Literal["year", "quarter", "month", "week"]
 
 
-def _delivery() -> Column:
+def _delivery(*more: str) -> Column:
     """Order the deliveries of a path: by time, ties by id."""
-    return F.struct("received_at", "file_id")
+    return F.struct("received_at", "file_id", *more)
 
 
 def current_deliveries(files: DataFrame) -> DataFrame:
@@ -38,21 +40,29 @@ def current_deliveries(files: DataFrame) -> DataFrame:
     return paths.select("file_path", "last.*", "replaced_files")
 
 
+def with_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each file's `line_count`, for which only the lines' file ids are read."""
+    counted = files.join(group_count(lines, ["file_id"], "line_count"), "file_id", "left")
+    return materialize(counted.fillna(0, ["line_count"]))
+
+
 def sync_deliveries(
     files: DataFrame, lines: DataFrame, store: Store, period: Period = "year"
 ) -> None:
     """Load the listed deliveries that the ledger lacks, and remove the rows of those they replace.
 
-    Records are stored by the `period` in which their file arrived, and only the periods that lose a
-    delivery are rewritten. A table keeps the period with which it was started.
+    `files` is as `with_line_counts` gives it. Records are stored by the `period` in which their
+    file arrived, and only the periods that lose a delivery are rewritten. A table keeps the
+    period with which it was started.
     """
-    if store.last_label() not in (None, period):
-        raise ValueError(f"{store.root} is stored by {store.last_label()}, not by {period}")
+    if store.note("period") not in (None, period):
+        raise ValueError(f"{store.root} is stored by {store.note('period')}, not by {period}")
     known = store.read(LEDGER, like=files)
-    new = files.join(known, "file_id", "anti")
+    new = files.join(known, ["file_id", "line_count"], "anti")
     if store.has_table(LEDGER) and new.isEmpty():
         return
-    replaced, current = _handovers(known, new, period)
+    ledger = known.join(new, "file_id", "anti").unionByName(new)
+    replaced, current = _handovers(known, ledger, period)
 
     arrived = lookup_join(lines, current, ["file_id"], "byte_offset")
     rows = records_of(classify_lines(arrived), keep=[PERIOD])
@@ -62,20 +72,22 @@ def sync_deliveries(
         stored = store.read(RECORDS).where(F.col(PERIOD).isin(reopened))
         kept = lookup_join(stored, replaced.drop(PERIOD), ["file_id"], "byte_offset", "anti")
         rows = rows.unionByName(kept)
-    with store.commit(period) as commit:
+    with store.commit(period=period) as commit:
         run_together(
             store.spark,
-            partial(commit.replace_partitions, RECORDS, rows, PERIOD, reopened),
-            partial(commit.append, LEDGER, new),
+            partial(commit.append, RECORDS, rows, PERIOD, emptied=reopened),
+            partial(commit.replace, LEDGER, ledger),
         )
 
 
-def _handovers(known: DataFrame, new: DataFrame, period: str) -> tuple[DataFrame, DataFrame]:
+def _handovers(known: DataFrame, ledger: DataFrame, period: str) -> tuple[DataFrame, DataFrame]:
     """Give the id and period of the deliveries that stop being current, and of those that start."""
-    both = known.withColumn("was_known", F.lit(True)).unionByName(new, allowMissingColumns=True)
+    delivery = _delivery("line_count")
+    both = known.withColumn("before", delivery).unionByName(
+        ledger.withColumn("after", delivery), allowMissingColumns=True
+    )
     paths = both.groupBy("file_path").agg(
-        F.max(F.when(F.col("was_known"), _delivery())).alias("before"),
-        F.max(_delivery()).alias("after"),
+        F.max("before").alias("before"), F.max("after").alias("after")
     )
     changed = materialize(paths.where(~F.col("before").eqNullSafe(F.col("after"))))
     received = F.trunc(utc_date("received_at"), period).cast("string").alias(PERIOD)

@@ -6,26 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import sum_losses
-from breachbook.session import run_together
-from breachbook.sources.records import bad_lines_of, classify_lines, records_of
+from breachbook.session import materialize, run_together
+from breachbook.sources.records import bad_lines_of, classify_lines, is_bad_line, records_of
 from breachbook.sources.store import Commit, Store
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
 
 
-def load_lines(commit: Commit, lines: DataFrame, append: bool = False) -> None:
-    """Store the records by year and the bad lines beside them, replacing or adding to both tables.
+def load_lines(commit: Commit, lines: DataFrame) -> None:
+    """Store the records by year and the bad lines beside them, replacing both tables.
 
     Nothing is shuffled. Each output reads the lines itself, which costs less than keeping a parsed
-    copy of them on the executors' disks.
+    copy of them all on the executors' disks.
     """
-    write = commit.append if append else commit.replace
     classified = classify_lines(lines)
     run_together(
         lines.sparkSession,
-        partial(write, RECORDS, records_of(classified), partition_by="year"),
-        partial(write, QUARANTINE, bad_lines_of(classified)),
+        partial(commit.replace, RECORDS, records_of(classified), partition_by="year"),
+        partial(commit.replace, QUARANTINE, bad_lines_of(classified)),
+    )
+
+
+def append_lines(commit: Commit, lines: DataFrame) -> None:
+    """Add one batch of a stream to both tables: parsed once, and in as few files as it fills."""
+    classified = classify_lines(lines).drop("fields")
+    parsed = materialize(classified.withColumn("line", F.when(is_bad_line(), F.col("line"))))
+    run_together(
+        lines.sparkSession,
+        partial(commit.append, RECORDS, records_of(parsed).hint("rebalance", "year"), "year"),
+        partial(commit.append, QUARANTINE, bad_lines_of(parsed).hint("rebalance")),
     )
 
 

@@ -6,16 +6,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachbook.ingest.deliveries import Period, loaded_paths, sync_deliveries
+from breachbook.ingest.corrections import CORRECTIONS, record_changes
+from breachbook.ingest.deliveries import Period, loaded_paths, sync_deliveries, with_line_counts
 from breachbook.ingest.export import export_csv
 from breachbook.ingest.gate import gate_files
+from breachbook.ingest.landing import land_lines
 from breachbook.ingest.loading import QUARANTINE, RECORDS, load_lines
 from breachbook.operators.batches import split_by_time
+from breachbook.sources.csv_files import read_csv_lines
 from breachbook.sources.records import bad_lines_of, classify_lines, read_quoted_records
 from breachbook.sources.store import SaveMode, open_output
 from breachbook.sources.tables import read_incidents, read_lines, read_table
 
 
+def land_delivered_files(
+    spark: SparkSession, source: str, output: str | None = None, numbered: bool = False
+) -> DataFrame:
+    """Store the lines of text files, with LF, CRLF or CR ends, as the table `incident_lines`."""
+    landed = land_lines(read_csv_lines(spark, source), open_output(spark, output), numbered)
+    return landed.select("file_id", "byte_offset", "line")
+
+
 def load_incident_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load delivered lines into a typed table stored by year, setting bad lines aside."""
     store = open_output(spark, output)
@@ -62,7 +73,16 @@ def load_latest_deliveries(
     """Bring a table in step with the newest delivery of each path, in `batches` commits."""
     store = open_output(spark, output)
     lines = read_table(spark, data_dir, "incident_lines")
-    files = read_table(spark, data_dir, "incident_files")
+    files = with_line_counts(read_table(spark, data_dir, "incident_files"), lines)
     for batch in split_by_time(files, "received_at", batches):
         sync_deliveries(batch, lines, store, period)
     return loaded_paths(store)
+
+
+def delivery_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a log of the records that each file sent again has added or withdrawn."""
+    files = read_table(spark, data_dir, "incident_files")
+    changes = record_changes(files, read_table(spark, data_dir, "incident_lines"))
+    return open_output(spark, output).replace(CORRECTIONS, changes)

@@ -19,37 +19,46 @@ def _count(incidents: DataFrame, reported: Column, name: str) -> DataFrame:
     return group_count(drop_nulls(incidents, ["year"]).where(reported), _GROUP, name)
 
 
-def publish_counts(store: Store, incidents: DataFrame, cutoff: datetime) -> None:
+def _years(rows: DataFrame) -> list[int]:
+    """List the years of counts: one for each partition folder, like the table's own listing."""
+    return sorted(row.year for row in rows.select("year").distinct().collect())
+
+
+def publish_counts(store: Store, incidents: DataFrame, cutoff: datetime, archive_id: str) -> None:
     """Store, by year, the counts of incidents reported before `cutoff` or at an unknown time.
 
-    Counts that are already published for this cut-off stay as they are.
+    For the same archive and cut-off nothing is counted again. Otherwise, only the years whose
+    published counts differ from the stored ones are written.
     """
-    if store.last_label() == cutoff.isoformat():
+    edition = {"archive": archive_id, "cutoff": cutoff.isoformat()}
+    if all(store.note(name) == value for name, value in edition.items()):
         return
     in_time = F.col("reported_at").isNull() | (F.col("reported_at") < cutoff)
-    counts = _count(incidents, in_time, "published_count").withColumns(
+    counts = materialize(_count(incidents, in_time, "published_count"))
+    stored = store.read(YEARLY_COUNTS, like=counts).select(counts.columns)
+    both = counts.unionByName(stored.where(F.col("published_count") > 0))
+    years = _years(group_count(both, counts.columns, "sides").where(F.col("sides") == 1))
+    rows = counts.where(F.col("year").isin(years)).withColumns(
         {"incident_count": F.col("published_count"), "reopened": F.lit(False)}
     )
-    with store.commit(cutoff.isoformat()) as commit:
-        commit.replace(YEARLY_COUNTS, counts, partition_by="year")
+    with store.commit(**edition) as commit:
+        commit.append(YEARLY_COUNTS, rows, "year", emptied=years)
 
 
 def backfill(store: Store, incidents: DataFrame, cutoff: datetime) -> list[int]:
-    """Rewrite the years that have incidents reported since `cutoff`, and return those years.
+    """Rewrite the years that have, or had, incidents reported since `cutoff`, and return them.
 
     Only the late incidents are read. They are added to the published counts rather than to the
     current ones, so repeating a backfill gives the same table.
     """
     late = materialize(_count(incidents, F.col("reported_at") >= cutoff, "incident_count"))
-    # One value per partition folder, so no longer than the table's own listing.
-    years = sorted(row.year for row in late.select("year").distinct().collect())
-    published = (
-        store.read(YEARLY_COUNTS)
-        .where(F.col("year").isin(years))
-        .select(*_GROUP, "published_count", F.col("published_count").alias("incident_count"))
+    stored, reopened = store.read(YEARLY_COUNTS), _years(late)
+    years = sorted({*reopened, *_years(stored.where("reopened"))})
+    published = stored.where(F.col("year").isin(years) & (F.col("published_count") > 0)).select(
+        *_GROUP, "published_count", F.col("published_count").alias("incident_count")
     )
     restated = merge_summaries([published, late.withColumn("published_count", F.lit(0))], _GROUP)
-    with store.commit(cutoff.isoformat()) as commit:
-        rows = restated.withColumn("reopened", F.lit(True))
-        commit.replace_partitions(YEARLY_COUNTS, rows, "year", years)
+    with store.commit() as commit:
+        rows = restated.withColumn("reopened", F.col("year").isin(reopened))
+        commit.append(YEARLY_COUNTS, rows, "year", emptied=years)
     return years

@@ -4,17 +4,42 @@ An incident's deciding update is the one with the latest `changed_at`, ties to t
 `update_id`; any update outranks the archive. The table remembers that update for each incident,
 retractions included. Replays and older changes that arrive late therefore change nothing, and
 neither the order of batches nor their bounds matter.
+
+The table is partitioned by ranges of ids, and a batch reads and rewrites only those it touches.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachbook.functions.arithmetic import whole_quotient
 from breachbook.schema import INCIDENT_FIELDS, RETRACT
-from breachbook.sources.store import Store
+from breachbook.session import materialize
+from breachbook.sources.parts import PART, parts_of, read_parts, rewrite_parts
+from breachbook.sources.store import Commit, Store
 
 STATES = "incident_states"
+IDS_PER_PART = 2**22
+
+_MIN_PARTS = 64
+
+
+class Merge(NamedTuple):
+    """The `new` states of a batch, the `old` ones they replace, and their `parts` afterwards."""
+
+    new: DataFrame
+    old: DataFrame
+    parts: list[int]
+    rewritten: DataFrame
+
+    def write(self, commit: Commit) -> None:
+        rewrite_parts(commit, STATES, self.rewritten, self.parts)
+
+    def all_states(self, store: Store) -> DataFrame:
+        """Give the whole table as it will be once the merge is committed."""
+        return store.read(STATES).where(~F.col(PART).isin(self.parts)).unionByName(self.rewritten)
 
 
 def archived_states(incidents: DataFrame, fields: Sequence[str] = INCIDENT_FIELDS) -> DataFrame:
@@ -54,18 +79,50 @@ def live(states: DataFrame) -> DataFrame:
     return states.where(~F.col("retracted"))
 
 
-def store_archive(store: Store, incidents: DataFrame) -> None:
-    """Start the table of states from the archive, unless it has been started before."""
-    if not store.has_table(STATES):
-        store.replace(STATES, archived_states(incidents))
+def _with_part(states: DataFrame, ids_per_part: int, parts: int) -> DataFrame:
+    """Number ranges of ids round and round, so that scattered ids make no more parts."""
+    return states.withColumn(PART, F.pmod(whole_quotient("incident_id", ids_per_part), parts))
+
+
+def rebuild_states(
+    commit: Commit, incidents: DataFrame, fields: Sequence[str], ids_per_part: int
+) -> None:
+    """Write the table from the archive, keeping the states that updates have set so far."""
+    archived = archived_states(incidents, fields)
+    stored = commit.store.read(STATES, like=archived).select(archived.columns)
+    updated = stored.where(F.col("last_update_id").isNotNull())
+    states = archived.join(updated, "incident_id", "anti").unionByName(updated)
+    layout = [ids_per_part, max(2 * incidents.count() // ids_per_part, _MIN_PARTS)]
+    commit.replace(STATES, _with_part(states, *layout).hint("rebalance", PART), PART)
+    commit.notes["layout"] = layout
+
+
+def store_archive(
+    store: Store, incidents: DataFrame, archive_id: str, ids_per_part: int = IDS_PER_PART
+) -> None:
+    """Take in the archive, unless the one that `archive_id` identifies is stored already."""
+    if store.note("archive") != archive_id:
+        with store.commit(archive=archive_id) as commit:
+            rebuild_states(commit, incidents, INCIDENT_FIELDS, ids_per_part)
+
+
+def plan_merge(store: Store, updates: DataFrame, fields: Sequence[str] = INCIDENT_FIELDS) -> Merge:
+    """Work out what a batch of updates changes in the stored table."""
+    deciding = materialize(_with_part(deciding_updates(updates, fields), *store.note("layout")))
+    candidates = read_parts(store, STATES, parts_of(deciding), like=deciding)
+    new = materialize(newer_states(deciding, candidates))
+    parts = parts_of(new)
+    stored, ids = read_parts(store, STATES, parts, like=new), new.select("incident_id")
+    rewritten = stored.join(ids, "incident_id", "anti").unionByName(new)
+    return Merge(new, stored.join(ids, "incident_id", "semi"), parts, rewritten)
 
 
 def apply_updates(store: Store, updates: DataFrame) -> None:
-    """Merge one batch of updates. Only the changed incidents are written, in a single commit."""
-    changes = newer_states(deciding_updates(updates), store.read(STATES))
-    with store.commit() as commit:
-        commit.upsert(STATES, changes, ["incident_id"])
-    store.compact()
+    """Merge one batch of updates in a single commit, or in none if it changes nothing."""
+    merge = plan_merge(store, updates)
+    if merge.parts:
+        with store.commit() as commit:
+            merge.write(commit)
 
 
 def current_incidents(store: Store) -> DataFrame:

@@ -1,25 +1,31 @@
 """Entry points of the upkeep jobs.
 
-Given the `output` of an earlier run, a job carries on from what is stored there. Without one, it
-starts in a new folder in the shared work folder.
+Given the `output` of an earlier run, a job carries on from what is stored there, and first takes
+in the archive again if its files have changed. Without one, it starts in a new folder in the shared
+work folder.
 """
 
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachbook.maintenance import backfill, changes, history, refresh, summaries
+from breachbook.maintenance import backfill, changes, curation, history, refresh, summaries
 from breachbook.operators.batches import split_by_time
 from breachbook.operators.filters import drop_nulls
 from breachbook.plans.analyses import stats_by_country_attack
+from breachbook.session import materialize
 from breachbook.sources.records import read_records
 from breachbook.sources.store import open_output
-from breachbook.sources.tables import read_incidents, read_table
+from breachbook.sources.tables import fingerprint, read_incidents, read_table, table_path
 
 PUBLICATION_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 MID_DECEMBER = datetime(2025, 12, 15, tzinfo=timezone.utc)
 
 
+def _archive_id(spark: SparkSession, data_dir: str) -> str:
+    return fingerprint(spark, table_path(data_dir, "incidents"))
+
+
 def summary_table_roundtrip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -31,15 +37,25 @@ def summary_table_roundtrip(
 
 
 def merge_summaries(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = "delivered"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch: str = "delivered",
+    replace: bool = False,
 ) -> DataFrame:
-    """Merge the archive's summary per defense and source with that of a batch of deliveries."""
+    """Merge the archive's summary per defense and source with that of a batch of deliveries.
+
+    Other lines under the name of an earlier batch fail the job, unless it is told to `replace`.
+    """
+    store, name = open_output(spark, output), f"lines-{batch}"
     delivered = read_records(read_table(spark, data_dir, "incident_lines"))
     batches = {
         "archive": summaries.summarize_batch(read_incidents(spark, data_dir), "archive"),
-        f"lines-{batch}": summaries.summarize_batch(delivered, "delivered"),
+        name: materialize(summaries.summarize_batch(delivered, "delivered")),
     }
-    return summaries.merge_batches(open_output(spark, output), batches)
+    if not replace:
+        summaries.refuse_other_batch(store, name, batches[name])
+    return summaries.merge_batches(store, batches)
 
 
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +70,7 @@ def upsert_incident_updates(
 ) -> DataFrame:
     """Apply the change feed to a stored copy of the archive, in `batches` commits by arrival."""
     store = open_output(spark, output)
-    changes.store_archive(store, read_incidents(spark, data_dir))
+    changes.store_archive(store, read_incidents(spark, data_dir), _archive_id(spark, data_dir))
     updates = read_table(spark, data_dir, "incident_updates")
     for batch in split_by_time(updates, "received_at", batches):
         changes.apply_updates(store, batch)
@@ -66,9 +82,18 @@ def refresh_summary_after_updates(
 ) -> DataFrame:
     """Bring the stored country and attack summary up to date after corrections and retractions."""
     store, archive = open_output(spark, output), read_incidents(spark, data_dir)
-    refresh.store_archive_summary(store, archive)
-    refresh.refresh_summary(store, archive, read_table(spark, data_dir, "incident_updates"))
-    return store.read(refresh.SUMMARY)
+    refresh.store_archive_summary(store, archive, _archive_id(spark, data_dir))
+    refresh.refresh_summary(store, read_table(spark, data_dir, "incident_updates"))
+    return refresh.read_summary(store)
+
+
+def curate_incident_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the current incidents, with unified spellings and no copies, and what has gone."""
+    store, updates = open_output(spark, output), read_table(spark, data_dir, "incident_updates")
+    curation.curate(read_incidents(spark, data_dir), updates, store)
+    return store.read(curation.INCIDENTS)
 
 
 def incident_revision_history(
@@ -106,6 +131,6 @@ def backfill_late_incidents(
 ) -> DataFrame:
     """Restate the yearly counts published at `cutoff`, rewriting only years with late reports."""
     store, incidents = open_output(spark, output), read_incidents(spark, data_dir)
-    backfill.publish_counts(store, incidents, cutoff)
+    backfill.publish_counts(store, incidents, cutoff, _archive_id(spark, data_dir))
     backfill.backfill(store, incidents, cutoff)
     return store.read(backfill.YEARLY_COUNTS)

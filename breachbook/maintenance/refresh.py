@@ -1,80 +1,112 @@
 """Keep the summary per country and attack type true through corrections and retractions.
 
-A maximum can't be taken back by arithmetic, so a group that an update touches is recounted from
-its incidents. Only those groups are written; the stored rows of the others stay as they are.
+A batch takes each changed incident's old state out of its group's count and sum, and adds the new
+one. A maximum can't be taken back like that, so only a group that may have lost its largest
+incident is searched again. The four fields that this needs are stored for every incident.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import sum_losses
-from breachbook.maintenance.changes import deciding_updates, live, newer_states
-from breachbook.operators.aggregates import union_all
+from breachbook.maintenance import changes
+from breachbook.maintenance.changes import live
+from breachbook.operators.aggregates import group_count, group_max
+from breachbook.operators.joins import join_on_labels, lookup_join
+from breachbook.session import materialize, run_together
+from breachbook.sources.parts import PART, upsert, with_hashed_part
 from breachbook.sources.store import Store
 
 SUMMARY = "summary"
-OVERRIDES = "overrides"
+ARCHIVE_COUNTS = "archive_counts"
 
-_GROUP = ("country", "attack_type")
+_GROUP = ["country", "attack_type"]
 _FIELDS = (*_GROUP, "financial_loss", "affected_users")
 
 
-def _summarize(rows: DataFrame) -> DataFrame:
-    """Summarize states that are flagged as `archived`, `current` and `touched`."""
-    current = F.col("current")
-    return rows.groupBy(*_GROUP).agg(
-        F.count_if(current).alias("incident_count"),
-        sum_losses(F.when(current, F.col("financial_loss"))).alias("total_loss"),
-        F.greatest(F.max(F.when(current, F.col("affected_users"))), F.lit(0)).alias(
-            "max_affected_users"
-        ),
-        (F.count_if(current) - F.count_if("archived")).alias("count_change"),
-        F.bool_or("touched").alias("touched"),
-    )
-
+def store_archive_summary(
+    store: Store, archive: DataFrame, archive_id: str, ids_per_part: int = changes.IDS_PER_PART
+) -> None:
+    """Summarize the archive, with any updates applied so far, unless `archive_id` is stored."""
+    if store.note("archive") == archive_id:
+        return
+    with store.commit(archive=archive_id) as commit:
+        run_together(
+            store.spark,
+            partial(changes.rebuild_states, commit, archive, _FIELDS, ids_per_part),
+            partial(commit.replace, ARCHIVE_COUNTS, group_count(archive, _GROUP, "archive_count")),
+        )
+        groups = _add_up(_as_groups(live(commit.read(changes.STATES)), sign=1))
+        rows = _summary_rows(groups, commit.read(ARCHIVE_COUNTS))
+        commit.replace(SUMMARY, rows.hint("rebalance", PART), PART)
+
+
+def refresh_summary(store: Store, updates: DataFrame) -> None:
+    """Apply a batch of updates to the summary; a group that is left empty is deleted.
 
-def _flag(
-    states: DataFrame, archived: bool, current: Column | bool, touched: Column | bool
-) -> DataFrame:
-    flags = {"archived": archived, "current": current, "touched": touched}
-    return states.select(*_FIELDS, *(F.lit(flag).alias(name) for name, flag in flags.items()))
-
-
-def _all_states(archive: DataFrame, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Flag the archive rows and both sets of overrides. A state is touched if it starts or ends."""
-    fresh_ids = fresh.select("incident_id", F.lit(True).alias("now"))
-    earlier_ids = earlier.select("incident_id", F.lit(True).alias("before"))
-    now, before = F.col("now").isNotNull(), F.col("before").isNotNull()
-
-    overridden = fresh_ids.join(earlier_ids, "incident_id", "full")
-    archived = archive.join(overridden, "incident_id", "left")
-    revised = live(earlier).join(fresh_ids, "incident_id", "left")
-    return union_all(
-        [
-            _flag(archived, archived=True, current=~now & ~before, touched=now & ~before),
-            _flag(revised, archived=False, current=~now, touched=now),
-            _flag(live(fresh), archived=False, current=True, touched=True),
-        ]
+    A batch that changes no incident writes nothing.
+    """
+    merge = changes.plan_merge(store, updates, _FIELDS)
+    if not merge.parts:
+        return
+    moves = _as_groups(live(merge.new), sign=1).unionByName(_as_groups(live(merge.old), sign=-1))
+    withdrawn = F.col("withdrawn_users")
+    not_made_up_for = F.when(withdrawn > F.col("max_affected_users"), withdrawn)
+    deltas = materialize(_add_up(moves).withColumn("withdrawn_users", not_made_up_for))
+    stored = join_on_labels(read_summary(store), deltas.select(_GROUP), _GROUP, "semi")
+    touched = materialize(_add_up(stored.unionByName(deltas, allowMissingColumns=True)))
+    groups = _with_true_maxima(touched, merge.all_states(store))
+    rows = materialize(_summary_rows(groups, store.read(ARCHIVE_COUNTS)))
+    with store.commit() as commit:
+        run_together(
+            store.spark,
+            partial(merge.write, commit),
+            partial(upsert, commit, SUMMARY, rows, _GROUP, keep=F.col("incident_count") > 0),
+        )
+
+
+def read_summary(store: Store) -> DataFrame:
+    return store.read(SUMMARY).drop(PART)
+
+
+def _as_groups(states: DataFrame, sign: int) -> DataFrame:
+    """Shape each incident like a group that is added to the summary, or taken out of it."""
+    users, nothing = F.col("affected_users"), F.lit(None).cast("bigint")
+    return states.select(
+        *_GROUP,
+        F.lit(sign).alias("incident_count"),
+        (F.col("financial_loss") * sign).alias("total_loss"),
+        (users if sign > 0 else nothing).alias("max_affected_users"),
+        (nothing if sign > 0 else users).alias("withdrawn_users"),
     )
 
 
-def store_archive_summary(store: Store, archive: DataFrame) -> None:
-    """Start the summary from the archive, unless it has been started before."""
-    if not store.has_table(SUMMARY):
-        rows = _flag(archive, archived=True, current=True, touched=False)
-        store.replace(SUMMARY, _summarize(rows).drop("touched"))
-
+def _add_up(groups: DataFrame) -> DataFrame:
+    return groups.groupBy(_GROUP).agg(
+        F.sum("incident_count").alias("incident_count"),
+        sum_losses("total_loss").alias("total_loss"),
+        F.greatest(F.max("max_affected_users"), F.lit(0)).alias("max_affected_users"),
+        F.max("withdrawn_users").alias("withdrawn_users"),
+    )
 
-def refresh_summary(store: Store, archive: DataFrame, updates: DataFrame) -> None:
-    """Apply a batch of updates to the summary; a group that is left empty is deleted.
 
-    The archive itself isn't changed. The updates that override it are kept beside the summary, so
-    that a later batch knows where each incident is counted and a repeated batch does nothing.
-    """
-    deciding = deciding_updates(updates, _FIELDS)
-    earlier = store.read(OVERRIDES, like=deciding)
-    with store.commit() as commit:
-        fresh = commit.upsert(OVERRIDES, newer_states(deciding, earlier), ["incident_id"])
-        touched = _summarize(_all_states(archive, earlier, fresh)).where("touched").drop("touched")
-        commit.upsert(SUMMARY, touched, _GROUP, delete=F.col("incident_count") == 0)
-    store.compact()
+def _with_true_maxima(groups: DataFrame, states: DataFrame) -> DataFrame:
+    """Look up the maxima that have been withdrawn. If there are none, `states` isn't read."""
+    maximum, group = F.col("max_affected_users"), F.struct(*_GROUP).alias("group")
+    is_lost = (F.col("withdrawn_users") == maximum) & (F.col("incident_count") > 0)
+    lost = groups.where(is_lost).select(group)
+    if lost.isEmpty():
+        return groups
+    incidents = live(states).select(group, "incident_id", "affected_users")
+    members = lookup_join(incidents, lost, ["group"], "incident_id", "semi").select("group.*", "*")
+    found = group_max(members, _GROUP, "affected_users", name="found")
+    searched = join_on_labels(groups, found, _GROUP, "left")
+    return searched.withColumn("max_affected_users", F.coalesce("found", maximum)).drop("found")
+
+
+def _summary_rows(groups: DataFrame, archive_counts: DataFrame) -> DataFrame:
+    change = F.col("incident_count") - F.coalesce("archive_count", F.lit(0))
+    rows = join_on_labels(groups, archive_counts, _GROUP, "left").withColumn("count_change", change)
+    return with_hashed_part(rows.drop("archive_count", "withdrawn_users"), _GROUP)

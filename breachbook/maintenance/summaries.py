@@ -1,10 +1,12 @@
 """Stored summaries. They hold sums and counts, never means, so they can be merged and rolled up."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachbook.errors import OutputExistsError
 from breachbook.functions.arithmetic import ratio, safe_mean, sum_losses, sum_or_zero
 from breachbook.operators.aggregates import merge_summaries, union_all
 from breachbook.operators.filters import drop_nulls
@@ -60,15 +62,27 @@ def summarize_batch(incidents: DataFrame, origin: str) -> DataFrame:
     )
 
 
+def refuse_other_batch(store: Store, name: str, summary: DataFrame) -> None:
+    """Fail if a different summary is stored under this name."""
+    named = summary.withColumn("batch", F.lit(name))
+    stored = store.read(BATCH_SUMMARIES, like=named).where(F.col("batch") == name)
+    differences = stored.exceptAll(named).union(named.exceptAll(stored))
+    if not (stored.isEmpty() or differences.isEmpty()):
+        raise OutputExistsError(f"another batch is stored as {name}; rename or replace it")
+
+
 def merge_batches(store: Store, summaries: Mapping[str, DataFrame]) -> DataFrame:
     """Store batch summaries by name, merge them with those stored before, and return the means.
 
     A name that comes again replaces its earlier summary, so merging a batch twice changes nothing.
     """
+    if not all(re.fullmatch(r"[\w.-]+", name, re.ASCII) for name in summaries):
+        raise ValueError("a batch's name may hold only letters, digits, points, _ and -")
     named = union_all(rows.withColumn("batch", F.lit(name)) for name, rows in summaries.items())
+    others = store.read(BATCH_SUMMARIES, like=named).where(~F.col("batch").isin(*summaries))
     with store.commit() as commit:
-        commit.replace_partitions(BATCH_SUMMARIES, named, "batch", list(summaries))
-    stored = store.read(BATCH_SUMMARIES).drop("batch")
-    merged = store.replace(MERGED_SUMMARY, merge_summaries([stored], _DEFENSE_AND_SOURCE))
+        commit.append(BATCH_SUMMARIES, named, "batch", emptied=list(summaries))
+        stored = others.unionByName(commit.read(BATCH_SUMMARIES)).drop("batch")
+        commit.replace(MERGED_SUMMARY, merge_summaries([stored], _DEFENSE_AND_SOURCE))
     incident_count = F.col("archive_count") + F.col("delivered_count")
-    return merged.withColumn("avg_hours", ratio("total_hours", incident_count))
+    return store.read(MERGED_SUMMARY).withColumn("avg_hours", ratio("total_hours", incident_count))

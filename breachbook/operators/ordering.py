@@ -16,6 +16,11 @@ _MAX_SLICES = 100_000
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """Count the rows of each partition from 0."""
+    return F.monotonically_increasing_id() % 2**_ROW_BITS
+
+
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     """Order a table by one key, compared as text, so the year 21 follows the year 2025."""
     return df.orderBy(*ascending([F.col(key).cast("string")]))
@@ -50,7 +55,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], name: str = "position") -> D
     sizes = sliced.groupBy("slice").count().toArrow().sort_by("slice")
     before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
     starts = df.sparkSession.createDataFrame(sizes.set_column(1, "_start", before))
-    counted = sliced.withColumn("_row", F.monotonically_increasing_id() % 2**_ROW_BITS)
+    counted = sliced.withColumn("_row", place_in_partition())
     numbered = counted.join(F.broadcast(starts), "slice", "left")
     return numbered.select(*df.columns, (F.col("_start") + F.col("_row") + 1).alias(name))
 

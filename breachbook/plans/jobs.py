@@ -29,16 +29,20 @@ from breachbook.sources.store import SaveMode
 
 @dataclass(frozen=True)
 class Layout:
-    """How a result is rendered, the order of the entries, and whether each row is one line."""
+    """How a result is rendered, what an entry then looks like, and the order of the entries."""
 
     render: Callable[..., DataFrame]
+    entry_pattern: str
     order: Sequence[str] = ("report_key",)
-    line_per_row: bool = False
+
+    @property
+    def line_per_row(self) -> bool:
+        return self.entry_pattern == reports.LINE_ENTRY
 
 
 def _one_line(keys: Sequence[str], template: str) -> Layout:
     render = partial(reports.report_summary, keys=keys, template=template)
-    return Layout(render, order=keys, line_per_row=True)
+    return Layout(render, reports.LINE_ENTRY, order=keys)
 
 
 @dataclass(frozen=True)
@@ -184,7 +188,7 @@ TOP_PATTERNS_BY_YEAR = ReportJob(
         )
     ),
     analyses.top_patterns_by_year,
-    Layout(reports.report_ranking),
+    Layout(reports.report_ranking, reports.RANKING_ENTRY),
 )
 
 TOP_PATTERNS_BY_YEAR_COMPAT = replace(
@@ -205,7 +209,7 @@ ATTACK_TRENDS = ReportJob(
         on_bad_number=FATAL,
     ),
     analyses.attack_trends,
-    Layout(reports.report_trend),
+    Layout(reports.report_trend, reports.TREND_ENTRY),
 )
 
 

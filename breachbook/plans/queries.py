@@ -5,11 +5,13 @@ table `incident_lines`. Without `output`, a job writes to a new folder in the sh
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from breachbook.plans import analyses, jobs
+from breachbook.plans.editions import lines_received_before, replace_edition
 from breachbook.plans.runner import (
     Summarized,
     run_report,
@@ -20,6 +22,7 @@ from breachbook.plans.runner import (
 from breachbook.plans.shared_scan import audit_policies
 from breachbook.quality.duplicates import lines_counted_once
 from breachbook.session import materialize
+from breachbook.sources.store import open_output
 from breachbook.sources.tables import (
     fingerprint,
     lines_path,
@@ -30,31 +33,45 @@ from breachbook.sources.tables import (
 )
 from breachbook.sources.text_reports import report_entry, sink_text_report
 
+NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+
+def _run(
+    spark: SparkSession,
+    job: jobs.ReportJob,
+    source: str,
+    output: str | None,
+    strict: bool = False,
+    decimal_mark: str = ".",
+) -> DataFrame:
+    lines = read_lines(spark, source, with_origin=job.policy.quarantines)
+    return run_report(job, lines, output, strict, decimal_mark)
+
 
 def incidents_by_country(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Report the number of incidents per country. Fails if the output folder exists."""
-    return run_report(jobs.INCIDENTS_BY_COUNTRY, read_lines(spark, source), output)
+    return _run(spark, jobs.INCIDENTS_BY_COUNTRY, source, output)
 
 
 def incidents_by_attack_type(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Report the number of incidents per attack type. Fails if the output folder exists."""
-    return run_report(jobs.INCIDENTS_BY_ATTACK_TYPE, read_lines(spark, source), output)
+    return _run(spark, jobs.INCIDENTS_BY_ATTACK_TYPE, source, output)
 
 
 def token_occurrences(
     spark: SparkSession, source: str, output: str | None = None, token: str = analyses.DEFAULT_TOKEN
 ) -> DataFrame:
     """Report how many cells, in any column, equal a token. Fails if the output folder exists."""
-    return run_report(jobs.token_search(token), read_lines(spark, source), output)
+    return _run(spark, jobs.token_search(token), source, output)
 
 
 def max_affected_users_by_year(
     spark: SparkSession, source: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Report the most users hit by one incident in each year. Fails if the output folder exists."""
-    return run_report(jobs.MAX_AFFECTED_USERS_BY_YEAR, read_lines(spark, source), output, strict)
+    return _run(spark, jobs.MAX_AFFECTED_USERS_BY_YEAR, source, output, strict)
 
 
 def resolution_by_vulnerability(
@@ -65,8 +82,7 @@ def resolution_by_vulnerability(
     decimal_mark: str = ".",
 ) -> DataFrame:
     """Report the mean resolution time and the incident count per vulnerability."""
-    lines = read_lines(spark, source)
-    return run_report(jobs.RESOLUTION_BY_VULNERABILITY, lines, output, strict, decimal_mark)
+    return _run(spark, jobs.RESOLUTION_BY_VULNERABILITY, source, output, strict, decimal_mark)
 
 
 def impact_by_industry(
@@ -77,24 +93,21 @@ def impact_by_industry(
     decimal_mark: str = ".",
 ) -> DataFrame:
     """Report the mean number of affected users and the mean loss per industry."""
-    lines = read_lines(spark, source)
-    return run_report(jobs.IMPACT_BY_INDUSTRY, lines, output, strict, decimal_mark)
+    return _run(spark, jobs.IMPACT_BY_INDUSTRY, source, output, strict, decimal_mark)
 
 
 def stats_by_country_attack(
     spark: SparkSession, source: str, output: str | None = None, decimal_mark: str = "."
 ) -> DataFrame:
     """Report the mean resolution time, total loss and count per country and attack type."""
-    lines = read_lines(spark, source)
-    return run_report(jobs.STATS_BY_COUNTRY_ATTACK, lines, output, decimal_mark=decimal_mark)
+    return _run(spark, jobs.STATS_BY_COUNTRY_ATTACK, source, output, decimal_mark=decimal_mark)
 
 
 def resolution_by_defense_source(
     spark: SparkSession, source: str, output: str | None = None, decimal_mark: str = "."
 ) -> DataFrame:
     """Report the mean resolution time and the count per defense and attack source."""
-    lines = read_lines(spark, source)
-    return run_report(jobs.RESOLUTION_BY_DEFENSE_SOURCE, lines, output, decimal_mark=decimal_mark)
+    return _run(spark, jobs.RESOLUTION_BY_DEFENSE_SOURCE, source, output, decimal_mark=decimal_mark)
 
 
 def costliest_country_by_attack(
@@ -105,8 +118,7 @@ def costliest_country_by_attack(
     decimal_mark: str = ".",
 ) -> DataFrame:
     """Report, for each attack type, the country with the highest mean loss."""
-    lines = read_lines(spark, source)
-    return run_report(jobs.COSTLIEST_COUNTRY_BY_ATTACK, lines, output, strict, decimal_mark)
+    return _run(spark, jobs.COSTLIEST_COUNTRY_BY_ATTACK, source, output, strict, decimal_mark)
 
 
 def best_defense_by_country(
@@ -117,8 +129,7 @@ def best_defense_by_country(
     decimal_mark: str = ".",
 ) -> DataFrame:
     """Report, for each country, the defense with the lowest mean resolution time."""
-    lines = read_lines(spark, source)
-    return run_report(jobs.BEST_DEFENSE_BY_COUNTRY, lines, output, strict, decimal_mark)
+    return _run(spark, jobs.BEST_DEFENSE_BY_COUNTRY, source, output, strict, decimal_mark)
 
 
 def top_patterns_by_year(
@@ -126,7 +137,7 @@ def top_patterns_by_year(
 ) -> DataFrame:
     """Report each year's most frequent pairs of attack type and vulnerability."""
     job = jobs.TOP_PATTERNS_BY_YEAR.with_options(k=k)
-    return run_report(job, read_lines(spark, source), output, decimal_mark=decimal_mark)
+    return _run(spark, job, source, output, decimal_mark=decimal_mark)
 
 
 def top_patterns_by_year_compat(
@@ -137,7 +148,7 @@ def top_patterns_by_year_compat(
     This reproduces editions made with packed text keys; `top_patterns_by_year` loses nothing.
     """
     job = jobs.TOP_PATTERNS_BY_YEAR_COMPAT.with_options(k=k)
-    return run_report(job, read_lines(spark, source), output, decimal_mark=decimal_mark)
+    return _run(spark, job, source, output, decimal_mark=decimal_mark)
 
 
 def attack_trends(
@@ -150,7 +161,7 @@ def attack_trends(
 ) -> DataFrame:
     """Report the growth from first to last observed year per country and attack type."""
     job = jobs.ATTACK_TRENDS.with_options(min_years=min_years)
-    return run_report(job, read_lines(spark, source), output, strict, decimal_mark)
+    return _run(spark, job, source, output, strict, decimal_mark)
 
 
 def attack_trends_compat(
@@ -166,7 +177,7 @@ def attack_trends_compat(
     This reproduces editions made with packed text keys; `attack_trends` loses nothing.
     """
     job = jobs.ATTACK_TRENDS_COMPAT.with_options(min_years=min_years)
-    return run_report(job, read_lines(spark, source), output, strict, decimal_mark)
+    return _run(spark, job, source, output, strict, decimal_mark)
 
 
 def run_all_reports(
@@ -186,7 +197,8 @@ def run_all_reports(
     input_id = fingerprint(spark, lines_path(spark, source))
 
     def summarize(unfinished: Sequence[jobs.ReportJob]) -> list[Summarized]:
-        return summarize_lines(read_lines(spark, source), unfinished)
+        with_origin = any(job.policy.quarantines for job in unfinished)
+        return summarize_lines(read_lines(spark, source, with_origin), unfinished)
 
     return run_reports(spark, chosen, summarize, input_id, output, strict, decimal_mark)
 
@@ -226,6 +238,39 @@ def run_archive_reports(
     return run_reports(spark, chosen, summarize, input_id, output, decimal_mark=decimal_mark)
 
 
+def publish_edition(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Replace the twelve reports, and count each entry in their files before and afterwards.
+
+    The edition covers all lines, or with `cutoff` those of the files that had arrived by then.
+    """
+    chosen, tables = jobs.standard_jobs(), ["incident_files", "incident_lines"]
+    input_id = f"{fingerprint(spark, *(table_path(data_dir, name) for name in tables))} {cutoff}"
+    store = open_output(spark, output)
+
+    def summarize(unfinished: Sequence[jobs.ReportJob]) -> list[Summarized]:
+        files, lines = (read_table(spark, data_dir, name) for name in tables)
+        covered = lines if cutoff is None else lines_received_before(files, lines, cutoff)
+        return summarize_lines(covered, unfinished)
+
+    publish = partial(run_reports, spark, chosen, summarize, input_id, store.root, strict)
+    return replace_edition(store, chosen, publish)
+
+
+def republish_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = NEW_YEAR
+) -> DataFrame:
+    """Publish the edition as of `cutoff`, replace it by the current one, and compare the two."""
+    root = open_output(spark, output).root
+    publish_edition(spark, data_dir, root, cutoff)
+    return publish_edition(spark, data_dir, root)
+
+
 def input_policy_audit(spark: SparkSession, source: str) -> DataFrame:
     """Show how many lines each of the twelve reports would skip, drop, quarantine or use."""
     return audit_policies(read_lines(spark, source), jobs.standard_jobs())

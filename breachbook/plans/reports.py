@@ -36,6 +36,11 @@ TREND_TEXT = (
 TREND_YEAR_TEXT = "  {year}: {count} attacks\n"
 KEY_SEPARATOR = " - "
 
+# What an entry of each layout looks like in a report file, up to the line feed that follows it.
+LINE_ENTRY = r"[^\n]*+"
+RANKING_ENTRY = r"[^\n]*+(?:\n[^\n]*+(?<=\)))*+"
+TREND_ENTRY = r"(?:[^\n]++\n)++"
+
 # A mean is printed from the exact total behind it, since its double may lie across a half.
 _TOTAL_BEHIND = {"avg_hours": "total_hours", "avg_loss": "total_loss", "avg_users": "total_users"}
 

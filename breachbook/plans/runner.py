@@ -17,8 +17,8 @@ from breachbook.errors import JobError
 from breachbook.operators.aggregates import union_all
 from breachbook.plans import analyses
 from breachbook.plans.jobs import ReportJob
-from breachbook.plans.shared_scan import SharedScan
-from breachbook.session import materialize, new_work_folder, run_together
+from breachbook.plans.shared_scan import JOB, SharedScan
+from breachbook.session import materialize, new_work_folder, run_together, unsplit_if_tiny
 from breachbook.sources.records import refuse_lines
 from breachbook.sources.store import Store, open_output
 from breachbook.sources.text_reports import REPORT, report_entry, write_report
@@ -39,7 +39,7 @@ class Summarized(NamedTuple):
 def summarize_lines(lines: DataFrame, jobs: Sequence[ReportJob]) -> list[Summarized]:
     """Summarize delivered lines for each job under its own input policy, in one scan."""
     scan = SharedScan(jobs)
-    tally = materialize(scan.tally(lines))
+    tally = stage_tally(scan.tally(lines))
     return [
         Summarized(
             scan.summary(tally, job),
@@ -49,6 +49,13 @@ def summarize_lines(lines: DataFrame, jobs: Sequence[ReportJob]) -> list[Summari
     ]
 
 
+def stage_tally(tally: DataFrame) -> DataFrame:
+    """Store a tally by job, so that each later step reads only the rows that it needs."""
+    spark, folder = tally.sparkSession, new_work_folder(tally.sparkSession)
+    tally.write.parquet(folder, partitionBy=JOB)
+    return unsplit_if_tiny(spark.read.schema(tally.schema).parquet(folder), folder)
+
+
 def summarize_incidents(incidents: DataFrame, jobs: Sequence[ReportJob]) -> list[Summarized]:
     """Summarize a typed table for each job. Each reads only its own two to four columns."""
 
@@ -73,7 +80,8 @@ def run_report(
     """
     store = open_output(lines.sparkSession, output, job.mode)
     [summarized] = summarize_lines(lines, [job])
-    result = _publish(job, summarized, store, strict, decimal_mark)
+    _publish(job, summarized, store, strict, decimal_mark)
+    result = store.read(RESULT)
     if not job.layout.line_per_row:
         return result.select(*job.analysis.columns)
     report = job.layout.render(result, decimal_mark=decimal_mark)
@@ -96,13 +104,13 @@ def run_reports(
     """
     root = (output or new_work_folder(spark)).rstrip("/")
     stores = {job.name: Store(spark, f"{root}/{job.name}") for job in jobs}
-    labels = {job.name: json.dumps([input_id, strict, decimal_mark, job.options]) for job in jobs}
-    unfinished = [job for job in jobs if stores[job.name].last_label() != labels[job.name]]
+    runs = {job.name: json.dumps([input_id, strict, decimal_mark, job.options]) for job in jobs}
+    unfinished = [job for job in jobs if stores[job.name].note("run") != runs[job.name]]
     failures: dict[str, Exception] = {}
 
     def attempt(job: ReportJob, summarized: Summarized) -> None:
         try:
-            _publish(job, summarized, stores[job.name], strict, decimal_mark, labels[job.name])
+            _publish(job, summarized, stores[job.name], strict, decimal_mark, runs[job.name])
         except Exception as failure:
             failures[job.name] = failure
 
@@ -137,19 +145,19 @@ def _publish(
     store: Store,
     strict: bool,
     decimal_mark: str,
-    label: str | None = None,
-) -> DataFrame:
+    run: str | None = None,
+) -> None:
     summary, quarantined = summarized
     if strict and quarantined is not None:
         refuse_lines(quarantined)
-    result = job.answer(summary)
-    report = job.layout.render(result, decimal_mark=decimal_mark)
-    with store.commit(label) as commit:
-        writes = [
-            partial(commit.replace, RESULT, result),
-            partial(write_report, commit, report, job.layout.order),
-        ]
+
+    def write_result_and_report() -> None:
+        commit.replace(RESULT, job.answer(summary))
+        result = unsplit_if_tiny(commit.read(RESULT), commit.folder(RESULT))
+        write_report(commit, job.layout.render(result, decimal_mark=decimal_mark), job.layout.order)
+
+    with store.commit(run=run) as commit:
+        writes = [write_result_and_report]
         if quarantined is not None:
             writes.append(partial(commit.replace, QUARANTINE, quarantined))
-        stored_result, *_ = run_together(store.spark, *writes)
-    return stored_result
+        run_together(store.spark, *writes)

@@ -2,8 +2,8 @@
 
 Reading, splitting and parsing text is most of a job's cost, so it happens once. Each line then
 yields one narrow entry per job, and a single aggregation combines the entries before they are
-shuffled. A line due for quarantine passes through as a group of its own, which saves a second scan
-to find it.
+shuffled. A line due for quarantine travels along once, however many jobs reject it, which saves a
+second scan to find it. Stored by `job`, the summaries and those lines lie in separate files.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breachbook.functions.reuse import built_once
 from breachbook.operators.aggregates import group_summary
 from breachbook.operators.filters import drop_nulls
 from breachbook.plans.analyses import Measure
@@ -18,12 +19,17 @@ from breachbook.plans.jobs import ReportJob
 from breachbook.sources.policies import FATAL, USED, VERDICTS, read_fields
 from breachbook.sources.records import origin_columns
 
+JOB = "job"
+
+# The value of `job` for quarantined lines.
+_SET_ASIDE = -1
+
 
 class SharedScan:
     """Computes and takes apart a *tally*: the groups of several jobs in one table.
 
     A row of a tally has the position of its `job`, that job's keys as text, a count and measures.
-    If `is_fatal`, it stands for one quarantined line instead, and holds that line and its origin.
+    A quarantined line has its text and origin instead, and in `fatal_to` one bit for each job.
     """
 
     def __init__(self, jobs: Sequence[ReportJob]):
@@ -34,51 +40,62 @@ class SharedScan:
 
     def tally(self, lines: DataFrame) -> DataFrame:
         """Scan the lines for all the jobs."""
-        quarantines = any(job.policy.quarantines for job in self.jobs)
-        line_columns = [*origin_columns(lines), "line"] if quarantines else []
-        entries = F.array(*(self._entry(job, line_columns) for job in self.jobs))
-        counted = drop_nulls(_judge(lines, self.jobs).select(F.inline(entries)), ["is_fatal"])
+        judged, sources = _judge(lines, self.jobs), list(map(self._sources, self.jobs))
+        numbers = [F.when(F.col(job.name) == USED, self.jobs.index(job)) for job in self.jobs]
+        line_columns = []
+        if strict_jobs := [job for job in self.jobs if job.policy.quarantines]:
+            bits = [(F.col(job.name) == FATAL).cast("long") * self._bit(job) for job in strict_jobs]
+            judged = judged.withColumn("fatal_to", sum(bits))
+            line_columns = ["fatal_to", *origin_columns(lines), "line"]
+            sources.append({name: name for name in line_columns})
+            numbers.append(F.when(F.col("fatal_to") > 0, _SET_ASIDE))
+
+        slots = [*self._keys, *self._measures, *line_columns]
+        entries = (
+            F.struct(number.alias(JOB), *(_slot(slot, source.get(slot)) for slot in slots))
+            for number, source in zip(numbers, sources)
+        )
+        counted = drop_nulls(judged.select(F.inline(F.array(*entries))), [JOB])
         return self._combine(counted, F.count("*"), line_columns)
 
     def merge(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """Add up the summaries in two tallies, leaving out their quarantined lines."""
         both = first.unionByName(second, allowMissingColumns=True)
-        return self._combine(both.where(~F.col("is_fatal")), F.sum("incident_count"), [])
+        return self._combine(both.where(F.col(JOB) != _SET_ASIDE), F.sum("incident_count"), [])
 
     def summary(self, tally: DataFrame, job: ReportJob) -> DataFrame:
         """Give the summary that a job's analysis answers from."""
-        columns = {"incident_count": F.col("incident_count")}
+        columns = [F.col("incident_count")]
         for slot, key in zip(self._keys, job.analysis.keys):
             is_integer = job.policy.field(key).kind == "integer"
-            columns[key] = F.col(slot).try_cast("int") if is_integer else F.col(slot)
-        columns |= {each.name: F.col(slot) for slot, each in _measure_slots(job).items()}
-        return self._rows(tally, job, is_fatal=False).withColumns(columns).select(*columns)
+            columns.append((F.col(slot).try_cast("int") if is_integer else F.col(slot)).alias(key))
+        columns += [F.col(slot).alias(each.name) for slot, each in _measure_slots(job).items()]
+        return tally.where(F.col(JOB) == self.jobs.index(job)).select(columns)
 
     def quarantined(self, tally: DataFrame, job: ReportJob) -> DataFrame:
         """Give the lines that are fatal to a job, with their file and offset."""
-        return self._rows(tally, job, is_fatal=True).select(*origin_columns(tally), "line")
+        is_fatal = (F.col(JOB) == _SET_ASIDE) & (F.col("fatal_to").bitwiseAND(self._bit(job)) > 0)
+        return tally.where(is_fatal).select(*origin_columns(tally), "line")
 
-    def _rows(self, tally: DataFrame, job: ReportJob, is_fatal: bool) -> DataFrame:
-        return tally.where((F.col("job") == self.jobs.index(job)) & (F.col("is_fatal") == is_fatal))
+    def _bit(self, job: ReportJob) -> int:
+        return 1 << self.jobs.index(job)
 
     def _combine(self, rows: DataFrame, count: Column, line_columns: list[str]) -> DataFrame:
         measures = {slot: each.aggregate(F.col(slot)) for slot, each in self._measures.items()}
-        keys = ["job", "is_fatal", *self._keys, *line_columns]
+        keys = [JOB, *self._keys, *line_columns]
         return group_summary(rows, keys, {"incident_count": count, **measures})
 
-    def _entry(self, job: ReportJob, line_columns: list[str]) -> Column:
-        """Say what a judged line adds to a job; `is_fatal` is null if it adds nothing."""
+    def _sources(self, job: ReportJob) -> dict[str, str]:
+        """Name the column of a judged line that fills each slot which a job uses."""
         fields = dict(zip(self._keys, job.analysis.keys))
         fields |= {slot: each.field for slot, each in _measure_slots(job).items()}
-        values = {slot: F.col(job.policy.field(name).column) for slot, name in fields.items()}
-        nothing, is_fatal = F.lit(None), F.col(job.name) == FATAL
-        return F.struct(
-            F.lit(self.jobs.index(job)).alias("job"),
-            F.when(F.col(job.name) == USED, False).when(is_fatal, True).alias("is_fatal"),
-            *(values.get(slot, nothing).cast("string").alias(slot) for slot in self._keys),
-            *(values.get(slot, nothing).alias(slot) for slot in self._measures),
-            *(F.when(is_fatal, F.col(name)).alias(name) for name in line_columns),
-        )
+        return {slot: job.policy.field(name).column for slot, name in fields.items()}
+
+
+@built_once
+def _slot(name: str, source: str | None) -> Column:
+    value = F.lit(None) if source is None else F.col(source)
+    return (value.cast("string") if name.startswith("key_") else value).alias(name)
 
 
 def audit_policies(lines: DataFrame, jobs: Sequence[ReportJob]) -> DataFrame:

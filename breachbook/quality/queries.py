@@ -42,11 +42,11 @@ def feed_quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unify labels that differ only in case, padding or Unicode form, and return the mapping."""
-    incidents = read_incidents(spark, data_dir)
-    with open_output(spark, output).commit() as commit:
-        mapping = commit.replace(LABEL_MAPPING, canonical_labels(incidents))
-        commit.replace(INCIDENTS, replace_labels(incidents, mapping))
-    return mapping
+    store, incidents = open_output(spark, output), read_incidents(spark, data_dir)
+    with store.commit() as commit:
+        commit.replace(LABEL_MAPPING, canonical_labels(incidents))
+        commit.replace(INCIDENTS, replace_labels(incidents, commit.read(LABEL_MAPPING)))
+    return store.read(LABEL_MAPPING)
 
 
 def lost_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from breachbook.errors import JobError
-from breachbook.sources.filesystem import OwnFolder
+from breachbook.sources.filesystem import OwnFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TINY_BYTES = 4 * 2**20
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 T = TypeVar("T")
@@ -113,6 +114,17 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         folder.discard()
 
 
+def unsplit_if_tiny(stored: DataFrame, folder: str) -> DataFrame:
+    """Have one task read a table whose folder measures a few megabytes, which spares its shuffles.
+
+    Spark would merge their partitions anyway, unless the session has turned that off.
+    """
+    spark = stored.sparkSession
+    may_merge = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    is_tiny = may_merge and SharedPath(spark, folder).size() <= _TINY_BYTES
+    return stored.coalesce(1) if is_tiny else stored
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return how many ways the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

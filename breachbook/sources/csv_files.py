@@ -1,95 +1,73 @@
-"""Read delivered CSV text files into the shape of the table `incident_lines`.
+"""Read delivered text files into the shape of the table `incident_lines`.
 
-Spark's text source doesn't say where a line starts, but header rules and quarantines need that.
-Offsets are rebuilt from line lengths: within each file split as it is read, and across splits from
-a first pass that only adds up their sizes. Large files stay split and no line is shuffled.
+A line ends at LF, CRLF or a lone CR, and a byte order mark that opens a file is dropped. Both
+readers take the text in one pass, split large files and shuffle nothing.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachbook.operators.joins import broadcast_if_small
-from breachbook.session import materialize
+from breachbook.errors import InvalidInputError
+from breachbook.operators.ordering import place_in_partition
+from breachbook.sources.filesystem import SharedPath
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_MARK_BYTES = len(_BYTE_ORDER_MARK.encode())
-_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_TEXT_INPUT = (
+    "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+    "org.apache.hadoop.io.LongWritable",
+    "org.apache.hadoop.io.Text",
+)
 
 
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
     """Give `file_id`, `byte_offset`, `feed`, `line` and `file_path` for each line under `location`.
 
-    Lines end in LF or CRLF. `feed` is the name of the file's folder and `file_id` a hash of its
-    path. Offsets in a compressed file count its uncompressed bytes.
+    `feed` is the name of the file's folder and `file_id` a hash of its path. Offsets count the
+    byte order mark, and in a compressed file the uncompressed bytes. Spark's text source doesn't
+    say where a line starts, so this goes through Hadoop's, which is slower.
     """
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        (F.octet_length("value").cast("bigint") + 1).alias("bytes"),
+    if not SharedPath(spark, location).matches_anything():
+        raise InvalidInputError(f"there is nothing at {location}")
+    settings = {
+        "mapreduce.input.fileinputformat.inputdir": location.replace(",", r"\,"),
+        "mapreduce.input.fileinputformat.input.dir.recursive": "true",
+    }
+    pairs = spark.sparkContext.newAPIHadoopRDD(*_TEXT_INPUT, conf=settings)
+    lines = spark.createDataFrame(pairs, "byte_offset bigint, line string", verifySchema=False)
+    path = F.col("file_path")
+    return lines.withColumn("file_path", F.input_file_name()).select(
+        F.xxhash64(path).alias("file_id"),
+        "byte_offset",
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("feed"),
+        _unless_parquet(path, F.col("line")).alias("line"),
+        path,
     )
-    splits = broadcast_if_small(materialize(_locate_splits(text)))
-    lines = _with_offset_in_split(text).join(splits, ["file_id", "split"])
 
-    offset = F.col("split_start") + F.col("offset_in_split")
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return lines.select(
-        "file_id",
-        F.when(offset == 0, 0).otherwise(offset + F.octet_length("mark")).alias("byte_offset"),
-        "feed",
-        F.when(offset == 0, F.concat("mark", line)).otherwise(line).alias("line"),
-        "file_path",
-    )
 
+def read_csv_text(spark: SparkSession, location: str) -> DataFrame:
+    """Give each `line`, with a `byte_offset` of 0 if it opens its file and else null.
 
-def _locate_splits(text: DataFrame) -> DataFrame:
-    """Find where each split's first line starts, and any byte order mark the reader removed."""
-    sizes = text.groupBy("file_id", "split", "file_path", "file_size").agg(
-        F.sum("bytes").alias("bytes")
-    )
-    file = Window.partitionBy("file_id")
-    # The lines of a file add up to its size, or to one byte more if the last has no line end.
-    # If they fall short of it, the reader has removed a mark.
-    unread = F.col("file_size") - F.sum("bytes").over(file)
-    has_mark = unread.isin(_MARK_BYTES - 1, _MARK_BYTES) & ~F.col("file_path").rlike(_COMPRESSED)
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    not_text = F.raise_error(F.concat(F.lit("expected CSV text, but found "), path))
-    return sizes.select(
-        "file_id",
-        "split",
-        path.alias("file_path"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("feed"),
-        (F.sum("bytes").over(file.orderBy("split")) - F.col("bytes")).alias("split_start"),
-        F.when(path.endswith(".parquet"), not_text)
-        .when(has_mark, _BYTE_ORDER_MARK)
-        .otherwise("")
-        .alias("mark"),
-    )
+    That is all a header rule needs, and the lines stay in the JVM. A file's first line is the first
+    row of the task that reads its first split, provided that each task reads only one split. The
+    result belongs to a session that sees to that, so don't join it into another DataFrame.
+    """
+    text = _one_split_per_task(spark).read.text(location, recursiveFileLookup=True)
+    placed = text.select("value", "_metadata", place_in_partition().alias("place"))
+    opens_file = (F.col("_metadata.file_block_start") == 0) & (F.col("place") == 0)
+    line = _unless_parquet(F.col("_metadata.file_path"), F.col("value"))
+    return placed.select(F.when(opens_file, 0).alias("byte_offset"), line.alias("line"))
 
 
-def _with_offset_in_split(text: DataFrame) -> DataFrame:
-    """Add up line lengths in reading order, which a window could only do after a shuffle."""
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
 
-    def add_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_read: dict[tuple[int, int], int] = {}
-        for batch in batches:
-            files, splits, sizes = map(np.asarray, batch.select(["file_id", "split", "bytes"]))
-            breaks = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
-            offsets = np.empty(len(batch), np.int64)
-            for start, stop in zip([0, *breaks], [*breaks, len(batch)]):
-                split = (files[start], splits[start])
-                ends = bytes_read.get(split, 0) + np.cumsum(sizes[start:stop])
-                offsets[start:stop] = ends - sizes[start:stop]
-                bytes_read[split] = ends[-1]
-            yield batch.drop_columns("bytes").append_column("offset_in_split", pa.array(offsets))
 
-    return text.select("file_id", "split", "value", "bytes").mapInArrow(
-        add_offsets, "file_id bigint, split bigint, value string, offset_in_split bigint"
-    )
+def _unless_parquet(path: Column, line: Column) -> Column:
+    not_text = F.raise_error(F.concat(F.lit("expected CSV text, but found "), path))
+    return F.when(path.endswith(".parquet"), not_text).otherwise(line)

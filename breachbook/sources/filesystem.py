@@ -1,15 +1,23 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 class SharedPath:
     """A path as the cluster sees it: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path_class, configuration = _hadoop(spark.sparkContext)
+        self._path = path_class(location)
+        self._system = self._path.getFileSystem(configuration)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -17,6 +25,19 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def matches_anything(self) -> bool:
+        """Tell whether anything has this path, which may be a pattern."""
+        return bool(self._system.globStatus(self._path))
+
+    def size(self) -> int:
+        """Add up the bytes of all files under the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def visible_names(self) -> list[str]:
+        """List what a folder holds, without the markers that Spark's readers skip."""
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -40,6 +61,13 @@ class SharedPath:
         """Rename the file unless the target exists, and tell whether that happened."""
         return not target.exists() and self._system.rename(self._path, target._path)
 
+    def move_once(self, target: "SharedPath") -> None:
+        """Rename the path, unless the target shows that this has been done."""
+        if not target.exists():
+            self._system.mkdirs(target._path.getParent())
+            if not self._system.rename(self._path, target._path):
+                raise OSError(f"could not rename {self._path} to {target._path}")
+
 
 class OwnFolder(SharedPath):
     """A folder that this run creates, and the only kind of path that can be removed again."""

@@ -1,32 +1,31 @@
-"""A job's output folder: plain Parquet tables and text reports that change together or not at all.
+"""A job's output folder: plain Parquet tables and text reports, each at `<root>/<table>`.
 
-Each write goes to a new folder, `<root>/<table>/version=<id>`. A small file under
-`<root>/_commits`, created last, makes the folders of one commit visible. A run that stops half way
-therefore leaves the last complete output in place, and a labelled commit need not be made twice.
+A run writes under `_staging` and then renames its files into place, so a run that fails or stops
+while writing changes nothing that readers see. The renames are listed in a marker file first. If a
+run stops between two of them, whoever opens the folder next makes the rest.
 
-Replacing a table supersedes its earlier versions without deleting them, so running readers are
-safe. `Store.superseded_folders` lists what a retention policy may remove.
+What a run replaces is kept under `_superseded`, until a retention policy clears that folder.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
+from datetime import datetime, timezone
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from breachbook.errors import ConcurrentWriteError, OutputExistsError
 from breachbook.session import new_work_folder
 from breachbook.sources.filesystem import OwnFolder, SharedPath
-from breachbook.sources.versions import DELETED, Version, VersionedTables
 
 SaveMode = Literal["overwrite", "errorifexists"]
 
-# How many batch folders `Store.compact` merges into one.
-FOLDERS_PER_MERGE = 16
+# The marker of the newest commit, and its name until all its renames are made.
+_COMMITTED = "_commit.json"
+_PENDING = "_pending.json"
 
 # Only the CSV writer can start every file with a header. Given one column without line ends, these
 # options leave it nothing to trim, quote or escape.
@@ -42,151 +41,158 @@ _VERBATIM_CSV = {
 }
 
 
-class Commit(VersionedTables):
-    """The writes of one commit, at most one per table. Reading a commit includes its own writes.
+class Store:
+    """An output folder as the one run that works on it sees it. Readers need only Spark."""
 
-    Each table write returns the rows it was given, read back from where they are now stored.
-    """
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        if self.path(_PENDING).exists():
+            self._publish(json.loads(self.path(_PENDING).read_text())["renames"])
+
+    def path(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, self.folder(name))
+
+    def folder(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def tables(self) -> list[str]:
+        return sorted(self._marker()["schemas"])
 
-    def __init__(self, store: "Store", commit_id: str):
-        super().__init__(store.spark, store.root)
-        self.id = commit_id
-        self.written: list[Version] = []
-        self._before = list(store.history())
-        self._folders: list[OwnFolder] = []
+    def has_table(self, table: str) -> bool:
+        return table in self.tables()
 
-    def history(self) -> list[Version]:
-        return self._before + self.written
+    def note(self, name: str) -> object:
+        """Give what the newest commit with such a note has recorded, or None."""
+        return self._marker()["notes"].get(name)
+
+    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
+        """Read a table with the types it was written in. Until then, it is an empty `like`."""
+        schema = self._marker()["schemas"].get(table)
+        if schema is not None:
+            return _read_parquet(self.spark, self.folder(table), StructType.fromJson(schema))
+        if like is None:
+            raise FileNotFoundError(f"{self.root} holds no table named {table}")
+        return like.limit(0)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, in a commit of its own, and read them back."""
+        with self.commit() as commit:
+            commit.replace(table, rows)
+        return self.read(table)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    @contextmanager
+    def commit(self, **notes: object) -> Iterator["Commit"]:
+        """Gather writes, and publish them with `notes` when the block ends without an error."""
+        before, commit = self._marker(), Commit(self, notes)
+        staging = OwnFolder(self.spark, self.folder(commit.staging))
+        try:
+            yield commit
+        except Exception:
+            staging.discard()
+            raise
+        marker = {
+            "id": commit.id,
+            "notes": before["notes"] | commit.notes,
+            "schemas": before["schemas"] | commit.schemas,
+            "renames": commit.renames(),
+        }
+        draft = self.path(f"{commit.staging}/{_PENDING}")
+        draft.write_new_text(json.dumps(marker))
+        if self._marker()["id"] != before["id"] or not draft.rename_to_new(self.path(_PENDING)):
+            staging.discard()
+            raise ConcurrentWriteError(f"another run has written to {self.root}")
+        self._publish(marker["renames"])
+        staging.discard()
+
+    def _publish(self, renames: Sequence[Sequence[str]]) -> None:
+        for source, target in [*renames, (_PENDING, _COMMITTED)]:
+            self.path(source).move_once(self.path(target))
+
+    def _marker(self) -> dict:
+        marker = self.path(_COMMITTED)
+        if marker.exists():
+            return json.loads(marker.read_text())
+        return {"id": None, "notes": {}, "schemas": {}}
+
+
+class Commit:
+    """The writes of one commit, at most one per table. Until it ends, `store` is unchanged."""
+
+    def __init__(self, store: Store, notes: dict[str, object]):
+        self.store = store
+        self.notes = notes
+        self.id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.staging = f"_staging/{self.id}"
+        self.schemas: dict[str, dict | None] = {}
+        self._replaced = [_COMMITTED]
+        self._added: list[str] = []
+
+    def folder(self, table: str) -> str:
+        """Give the folder that holds a table's new files until the commit ends."""
+        return self.store.folder(f"{self.staging}/{table}")
+
+    def read(self, table: str) -> DataFrame:
+        """Read back the rows just written to a table. They can be read until the commit ends."""
+        schema = StructType.fromJson(self.schemas[table])
+        return _read_parquet(self.store.spark, self.folder(table), schema)
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole table."""
-        return self._write(table, rows, replaces_all=True, partition_by=partition_by)
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add `rows` to the table."""
-        return self._write(table, rows, partition_by=partition_by)
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, partitions: Sequence[int | str]
-    ) -> DataFrame:
-        """Empty the named partitions and add `rows`; the files of the others stay as they are."""
-        return self._write(
-            table, rows, partition_by=partition_by, replaces_partitions=list(partitions)
-        )
-
-    def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
-    ) -> DataFrame:
-        """Insert or replace one row per key, or remove the key where `delete` holds."""
-        if delete is not None:
-            rows = rows.withColumn(DELETED, F.when(delete, True))
-        return self._write(table, rows, keys=list(keys))
-
-    def merge(self, newest: Sequence[Version]) -> None:
-        """Rewrite a table's newest versions as one, without changing what the table holds."""
-        last = newest[-1]
-        rows = self._merged(newest).drop("version")
-        self._write(last.table, rows, keys=last.keys, replaces_last=len(newest), tier=last.tier + 1)
+        self.replace_folder(table)
+        self._write(table, rows, partition_by)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        emptied: Iterable[int | str] = (),
+    ) -> None:
+        """Add `rows` as new files, in place of the `emptied` partitions. All other files stay."""
+        if not self.store.has_table(table):
+            return self.replace(table, rows, partition_by)
+        self._write(table, rows, partition_by)
+        cleared = {f"{table}/{partition_by}={value}" for value in emptied}
+        self._replaced.extend(cleared)
+        for folder in self._staged(table) if partition_by else [table]:
+            is_new = folder in cleared or not self.store.path(folder).exists()
+            self._added.extend([folder] if is_new else self._staged(folder))
 
     def replace_text(self, table: str, lines: DataFrame, header: str | None = None) -> None:
         """Make a one-column table the lines of a UTF-8 text folder, unquoted and unescaped.
 
         With a `header`, each file starts with it; lines must then be single and not empty.
         """
-        folder = self.replace_folder(table)
         if header is None:
-            lines.write.mode("append").text(folder)
+            lines.write.text(self.replace_folder(table))
         else:
-            lines.toDF(header).write.mode("append").options(**_VERBATIM_CSV).csv(folder)
+            lines.toDF(header).write.options(**_VERBATIM_CSV).csv(self.replace_folder(table))
 
     def replace_folder(self, table: str) -> str:
-        """Give a new, empty folder for the caller to fill, to be found with `folder(table)`."""
-        return self._new_folder(Version(table, self.id, replaces_all=True))
+        """Name a folder for the caller to create and fill, which then becomes the table's."""
+        self.schemas[table] = None
+        self._replaced.append(table)
+        self._added.append(table)
+        return self.folder(table)
 
-    def discard(self) -> None:
-        """Remove the folders that this commit has created."""
-        for folder in self._folders:
-            folder.discard()
+    def renames(self) -> list[tuple[str, str]]:
+        """List the sources and targets of the renames that publish the commit."""
+        old = [name for name in self._replaced if self.store.path(name).exists()]
+        set_aside = [(name, f"_superseded/{self.id}/{name}") for name in old]
+        return set_aside + [(f"{self.staging}/{name}", name) for name in self._added]
 
-    def _new_folder(self, version: Version) -> str:
-        self._folders.append(OwnFolder(self.spark, self._folder(version)))
-        self.written.append(version)
-        return self._folder(version)
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> None:
+        rows.write.parquet(self.folder(table), partitionBy=partition_by)
+        self.schemas[table] = rows.schema.jsonValue()
 
-    def _write(self, table: str, rows: DataFrame, **effect) -> DataFrame:
-        version = Version(table, self.id, rows.drop(DELETED).schema.jsonValue(), **effect)
-        rows.write.parquet(self._new_folder(version), "append", partitionBy=version.partition_by)
-        return self._resolve([version])
+    def _staged(self, folder: str) -> list[str]:
+        names = self.store.path(f"{self.staging}/{folder}").visible_names()
+        return [f"{folder}/{name}" for name in names]
 
 
-class Store(VersionedTables):
-    """The tables under one output folder. Many may read it, but only one may write at a time."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._labels: list[str | None] = []
-        self._history: list[Version] = []
-
-    def history(self) -> list[Version]:
-        self._catch_up()
-        return self._history
-
-    def has_commit(self, label: str) -> bool:
-        """Tell whether a commit with this label has been made."""
-        self._catch_up()
-        return label in self._labels
-
-    def last_label(self) -> str | None:
-        """Give the label of the newest commit, if it has one."""
-        self._catch_up()
-        return self._labels[-1] if self._labels else None
-
-    @contextmanager
-    def commit(self, label: str | None = None) -> Iterator[Commit]:
-        """Gather writes, and publish them all when the block ends. An error discards them."""
-        self._catch_up()
-        number = len(self._labels) + 1
-        commit = Commit(self, f"v{number:08d}-{uuid.uuid4().hex[:8]}")
-        try:
-            yield commit
-        except Exception:
-            commit.discard()
-            raise
-        record = {"label": label, "versions": [asdict(version) for version in commit.written]}
-        draft = SharedPath(self.spark, f"{self.root}/_commits/{commit.id}.draft")
-        draft.write_new_text(json.dumps(record))
-        if not draft.rename_to_new(self._record(number)):
-            commit.discard()
-            raise ConcurrentWriteError(f"another run has written to {self.root}")
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, in a commit of its own, and read them back."""
-        with self.commit() as commit:
-            return commit.replace(table, rows)
-
-    def compact(self, folders: int = FOLDERS_PER_MERGE) -> None:
-        """Merge a table's newest `folders` appends or upserts once they hold equally many batches.
-
-        Like the digits of a counter, the number of folders then grows with the logarithm of the
-        number of batches, and so does the number of times that a row is rewritten. A table's full
-        copy and partitioned tables are left alone.
-        """
-        for table in self.tables():
-            while len(newest := self._live_versions(table)[-folders:]) == folders:
-                oldest = newest[0]
-                if oldest.replaces_all or oldest.partition_by or oldest.tier != newest[-1].tier:
-                    break
-                with self.commit() as commit:
-                    commit.merge(newest)
-
-    def _record(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/_commits/{number:08d}.json")
-
-    def _catch_up(self) -> None:
-        while (path := self._record(len(self._labels) + 1)).exists():
-            record = json.loads(path.read_text())
-            self._labels.append(record["label"])
-            self._history += [Version(**entry) for entry in record["versions"]]
+def _read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder).select(schema.names)
 
 
 def open_output(spark: SparkSession, output: str | None, mode: SaveMode = "overwrite") -> Store:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachbook.schema import TABLE_SCHEMAS
-from breachbook.sources.csv_files import read_csv_lines
+from breachbook.sources.csv_files import read_csv_lines, read_csv_text
 from breachbook.sources.filesystem import SharedPath
 
 
@@ -30,12 +30,15 @@ def lines_path(spark: SparkSession, source: str) -> str:
     return inside if is_folder and SharedPath(spark, inside).exists() else source.rstrip("/")
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Read delivered lines from the table `incident_lines`, a folder that has it, or CSV files."""
+def read_lines(spark: SparkSession, source: str, with_origin: bool = True) -> DataFrame:
+    """Read delivered lines from the table `incident_lines`, a folder that has it, or CSV files.
+
+    A job that never says where a line came from reads CSV files faster without `with_origin`.
+    """
     path = lines_path(spark, source)
     if path.endswith(".parquet"):
         return spark.read.schema(TABLE_SCHEMAS["incident_lines"]).parquet(path)
-    return read_csv_lines(spark, path)
+    return read_csv_lines(spark, path) if with_origin else read_csv_text(spark, path)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -40,3 +40,13 @@ def sink_text_report(
 def read_report(store: Store) -> DataFrame:
     """Read the lines of the published report, as the column `report_line`."""
     return store.spark.read.text(store.folder(REPORT), lineSep="\n").toDF("report_line")
+
+
+def read_entries(store: Store, pattern: str) -> DataFrame:
+    """Read the published report as the column `report_entry`, given what one entry looks like.
+
+    Entries may span lines, so each file, which one task has written, is read whole.
+    """
+    files = store.spark.read.text(store.folder(REPORT), wholetext=True)
+    entries = F.regexp_extract_all("value", F.lit(f"({pattern})\n"), 1)
+    return files.select(F.explode(entries).alias("report_entry"))

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachbook.operators.joins import lookup_join
+from breachbook.operators.joins import broadcast_if_small
 from breachbook.schema import LABEL_FIELDS
 from breachbook.sources.store import Commit
-from breachbook.streaming.change_feed import stored_for_batch
 
 ALERTS = "alerts"
 
-_ALERT = ["incident_id", "watchlist", "token"]
 
+def first_matches(updates: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Give each incident, watchlist and token once, in the batch where the stream first has it."""
+    cells = updates.select("incident_id", F.explode(F.array(*LABEL_FIELDS)).alias("token"))
+    matches = cells.join(broadcast_if_small(tokens), "token")
+    return matches.select("incident_id", "watchlist", "token").dropDuplicates()
 
-def append_alerts(commit: Commit, updates: DataFrame, tokens: DataFrame) -> None:
-    """Append the matches in a batch for which no alert has been raised. None is ever withdrawn."""
-    cells = updates.withColumn("token", F.explode(F.array(*LABEL_FIELDS)))
-    matches = lookup_join(cells, tokens, ["token"], "update_id").select(*_ALERT).distinct()
-    raised = stored_for_batch(commit, ALERTS, updates, like=matches)
-    commit.append(ALERTS, matches.join(raised, _ALERT, "anti"))
+
+def append_alerts(commit: Commit, matches: DataFrame) -> None:
+    """Append a batch of first matches. No alert is ever withdrawn."""
+    commit.append(ALERTS, matches.hint("rebalance"))

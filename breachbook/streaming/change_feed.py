@@ -1,8 +1,9 @@
-"""Lateness and replays in the change feed.
+"""Lateness, replays and days in the change feed.
 
 An update is late by its own two timestamps, so the verdict is the same however the feed is cut
-into batches. A watermark would judge by what happened to be read first. What the jobs must remember
-is therefore kept in stored tables, which can outgrow the executors' memory and never expire.
+into batches. A watermark would judge by what happened to be read first, so nothing expires. What
+the jobs remember by id is in Spark's state store, and what they look up by time is stored by day.
+Either way, a batch reads only what it touches.
 """
 
 from datetime import timedelta
@@ -10,12 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachbook.functions.instants import shifted
-from breachbook.operators.joins import fits_broadcast
+from breachbook.functions.arithmetic import ColumnOrName
+from breachbook.functions.instants import period_number, shifted
 from breachbook.schema import OPEN
-from breachbook.sources.store import Commit
 
-SEEN_UPDATES = "seen_updates"
 MAX_DELAY = timedelta(hours=72)
 
 
@@ -29,29 +28,11 @@ def is_late() -> Column:
     return F.col("received_at") > shifted("changed_at", MAX_DELAY)
 
 
-def first_arrivals(commit: Commit, updates: DataFrame) -> DataFrame:
-    """Drop the replays from a batch, and record the remaining updates as seen.
-
-    A replay has the `changed_at` of its first arrival, so only the part of the record that spans
-    this batch's times is read.
-    """
-    fresh = updates.distinct()
-    if commit.has_table(SEEN_UPDATES):
-        micros = F.unix_micros("changed_at")
-        span = updates.agg(F.min(micros), F.max(micros)).first()
-        earliest, latest = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-        seen = commit.read(SEEN_UPDATES).where(F.col("changed_at").between(earliest, latest))
-        fresh = fresh.join(seen, "update_id", "anti")
-    return commit.append(SEEN_UPDATES, fresh)
-
-
-def stored_for_batch(commit: Commit, table: str, updates: DataFrame, like: DataFrame) -> DataFrame:
-    """Read at least those rows of a stored table that belong to the incidents in a batch.
-
-    A batch is usually tiny next to the table. Its ids then filter the scan, so that joining the two
-    doesn't shuffle the whole table.
-    """
-    stored, ids = commit.read(table, like), updates.select("incident_id")
-    if commit.has_table(table) and fits_broadcast(ids):
-        return stored.join(F.broadcast(ids), "incident_id", "semi")
-    return stored
+def day_number(instant: ColumnOrName) -> Column:
+    """Count the days in UTC from 1970 to an instant."""
+    return period_number(instant, timedelta(days=1))
+
+
+def first_openings(updates: DataFrame) -> DataFrame:
+    """Keep the openings of a stream of updates, without their replays."""
+    return updates.where(is_opening()).dropDuplicates(["update_id"])

@@ -1,11 +1,12 @@
 """Pair each opened incident with its resolution, and flag those that miss the deadline.
 
 Closing updates are kept, since the opening that they answer may arrive after them. Time is the
-feed's own: an incident is overdue once any update was made after its deadline.
+feed's own: an incident is overdue once any update was made after its deadline. Statuses are stored
+by the day of opening and closings by their own day, so a batch restates only the days within a
+deadline's length of its updates.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,60 +14,77 @@ from pyspark.sql import functions as F
 from breachbook.functions.instants import shifted
 from breachbook.operators.joins import lookup_join
 from breachbook.schema import RETRACT
-from breachbook.session import materialize, run_together
+from breachbook.session import materialize
+from breachbook.sources.parts import PART, parts_of, read_parts, rewrite_parts, stored_parts
 from breachbook.sources.store import Commit
-from breachbook.streaming.change_feed import is_late, is_opening
+from breachbook.streaming.change_feed import day_number, is_late, is_opening
 
 STATUSES = "statuses"
 CLOSINGS = "closings"
-CLOCK = "clock"
-DEADLINE = timedelta(hours=48)
+DEADLINE = timedelta(days=2)
 
+_DAY_MICROSECONDS = timedelta(days=1) // timedelta(microseconds=1)
 
-def update_statuses(commit: Commit, updates: DataFrame) -> None:
-    """Restate the incidents that a batch opens or closes, and the pending ones whose time is up."""
-    kept = updates.where(~is_late())
+
+def milestones(updates: DataFrame) -> DataFrame:
+    """Reduce a stream to one row per `closing` update, per opened incident, and for all the rest.
+
+    An incident's row has every day on which it was opened, so that its stored status can be found
+    when an earlier opening arrives.
+    """
     retracts = F.col("change_type") == RETRACT
-    closing = kept.where(retracts | F.col("resolution_hours").isNotNull()).select(
-        "incident_id", "changed_at", "update_id", retracts.alias("retracts")
+    closes = retracts | F.col("resolution_hours").isNotNull()
+    closing = F.struct("changed_at", "update_id", retracts.alias("retracts"))
+    keys = F.array(
+        F.when(is_opening(), F.struct("incident_id", F.lit(None).alias("closing"))),
+        F.when(closes, F.struct("incident_id", closing.alias("closing"))),
     )
-    times = kept.select(F.col("changed_at").alias("now"))
-    latest = times.unionByName(commit.read(CLOCK, like=times)).agg(F.max("now").alias("now"))
-    new_closings, clock = run_together(
-        updates.sparkSession,
-        partial(commit.append, CLOSINGS, closing),
-        partial(commit.replace, CLOCK, latest),
+    rows = updates.where(~is_late()).select("changed_at", F.inline(keys))
+    opens = F.col("incident_id").isNotNull() & F.col("closing").isNull()
+    opened_at = F.when(opens, F.col("changed_at"))
+    return rows.groupBy("incident_id", "closing").agg(
+        F.min(opened_at).alias("opened_at"),
+        F.collect_set(day_number(opened_at)).alias("opening_days"),
+        F.max(F.unix_micros("changed_at")).alias("clock"),
     )
-    time_is_up = clock.scalar() > _deadline()
 
-    opened_at = F.col("changed_at").alias("opened_at")
-    openings = kept.where(is_opening()).select("incident_id", opened_at)
-    if commit.has_table(STATUSES):
-        ids = openings.select("incident_id").union(new_closings.select("incident_id")).distinct()
-        touched = ids.withColumn("touched", F.lit(True))
-        stored = commit.read(STATUSES).join(touched, "incident_id", "left")
-        due = stored.where(F.col("touched") | ((F.col("status") == "pending") & time_is_up))
-        openings = openings.unionByName(due.select(openings.columns))
-    opened = materialize(openings.groupBy("incident_id").agg(F.min("opened_at").alias("opened_at")))
-    commit.upsert(STATUSES, _statuses(opened, commit.read(CLOSINGS), time_is_up), ["incident_id"])
 
+def update_statuses(commit: Commit, changed: DataFrame) -> None:
+    """Restate the days of the changed milestones, and those whose deadlines have just passed."""
+    store, changed = commit.store, materialize(changed)
+    closings = changed.where(F.col("closing").isNotNull()).select("incident_id", "closing.*")
+    closings = closings.withColumn(PART, day_number("changed_at"))
+    commit.append(CLOSINGS, closings.hint("rebalance", PART), PART)
 
-def _deadline() -> Column:
-    return shifted("opened_at", DEADLINE)
+    before, latest = store.note("clock"), changed.agg(F.max("clock")).first()[0]
+    now = commit.notes["clock"] = max({before, latest} - {None}, default=None)
+    days = set(parts_of(changed.select(F.explode("opening_days").alias(PART))))
+    days |= {day - back for day in parts_of(closings) for back in range(DEADLINE.days + 1)}
+    if before not in (None, now):
+        first, last = (clock // _DAY_MICROSECONDS - DEADLINE.days for clock in (before, now))
+        days |= {day for day in stored_parts(store, STATUSES) if first <= day <= last}
+
+    openings = changed.where(F.col("opened_at").isNotNull()).select("incident_id", "opened_at")
+    openings = openings.unionByName(read_parts(store, STATUSES, days, like=openings))
+    opened = materialize(openings.groupBy("incident_id").agg(F.min("opened_at").alias("opened_at")))
+    reach = {day + ahead for day in days for ahead in range(DEADLINE.days + 1)}
+    closings = closings.unionByName(read_parts(store, CLOSINGS, reach, like=closings))
+    clock = F.timestamp_micros(F.lit(now).cast("bigint"))
+    rewrite_parts(commit, STATUSES, _statuses(opened, closings, clock), days)
 
 
-def _statuses(opened: DataFrame, closings: DataFrame, time_is_up: Column) -> DataFrame:
-    recent = closings.where(F.col("changed_at") >= opened.agg(F.min("opened_at")).scalar())
+def _statuses(opened: DataFrame, closings: DataFrame, clock: Column) -> DataFrame:
+    deadline = shifted("opened_at", DEADLINE)
     first_in_time = (
-        lookup_join(recent, opened, ["incident_id"], "update_id")
-        .where(F.col("changed_at").between(F.col("opened_at"), _deadline()))
+        lookup_join(closings, opened, ["incident_id"], "update_id")
+        .where(F.col("changed_at").between(F.col("opened_at"), deadline))
         .groupBy("incident_id")
         .agg(F.min(F.struct("changed_at", "update_id", "retracts")).alias("closing"))
     )
     status = (
         F.when(F.col("closing.retracts"), "retracted")
         .when(F.col("closing").isNotNull(), "resolved")
-        .when(time_is_up, "overdue")
+        .when(clock > deadline, "overdue")
         .otherwise("pending")
     )
     return opened.join(first_in_time, "incident_id", "left").select(
@@ -74,4 +92,5 @@ def _statuses(opened: DataFrame, closings: DataFrame, time_is_up: Column) -> Dat
         "opened_at",
         F.col("closing.changed_at").alias("closed_at"),
         status.alias("status"),
+        day_number("opened_at").alias(PART),
     )

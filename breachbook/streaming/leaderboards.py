@@ -1,53 +1,82 @@
 """Keep standard analyses current. Each batch changes a stored summary, and they answer from it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachbook.maintenance.changes import STATES, deciding_updates, live, newer_states
+from breachbook.maintenance.changes import live
 from breachbook.operators.aggregates import merge_summaries
+from breachbook.operators.ranking import first_per_group
 from breachbook.plans.analyses import (
     best_defense_by_country,
     stats_by_country_attack,
     top_patterns_by_year,
 )
-from breachbook.sources.store import Commit
-from breachbook.streaming.change_feed import stored_for_batch
+from breachbook.session import materialize, run_together
+from breachbook.sources.parts import PART, upsert, with_hashed_part
+from breachbook.sources.store import Commit, Store
+from breachbook.streaming.revisions import state_changes
 
 STATS = "stats"
 SUMMARY = "summary"
 LEADERBOARD = "leaderboard"
+STATE_LOG = "incident_states"
 
 
 def upsert_stats(commit: Commit, changed_groups: DataFrame) -> None:
     """Store the figures of the countries and attack types that a streaming summary has changed."""
     analysis = stats_by_country_attack
     stats = analysis.from_summary(changed_groups).select(*analysis.columns)
-    commit.upsert(STATS, stats, analysis.keys)
+    upsert(commit, STATS, materialize(with_hashed_part(stats, analysis.keys)), analysis.keys)
+
+
+def read_stats(store: Store) -> DataFrame:
+    return store.read(STATS).drop(PART)
 
 
 def publish_top_patterns(commit: Commit, changed_groups: DataFrame, k: int = 3) -> None:
-    """Store changed pattern counts and rank afresh, so a pattern returns with its full count."""
+    """Rank the changed patterns, with their full counts, against the leaders so far.
+
+    Counts only grow, so a pattern that hasn't changed can't overtake a leader.
+    """
     analysis = top_patterns_by_year
-    commit.upsert(SUMMARY, changed_groups, analysis.keys)
-    leaders = analysis.from_summary(commit.read(SUMMARY), k=k)
-    commit.replace(LEADERBOARD, leaders.select(*analysis.columns))
+    contenders = commit.store.read(SUMMARY, like=changed_groups).unionByName(changed_groups)
+    current = first_per_group(contenders, analysis.keys, [F.desc("incident_count")])
+    leaders = materialize(analysis.from_summary(current, k=k))
+    run_together(
+        leaders.sparkSession,
+        partial(commit.replace, SUMMARY, leaders.select(changed_groups.columns)),
+        partial(commit.replace, LEADERBOARD, leaders.select(*analysis.columns)),
+    )
+
+
+def defense_changes(updates: DataFrame) -> DataFrame:
+    """Turn the change feed into the changes of state that `publish_best_defenses` takes."""
+    return state_changes(updates, [*best_defense_by_country.keys, "resolution_hours"])
 
 
-def publish_best_defenses(commit: Commit, updates: DataFrame) -> None:
-    """Apply a batch of the change feed, and publish each country's fastest defense.
+def publish_best_defenses(commit: Commit, changes: DataFrame) -> None:
+    """Apply a batch of changes of state, and publish each country's fastest defense.
 
     An incident's new state is added to the stored sums, and the state it replaces is taken out.
     """
-    analysis = best_defense_by_country
-    deciding = deciding_updates(updates, [*analysis.keys, "resolution_hours"])
-    stored = stored_for_batch(commit, STATES, updates, like=deciding)
-    fresh = commit.upsert(STATES, newer_states(deciding, stored), ["incident_id"])
+    analysis, changes = best_defense_by_country, materialize(changes)
+    begun, ended = (changes.where(F.col("sign") == sign).drop("sign") for sign in (1, -1))
+    commit.append(STATE_LOG, begun.hint("rebalance"))
 
-    added = analysis.summarize(live(fresh))
-    withdrawn = analysis.summarize(live(stored).join(fresh, "incident_id", "semi")).withColumns(
+    added = analysis.summarize(live(begun))
+    withdrawn = analysis.summarize(live(ended)).withColumns(
         {name: -F.col(name) for name in ("incident_count", "total_hours")}
     )
-    merged = merge_summaries([commit.read(SUMMARY, like=added), added, withdrawn], analysis.keys)
-    summary = commit.replace(SUMMARY, merged.where(F.col("incident_count") > 0))
-    winners = analysis.from_summary(summary).select(*analysis.columns, "incident_count")
-    commit.replace(LEADERBOARD, winners)
+    stored = commit.store.read(SUMMARY, like=added)
+    merged = merge_summaries([stored, added, withdrawn], analysis.keys)
+    commit.replace(SUMMARY, merged.where(F.col("incident_count") > 0))
+    winners = analysis.from_summary(commit.read(SUMMARY))
+    commit.replace(LEADERBOARD, winners.select(*analysis.columns, "incident_count"))
+
+
+def current_states(store: Store) -> DataFrame:
+    """Read each incident's current state: its newest row in the table that the batches add to."""
+    newest = [F.desc("changed_at"), F.desc("last_update_id")]
+    return first_per_group(store.read(STATE_LOG), ["incident_id"], newest)

@@ -10,17 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachbook.ingest.loading import describe_loaded_files, load_lines
+from breachbook.ingest.loading import append_lines, describe_loaded_files
 from breachbook.insights.watchlists import watched_tokens
 from breachbook.plans import analyses, jobs
 from breachbook.plans.runner import report_entries
 from breachbook.plans.shared_scan import SharedScan
 from breachbook.session import materialize
+from breachbook.sources.parts import PART
 from breachbook.sources.policies import apply_policy
-from breachbook.sources.store import Store, open_output
+from breachbook.sources.store import open_output
 from breachbook.sources.tables import read_table, stream_table
 from breachbook.streaming import alerts, deadlines, leaderboards, reports, waves, windows
-from breachbook.streaming.runner import BatchHandler, run_stream
+from breachbook.streaming.change_feed import first_openings
+from breachbook.streaming.runner import run_stream
 
 
 def stream_load_incidents(
@@ -28,7 +30,7 @@ def stream_load_incidents(
 ) -> DataFrame:
     """Load lines as they are delivered, into a typed table and a quarantine, each exactly once."""
     store, lines = open_output(spark, output), stream_table(spark, data_dir, "incident_lines")
-    run_stream(lines, store, partial(load_lines, append=True), every)
+    run_stream(lines, store, append_lines, every)
     return describe_loaded_files(store)
 
 
@@ -53,7 +55,7 @@ def stream_stats_by_country_attack(
     store, job = open_output(spark, output), jobs.STATS_BY_COUNTRY_ATTACK
     rows = apply_policy(stream_table(spark, data_dir, "incident_lines"), job.policy)
     run_stream(job.analysis.summarize(rows), store, leaderboards.upsert_stats, every)
-    return store.read(leaderboards.STATS)
+    return leaderboards.read_stats(store)
 
 
 def stream_top_patterns(
@@ -70,19 +72,12 @@ def stream_top_patterns(
     return store.read(leaderboards.LEADERBOARD)
 
 
-def _follow_change_feed(
-    spark: SparkSession, data_dir: str, output: str | None, every: str | None, handle: BatchHandler
-) -> Store:
-    store = open_output(spark, output)
-    run_stream(stream_table(spark, data_dir, "incident_updates"), store, handle, every)
-    return store
-
-
 def stream_best_defense(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each country's fastest defense current while incidents are revised and retracted."""
-    store = _follow_change_feed(spark, data_dir, output, every, leaderboards.publish_best_defenses)
+    store, feed = open_output(spark, output), stream_table(spark, data_dir, "incident_updates")
+    run_stream(leaderboards.defense_changes(feed), store, leaderboards.publish_best_defenses, every)
     return store.read(leaderboards.LEADERBOARD)
 
 
@@ -90,8 +85,9 @@ def stream_attack_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count openings per attack type over a sliding day, despite replays and late arrivals."""
-    store = _follow_change_feed(spark, data_dir, output, every, windows.update_windows)
-    return store.read(windows.WINDOWS)
+    store, feed = open_output(spark, output), stream_table(spark, data_dir, "incident_updates")
+    run_stream(first_openings(feed), store, windows.update_windows, every)
+    return store.read(windows.WINDOWS).drop(PART)
 
 
 def stream_attack_waves(
@@ -102,8 +98,9 @@ def stream_attack_waves(
     min_openings: int = 3,
 ) -> DataFrame:
     """Detect bursts of one attack type against one country as incidents are opened."""
-    store = _follow_change_feed(spark, data_dir, output, every, waves.update_waves)
-    return store.read(waves.WAVES).where(F.col("opened_count") >= min_openings)
+    store, feed = open_output(spark, output), stream_table(spark, data_dir, "incident_updates")
+    run_stream(first_openings(feed), store, waves.update_waves, every)
+    return store.read(waves.WAVES).where(F.col("opened_count") >= min_openings).drop(PART)
 
 
 def stream_watchlist_alerts(
@@ -111,13 +108,15 @@ def stream_watchlist_alerts(
 ) -> DataFrame:
     """Raise one alert when an incident in the change feed first shows a watched token."""
     tokens = materialize(watched_tokens(read_table(spark, data_dir, "watch_tokens")))
-    handle = partial(alerts.append_alerts, tokens=tokens)
-    return _follow_change_feed(spark, data_dir, output, every, handle).read(alerts.ALERTS)
+    store, feed = open_output(spark, output), stream_table(spark, data_dir, "incident_updates")
+    run_stream(alerts.first_matches(feed, tokens), store, alerts.append_alerts, every)
+    return store.read(alerts.ALERTS)
 
 
 def stream_overdue_incidents(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair each opened incident with its resolution, and flag those still open after two days."""
-    store = _follow_change_feed(spark, data_dir, output, every, deadlines.update_statuses)
-    return store.read(deadlines.STATUSES)
+    store, feed = open_output(spark, output), stream_table(spark, data_dir, "incident_updates")
+    run_stream(deadlines.milestones(feed), store, deadlines.update_statuses, every)
+    return store.read(deadlines.STATUSES).drop(PART)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.operators.aggregates import union_all
-from breachbook.plans.runner import QUARANTINE
-from breachbook.plans.shared_scan import SharedScan
-from breachbook.session import materialize, run_together
+from breachbook.plans.runner import QUARANTINE, stage_tally
+from breachbook.plans.shared_scan import JOB, SharedScan
+from breachbook.session import run_together, unsplit_if_tiny
 from breachbook.sources.store import Commit
 from breachbook.sources.text_reports import write_report
 
@@ -19,8 +19,9 @@ def refresh_reports(
     commit: Commit, lines: DataFrame, scan: SharedScan, decimal_mark: str = "."
 ) -> None:
     """Add a batch to the stored tally, and publish each job's text report under the job's name."""
-    added = materialize(scan.tally(lines))
-    tally = commit.replace(TALLY, scan.merge(commit.read(TALLY, like=added), added))
+    added = stage_tally(scan.tally(lines))
+    commit.replace(TALLY, scan.merge(commit.store.read(TALLY, like=added), added), JOB)
+    tally = unsplit_if_tiny(commit.read(TALLY), commit.folder(TALLY))
     quarantined = union_all(
         scan.quarantined(added, job).withColumn("analysis", F.lit(job.name))
         for job in scan.jobs

@@ -1,7 +1,7 @@
 """Run a stream into an output folder, with each micro-batch applied exactly once.
 
-All tables that a batch changes are published in one commit, labelled with the batch's number. If
-Spark repeats a batch after a restart, the label is found and nothing is written twice.
+All tables that a batch changes are published in one commit, which notes the batch's number. If
+Spark repeats a batch after a restart, that note is found and nothing is written twice.
 """
 
 from collections.abc import Callable
@@ -28,14 +28,12 @@ def run_stream(
         raise OutputExistsError(f"{store.root} holds tables, but no record of a stream's progress")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if store.has_commit(label):
-            # Spark's own aggregation state still has to see the batch.
+        if store.note("batch") == batch_id:
+            # Spark's own state still has to see the batch.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as commit:
+        with store.commit(batch=batch_id) as commit:
             handle(commit, batch)
-        store.compact()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (

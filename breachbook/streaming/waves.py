@@ -1,18 +1,21 @@
 """Detect bursts of one attack type against one country as incidents are opened.
 
 Openings form a wave as long as no gap between them exceeds `MAX_GAP`. Waves of every size are
-stored, because an opening that arrives out of order can extend a small one or unite two.
+stored, because an opening that arrives out of order can extend a small one or unite two. They are
+stored by the day they end, so a batch leaves alone those that ended before its reach.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachbook.functions.instants import period_number, shifted
 from breachbook.operators.filters import drop_nulls
+from breachbook.session import materialize
+from breachbook.sources.parts import PART, read_parts, rewrite_parts, stored_parts
 from breachbook.sources.store import Commit
-from breachbook.streaming.change_feed import first_arrivals, is_late, is_opening
+from breachbook.streaming.change_feed import day_number, is_late
 
 WAVES = "waves"
 MAX_GAP = timedelta(minutes=60)
@@ -20,49 +23,34 @@ MAX_GAP = timedelta(minutes=60)
 _SERIES = ["country", "attack_type"]
 
 
-def update_waves(commit: Commit, updates: DataFrame) -> None:
-    """Merge a batch's openings into the stored waves within their reach."""
-    usable = drop_nulls(updates.where(is_opening() & ~is_late()), _SERIES)
-    openings = first_arrivals(commit, usable.select("update_id", "changed_at", *_SERIES))
-
+def update_waves(commit: Commit, openings: DataFrame) -> None:
+    """Merge a batch of first openings into the stored waves."""
+    points = drop_nulls(openings.where(~is_late()), _SERIES).select(
+        *_SERIES,
+        F.col("changed_at").alias("wave_start"),
+        F.col("changed_at").alias("wave_end"),
+        F.lit(1).alias("opened_count"),
+    )
     # Openings within one period of the gap's length always belong together. Combining those first
     # leaves a series at most one row per period, however many openings it has.
-    spans = (
-        openings.groupBy(*_SERIES, period_number("changed_at", MAX_GAP).alias("period"))
-        .agg(
-            F.min("changed_at").alias("wave_start"),
-            F.max("changed_at").alias("wave_end"),
-            F.count("*").alias("opened_count"),
-        )
-        .drop("period")
-    )
-    reach = openings.groupBy(*_SERIES).agg(
-        shifted(F.min("changed_at"), -MAX_GAP).alias("earliest"),
-        shifted(F.max("changed_at"), MAX_GAP).alias("latest"),
-    )
-    nearby = (
-        commit.read(WAVES, like=spans)
-        .join(reach, _SERIES)
-        .where((F.col("wave_end") >= F.col("earliest")) & (F.col("wave_start") <= F.col("latest")))
-        .select(*spans.columns, F.lit(True).alias("stored"))
-    )
-    merged = _merge_spans(nearby.unionByName(spans.withColumn("stored", F.lit(False))))
-    absorbed = F.col("opened_count").isNull()
-    commit.upsert(WAVES, merged, [*_SERIES, "wave_start"], delete=absorbed)
+    spans = materialize(_combine(points, period_number("wave_start", MAX_GAP)))
+    reach = spans.agg(day_number(shifted(F.min("wave_start"), -MAX_GAP))).first()[0]
+    days = [day for day in stored_parts(commit.store, WAVES) if reach is not None and day >= reach]
+    recent = read_parts(commit.store, WAVES, days, like=spans)
+    rewrite_parts(commit, WAVES, _merge_spans(recent.unionByName(spans)), days)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Give one row per wave, and one without a count for each stored wave that another absorbs."""
-    in_order = Window.partitionBy(*_SERIES).orderBy("wave_start", F.desc("stored"))
+    in_order = Window.partitionBy(*_SERIES).orderBy("wave_start")
     reached = F.max("wave_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    leads = F.coalesce(F.col("wave_start") > shifted(reached, MAX_GAP), F.lit(True))
-    marked = spans.withColumn("leads", leads)
-    numbered = marked.withColumn("wave", F.count_if("leads").over(in_order))
+    marked = spans.withColumn("leads", F.col("wave_start") > shifted(reached, MAX_GAP))
+    return _combine(marked.withColumn("wave", F.count_if("leads").over(in_order)), F.col("wave"))
+
 
-    wave = Window.partitionBy(*_SERIES, "wave")
-    totals = {
-        "wave_end": F.max("wave_end").over(wave),
-        "opened_count": F.when(F.col("leads"), F.sum("opened_count").over(wave)),
-    }
-    changed = numbered.withColumns(totals).where(F.col("leads") | F.col("stored"))
-    return changed.drop("stored", "leads", "wave")
+def _combine(spans: DataFrame, wave: Column) -> DataFrame:
+    waves = spans.groupBy(*_SERIES, wave.alias("wave")).agg(
+        F.min("wave_start").alias("wave_start"),
+        F.max("wave_end").alias("wave_end"),
+        F.sum("opened_count").alias("opened_count"),
+    )
+    return waves.drop("wave").withColumn(PART, day_number("wave_end"))

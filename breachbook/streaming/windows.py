@@ -7,33 +7,35 @@ from pyspark.sql import functions as F
 
 from breachbook.functions.arithmetic import sum_losses
 from breachbook.operators.aggregates import group_summary
-from breachbook.operators.joins import join_on_labels
-from breachbook.session import run_together
+from breachbook.session import materialize, run_together
+from breachbook.sources.parts import PART, parts_of, read_parts, rewrite_parts
 from breachbook.sources.store import Commit
-from breachbook.streaming.change_feed import first_arrivals, is_late, is_opening
+from breachbook.streaming.change_feed import day_number, is_late
 
 WINDOWS = "windows"
 LATE_UPDATES = "late_updates"
 
 _WINDOW = "24 hours"
 _SLIDE = "6 hours"
-_KEYS = ("window_start", "attack_type")
+_KEYS = (PART, "window_start", "attack_type")
 
 
-def update_windows(commit: Commit, updates: DataFrame) -> None:
-    """Add a batch's openings to the stored windows, and its late ones to a table of their own."""
-    openings = first_arrivals(commit, updates.where(is_opening()))
+def update_windows(commit: Commit, openings: DataFrame) -> None:
+    """Add first openings to the windows, which are stored by day, or to the late updates."""
+    openings = materialize(openings)
     window_start = F.window("changed_at", _WINDOW, _SLIDE)["start"].alias("window_start")
     added = (
         openings.where(~is_late())
         .groupBy(window_start, "attack_type")
         .agg(F.count("*").alias("opened_count"), sum_losses().alias("total_loss"))
+        .withColumn(PART, day_number("window_start"))
     )
-    so_far = join_on_labels(commit.read(WINDOWS, like=added), added.select(*_KEYS), _KEYS, "semi")
+    days = parts_of(added)
+    so_far = read_parts(commit.store, WINDOWS, days, like=added)
     totals = {"opened_count": F.sum("opened_count"), "total_loss": sum_losses("total_loss")}
     windows = group_summary(so_far.unionByName(added), _KEYS, totals)
     run_together(
-        updates.sparkSession,
-        partial(commit.upsert, WINDOWS, windows, _KEYS),
-        partial(commit.append, LATE_UPDATES, openings.where(is_late())),
+        openings.sparkSession,
+        partial(rewrite_parts, commit, WINDOWS, windows, days),
+        partial(commit.append, LATE_UPDATES, openings.where(is_late()).hint("rebalance")),
     )

@@ -62,13 +62,20 @@ def like_a_cluster(configure: Callable[[str, object], None]) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -116,5 +123,5 @@ def stop_before_commit() -> Callable[..., None]:
 
 @pytest.fixture
 def stop_after_commit() -> Callable[..., None]:
-    """Stop a run the moment it has published a commit."""
+    """Stop a run when its commit is decided, but none of its files is in place yet."""
     return partial(_stop_run, after_commits=0, publish_last=True)

@@ -1,6 +1,7 @@
 """Build small inputs and read outputs. All incidents here are made up for the tests."""
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -95,6 +96,12 @@ def part_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose, so that a job fails if it reads any of them."""
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+
+
 def folder_text(folder: str | Path) -> str:
     return "".join(file.read_bytes().decode() for file in part_files(folder))
 

@@ -43,7 +43,7 @@ def test_a_date_option_is_read_as_utc(small_dir, store):
     assert (
         cli.main(["backfill_late_incidents", small_dir, store.root, "--cutoff", "2030-01-01"]) == 0
     )
-    assert store.last_label() == "2030-01-01T00:00:00+00:00"
+    assert store.note("cutoff") == "2030-01-01T00:00:00+00:00"
 
 
 @pytest.mark.parametrize(

@@ -1,52 +1,140 @@
 """Reading CSV text files gives exactly their lines and byte offsets, however they are split."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
-from breachbook.sources.csv_files import read_csv_lines
-from breachbook.sources.tables import read_lines
-from tests.samples import GOLDEN_LINES, file_lines, write_tables
+from breachbook.errors import InvalidInputError
+from breachbook.ingest.export import CSV_FILES, export_csv
+from breachbook.ingest.queries import land_delivered_files
+from breachbook.plans import jobs
+from breachbook.plans.queries import incidents_by_country
+from breachbook.plans.shared_scan import SharedScan
+from breachbook.sources.csv_files import read_csv_lines, read_csv_text
+from breachbook.sources.policies import scan_delimited
+from breachbook.sources.tables import read_incidents, read_lines
+from tests.comparison import physical_plan
+from tests.samples import GOLDEN_LINES, table_rows, write_tables
 
 MARK = "\N{BYTE ORDER MARK}"
-LINES = [*GOLDEN_LINES, "", "Café \N{FIRE},2016", "x" * 900, "stray\rreturn", "", "last"]
+LINES = [*GOLDEN_LINES, "", "Café \N{FIRE},2016", "x" * 900, f"{MARK}a\u2028b\x85c", "", "last"]
 
-# Per file: its lines, its line end, and whether the last line has one.
 FILES = {
-    "north desk/unix.csv": (LINES, "\n", True),
-    "north desk/windows 100%+.csv": (LINES, "\r\n", True),
-    "south/unfinished.csv": (LINES, "\n", False),
-    "south/marked.csv": ([MARK + LINES[0], *LINES[1:]], "\r\n", True),
-    "south/marked-unfinished.csv": ([MARK + LINES[0], *LINES[1:]], "\n", False),
-    "south/deeper/packed.csv.gz": (LINES, "\n", True),
-    "south/blank.csv": ([""], "\n", True),
-    "south/empty.csv": ([], "\n", False),
+    "north desk/unix.csv": "\n".join(LINES) + "\n",
+    "north desk/windows 100%+.csv": "\r\n".join(LINES) + "\r\n",
+    "south/returns.csv": "\r".join(LINES),
+    "south/marked.csv": MARK + "\r\n".join(LINES[:3]),
+    "south/mixed.csv": 'a\r\r\n"b\nc"\n\rd\r',
+    "south/deeper/packed.csv.gz": "\n".join(LINES),
+    "south/blank.csv": "\n",
+    "south/empty.csv": "",
 }
 
 
-@pytest.mark.parametrize("split_bytes", [97, 2**20])
-def test_lines_and_offsets_are_exact(spark, configure, tmp_path, split_bytes):
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
-    configure("spark.sql.files.maxPartitionNum", 4)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
-    expected = []
-    for name, (lines, line_end, is_finished) in FILES.items():
-        path = tmp_path / name
+@pytest.fixture
+def written_lines(tmp_path):
+    """Write the files, and list the path, folder, offset and text of their lines."""
+    lines = []
+    for name, text in FILES.items():
+        path, content = tmp_path / "drop" / name, text.encode()
         path.parent.mkdir(parents=True, exist_ok=True)
-        content = (line_end.join(lines) + line_end * is_finished).encode()
         path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
-        for row in file_lines(lines, line_end=line_end):
-            expected.append((f"file:{path}", path.parent.name, row["byte_offset"], row["line"]))
+        offset = 0
+        for piece in content.splitlines(keepends=True):
+            line = piece.decode().rstrip("\r\n").removeprefix("" if offset else MARK)
+            lines.append((f"file:{path}", path.parent.name, offset, line))
+            offset += len(piece)
+    return sorted(lines)
 
-    rows = read_csv_lines(spark, str(tmp_path)).collect()
-    assert sorted(
-        (row.file_path, row.feed, row.byte_offset, row.line) for row in rows
-    ) == sorted(expected)
+
+@pytest.fixture(params=[397, 2**20])
+def split_bytes(request, spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", request.param)
+    configure("spark.sql.files.maxPartitionNum", 2)
+    hadoop, name = spark._jsc.hadoopConfiguration(), "mapreduce.input.fileinputformat.split.maxsize"
+    hadoop.setLong(name, request.param)
+    yield
+    hadoop.unset(name)
+
+
+@pytest.mark.usefixtures("split_bytes")
+def test_lines_and_offsets_are_exact(spark, tmp_path, written_lines):
+    rows = read_csv_lines(spark, str(tmp_path / "drop")).collect()
+    found = [(row.file_path, row.feed, row.byte_offset, row.line) for row in rows]
+    assert sorted(found) == written_lines
     assert len({row.file_id for row in rows}) == len(FILES) - 1
 
 
-def test_parquet_files_are_not_mistaken_for_text(spark, tmp_path):
+@pytest.mark.usefixtures("split_bytes")
+def test_the_fast_reader_knows_the_first_line_of_each_file(spark, tmp_path, written_lines):
+    rows = read_csv_text(spark, str(tmp_path / "drop")).collect()
+    expected = sorted((offset == 0, line) for *_, offset, line in written_lines)
+    assert sorted((row.byte_offset == 0, row.line) for row in rows) == expected
+
+
+@pytest.mark.usefixtures("written_lines")
+def test_jobs_without_a_quarantine_read_csv_once_and_in_the_jvm(spark, tmp_path):
+    lenient = [job for job in jobs.standard_jobs() if not job.policy.quarantines]
+    lines = read_lines(spark, str(tmp_path / "drop"), with_origin=False)
+    plan = physical_plan(SharedScan(lenient).tally(lines))
+    assert len(lenient) == 6 and plan.count("FileScan text") == plan.count("Exchange") == 1
+    assert not re.search("Python|Arrow|Pandas|RDD", plan)
+
+
+def test_only_a_first_line_is_a_header_in_a_file_with_returns(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"Country,Year\rBasque Country,2020\rUK,2020\r")
+    counts = incidents_by_country(spark, str(tmp_path / "old.csv")).collect()
+    assert sorted(row.report_line for row in counts) == ["Basque Country\t1", "UK\t1"]
+
+
+def test_landed_lines_are_input_for_the_reports_and_never_double(
+    spark, tmp_path, store, written_lines, stop_before_commit
+):
+    def land():
+        return land_delivered_files(spark, str(tmp_path / "drop"), store.root)
+
+    land()
+    stop_before_commit(land)
+    land()
+    table = spark.read.parquet(f"{store.root}/incident_lines.parquet")
+    landed = table.select("file_path", "feed", "byte_offset", "line").collect()
+    assert sorted(landed) == written_lines
+    assert ("UK", 20) in [row[:2] for row in incidents_by_country(spark, store.root).collect()]
+
+
+def test_numbered_files_keep_their_ids(spark, tmp_path):
+    (tmp_path / "-7.csv").write_text("a\nb")
+    landed = land_delivered_files(spark, str(tmp_path), numbered=True)
+    assert sorted(landed.collect()) == [(-7, 0, "a"), (-7, 2, "b")]
+
+
+def test_an_exported_archive_scans_back(spark, odd_dir, store):
+    export_csv(read_incidents(spark, odd_dir), store)
+    scanned = scan_delimited(spark, store.folder(CSV_FILES), jobs.STATS_BY_COUNTRY_ATTACK.policy)
+    padding = "".join(map(chr, range(0x21)))
+    expected = [
+        (
+            *((row[name] or "").strip(padding) for name in ("country", "attack_type")),
+            row["financial_loss"],
+            row["resolution_hours"],
+        )
+        for row in table_rows(odd_dir, "incidents")
+        if None not in (row["financial_loss"], row["resolution_hours"])
+        and abs(row["financial_loss"]) < 10**15
+        and not any(re.search("[,\r\n]", str(value)) for value in row.values())
+    ]
+    assert expected and sorted(row[-4:] for row in scanned.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("with_origin", [True, False])
+def test_parquet_files_are_not_mistaken_for_text(spark, tmp_path, with_origin):
     folder = write_tables(tmp_path, incidents=[{"incident_id": 1}])
     with pytest.raises(PySparkException, match="expected CSV text"):
-        read_lines(spark, folder)
+        read_lines(spark, folder, with_origin).collect()
+
+
+def test_a_missing_input_is_named(spark, tmp_path):
+    with pytest.raises(InvalidInputError, match="nowhere"):
+        read_lines(spark, str(tmp_path / "nowhere"))

@@ -8,7 +8,7 @@ import pytest
 
 from breachbook.errors import InvalidInputError, OutputExistsError
 from breachbook.ingest import queries
-from breachbook.ingest.deliveries import loaded_paths, sync_deliveries
+from breachbook.ingest.deliveries import loaded_paths, sync_deliveries, with_line_counts
 from breachbook.ingest.export import CSV_HEADER
 from breachbook.sql_definitions import expand_includes
 from tests.comparison import assert_matches_definition, assert_same_rows, run_sql
@@ -26,10 +26,12 @@ from tests.samples import (
 def test_loading_again_or_after_a_stop_doubles_nothing(spark, odd_dir, store, stop_before_commit):
     queries.load_incident_table(spark, odd_dir, store.root)
     stop_before_commit(lambda: queries.load_incident_table(spark, odd_dir, store.root))
-    records = queries.load_incident_table(spark, odd_dir, store.root)
+    columns = queries.load_incident_table(spark, odd_dir, store.root).columns
 
-    assert_matches_definition(records, queries.load_incident_table, odd_dir)
-    assert_matches_definition(store.read("quarantine"), queries.quarantine_bad_lines, odd_dir)
+    records = spark.read.parquet(f"{store.root}/records")
+    quarantine = spark.read.parquet(f"{store.root}/quarantine")
+    assert_matches_definition(records.select(columns), queries.load_incident_table, odd_dir)
+    assert_matches_definition(quarantine, queries.quarantine_bad_lines, odd_dir)
     assert {"year=2016", "year=-5"} <= {
         path.name for path in Path(store.folder("records")).iterdir()
     }
@@ -74,6 +76,11 @@ def test_exported_files_hold_a_header_and_exactly_the_lines(spark, configure, od
     assert sorted(ids) == sorted(row["incident_id"] for row in table_rows(odd_dir, "incidents"))
 
 
+def sync(files, lines, store, period="year"):
+    listed = table(store.spark, "incident_files", files)
+    sync_deliveries(with_line_counts(listed, lines), lines, store, period)
+
+
 @pytest.fixture
 def deliveries(spark):
     """Three deliveries of one path, of which the last two tie in time, and one of another path."""
@@ -86,10 +93,10 @@ def deliveries(spark):
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
-def test_the_newest_delivery_wins_in_any_order(spark, store, deliveries, order):
+def test_the_newest_delivery_wins_in_any_order(store, deliveries, order):
     files, lines = deliveries
     for index in order:
-        sync_deliveries(table(spark, "incident_files", [files[index], files[3]]), lines, store)
+        sync([files[index], files[3]], lines, store)
     assert sorted(loaded_paths(store).collect()) == [
         ("a.csv", 3, 2, 3, 71), ("b.csv", 4, 0, 4, 100)
     ]
@@ -110,17 +117,39 @@ def test_syncing_resumes_after_a_stop_and_then_skips_everything(
     assert part_files(store.root) == files
 
 
-def test_a_table_keeps_the_period_it_was_started_with(spark, store, deliveries):
+def test_a_table_keeps_the_period_it_was_started_with(store, deliveries):
     files, lines = deliveries
-    sync_deliveries(table(spark, "incident_files", files[:1]), lines, store, "month")
+    sync(files[:1], lines, store, "month")
     with pytest.raises(ValueError, match="stored by month"):
-        sync_deliveries(table(spark, "incident_files", files), lines, store, "year")
+        sync(files, lines, store, "year")
 
 
-def test_an_emptied_file_removes_its_earlier_rows(spark, store, deliveries):
+def test_an_emptied_file_removes_its_earlier_rows(store, deliveries):
     files, lines = deliveries
     emptied = (5, "a.csv", FEED_START + timedelta(days=1))
     for delivery in (files[0], emptied):
-        sync_deliveries(table(spark, "incident_files", [delivery]), lines, store)
+        sync([delivery], lines, store)
     assert loaded_paths(store).collect() == [("a.csv", 5, 1, 0, 0)]
     assert store.read("records").isEmpty()
+
+
+def test_a_file_that_is_listed_before_its_lines_land_is_loaded_again(store, deliveries):
+    files, lines = deliveries
+    for landed_bytes, records in [(0, 0), (len(CSV_HEADER) + 2, 2), (10**6, 7)]:
+        sync(files, lines.where(lines.byte_offset < landed_bytes), store)
+        assert store.read("records").count() == records
+    assert [row.replaced_files for row in sorted(loaded_paths(store).collect())] == [2, 0]
+
+
+def test_a_restated_loss_is_withdrawn_and_added_but_a_new_order_is_no_change(spark, tmp_path):
+    first, second = GOLDEN_LINES[1:3]
+    contents = [[first, second], [second, first], [second, first.replace("10.50", "11")], []]
+    folder = write_tables(
+        tmp_path,
+        incident_files=[(n, "a.csv", FEED_START) for n in range(4)],
+        incident_lines=[row for n, each in enumerate(contents) for row in file_lines(each, n)],
+    )
+    log = queries.delivery_corrections(spark, folder)
+    assert sorted(log.select("file_id", "financial_loss", "count_change").collect()) == [
+        (2, 10.5, -1), (2, 11, 1), (3, 11, -1), (3, 20.5, -1)
+    ]

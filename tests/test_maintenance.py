@@ -2,16 +2,27 @@
 
 from datetime import timedelta
 from decimal import Decimal
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from breachbook.errors import OutputExistsError
 from breachbook.maintenance import backfill, changes, history, queries, refresh, summaries
 from breachbook.sources.records import read_records
 from breachbook.sources.tables import read_incidents, read_table
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.samples import FEED_START, part_files, table, update
+from tests.odd_tables import odd_tables
+from tests.samples import (
+    FEED_START,
+    GOLDEN_LINES,
+    file_lines,
+    part_files,
+    spoil,
+    table,
+    update,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -42,10 +53,9 @@ def test_batches_merge_in_any_order_and_only_once(spark, odd_dir, archive, store
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_upserts_ignore_order_and_replays(odd_dir, archive, scrambled_batches, store):
-    changes.store_archive(store, archive)
+    changes.store_archive(store, archive, "first", ids_per_part=100)
     for batch in scrambled_batches:
         changes.apply_updates(store, batch)
-        store.compact(folders=2)
     current = changes.current_incidents(store)
     assert_matches_definition(current, queries.upsert_incident_updates, odd_dir)
 
@@ -66,10 +76,10 @@ def test_a_stopped_merge_leaves_the_last_table_readable(
 def test_a_summary_refreshed_in_batches_equals_a_fresh_one(
     odd_dir, archive, scrambled_batches, store
 ):
-    refresh.store_archive_summary(store, archive)
+    refresh.store_archive_summary(store, archive, "first", ids_per_part=100)
     for batch in scrambled_batches:
-        refresh.refresh_summary(store, archive, batch)
-    summary = store.read(refresh.SUMMARY)
+        refresh.refresh_summary(store, batch)
+    summary = refresh.read_summary(store)
     assert_matches_definition(summary, queries.refresh_summary_after_updates, odd_dir)
 
 
@@ -89,18 +99,79 @@ def test_a_refresh_writes_only_the_touched_groups(spark, store):
         )
     ]
 
-    def refreshed_groups():
-        refresh.refresh_summary(store, archive, table(spark, "incident_updates", feed))
-        return {row.country for row in spark.read.parquet(store.folder(refresh.SUMMARY)).collect()}
+    def refreshed_groups(batch):
+        before = part_files(store.folder(refresh.SUMMARY))
+        refresh.refresh_summary(store, table(spark, "incident_updates", batch))
+        written = set(part_files(store.folder(refresh.SUMMARY))).difference(before)
+        return {name for file in written for name in pq.read_table(file)["country"].to_pylist()}
 
-    refresh.store_archive_summary(store, archive)
-    assert refreshed_groups() == {"shrunk", "emptied", "new"}
-    assert refreshed_groups() == set()
-    assert sorted(store.read(refresh.SUMMARY).drop("attack_type").collect()) == [
+    refresh.store_archive_summary(store, archive, "first")
+    assert refreshed_groups(feed) == {"shrunk", "new"}
+    assert refreshed_groups(feed) == set()
+    assert sorted(refresh.read_summary(store).drop("attack_type").collect()) == [
         ("kept", 1, 0, 1, 0),
         ("new", 1, 2, 0, 1),
         ("shrunk", 1, 0, 5, -1),
     ]
+    # These two groups lie in the same part of the table.
+    assert refreshed_groups([update(3, 9, "open", 0, country="emptied")]) == {"emptied", "shrunk"}
+    assert ("emptied", None, 1, 0, 0, 0) in refresh.read_summary(store).collect()
+
+
+def test_a_refresh_reads_only_the_incidents_near_its_batch(spark, store):
+    rows = [{"incident_id": n, "country": "Orn", "affected_users": n} for n in range(40)]
+    refresh.store_archive_summary(store, table(spark, "incidents", rows), "first", ids_per_part=10)
+    spoil(file for file in part_files(store.folder(changes.STATES)) if "part=1" not in file.parts)
+    refresh.refresh_summary(store, table(spark, "incident_updates", [update(1, 15, "retract", 0)]))
+    assert refresh.read_summary(store).collect() == [("Orn", None, 39, 0, 39, -1)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.upsert_incident_updates,
+        queries.refresh_summary_after_updates,
+        queries.backfill_late_incidents,
+        queries.curate_incident_table,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_rerun_takes_in_a_changed_archive(spark, tmp_path, store, job):
+    tables = odd_tables()
+    for half in (0, 1):
+        added = {name: tables[name][half::2] for name in ("incidents", "incident_updates")}
+        folder = write_tables(tmp_path / "in", **added)
+        result = job(spark, folder, store.root)
+    assert_matches_definition(result, job, folder)
+
+
+def test_another_batch_under_a_used_name_fails_unless_it_may_replace(spark, tmp_path, store):
+    def delivered(**options):
+        merged = queries.merge_summaries(spark, folder, store.root, **options)
+        return sum(row.delivered_count for row in merged.collect())
+
+    folder = write_tables(tmp_path / "in", incidents=[], incident_lines=file_lines(GOLDEN_LINES))
+    assert delivered() == delivered() == 13
+    write_tables(tmp_path / "in", incident_lines=file_lines(GOLDEN_LINES[:2], file_id=2))
+    with pytest.raises(OutputExistsError, match="lines-delivered"):
+        delivered()
+    assert (delivered(replace=True), delivered(batch="second")) == (14, 28)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_curation_explains_every_removed_incident(spark, tmp_path, store):
+    archive = [
+        {"incident_id": 1, "country": "Orn"},
+        {"incident_id": 2, "country": " ORN", "reported_at": FEED_START},
+        {"incident_id": 3, "country": "Vale"},
+    ]
+    feed = [update(1, 3, "retract", 0), update(2, 4, "open", 0, country="Orn", attack_type=" ")]
+    folder = write_tables(tmp_path / "in", incidents=archive, incident_updates=feed)
+    kept = queries.curate_incident_table(spark, folder, store.root)
+    assert kept.select("incident_id", "country", "copies").collect() == [(2, "Orn", 3)]
+    assert sorted(spark.read.parquet(f"{store.root}/removed").collect()) == [
+        (1, "copy", 2), (3, "retracted", None), (4, "copy", 2)
+    ]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -140,12 +211,11 @@ def test_a_backfill_rewrites_only_reopened_years(
     def run():
         return queries.backfill_late_incidents(spark, odd_dir, store.root)
 
-    backfill.publish_counts(store, archive, queries.PUBLICATION_CUTOFF)
-    published = {file: file.stat().st_mtime_ns for file in part_files(store.root)}
-    stop_before_commit(run)
+    stop_before_commit(run, after_commits=1)
+    published = set(part_files(store.folder(backfill.YEARLY_COUNTS)))
     run()
     assert_matches_definition(run(), queries.backfill_late_incidents, odd_dir)
+    backfill.publish_counts(store, archive, queries.PUBLICATION_CUTOFF, "equal rows in other files")
 
-    rewritten = {file.parent.name for file in part_files(store.folder(backfill.YEARLY_COUNTS))}
-    assert rewritten == {"year=21", "year=2019", "year=2025"}
-    assert all(Path(file).stat().st_mtime_ns == time for file, time in published.items())
+    rewritten = published.symmetric_difference(part_files(store.folder(backfill.YEARLY_COUNTS)))
+    assert {file.parent.name for file in rewritten} == {"year=21", "year=2019", "year=2025"}

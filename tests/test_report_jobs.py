@@ -1,17 +1,22 @@
 """Report jobs from end to end: their text, order, quarantine, save modes and resumption."""
 
 import re
+from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from breachbook.errors import InvalidInputError, JobError, OutputExistsError
 from breachbook.ingest.export import CSV_HEADER, export_csv
-from breachbook.plans import queries
+from breachbook.plans import jobs, queries
+from breachbook.plans.runner import summarize_lines
+from breachbook.schema import INCIDENT_FIELDS
 from breachbook.sources.store import Store
-from breachbook.sources.tables import read_incidents
-from tests.comparison import assert_matches_definition, assert_same_rows
+from breachbook.sources.tables import read_incidents, read_lines
+from tests.comparison import assert_matches_definition, assert_same_rows, physical_plan
 from tests.samples import (
+    FEED_START,
     GOLDEN_LINES,
     file_lines,
     folder_text,
@@ -71,26 +76,27 @@ def dirty_input(tmp_path):
     return write_tables(tmp_path / "dirty", incident_lines=lines)
 
 
-def report_text(spark, output) -> str:
-    return folder_text(Store(spark, str(output)).folder("report"))
+def report_text(output) -> str:
+    return folder_text(f"{output}/report")
 
 
 def test_the_text_of_every_report(spark, clean_input, store):
     queries.run_all_reports(spark, clean_input, store.root)
     for name, opening in OPENINGS.items():
-        assert report_text(spark, f"{store.root}/{name}")[: len(opening)] == opening
+        assert report_text(f"{store.root}/{name}")[: len(opening)] == opening
 
 
 def test_a_file_with_only_a_header_gives_empty_reports(spark, tmp_path, store):
     source = write_tables(tmp_path / "in", incident_lines=file_lines([CSV_HEADER]))
     assert queries.run_all_reports(spark, source, store.root).isEmpty()
-    assert {report_text(spark, f"{store.root}/{name}") for name in OPENINGS} == {""}
+    assert {report_text(f"{store.root}/{name}") for name in OPENINGS} == {""}
 
 
 def test_csv_files_give_the_same_reports_as_their_table(spark, odd_dir, tmp_path):
     for row in sorted(table_rows(odd_dir, "incident_lines"), key=lambda row: row["byte_offset"]):
-        with open(tmp_path / f"{row['file_id']}.csv", "ab") as file:
-            file.write(f"{row['line']}\r\n".encode())
+        # Each file gets a byte order mark of its own, so that one in its first line stays.
+        with open(tmp_path / f"{row['file_id']}.csv", "a", encoding="utf-8-sig") as file:
+            file.write(row["line"] + ("\n", "\r\n", "\r")[row["file_id"] % 3])
     entries = queries.run_all_reports(spark, str(tmp_path))
     assert_matches_definition(entries, queries.run_all_reports, odd_dir)
 
@@ -117,18 +123,18 @@ def test_a_report_in_many_files_is_ordered_by_its_keys(spark, odd_dir, store):
     rows = queries.stats_by_country_attack(spark, odd_dir, store.root).collect()
     by_keys = [row.report_line for row in sorted(rows)]
     assert by_keys != sorted(by_keys) and len(part_files(store.folder("report"))) > 1
-    assert report_text(spark, store.root) == "".join(f"{line}\n" for line in by_keys)
+    assert report_text(store.root) == "".join(f"{line}\n" for line in by_keys)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_archive_reports_are_written_in_order_and_unescaped(spark, odd_dir, tmp_path):
     ranking = queries.report_ranking(spark, odd_dir, str(tmp_path / "ranking")).collect()
     entries = sorted((str(row.year), row.report_text) for row in ranking)
-    assert report_text(spark, tmp_path / "ranking") == "".join(f"{k}\t{v}\n" for k, v in entries)
+    assert report_text(tmp_path / "ranking") == "".join(f"{k}\t{v}\n" for k, v in entries)
 
     lines = queries.report_decimal_comma(spark, odd_dir, str(tmp_path / "comma")).collect()
     lines.sort(key=lambda row: [(label is None, label) for label in row[:2]])
-    assert report_text(spark, tmp_path / "comma") == "".join(f"{row[2]}\n" for row in lines)
+    assert report_text(tmp_path / "comma") == "".join(f"{row[2]}\n" for row in lines)
 
 
 def test_trend_blocks_are_ordered_by_their_joined_label(spark, tmp_path, store):
@@ -138,7 +144,7 @@ def test_trend_blocks_are_ordered_by_their_joined_label(spark, tmp_path, store):
         for year in (2020, 2021)
     ]
     queries.report_trend(spark, write_tables(tmp_path / "in", incidents=incidents), store.root)
-    keys = [line for line in report_text(spark, store.root).split("\n") if line.endswith("\t")]
+    keys = [line for line in report_text(store.root).split("\n") if line.endswith("\t")]
     assert keys == ["Upper Vale|Lure\t", "Upper|Lure\t", "|Lure\t"]
 
 
@@ -170,14 +176,14 @@ def test_a_rerun_replaces_an_earlier_or_stopped_one(
     spark, clean_input, dirty_input, store, stop_before_commit
 ):
     queries.best_defense_by_country(spark, dirty_input, store.root)
-    earlier = report_text(spark, store.root)
+    earlier = report_text(store.root)
     assert store.read("quarantine").collect() == [(9, len(CSV_HEADER) + 1, SHORT_LINE)]
 
     stop_before_commit(lambda: queries.best_defense_by_country(spark, clean_input, store.root))
-    assert report_text(spark, store.root) == earlier
+    assert report_text(store.root) == earlier
 
     queries.best_defense_by_country(spark, clean_input, store.root)
-    assert report_text(spark, store.root).count("\n") == 4 and store.read("quarantine").isEmpty()
+    assert report_text(store.root).count("\n") == 4 and store.read("quarantine").isEmpty()
 
 
 def test_a_strict_run_fails_on_a_fatal_line_and_writes_nothing(
@@ -229,3 +235,63 @@ def test_a_failed_report_leaves_nothing_and_spares_the_others(spark, dirty_input
     with pytest.raises(JobError, match="impact_by_industry: invalid line"):
         queries.run_all_reports(spark, dirty_input, store.root, only=names, strict=True)
     assert [path.name for path in Path(store.root).iterdir()] == ["incidents_by_country"]
+
+
+def test_a_summary_is_read_without_the_quarantined_lines(spark, dirty_input):
+    chosen = [jobs.IMPACT_BY_INDUSTRY, jobs.BEST_DEFENSE_BY_COUNTRY]
+    for number, summarized in enumerate(summarize_lines(read_lines(spark, dirty_input), chosen)):
+        plan = physical_plan(summarized.summary)
+        assert re.search(rf"PartitionFilters: .*\(job#\d+ = {number}\)", plan)
+        assert "line:" not in plan.partition("ReadSchema")[2]
+        assert [row.line for row in summarized.quarantined.collect()] == [SHORT_LINE]
+
+
+def test_archive_reports_with_nulls_and_padding(spark, tmp_path, store):
+    incidents = [
+        ("Brazil", 2020, "Lure", "IT", Decimal("1.00"), 10, "Brazil", "Flaw", "Filter", 4),
+        ("Brazil", 2021, "Lure", "IT", None, 30, None, "Flaw", "Filter", 7),
+        (" Brazil", 2021, "Lure", None, Decimal("5.00"), None, None, None, "Wall", None),
+        (None, None, None, "IT", Decimal("2.01"), -1, None, "Flaw", None, 1),
+    ]
+    rows = [dict(zip(INCIDENT_FIELDS, row), incident_id=n) for n, row in enumerate(incidents)]
+    queries.run_archive_reports(spark, write_tables(tmp_path / "in", incidents=rows), store.root)
+    pattern = "\t\n1. Lure with Flaw (Avg Resolution: {}.00 hours)\n"
+    assert {name: report_text(f"{store.root}/{name}") for name in OPENINGS} == {
+        "incidents_by_country": " Brazil\t1\nBrazil\t2\n\t1\n",
+        "incidents_by_attack_type": "Lure\t3\n\t1\n",
+        "token_occurrences": "Brazil\t3\n",
+        "max_affected_users_by_year": "2020\t10\n2021\t30\n",
+        "resolution_by_vulnerability": "Flaw\tAvg Resolution Time: 4.00 hours, Total Attacks: 3\n",
+        "impact_by_industry": "IT\tAvg Users: 4.50, Avg Loss: 1.51M\n",
+        "stats_by_country_attack": (
+            "Brazil - Lure\tAvg Resolution Time: 4.00 hours, Total Loss: $1.00M, "
+            "Total Incidents: 1\n"
+            " - \tAvg Resolution Time: 1.00 hours, Total Loss: $2.01M, Total Incidents: 1\n"
+        ),
+        "resolution_by_defense_source": (
+            "Filter - Brazil\tAvg Time: 4.00 h | Incidents: 1\n"
+            "Filter - \tAvg Time: 7.00 h | Incidents: 1\n"
+            " - \tAvg Time: 1.00 h | Incidents: 1\n"
+        ),
+        "costliest_country_by_attack": (
+            "Lure\tTop Country:  Brazil (Avg Loss: $5.00M)\n\tTop Country:  (Avg Loss: $2.01M)\n"
+        ),
+        "best_defense_by_country": (
+            "Brazil\tBest Defense: Filter (Avg Time: 5.50 hours)\n"
+            "\tBest Defense:  (Avg Time: 1.00 hours)\n"
+        ),
+        "top_patterns_by_year": f"2020{pattern.format(4)}2021{pattern.format(7)}",
+        "attack_trends": (
+            "Brazil|Lure\t\nPeriod: 2020-2021\nTotal Occurrences: 2\nYearly Breakdown:\n"
+            "  2020: 1 attacks\n  2021: 1 attacks\nTrend: ▲ 0.0% (1 → 1)\n\n"
+        ),
+    }
+
+
+def test_an_edition_replaces_the_last_one_even_if_it_is_empty(spark, clean_input, store):
+    write_tables(Path(clean_input), incident_files=[(1, "drop/a.csv", FEED_START)])
+    published = queries.run_all_reports(spark, clean_input, store.root).collect()
+    queries.publish_edition(spark, clean_input, store.root, FEED_START - timedelta(days=1))
+    assert {report_text(f"{store.root}/{name}") for name in OPENINGS} == {""}
+    changes = spark.read.parquet(f"{store.root}/changes").collect()
+    assert sorted(changes) == sorted((*entry, 1, 0, "withdrawn") for entry in published)

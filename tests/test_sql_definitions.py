@@ -26,6 +26,7 @@ WITHOUT_SQL = {
     "cluster_countries_by_attack_mix",
     "estimate_missing_loss",
     "label_spelling_clusters",
+    "land_delivered_files",
     "predict_resolution_hours",
     "run_archive_reports",
     "stratified_incident_sample",

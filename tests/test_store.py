@@ -1,11 +1,15 @@
-"""Output folders: atomic commits, upserts, partition rewrites and save modes."""
+"""Output folders: fixed paths, commits that survive stops, partition rewrites and save modes."""
 
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from breachbook.errors import ConcurrentWriteError, OutputExistsError
+from breachbook.sources.filesystem import SharedPath
+from breachbook.sources.parts import PART, upsert, with_hashed_part
 from breachbook.sources.store import Store, open_output
 from tests.comparison import assert_same_rows
 from tests.samples import frame, part_files
@@ -16,71 +20,99 @@ def pairs(spark):
     return lambda *rows: frame(spark, list(rows), "key string, value int")
 
 
-def test_replacing_supersedes_without_deleting(spark, store, pairs):
-    first = store.replace("t", pairs(("a", 1)))
-    old_folder = store.folder("t")
+@pytest.fixture
+def plain_rows(spark, store):
+    """Read a folder of the output as any user of Spark would."""
+    return lambda name: sorted(spark.read.parquet(f"{store.root}/{name}").collect())
+
+
+def test_replacing_supersedes_without_deleting(store, pairs, plain_rows):
+    store.replace("t", pairs(("a", 1)))
     store.replace("t", pairs(("b", 2)))
-    assert Store(spark, store.root).read("t").collect() == [("b", 2)]
-    assert first.collect() == [("a", 1)]
-    assert store.superseded_folders() == [old_folder]
+    assert plain_rows("t") == [("b", 2)]
+    assert plain_rows("_superseded/*/t") == [("a", 1)]
 
 
 def test_a_failed_commit_removes_only_its_own_folders(store, pairs):
     store.replace("t", pairs(("a", 1)))
     (Path(store.root) / "part-of-someone-else").write_text("keep")
     before = part_files(store.root)
-    with pytest.raises(RuntimeError), store.commit("doomed") as commit:
+    with pytest.raises(RuntimeError), store.commit(run="doomed") as commit:
         commit.replace("t", pairs(("b", 2)))
         commit.append("u", pairs(("c", 3)))
         raise RuntimeError
     assert part_files(store.root) == before
-    assert store.tables() == ["t"] and not store.has_commit("doomed")
+    assert store.tables() == ["t"] and store.note("run") is None
 
 
-def test_files_of_a_stopped_run_are_never_read(store, pairs, stop_before_commit):
+def test_files_of_a_stopped_run_are_never_read(store, pairs, plain_rows, stop_before_commit):
     def append():
-        with store.commit("batch") as commit:
+        with store.commit(batch=1) as commit:
             commit.append("t", pairs(("a", 1)))
 
     stop_before_commit(append)
     assert part_files(store.root) and not store.has_table("t")
     append()
-    assert store.read("t").collect() == [("a", 1)] and store.has_commit("batch")
+    assert plain_rows("t") == [("a", 1)] and store.note("batch") == 1
+
+
+@pytest.mark.parametrize("renames_made", range(5))
+def test_a_commit_that_stops_between_renames_is_finished_later(
+    spark, store, pairs, plain_rows, renames_made
+):
+    def write(key):
+        with store.commit(run=key) as commit:
+            commit.replace("whole", pairs((key, 1)).coalesce(1))
+            commit.append("log", pairs((key, 1)).coalesce(1))
+
+    move, moves = SharedPath.move_once, count()
+
+    def move_or_stop(source, target):
+        if next(moves) == renames_made:
+            raise KeyboardInterrupt
+        move(source, target)
+
+    write("old")
+    with patch.object(SharedPath, "move_once", move_or_stop), pytest.raises(KeyboardInterrupt):
+        write("new")
+    assert Store(spark, store.root).note("run") == "new"
+    assert plain_rows("whole") == [("new", 1)] and plain_rows("log") == [("new", 1), ("old", 1)]
 
 
 def test_a_commit_sees_its_own_writes_before_readers_do(store, pairs):
     store.replace("t", pairs(("a", 1)))
     with store.commit() as commit:
         commit.append("t", pairs(("b", 2)))
-        assert (commit.read("t").count(), store.read("t").count()) == (2, 1)
+        assert (commit.read("t").collect(), store.read("t").collect()) == ([("b", 2)], [("a", 1)])
 
 
-def test_upserts_and_appends_hold_through_compaction(store, pairs):
-    expected = {"a": 0, "b": 0, None: 0}
-    store.replace("keyed", pairs(*expected.items()))
-    full_copy = store.folder("keyed")
+def test_upserts_and_appends_leave_plain_tables_and_one_marker(store, pairs, plain_rows):
     batches = [
-        {"a": None, "c": 1, "never": None}, {None: 2}, {"c": None, "d": 3}, {"d": 4}, {"a": 5}
+        {"a": 0, "b": 0, None: 0},
+        {"a": None, "c": 1, "never": None},
+        {None: 2},
+        {"c": None, "d": 3},
+        {"a": 5},
     ]
+    expected = {}
     for number, batch in enumerate(batches):
         with store.commit() as commit:
-            commit.upsert("keyed", pairs(*batch.items()), ["key"], delete=F.col("value").isNull())
+            changed = with_hashed_part(pairs(*batch.items()), ["key"])
+            upsert(commit, "keyed", changed, ["key"], keep=F.col("value").isNotNull())
             commit.append("log", pairs(("batch", number)))
-        store.compact(folders=2)
         expected = {key: value for key, value in (expected | batch).items() if value is not None}
-        assert_same_rows(store.read("keyed"), pairs(*expected.items()))
+        assert_same_rows(store.read("keyed").drop(PART), pairs(*expected.items()))
 
-    assert sorted(row.value for row in store.read("log").collect()) == [0, 1, 2, 3, 4]
-    assert len({Path(file).parent for file in store.read("log").inputFiles()}) == 2
-    assert full_copy not in store.superseded_folders()
+    assert [row.value for row in plain_rows("log")] == [0, 1, 2, 3, 4]
+    assert [marker.name for marker in Path(store.root).glob("*.json")] == ["_commit.json"]
 
 
-def test_partitions_are_replaced_or_emptied(store, pairs):
+def test_partitions_are_replaced_emptied_or_added_to(store, pairs, plain_rows):
     with store.commit() as commit:
         commit.replace("t", pairs(("a", 1), ("b", 2), ("c", 3), ("d", None)), partition_by="value")
     with store.commit() as commit:
-        commit.replace_partitions("t", pairs(("A", 1), ("C", 3)), "value", [1, 2])
-    assert sorted(row.key for row in store.read("t").collect()) == ["A", "C", "c", "d"]
+        commit.append("t", pairs(("A", 1), ("C", 3), ("E", 5)), "value", emptied=[1, 2, 9])
+    assert [row.key for row in plain_rows("t")] == ["A", "C", "E", "c", "d"]
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(store, pairs):
@@ -103,12 +135,3 @@ def test_save_modes(spark, tmp_path):
         open_output(spark, str(tmp_path), "errorifexists")
     with pytest.raises(ValueError, match="mode"):
         open_output(spark, str(tmp_path), "append")
-
-
-def test_merging_the_first_upserts_of_a_table_keeps_their_removals(store, pairs):
-    for batch in [[("a", 1), ("b", 1)], [("a", None)], [("c", 3)]]:
-        with store.commit() as commit:
-            commit.upsert("t", pairs(*batch), ["key"], delete=F.col("value").isNull())
-        store.compact(folders=2)
-    assert sorted(store.read("t").collect()) == [("b", 1), ("c", 3)]
-    assert len(store.folders("t")) == 2

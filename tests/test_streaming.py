@@ -4,17 +4,19 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from breachbook.errors import OutputExistsError
+from breachbook.sources.store import Store
 from breachbook.sources.tables import stream_table
 from breachbook.streaming import alerts, deadlines, leaderboards, queries, waves, windows
 from breachbook.streaming.runner import run_stream
 from tests.comparison import assert_matches_definition
 from tests.odd_tables import odd_tables
-from tests.samples import FEED_START, table, update, write_tables
+from tests.samples import FEED_START, part_files, spoil, update, write_tables
 
 SOURCES = {
     queries.stream_load_incidents: "incident_lines",
@@ -41,7 +43,7 @@ def test_shuffled_batches_and_a_stop_change_nothing(
             stop_before_commit(lambda: job(spark, folder, store.root))
         else:
             result = job(spark, folder, store.root)
-    assert store.has_commit("batch-2")
+    assert store.note("batch") == 2
     assert_matches_definition(result, job, folder)
 
 
@@ -52,7 +54,7 @@ def test_a_batch_that_spark_repeats_is_not_applied_twice(
     lines = odd_tables()["incident_lines"]
     folder = write_tables(tmp_path / "in", incident_lines=lines[::2])
     stop_after_commit(lambda: job(spark, folder, store.root))
-    assert store.has_commit("batch-0")
+    assert Store(spark, store.root).note("batch") == 0
     write_tables(tmp_path / "in", incident_lines=lines[1::2])
     assert_matches_definition(job(spark, folder, store.root), job, folder)
 
@@ -60,7 +62,7 @@ def test_a_batch_that_spark_repeats_is_not_applied_twice(
 def test_a_backlog_is_read_in_batches_of_bounded_size(spark, odd_dir, store):
     stream = stream_table(spark, odd_dir, "incidents", files_per_batch=2)
     run_stream(stream, store, lambda commit, batch: commit.append("copy", batch))
-    assert store.last_label() == "batch-1"
+    assert store.note("batch") == 1
     assert store.read("copy").count() == len(odd_tables()["incidents"])
 
 
@@ -87,19 +89,19 @@ def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path, store):
     folder = write_tables(tmp_path / "in", incident_updates=feed[::2])
     later = Path(write_tables(tmp_path / "later", incident_updates=feed[1::2]))
 
-    def wait_for(label):
+    def wait_for(batch):
         deadline = time.monotonic() + 300
-        while not store.has_commit(label):
+        while not Path(f"{store.root}/_stream/commits/{batch}").exists():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(queries.stream_attack_windows, spark, folder, store.root, "1 second")
         try:
-            wait_for("batch-0")
+            wait_for(0)
             for file in later.glob("*/*.parquet"):
                 (Path(folder) / file.relative_to(later)).hardlink_to(file)
-            wait_for("batch-1")
+            wait_for(1)
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -112,13 +114,13 @@ def test_a_folder_in_which_nothing_has_arrived_gives_empty_tables(spark, tmp_pat
 
 
 @pytest.fixture
-def feed(spark, store):
-    """Hand one batch of updates to a batch handler, and return a table's rows afterwards."""
+def feed(spark, store, tmp_path):
+    """Run a job on one more batch of updates, and return its rows afterwards."""
+    folder = write_tables(tmp_path / "in", watch_tokens=[("board", "Orn")])
 
-    def deliver(handle, result_table, *updates):
-        with store.commit() as commit:
-            handle(commit, table(spark, "incident_updates", list(updates)))
-        return [tuple(row.values()) for row in store.read(result_table).toArrow().to_pylist()]
+    def deliver(job, *updates):
+        write_tables(tmp_path / "in", incident_updates=list(updates))
+        return [tuple(row.values()) for row in job(spark, folder, store.root).toArrow().to_pylist()]
 
     return deliver
 
@@ -128,39 +130,41 @@ def minute(number):
 
 
 def test_an_opening_out_of_order_unites_two_waves(feed):
+    job = partial(queries.stream_attack_waves, min_openings=1)
+
     def opened(*minutes):
         rows = [update(int(at), 1, "open", at, country="Orn", attack_type="Lure") for at in minutes]
-        return sorted(row[2:] for row in feed(waves.update_waves, waves.WAVES, *rows))
+        return sorted(row[2:] for row in feed(job, *rows))
 
     assert opened(60, 120, 240) == [(minute(60), minute(120), 2), (minute(240), minute(240), 1)]
     assert opened(180, 0, 120) == [(minute(0), minute(240), 5)]
     assert opened(300.001)[1:] == [(minute(300.001), minute(300.001), 1)]
 
 
-def test_a_late_opening_goes_to_the_side_output_once(feed):
+def test_a_late_opening_goes_to_the_side_output_once(store, feed):
     late, on_the_bound = update(1, 1, "open", 0, delay=72.001), update(2, 1, "open", 0, delay=72)
-    feed(windows.update_windows, windows.WINDOWS, late, late, on_the_bound)
-    assert [row[0] for row in feed(windows.update_windows, windows.LATE_UPDATES, late)] == [1]
-    assert sorted(feed(windows.update_windows, windows.WINDOWS, on_the_bound)) == [
+    feed(queries.stream_attack_windows, late, late, on_the_bound)
+    assert sorted(feed(queries.stream_attack_windows, late, on_the_bound)) == [
         (minute(-360 * steps), None, 1, 0) for steps in (3, 2, 1, 0)
     ]
+    assert [row.update_id for row in store.read(windows.LATE_UPDATES).collect()] == [1]
 
 
-def test_a_country_leaves_the_winners_with_its_last_incident(feed):
+def test_a_country_leaves_the_winners_with_its_last_incident(store, feed):
     def winners(*updates):
-        return feed(leaderboards.publish_best_defenses, leaderboards.LEADERBOARD, *updates)
+        return feed(queries.stream_best_defense, *updates)
 
     state = {"country": "Orn", "defense_mechanism": "Filter", "resolution_hours": 4}
     assert winners(update(1, 1, "open", 0, **state)) == [("Orn", "Filter", 4.0, 1)]
     assert winners(update(3, 1, "retract", 9)) == []
     assert winners(update(2, 1, "revise", 9, **state)) == []
+    states = leaderboards.current_states(store).select("last_update_id", "retracted")
+    assert states.collect() == [(3, True)]
 
 
 def test_a_status_follows_the_clock_of_the_feed(feed):
     def status(*updates):
-        return {
-            row[0]: row[3] for row in feed(deadlines.update_statuses, deadlines.STATUSES, *updates)
-        }
+        return {row[0]: row[3] for row in feed(queries.stream_overdue_incidents, *updates)}
 
     deadline = 100 + 48 * 60
     assert status(update(1, 1, "open", 100), update(2, 2, "revise", deadline)) == {1: "pending"}
@@ -170,21 +174,34 @@ def test_a_status_follows_the_clock_of_the_feed(feed):
     assert status(update(6, 1, "open", 0)) == {1: "retracted"}
 
 
-def test_an_alert_is_appended_in_the_batch_of_its_first_match(spark, store, feed):
-    tokens = table(spark, "watch_tokens", [("board", "Orn")])
-
-    def appended(*updates):
-        feed(
-            lambda commit,
-            batch: alerts.append_alerts(commit, batch, tokens),
-            alerts.ALERTS,
-            *updates,
-        )
-        return [
-            row.incident_id for row in spark.read.parquet(store.folder(alerts.ALERTS)).collect()
-        ]
-
-    assert appended(update(1, 1, "open", 0, country="Orn", attack_source="Orn")) == [1]
-    assert appended(
-        update(2, 1, "revise", 1, country="Orn"), update(3, 2, "revise", 1, country="Orn")
-    ) == [2]
+def test_an_alert_is_appended_in_the_batch_of_its_first_match(feed):
+    def alerted(*updates):
+        return sorted(row[0] for row in feed(queries.stream_watchlist_alerts, *updates))
+
+    assert alerted(update(1, 1, "open", 0, country="Orn", attack_source="Orn")) == [1]
+    assert alerted(*(update(1 + n, n, "revise", 1, country="Orn") for n in (1, 2))) == [1, 2]
+
+
+GROWING_TABLES = {
+    queries.stream_best_defense: [leaderboards.STATE_LOG],
+    queries.stream_watchlist_alerts: [alerts.ALERTS],
+    queries.stream_attack_waves: [waves.WAVES],
+    queries.stream_attack_windows: [windows.WINDOWS, windows.LATE_UPDATES],
+    queries.stream_overdue_incidents: [deadlines.STATUSES, deadlines.CLOSINGS],
+}
+
+
+@pytest.mark.parametrize("job", GROWING_TABLES, ids=lambda job: job.__name__)
+def test_a_batch_reads_nothing_of_what_was_stored_weeks_before(spark, tmp_path, store, job):
+    folder = write_tables(tmp_path / "in", watch_tokens=[("board", "Orn")])
+    fields = {"country": "Orn", "attack_type": "Lure", "resolution_hours": 1}
+    earlier_files = set()
+    for week in range(4):
+        at = week * 7 * 24 * 60
+        batch = [update(week, week, "open", at, **fields), update(9 + week, 0, "revise", at + 1)]
+        write_tables(tmp_path / "in", incident_updates=batch)
+        job(spark, folder, store.root)
+        files = {file for name in GROWING_TABLES[job] for file in part_files(store.folder(name))}
+        spoil(files & earlier_files)
+        spoiled, earlier_files = files & earlier_files, files
+    assert spoiled and store.note("batch") == 3
