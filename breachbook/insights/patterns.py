@@ -1,5 +1,7 @@
 """Attack patterns in context: what stops them, where they stood before, and whom they hit."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,9 +88,10 @@ def attack_mix(incidents: DataFrame) -> DataFrame:
     """Give each attack type's share of an industry, and its `lift` over its share of everything."""
     pairs = materialize(group_count(incidents, ["target_industry", "attack_type"]))
     mix = pairs
-    for label in ("target_industry", "attack_type"):
+    for label, other in permutations(["target_industry", "attack_type"]):
         totals = group_sum(pairs, [label], "incident_count", f"{label}_total")
-        mix = join_on_labels(mix, totals, [label])
+        keyed = totals.withColumn("key", F.struct(label)).drop(label)
+        mix = lookup_join(mix.withColumn("key", F.struct(label)), keyed, ["key"], other)
     industry_share = ratio("incident_count", "target_industry_total")
     overall_share = ratio("attack_type_total", grand_total(pairs, "incident_count"))
     return mix.select(

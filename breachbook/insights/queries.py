@@ -9,6 +9,7 @@ from breachbook.insights import (
     rules,
     scorecard,
     trends,
+    variance,
     watchlists,
 )
 from breachbook.operators.ordering import number_rows
@@ -112,3 +113,8 @@ def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "resolution_hours",
         {"p50_hours": 50, "p90_hours": 90, "p99_hours": 99, "max_hours": 100},
     )
+
+
+def impact_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each label explains of loss, affected users and resolution time."""
+    return variance.explained_variance(read_incidents(spark, data_dir))

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachbook.quality.labels import count_labels
+from breachbook.operators.aggregates import group_count
+from breachbook.operators.filters import unpivot_cells
+from breachbook.operators.joins import lookup_join
+from breachbook.schema import LABEL_FIELDS
+from breachbook.session import materialize
 
 
 def watched_tokens(watch_tokens: DataFrame) -> DataFrame:
@@ -15,8 +19,12 @@ def watched_tokens(watch_tokens: DataFrame) -> DataFrame:
 def count_matches(incidents: DataFrame, watch_tokens: DataFrame) -> DataFrame:
     """Count the incidents per watchlist, token and label column in which the token is the value.
 
-    Labels are counted before they meet the tokens, so a token in most incidents is still one row.
+    Only watched labels are counted, and before they meet the watchlists, so a token in most
+    incidents is still one row.
     """
-    cells = count_labels(incidents).toDF("field_name", "token", "occurrences")
-    matches = cells.join(watched_tokens(watch_tokens), "token")
+    watched = materialize(watched_tokens(watch_tokens))
+    cells = unpivot_cells(incidents, LABEL_FIELDS, keep=["incident_id"])
+    cells = cells.withColumnRenamed("label", "token")
+    found = lookup_join(cells, watched.select("token"), ["token"], "incident_id", "semi")
+    matches = group_count(found, ["field_name", "token"], "occurrences").join(watched, "token")
     return matches.select("watchlist", "token", "field_name", "occurrences")

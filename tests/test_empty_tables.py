@@ -8,12 +8,17 @@ from tests.sweeps import start_cases
 JOBS = entry_points()
 
 # These describe a fixed set of things, and then report zeros for each.
-FIXED_ROWS = {"input_policy_audit": 12, "field_profile": 10}
+FIXED_ROWS = {"input_policy_audit": 12, "field_profile": 10, "impact_drivers": 18}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, empty_dir):
-    yield from start_cases(request, lambda name: JOBS[name](spark, empty_dir).collect())
+def results(request, spark, empty_dir, tmp_path_factory):
+    folders = {"land_delivered_files": str(tmp_path_factory.mktemp("no_files"))}
+
+    def run(name):
+        return JOBS[name](spark, folders.get(name, empty_dir)).collect()
+
+    yield from start_cases(request, run)
 
 
 @pytest.mark.parametrize("case", JOBS)

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from breachbook.insights import distributions, queries, rules, trends
+from breachbook.insights import distributions, queries, rules, trends, variance
 from breachbook.schema import LABEL_FIELDS
 from tests.comparison import assert_matches_definition
 from tests.samples import part_files, table
@@ -57,3 +57,18 @@ def test_a_forecast_follows_the_line_and_stops_at_zero(spark):
         ("flat", 0, 2),
         ("rising", 1, 4),
     ]
+
+
+@pytest.mark.parametrize("shift", [0, 2**62])
+def test_explained_variance_ignores_a_shift_of_the_measure(spark, shift):
+    cells = [("Orn", "Lure", 1), ("Orn", "Worm", 3), (None, "Flood", 5), (None, "Bomb", 7)]
+    rows = [
+        {"country": country, "attack_type": attack_type, "affected_users": users + shift}
+        for country, attack_type, users in cells
+    ]
+    explained = variance.explained_variance(table(spark, "incidents", rows)).collect()
+    figures = {row[:2]: row[2:] for row in explained}
+    assert figures["country", "affected_users"] == pytest.approx((4, 2, 0.8, 8))
+    assert figures["attack_type", "affected_users"] == (4, 4, 1, None)
+    assert figures["attack_source", "affected_users"] == (4, 1, 0, None)
+    assert figures["country", "financial_loss"] == (0, 0, None, None)
