@@ -1,8 +1,8 @@
 """Binary files that tasks write themselves, and the manifest that commits them.
 
 A task writes under a temporary name and renames the file when it is whole. A retried task writes
-the same bytes under the same name. Spark commits the manifest, one row per file, after all tasks
-have succeeded, and readers open only what it lists. So a stopped run leaves nothing to be read.
+the same bytes under the same name. The manifest, one row per file, gets its name in the same way
+once all tasks have succeeded. Readers open only what it lists, so they never see a stopped run.
 """
 
 import uuid
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from breachbook.errors import InvalidInputError, OutputExistsError
+from breachbook.errors import ConcurrentWriteError, InvalidInputError, OutputExistsError
 from breachbook.session import shuffle_partitions
 from breachbook.sources.filesystem import SharedPath
 
@@ -54,7 +54,7 @@ def _manifest_path(folder: str) -> str:
 
 
 def _is_committed(spark: SparkSession, folder: str) -> bool:
-    return SharedPath(spark, f"{_manifest_path(folder)}/_SUCCESS").exists()
+    return SharedPath(spark, _manifest_path(folder)).exists()
 
 
 def require_uncommitted(spark: SparkSession, folder: str) -> None:
@@ -65,7 +65,10 @@ def require_uncommitted(spark: SparkSession, folder: str) -> None:
 
 def commit_manifest(files: DataFrame, folder: str) -> None:
     """Publish the files that these rows describe, as JSON lines in `<folder>/manifest`."""
-    files.write.mode("overwrite").json(_manifest_path(folder))
+    spark, draft = files.sparkSession, f"{folder.rstrip('/')}/_manifest-{uuid.uuid4().hex}"
+    files.write.json(draft)
+    if not SharedPath(spark, draft).rename_to_new(SharedPath(spark, _manifest_path(folder))):
+        raise ConcurrentWriteError(f"another run has written to {folder}")
 
 
 def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
