@@ -3,7 +3,8 @@
 1. A fixed table of hashed counts orders all shingles from rare to common.
 2. Documents with equal sets are linked by digest, and one stands for them all.
 3. Each shingle that is in two documents' rare prefixes gets a *home*. Documents go to the homes
-   of their prefixes, so every two similar ones meet; most documents have no home.
+   of their prefixes, so every two similar ones meet. Prefixes have tokens to spare, which lets a
+   document skip the homes of a few shingles shared by chance; most documents then have none.
 4. Tasks join *tiles* of bounded size with the filters of `shingles`, and give back only a
    spanning forest, never the pairs.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from breachbook.llm.ragged import Ragged
-from breachbook.llm.shingles import join_labels, rarest_prefixes, shingle_sets
+from breachbook.llm.shingles import join_labels, rarest_prefixes, shingle_sets, spare_tokens
 from breachbook.llm.tasks import (
     Batches,
     Columns,
@@ -81,7 +82,7 @@ def near_duplicate_components(
         copies = usable.join(firsts.select("digest", F.col("doc_id").alias("linked")), "digest")
         copies = copies.where(F.col("doc_id") != F.col("linked")).select("doc_id", "linked")
 
-        members = hold(_members_of_homes(usable, firsts, block_shingles, hold))
+        members = hold(_members_of_homes(usable, firsts, percent, block_shingles, hold))
         roots = connected_components(copies.union(link_tiles(_ring_tiles(members))))
         # In a ring of three, every block has met every other.
         unsettled = members.where(F.col("blocks") > 3)
@@ -138,7 +139,7 @@ def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _members_of_homes(
-    sets: DataFrame, firsts: DataFrame, block_shingles: int, hold: _Stage
+    sets: DataFrame, firsts: DataFrame, percent: int, block_shingles: int, hold: _Stage
 ) -> DataFrame:
     """Give `home`, its number of `blocks`, `doc_id` and `weight`, for homes of two or more sets.
 
@@ -149,8 +150,12 @@ def _members_of_homes(
     postings = sets.select("doc_id", F.explode("prefix").alias("token"))
     tokens = postings.groupBy("token").agg(F.min("doc_id").alias("home"), F.count("*").alias("n"))
     homes = hold(tokens.where(F.col("n") > 1).drop("n"))
-    weights = firsts.select("doc_id", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
-    members = hold(postings.join(homes, "token").drop("token").distinct().join(weights, "doc_id"))
+    visits = postings.join(homes, "token").groupBy("doc_id", "home").count().join(firsts, "doc_id")
+    weakest_first = Window.partitionBy("doc_id", "digest").orderBy("count", "home")
+    is_needed = F.sum("count").over(weakest_first) > spare_tokens(F.col("n_shingles"), percent)
+    needed = visits.withColumn("is_needed", is_needed).where("is_needed")
+    weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    members = hold(needed.select("home", "doc_id", weight))
 
     blocks = _block_count(F.sum("weight"), F.count("*"), block_shingles)
     sizes = members.groupBy("home").agg(blocks.alias("blocks"), F.count("*").alias("n"))
@@ -175,7 +180,7 @@ def _ring_tiles(members: DataFrame) -> DataFrame:
 
 
 def _outsider_tiles(members: DataFrame, block_shingles: int, hold: _Stage) -> DataFrame:
-    """Pair each block of members outside a home's largest component with all blocks of that home."""
+    """Pair each block from outside a home's largest component with all the home's blocks."""
     weight, size = F.sum("weight").alias("weight"), F.count("*").alias("size")
     components = members.groupBy("home", "label").agg(weight, size)
     main = F.max(F.struct("weight", "label", "size"))
@@ -203,8 +208,8 @@ def _link_tiles(
     def link(batches: Batches) -> Iterator[Columns]:
         for rows in whole_groups(batches, "tile"):
             sets = [row for _, texts in text_slices([rows]) for row in shingle_sets(texts, width)]
-            before = rows["label"].to_numpy()
-            after = join_labels(Ragged.from_rows(sets, np.int64), before, frequencies.value, percent)
+            sets, before = Ragged.from_rows(sets, np.int64), rows["label"].to_numpy()
+            after = join_labels(sets, before, frequencies.value, percent)
             yield np.unique(np.array([before, after])[:, before != after], axis=1)
 
     routes = stage(tiles.groupBy("doc_id", "label").agg(F.collect_set("tile").alias("tiles")))

@@ -7,6 +7,7 @@ ascending hash and by descending hash.
 """
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from breachbook.llm.ragged import Ragged, expand_ranges, run_starts, split_texts
@@ -15,6 +16,7 @@ _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_CANDIDATES = 16
+_TOKENS_PER_SPARE = 40
 
 
 def shingle_sets(texts: Ragged, width: int) -> Ragged:
@@ -42,10 +44,21 @@ def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
 
 
+def spare_tokens(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """Give how many tokens of its rare prefix a set may ignore, and still meet each similar one."""
+    return size * percent / (100 * _TOKENS_PER_SPARE)
+
+
 def rarest_prefixes(sets: Ragged, frequencies: np.ndarray, percent: int) -> Ragged:
-    """Give each set's prefix when tokens are ordered by their cell's frequency, then by hash."""
+    """Give each set's prefix when tokens are ordered by their cell's frequency, then by hash.
+
+    With every token that prefixes are longer than needed, similar sets share one more (Wang et
+    al., "Can We Beat the Prefix Filtering?", 2012). These are longer by the spare tokens of the
+    set itself and of the largest that can be similar to it.
+    """
+    spare = np.ceil(spare_tokens(sets.lengths, percent + 100)).astype(int)
     counts = Ragged(frequencies[sets.values % len(frequencies)], sets.offsets)
-    rows = zip(sets, counts, prefix_lengths(sets.lengths, percent))
+    rows = zip(sets, counts, prefix_lengths(sets.lengths, percent) + spare)
     prefixes = [tokens[np.argsort(count, kind="stable")[:size]] for tokens, count, size in rows]
     return Ragged.from_rows(prefixes, np.int64)
 
@@ -76,7 +89,8 @@ class _Filters:
 
     def __init__(self, sets: Ragged, frequencies: np.ndarray, percent: int):
         tokens, numbers = np.unique(sets.values, return_inverse=True)
-        self._sets, self._sizes, self._percent = Ragged(numbers, sets.offsets), sets.lengths, percent
+        self._sets, self._sizes = Ragged(numbers, sets.offsets), sets.lengths
+        self._percent = percent
         self._marks = np.zeros(len(tokens), bool)
         lengths = prefix_lengths(self._sizes, percent)
         self._other_prefixes = [
