@@ -25,7 +25,8 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
     A to Z count as lower case. A text with fewer words is one shingle, and one without is none.
     """
     words, vocabulary = split_texts(Ragged(_LOWER_CASE[texts.values], texts.offsets))
-    hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64)[words.values]
+    spellings = vocabulary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.values]
     padded = np.insert(hashes, np.repeat(words.offsets[1:], width), 0)
     shingles = np.zeros(len(padded[width:]), np.uint64)
     for place in range(width):
