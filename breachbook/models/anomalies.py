@@ -79,13 +79,16 @@ def _surprises(cells: DataFrame, prior_incidents: int) -> DataFrame:
     overall = stage(counts.groupBy("anywhere").agg(F.sum("rows").alias("overall_rows")))
     # One row for each of the nine traits.
     traits = overall.groupBy("anywhere.trait").agg(
-        (prior_incidents / F.sum("overall_rows")).alias("prior"),
-        F.max("overall_rows").alias("commonest_rows"),
+        F.sum("overall_rows").alias("all_rows"), F.max("overall_rows").alias("commonest_rows")
     )
     blended = lookup_join(counts, overall, ["anywhere"], "histogram")
     blended = blended.join(F.broadcast(traits), F.col("cell.trait") == F.col("trait"))
-    weight = F.col("rows") + F.col("prior") * F.col("overall_rows")
-    usual = F.max(F.greatest(weight, F.col("prior") * F.col("commonest_rows")))
-    peaks = stage(blended.groupBy("histogram").agg(usual.alias("usual")))
+    prior = prior_incidents / F.col("all_rows")
+    support = F.col("rows") - 1 + prior * F.col("overall_rows")
+    usual = F.max(F.greatest(support, prior * F.col("commonest_rows"))).alias("usual")
+    peaks = stage(blended.groupBy("histogram").agg(usual, F.sum("rows").alias("peer_rows")))
     compared = lookup_join(blended, peaks, ["histogram"], "anywhere", same_keys_as=counts)
-    return stage(compared.select("cell", F.log(F.col("usual") / weight).alias("surprise")))
+    # An incident vouches for its own bin only by its peers' share of the archive.
+    own = F.col("peer_rows") / F.col("all_rows")
+    surprise = F.log((F.col("usual") + own) / (support + own))
+    return stage(compared.select("cell", surprise.alias("surprise")))
