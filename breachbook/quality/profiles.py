@@ -61,16 +61,21 @@ def score_feeds(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Count each sender's files, bad lines, repeats and late records per year of arrival."""
     years = files.select("file_id", F.year(utc_date("received_at")).alias("received_year"))
     classified = classify_lines(lookup_join(lines, years, ["file_id"], "byte_offset"))
-    is_record = F.col("is_record")
-    scores = classified.groupBy("feed", "received_year").agg(
-        F.count_distinct("file_id").alias("file_count"),
-        F.count_if(is_record).alias("record_count"),
-        F.count("reason").alias("bad_count"),
-        (F.count_if(is_record) - F.count_distinct(F.when(is_record, F.col("line")))).alias(
-            "repeated_count"
-        ),
-        F.count_if(is_record & (F.col("year") < F.col("received_year"))).alias("late_count"),
+    is_record, sender_year = F.col("is_record"), ["feed", "received_year"]
+    is_late = is_record & (F.col("year") < F.col("received_year"))
+    distinct = classified.groupBy(*sender_year, F.when(is_record, F.col("line")).alias("text")).agg(
+        F.count_if(is_record).alias("records"),
+        F.count("reason").alias("bad"),
+        F.count_if(is_late).alias("late"),
     )
+    totals = distinct.groupBy(sender_year).agg(
+        F.sum("records").alias("record_count"),
+        F.sum("bad").alias("bad_count"),
+        (F.sum("records") - F.count("text")).alias("repeated_count"),
+        F.sum("late").alias("late_count"),
+    )
+    sent = lines.select("feed", "file_id").distinct().join(years, "file_id")
+    scores = group_count(sent, sender_year, "file_count").join(totals, sender_year)
     return scores.withColumn(
         "bad_share", ratio("bad_count", F.col("record_count") + F.col("bad_count"))
     )
