@@ -63,14 +63,15 @@ OPTION_HELP = {
     "strict": "fail on an invalid line instead of setting it aside",
     "sweeps": "how many times to update every effect",
     "token": "the cell value to count",
+    "tokenizer": "a tokenizer's JSON file, instead of the default one in TOKENIZER_DIR",
 }
 
 _log = logging.getLogger("breachbook")
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Map command names to the public functions of the packages' `queries` modules."""
-    modules = [import_module(f"breachbook.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"breachbook.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
@@ -81,12 +82,13 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
-    options = vars(_build_parser().parse_args(argv))
-    job = entry_points()[options.pop("command")]
+    jobs = entry_points(packages)
+    options = vars(_build_parser(jobs).parse_args(argv))
+    job = jobs[options.pop("command")]
     try:
         spark = get_session(options.pop("cores"), options.pop("memory"))
         _run(spark, job, options.pop("input"), **options)
@@ -112,10 +114,10 @@ def _run(
         print(table, store.folder(table), sep="\t")
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("breachbook", description="Security-incident analytics.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
-    for name, job in entry_points().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
