@@ -59,7 +59,7 @@ def fit_log_ratios(
 def judge_documents(
     docs: DataFrame, log_ratios: Sequence[float], threshold: float = MIN_LOG_RATIO
 ) -> DataFrame:
-    """Give each row's `doc_id`, its counts, its mean `log_ratio` and whether it is `kept`.
+    """Give each row's `doc_id`, its counts, whether it is `kept`, and its mean `log_ratio`.
 
     The counts are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that
     equal an earlier one) and `n_repeat_words` (words in three-word windows that occur twice).
@@ -69,7 +69,8 @@ def judge_documents(
     A null text is empty: its counts and ratio are 0, and it fails. Every row is judged, also if
     it is repeated or has no id. Other columns are ignored.
     """
-    return docs.select("doc_id", F.inline(F.array(_verdict(log_ratios, threshold))))
+    judged = docs.select("doc_id", F.inline(F.array(_verdict(log_ratios, threshold))))
+    return judged.select(*judged.drop("log_ratio").columns, "log_ratio")
 
 
 def keep_passing(

@@ -36,8 +36,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write all pages as WARC files, and list the records that the files hold."""
     folder = output or new_work_folder(spark)
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"]
-    return read_warc(spark, folder).select(columns)
+    records = read_warc(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
