@@ -44,7 +44,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the pieces of all documents, with their token ids and their places in the sequences."""
-    return place_pieces(cut_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
+    placed = place_pieces(cut_pieces(docs, tokenizer_file()))
+    piece = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return placed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [
