@@ -5,8 +5,8 @@
 3. Each shingle that is in two documents' rare prefixes gets a *home*. Documents go to the homes
    of their prefixes, so every two similar ones meet. Prefixes have tokens to spare, which lets a
    document skip the homes of a few shingles shared by chance; most documents then have none.
-4. Tasks join *tiles* of bounded size with the filters of `shingles`, and give back only a
-   spanning forest, never the pairs.
+4. Tasks join *tiles* of bounded size with the filters of `shingles`. For components they give back
+   only a spanning forest, not the pairs.
 
 A home that is too large for one tile is first joined along a ring of its blocks. That unites most
 of it, and only the members outside its largest component then meet all the others.
@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from breachbook.llm.ragged import Ragged
-from breachbook.llm.shingles import join_labels, rarest_prefixes, shingle_sets, spare_tokens
+from breachbook.llm.shingles import (
+    join_labels,
+    join_pairs,
+    rarest_prefixes,
+    shingle_sets,
+    spare_tokens,
+)
 from breachbook.llm.tasks import (
     Batches,
     Columns,
@@ -40,6 +46,7 @@ from breachbook.session import stage, temporary_stages
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
+BLOCK_SHINGLES = 2**19
 
 _STRIPES, _STRIPE_CELLS = 1024, 4096
 # What a document costs a tile beyond its shingles.
@@ -52,7 +59,7 @@ def near_duplicate_components(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = MIN_PERCENT,
-    block_shingles: int = 2**19,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Give each row's `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach.
 
@@ -63,34 +70,35 @@ def near_duplicate_components(
     the links of them all. A row without an id has no links and a null component. Other columns
     are ignored.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    docs = docs.select("doc_id", "text")
-    frequencies = docs.sparkSession.sparkContext.broadcast(_count_shingles(docs, width))
-    link_tiles = partial(_link_tiles, docs, frequencies, width, percent)
-
-    def describe(doc_ids: pa.Array, texts: Ragged) -> Columns:
-        sets = shingle_sets(texts, width)
-        prefixes = rarest_prefixes(sets, frequencies.value, percent)
-        return doc_ids, sets.lengths, [xxh3_128_digest(row) for row in sets], prefixes.to_lists()
-
     with temporary_stages(docs.sparkSession) as hold:
-        schema = "doc_id long, n_shingles long, digest binary, prefix array<long>"
-        sets = hold(map_texts(docs, describe, schema))
-        usable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        firsts = hold(usable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
-        copies = usable.join(firsts.select("digest", F.col("doc_id").alias("linked")), "digest")
-        copies = copies.where(F.col("doc_id") != F.col("linked")).select("doc_id", "linked")
-
-        members = hold(_members_of_homes(usable, firsts, percent, block_shingles, hold))
-        roots = connected_components(copies.union(link_tiles(_ring_tiles(members))))
+        join = _Join(docs, width, percent, block_shingles, hold)
+        roots = connected_components(join.copies.union(join.forests(_ring_tiles(join.members))))
         # In a ring of three, every block has met every other.
-        unsettled = members.where(F.col("blocks") > 3)
+        unsettled = join.members.where(F.col("blocks") > 3)
         if not unsettled.isEmpty():
             tiles = _outsider_tiles(hold(_with_labels(unsettled, roots)), block_shingles, hold)
-            roots = connected_components(roots.union(link_tiles(tiles)))
-        labelled = _with_labels(sets.select("doc_id", "n_shingles"), roots)
-        return stage(labelled.withColumnRenamed("label", "component_id"))
+            roots = connected_components(roots.union(join.forests(tiles)))
+        return stage(_with_labels(join.sizes, roots).withColumnRenamed("label", "component_id"))
+
+
+def similar_pairs(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """Give the links of `near_duplicate_components`: `doc_id`, the smaller `linked`, and `is_copy`.
+
+    Documents with equal sets link only to the first of them, which stands for them in the other
+    pairs. Near copies all link with each other, so a large group of them makes a large result.
+    """
+    with temporary_stages(docs.sparkSession) as hold:
+        join = _Join(docs, width, percent, block_shingles, hold)
+        each_alone = join.members.withColumn("label", F.col("doc_id"))
+        pairs = join.pairs(_outsider_tiles(each_alone, block_shingles, hold))
+        distinct = pairs.where(F.col("doc_id") != F.col("linked")).distinct()
+        copies = join.copies.withColumn("is_copy", F.lit(True))
+        return stage(copies.union(distinct.withColumn("is_copy", F.lit(False))))
 
 
 def keep_one_per_component(
@@ -108,6 +116,68 @@ def keep_one_per_component(
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
+class _Join:
+    """The sets' `sizes`, the links of their `copies`, the `members` of homes, and tiles' joins."""
+
+    def __init__(
+        self, docs: DataFrame, width: int, percent: int, block_shingles: int, hold: _Stage
+    ):
+        if width < 1 or not 0 < percent <= 100:
+            raise ValueError("width must be positive, and percent from 1 to 100")
+        frequencies = docs.sparkSession.sparkContext.broadcast(_count_shingles(docs, width))
+        self._docs, self._frequencies = docs.select("doc_id", "text"), frequencies
+        self._width, self._percent = width, percent
+
+        def describe(doc_ids: pa.Array, texts: Ragged) -> Columns:
+            sets = shingle_sets(texts, width)
+            prefixes = rarest_prefixes(sets, frequencies.value, percent)
+            return doc_ids, sets.lengths, list(map(xxh3_128_digest, sets)), prefixes.to_lists()
+
+        schema = "doc_id long, n_shingles long, digest binary, prefix array<long>"
+        described = hold(map_texts(docs, describe, schema))
+        usable = described.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        firsts = hold(usable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+        copies = usable.join(firsts.select("digest", F.col("doc_id").alias("linked")), "digest")
+        self.sizes = described.select("doc_id", "n_shingles")
+        self.copies = copies.where(F.col("doc_id") != F.col("linked")).select("doc_id", "linked")
+        self.members = hold(_members_of_homes(usable, firsts, percent, block_shingles, hold))
+
+    def forests(self, tiles: DataFrame) -> DataFrame:
+        """Link each label in a tile to the smallest one that it is joined with there."""
+
+        def link(sets: Ragged, labels: np.ndarray, *settings: object) -> Iterator[Columns]:
+            joined = join_labels(sets, labels, *settings)
+            yield np.unique(np.array([labels, joined])[:, labels != joined], axis=1)
+
+        return self._map_tiles(tiles, link)
+
+    def pairs(self, tiles: DataFrame) -> DataFrame:
+        """Link the labels of all similar documents in a tile."""
+
+        def link(sets: Ragged, labels: np.ndarray, *settings: object) -> Iterator[Columns]:
+            for row, similar in join_pairs(sets, *settings):
+                ends = labels[row], labels[similar]
+                yield np.maximum(*ends), np.minimum(*ends)
+
+        return self._map_tiles(tiles, link)
+
+    def _map_tiles(self, tiles: DataFrame, link: Callable[..., Iterator[Columns]]) -> DataFrame:
+        """Send each text to its tiles, and give `link` their sets, labels and the settings."""
+        frequencies, width, percent = self._frequencies, self._width, self._percent
+
+        def run(batches: Batches) -> Iterator[Columns]:
+            for rows in whole_groups(batches, "tile"):
+                slices = (shingle_sets(texts, width) for _, texts in text_slices([rows]))
+                sets = Ragged.from_rows([row for each in slices for row in each], np.int64)
+                yield from link(sets, rows["label"].to_numpy(), frequencies.value, percent)
+
+        routes = stage(tiles.groupBy("doc_id", "label").agg(F.collect_set("tile").alias("tiles")))
+        routed = self._docs.join(broadcast_if_small(routes), "doc_id")
+        rows = routed.select(F.explode("tiles").alias("tile"), "label", text_bytes().alias("text"))
+        in_order = rows.repartition("tile").sortWithinPartitions("tile")
+        return map_partitions(in_order, run, "doc_id long, linked long")
+
+
 def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Count the shingles of all documents in a fixed number of cells, on a logarithmic scale.
 
@@ -198,22 +268,3 @@ def _outsider_tiles(members: DataFrame, block_shingles: int, hold: _Stage) -> Da
     paired = paired.withColumn("partner", F.explode(partners))
     tile = F.xxhash64("home", F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.select("doc_id", "label", tile.alias("tile"))
-
-
-def _link_tiles(
-    docs: DataFrame, frequencies: Broadcast, width: int, percent: int, tiles: DataFrame
-) -> DataFrame:
-    """Join the documents of each tile, and link each label to the smallest one it has joined."""
-
-    def link(batches: Batches) -> Iterator[Columns]:
-        for rows in whole_groups(batches, "tile"):
-            sets = [row for _, texts in text_slices([rows]) for row in shingle_sets(texts, width)]
-            sets, before = Ragged.from_rows(sets, np.int64), rows["label"].to_numpy()
-            after = join_labels(sets, before, frequencies.value, percent)
-            yield np.unique(np.array([before, after])[:, before != after], axis=1)
-
-    routes = stage(tiles.groupBy("doc_id", "label").agg(F.collect_set("tile").alias("tiles")))
-    routed = docs.join(broadcast_if_small(routes), "doc_id")
-    routed = routed.select(F.explode("tiles").alias("tile"), "label", text_bytes().alias("text"))
-    in_order = routed.repartition("tile").sortWithinPartitions("tile")
-    return map_partitions(in_order, link, "doc_id long, linked long")

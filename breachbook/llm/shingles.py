@@ -6,6 +6,8 @@ and Scalable Processing of String Similarity Join", 2013). The orders here are r
 ascending hash and by descending hash.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
@@ -85,6 +87,18 @@ def join_labels(
     return labels[np.argsort(by_size)]
 
 
+def join_pairs(
+    sets: Ragged, frequencies: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Give the rows of non-empty sets with those of their similar ones, each pair once."""
+    by_size = np.argsort(sets.lengths, kind="stable")
+    filters = _Filters(sets.take(by_size), frequencies, percent)
+    for probe, row in enumerate(by_size):
+        similar = filters.verify(probe, filters.pass_other_orders(probe, filters.candidates(probe)))
+        if len(similar):
+            yield row, by_size[similar]
+
+
 class _Filters:
     """The steps from an inverted index to verified partners, for sets in order of size."""
 

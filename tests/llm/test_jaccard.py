@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from breachbook.llm.jaccard import keep_one_per_component, near_duplicate_components
+from breachbook.llm.jaccard import keep_one_per_component, near_duplicate_components, similar_pairs
 from breachbook.llm.queries import near_duplicates
 from breachbook.llm.ragged import Ragged
 from breachbook.llm.shingles import join_labels, rarest_prefixes, spare_tokens
@@ -87,6 +87,19 @@ def test_a_hot_group_that_spans_many_tiles_loses_no_link(spark):
     assert in_order(found) == brute_force(rows)
 
 
+def test_the_pairs_link_copies_to_the_first_and_all_similar_firsts(spark):
+    rows = list(enumerate(variants(60, 13)))
+    sets = [shingles(text) for _, text in rows]
+    copies = {n: sets.index(own) for n, own in enumerate(sets) if sets.index(own) != n}
+    expected = [(*link, True) for link in copies.items()] + [
+        (b, a, False)
+        for a, b in combinations(sorted(set(range(60)) - copies.keys()), 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    found = similar_pairs(documents(spark, rows), block_shingles=2000).collect()
+    assert sorted(found) == sorted(expected)
+
+
 def test_the_generated_documents(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")]
     assert in_order(near_duplicates(spark, data_dir).collect()) == brute_force(rows)
