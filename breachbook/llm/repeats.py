@@ -81,7 +81,8 @@ def remove_repeats(
 def _with_spans(docs: DataFrame, parser: PhraseParser, max_bucket: int) -> DataFrame:
     """Add `spans`, which may overlap and are null if there are none, and make `text` binary."""
     docs = docs.withColumn("text", text_bytes()).withColumn("checksum", F.crc32("text"))
-    texts = docs.select(*_TEXT_KEY, "text")
+    # With the columns in the order of `docs`, both joins below can share one shuffle of the texts.
+    texts = docs.select("doc_id", "text", "checksum")
     phrases = stage(_sort_parse(texts, parser))
     dictionary = phrases.where("to_compare")
     crowded = stage(dictionary.groupBy("trigger").count().where(F.col("count") > max_bucket))
@@ -187,7 +188,7 @@ def _sort_suffixes(texts: DataFrame, phrases: DataFrame, parser: PhraseParser) -
 
 
 def _count_strings(texts: DataFrame, phrases: DataFrame, parser: PhraseParser) -> DataFrame:
-    """Find the repeated spans of phrases string by string, which spreads over any number of tasks."""
+    """Find the repeated spans of phrases string by string, which spreads over all tasks."""
     shifts = F.explode(F.sequence(F.lit(0), F.length("context") - parser.match_bytes))
     start = F.col("start") + F.col("shift")
     strings = _contexts(texts, phrases).withColumn("shift", shifts).select(
