@@ -122,8 +122,8 @@ def _sort_parse(texts: DataFrame, parser: PhraseParser) -> DataFrame:
 def _parse_slices(parser: PhraseParser, batches: Batches) -> Iterator[Columns]:
     """Parse texts, and decide within each slice what can be decided there.
 
-    A slice leaves at most two contexts of a trigger undecided, so no bucket of the parse grows
-    with the number of documents that share a passage.
+    A slice leaves at most two contexts of a trigger undecided, and only those go to its bucket,
+    however many of the slice's documents share a passage.
     """
     for rows, texts in text_slices(batches):
         parse = parser.parse(texts)

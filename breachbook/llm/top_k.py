@@ -49,8 +49,8 @@ def top_k_search(
 
     Both tables are as `quantize` gives them. Ties go to the smaller id, and a query never finds
     its own id. Shorter vectors count as padded with zeros, and scores beyond 64 bits saturate.
-    A pair of ids appears once for each distinct score, so repeated rows change nothing. With an
-    empty table, the result is empty.
+    Repeated rows count once. Different vectors under one id are separate candidates, but one query
+    with the best scores of them all. With an empty table, the result is empty.
 
     A block or shard holds about `block_values` components. `fan_in` lists are merged at a time.
     """
@@ -89,10 +89,10 @@ def _deal(vectors: DataFrame, own: str, own_parts: int, other: str, other_parts:
 
 def _merge_in_tree(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-    while shards > 1:
-        lists = lists.groupBy("query_id", F.expr(f"shard div {fan_in}").alias("shard")).agg(merged)
-        shards = math.ceil(shards / fan_in)
-    return lists
+    parents = lists.groupBy("query_id", F.expr(f"shard div {fan_in}").alias("shard")).agg(merged)
+    if shards <= fan_in:
+        return parents
+    return _merge_in_tree(parents, math.ceil(shards / fan_in), k, fan_in)
 
 
 def _search_shard(number: pa.Scalar, block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
