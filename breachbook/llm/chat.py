@@ -5,13 +5,14 @@ root to a leaf is a possible conversation. The paths are found on ids alone, by
 double their reach each time; only the chosen ones are joined with their texts.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachbook.llm.chat_template import ChatTemplate
+from breachbook.operators.aggregates import union_all
+from breachbook.operators.filters import drop_nulls
 from breachbook.operators.ordering import number_rows
+from breachbook.operators.ranking import first_per_group
 from breachbook.session import stage, temporary_stages
 
 _MESSAGE = ["conv_id", "message_id"]
@@ -44,16 +45,21 @@ def format_conversations(
     `loss_spans`: `start` (from 0) and `length`, in code points, of each text of `trained_role`.
 
     Null and NaN scores don't count, unscored paths come last, and ties go to the smaller leaf id.
-    A null role or text is empty. A message whose parent is null or missing is a root. Of rows
-    with the same two ids, the smallest by parent, role, text and score counts; rows that lack an
-    id are left out, and so are messages on or below a cycle. Other columns are ignored.
+    A null role or text is empty. A message whose parent is null or missing is a root. Rows with
+    the same two ids are one message, with their least parent, score, and role and text. Rows that
+    lack an id are left out, and so are messages on or below a cycle. Other columns are ignored.
     """
-    content = F.struct("parent_id", "role", "text", F.nanvl("score", F.lit(None)).alias("score"))
-    distinct = messages.dropna(subset=_MESSAGE).groupBy(_MESSAGE).agg(F.min(content).alias("own"))
-    messages = stage(distinct.select(*_MESSAGE, "own.*"))
-    steps = root_to_leaf_paths(messages)
-    chosen = _rank_branches(steps, messages).where(F.col("branch") <= branches)
-    turns = steps.join(chosen, _PATH).join(messages.drop("parent_id", "score"), _MESSAGE)
+    same_message = drop_nulls(messages, _MESSAGE).groupBy(_MESSAGE)
+    # Decimals add up alike in any order, so that ties are always ties.
+    score = F.min(F.col("score").try_cast("decimal(28,12)")).alias("score")
+    tree = stage(same_message.agg(F.min("parent_id").alias("parent_id"), score))
+    steps = root_to_leaf_paths(tree)
+    paths = steps.groupBy(_PATH).agg(F.avg("score").cast("double").alias("score"))
+    best_first = [F.desc_nulls_last("score"), F.asc("leaf_id")]
+    chosen = first_per_group(paths, ["conv_id"], best_first, branches, "branch")
+
+    texts = same_message.agg(F.min(F.struct("role", "text")).alias("said"))
+    turns = steps.drop("score").join(chosen, _PATH).join(texts, _MESSAGE).select("*", "said.*")
     return _format_paths(turns, template, trained_role)
 
 
@@ -78,47 +84,43 @@ def digest_conversations(
     )
 
 
-def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
-    """List the messages on each path: `conv_id`, `leaf_id`, `message_id`, `distance` to the leaf.
+def root_to_leaf_paths(tree: DataFrame) -> DataFrame:
+    """Give each message of a stored tree once per `leaf_id` below it, with their `distance`.
 
-    `messages` must be distinct in their ids. The longest path, of n messages, takes log2(n) joins.
+    The messages must be distinct in their ids. A path of n messages takes log2(n) joins, and
+    leaves them once it is complete.
     """
-    ids = messages.select(_MESSAGE)
-    parents = messages.select("conv_id", F.col("parent_id").alias("message_id"))
-    leaves = ids.join(parents.distinct(), _MESSAGE, "anti")
-    starts = leaves.withColumns({"leaf_id": F.col("message_id"), "distance": F.lit(0).cast("long")})
-    replies = messages.select(*_MESSAGE, F.col("parent_id").alias("ancestor"))
-    known = ids.withColumnRenamed("message_id", "ancestor")
-    largest_tree = messages.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-
-    with temporary_stages(messages.sparkSession) as hold:
-        # `jumps` leads from a message to its ancestor `reach` levels up.
-        replies = jumps = hold(replies.join(known, ["conv_id", "ancestor"], "semi"))
-        found, reach = [hold(starts)], 1
-        while reach < largest_tree and not jumps.isEmpty():
-            further = _follow(reduce(DataFrame.unionByName, found), "message_id", jumps)
-            found.append(hold(further.withColumn("distance", F.col("distance") + reach)))
-            jumps, reach = hold(_follow(jumps, "ancestor", jumps)), 2 * reach
-        steps = reduce(DataFrame.unionByName, found)
-        rooted = steps.join(replies, _MESSAGE, "anti").select(_PATH)
-        return stage(steps.join(rooted, _PATH, "semi"))
-
-
-def _follow(rows: DataFrame, column: str, jumps: DataFrame) -> DataFrame:
-    """Replace the message in `column` by the ancestor it jumps to; drop rows that have none."""
+    parents = tree.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    leaves = tree.select(_MESSAGE).join(parents, _MESSAGE, "anti")
+    origin = F.col("message_id").alias("origin")
+    largest_tree = tree.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+
+    # A row leads from an `origin` up to a message. The steps from a leaf have their `distance`.
+    # The rows without one are jumps from any message, all of the length `reach`.
+    steps = leaves.select(*_MESSAGE, origin, F.lit(0).cast("long").alias("distance"))
+    jumps = tree.select("conv_id", F.col("parent_id").alias("message_id"), origin)
+    with temporary_stages(tree.sparkSession) as hold:
+        rows, reach = hold(steps.unionByName(jumps, allowMissingColumns=True)), 1
+        found = [rows.where(F.col("distance") == 0)]
+        while not (jumps := rows.where(F.isnull("distance"))).isEmpty() and reach <= largest_tree:
+            rows = hold(_double_reach(rows, jumps, reach))
+            found.append(rows.where(F.col("distance") >= reach))
+            reach *= 2
+        # Only a cycle leads further up than the largest tree has messages.
+        paths = hold(union_all(found)).join(jumps, ["conv_id", "origin"], "anti")
+        return stage(paths.join(tree, _MESSAGE).withColumnRenamed("origin", "leaf_id"))
+
+
+def _double_reach(rows: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
+    """Move each row up by one jump, and keep the steps that could move also where they were."""
     targets = jumps.select(
-        "conv_id", F.col("message_id").alias(column), F.col("ancestor").alias("target")
+        "conv_id", F.col("origin").alias("message_id"), F.col("message_id").alias("target")
     )
-    return rows.join(targets, ["conv_id", column]).drop(column).withColumnRenamed("target", column)
-
-
-def _rank_branches(steps: DataFrame, messages: DataFrame) -> DataFrame:
-    # Decimals add up alike in any order, so that ties are always ties.
-    scores = messages.select(*_MESSAGE, F.col("score").try_cast("decimal(28,12)").alias("score"))
-    mean = F.avg("score").cast("double").alias("score")
-    paths = steps.join(scores, _MESSAGE).groupBy(_PATH).agg(mean)
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("score"), "leaf_id")
-    return paths.withColumn("branch", F.row_number().over(best_first))
+    distance = F.col("distance")
+    moved = F.struct(F.col("target").alias("message_id"), (distance + reach).alias("distance"))
+    both = F.array(moved, F.struct("message_id", distance))
+    places = F.when(distance.isNull(), F.array(moved)).otherwise(both)
+    return rows.join(targets, _MESSAGE).select("conv_id", "origin", F.inline(places))
 
 
 def _format_paths(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
