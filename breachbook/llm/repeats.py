@@ -31,7 +31,7 @@ from breachbook.llm.tasks import (
     whole_groups,
 )
 from breachbook.operators.joins import join_on_labels
-from breachbook.session import stage
+from breachbook.session import shuffle_partitions, stage
 
 MATCH_BYTES = 200
 MAX_BUCKET_CONTEXTS = 50_000
@@ -42,6 +42,7 @@ _SPAN = [*_TEXT_KEY, "start", "end"]
 _SPAN_SCHEMA = "doc_id long, checksum long, start int, end int"
 _UNDECIDED, _REPEATED, _TO_COMPARE = range(3)
 _CONTEXTS_AT_ONCE = 4096
+_SMALL_BUCKET = 256
 
 
 def cut_repeats(
@@ -51,8 +52,8 @@ def cut_repeats(
 
     A byte is removed if it lies in a string of `match_bytes` that also starts anywhere else, in
     any text. All occurrences go, and overlapping ones count. Spans are maximal, with a `start` and
-    an exclusive `end`. A bucket of over `max_bucket` contexts is split into its single strings,
-    which gives the same result.
+    an exclusive `end`. A bucket with over `max_bucket` contexts, or over one task's share of them,
+    is split into its single strings, which gives the same result.
 
     A null text is empty. Every row is a document of its own, also if it has no id or is repeated,
     so repeated rows remove each other's text. Other columns are ignored.
@@ -85,7 +86,9 @@ def _with_spans(docs: DataFrame, parser: PhraseParser, max_bucket: int) -> DataF
     texts = docs.select("doc_id", "text", "checksum")
     phrases = stage(_sort_parse(texts, parser))
     dictionary = phrases.where("to_compare")
-    crowded = stage(dictionary.groupBy("trigger").count().where(F.col("count") > max_bucket))
+    task_share = dictionary.count() // shuffle_partitions(docs.sparkSession)
+    largest = min(max(task_share, _SMALL_BUCKET), max_bucket)
+    crowded = stage(dictionary.groupBy("trigger").count().where(F.col("count") > largest))
 
     spans = phrases.where("is_repeated").select(_SPAN)
     if not crowded.isEmpty():
