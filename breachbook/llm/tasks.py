@@ -44,6 +44,8 @@ def map_partitions(
         for columns in compute(batches):
             typed = [_typed(*pair) for pair in zip(columns, arrow_schema.types, strict=True)]
             yield pa.RecordBatch.from_arrays(typed, schema=arrow_schema)
+        # The worker lives on, and would hold its peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, fields)
 
