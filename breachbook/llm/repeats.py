@@ -221,7 +221,8 @@ def _cut_out(whole_characters: bool) -> Column:
         fields = [pa.array(merged, span_lists.type), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(fields, ["spans", "kept"])
 
-    return cut_out("text", "spans")
+    # The mark keeps Spark from running the function again for a filter on its result.
+    return cut_out.asNondeterministic()("text", "spans")
 
 
 def _runs(text: bytes, spans: pa.StructArray, whole_characters: bool) -> list[tuple[int, int]]:
