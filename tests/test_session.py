@@ -6,7 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from breachbook.errors import JobError
-from breachbook.session import SHARED_FOLDER_SETTING, run_together, shared_folder, stage
+from breachbook.session import (
+    SHARED_FOLDER_SETTING,
+    run_together,
+    shared_folder,
+    stage,
+    temporary_stages,
+)
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -43,3 +49,12 @@ def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_temporary_stages_remove_their_own_tables_and_no_others(spark):
+    with temporary_stages(spark) as hold:
+        held = hold(spark.range(3))
+        kept = stage(held)
+        files = [Path(file.removeprefix("file:")) for file in held.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files) and kept.count() == 3
