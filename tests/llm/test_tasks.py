@@ -1,12 +1,15 @@
-"""Slices stay bounded, lose no row and split no group."""
+"""Slices stay bounded, lose no row and split no group, and the memo may forget."""
+
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from breachbook.llm import tasks
+from breachbook.llm import tasks, tokenizing
 from breachbook.llm.ragged import Ragged, split_texts
+from tests.llm.corpus import library_ids, prose, tokenizer_path
 
 TEXTS = st.lists(st.text("ab \n\x1c", max_size=9).map(str.encode), min_size=1)
 
@@ -31,3 +34,11 @@ def test_groups_stay_whole_across_batches(monkeypatch):
     slices = [each["key"].to_pylist() for each in tasks.whole_groups(batches, "key")]
     assert sum(slices, []) == keys.tolist()
     assert [set(each) for each in slices] == [{0, 1, 2}, {3, 4, 5}, {6}]
+
+
+def test_a_memo_far_smaller_than_the_vocabulary_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_CHUNKS", 20)
+    encoder = tokenizing.library_encoder(Path(tokenizer_path()).read_text("utf-8"))
+    texts = [prose(size, size % 3) for size in (5, 200, 8, 90, 5)]
+    encoded = [encoder.encode(Ragged.from_binary(pa.array([text]))) for text in texts]
+    assert [ids.values.tolist() for ids in encoded] == library_ids(texts)
