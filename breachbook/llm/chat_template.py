@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -59,7 +61,13 @@ class ChatTemplate:
     def masked_text(self, formatted: Column, spans: Column) -> Column:
         """Give the unescaped text under a loss mask, with nothing between its spans."""
 
-        def under(span: Column) -> Column:
-            return self.unescape(F.substring(formatted, span["start"] + 1, span["length"]))
+        def under_spans(wide: Column) -> Column:
+            def under(span: Column) -> Column:
+                part = F.substring(wide, 4 * span["start"] + 1, 4 * span["length"])
+                # The decoder drops a mark at the start, which must not be the text's own.
+                return self.unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32"))
+
+            return F.array_join(F.transform(spans, under), "")
 
-        return F.array_join(F.transform(spans, under), "")
+        # In UTF-8, each span could be found only by counting from the start of the conversation.
+        return F.transform(F.array(F.encode(formatted, "UTF-32")), under_spans)[0]
