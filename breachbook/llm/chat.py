@@ -2,7 +2,7 @@
 
 A message has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Every path from a
 root to a leaf is a possible conversation. The paths are found on ids alone, by self-joins that
-double their reach each time; only the chosen ones are joined with their texts.
+double their reach each time; only the texts on the chosen ones then travel to their conversation.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,26 +11,34 @@ from pyspark.sql import functions as F
 from breachbook.llm.chat_template import ChatTemplate
 from breachbook.operators.aggregates import union_all
 from breachbook.operators.filters import drop_nulls
-from breachbook.operators.ordering import number_rows
+from breachbook.operators.joins import broadcast_if_small
+from breachbook.operators.ordering import scan_in_order
 from breachbook.operators.ranking import first_per_group
 from breachbook.session import stage, temporary_stages
 
 _MESSAGE = ["conv_id", "message_id"]
 _PATH = ["conv_id", "leaf_id"]
+_LAST_TURN = 2**63 - 1
+# Turns are linked in stretches of this many bits of their number.
+_STRETCH_BITS = 16
 
 
-def messages_from_turns(turns: DataFrame) -> DataFrame:
-    """Make each conversation of `conv_id`, `turn`, `role` and `text` a tree with one branch.
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+) -> DataFrame:
+    """Format rows of `conv_id`, `turn`, `role` and `text` as trees with one branch each.
 
-    Every row is a message, repeated ones too. Rows are ordered by turn, then role, then text,
-    with nulls last, and each replies to the one before. Rows without `conv_id` are left out, and
-    other columns are ignored.
+    Each turn replies to the one before, and a null turn counts as the largest possible. Rows that
+    tie in it all stay, repeated ones too, ordered by role and then text, with nulls last. Rows
+    without `conv_id` are left out. In all else, this is `format_conversations`.
     """
-    rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text")
-    order = [key for name in rows.columns for key in (F.isnull(name), name)]
-    # The number before a conversation's first message isn't one of its own, which makes it a root.
-    links = {"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("double")}
-    return number_rows(rows, order, "message_id").drop("turn").withColumns(links)
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id")
+    rows = drop_nulls(turns, ["conv_id"]).select("conv_id", number, "role", "text")
+    ids = rows.select(_MESSAGE).distinct().withColumn("backwards", F.bitwise_not("message_id"))
+    stretch, parent = F.shiftright("backwards", _STRETCH_BITS), {"parent_id": F.col("message_id")}
+    linked = scan_in_order(ids, ["conv_id"], ["backwards"], stretch, {}, following=parent)
+    tree = linked.select(*_MESSAGE, "parent_id", F.lit(None).cast("double").alias("score"))
+    return _format_paths(_turns_on_best_paths(tree, rows, 1), template, trained_role)
 
 
 def format_conversations(
@@ -52,14 +60,9 @@ def format_conversations(
     same_message = drop_nulls(messages, _MESSAGE).groupBy(_MESSAGE)
     # Decimals add up alike in any order, so that ties are always ties.
     score = F.min(F.col("score").try_cast("decimal(28,12)")).alias("score")
-    tree = stage(same_message.agg(F.min("parent_id").alias("parent_id"), score))
-    steps = root_to_leaf_paths(tree)
-    paths = steps.groupBy(_PATH).agg(F.avg("score").cast("double").alias("score"))
-    best_first = [F.desc_nulls_last("score"), F.asc("leaf_id")]
-    chosen = first_per_group(paths, ["conv_id"], best_first, branches, "branch")
-
+    tree = same_message.agg(F.min("parent_id").alias("parent_id"), score)
     texts = same_message.agg(F.min(F.struct("role", "text")).alias("said"))
-    turns = steps.drop("score").join(chosen, _PATH).join(texts, _MESSAGE).select("*", "said.*")
+    turns = _turns_on_best_paths(tree, texts.select(*_MESSAGE, "said.*"), branches)
     return _format_paths(turns, template, trained_role)
 
 
@@ -123,10 +126,36 @@ def _double_reach(rows: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
     return rows.join(targets, _MESSAGE).select("conv_id", "origin", F.inline(places))
 
 
+def _turns_on_best_paths(tree: DataFrame, texts: DataFrame, branches: int) -> DataFrame:
+    """Give each `role` and `text` once per chosen path through its message, with its `place`.
+
+    Texts off those paths are dropped first, so a huge tree never meets in one task. The others are
+    shuffled once, by conversation, which also serves all later grouping by path.
+    """
+    tree = stage(tree)
+    steps = root_to_leaf_paths(tree)
+    paths = steps.groupBy(_PATH).agg(F.avg("score").cast("double").alias("score"))
+    best_first = [F.desc_nulls_last("score"), F.asc("leaf_id")]
+    best = first_per_group(paths, ["conv_id"], best_first, branches, "branch")
+    step = F.struct("branch", "leaf_id", "score", "distance").alias("step")
+    chosen = stage(steps.drop("score").join(best, _PATH).select(*_MESSAGE, step))
+    passed_over = stage(tree.select(_MESSAGE).join(chosen, _MESSAGE, "anti"))
+
+    said = F.struct(F.isnull("role"), "role", F.isnull("text"), "text").alias("said")
+    wanted = texts.join(broadcast_if_small(passed_over), _MESSAGE, "anti").select(*_MESSAGE, said)
+    together = wanted.unionByName(chosen, allowMissingColumns=True).repartition("conv_id")
+    messages = together.groupBy(_MESSAGE).agg(
+        F.collect_list("step").alias("steps"), F.sort_array(F.collect_list("said")).alias("said")
+    )
+    turns = messages.select("conv_id", "steps", F.posexplode("said"))
+    placed = turns.select("conv_id", "pos", "col.role", "col.text", F.inline("steps"))
+    return placed.withColumn("place", F.struct(-F.col("distance"), "pos"))
+
+
 def _format_paths(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
     turns = turns.withColumn("text", template.escape(F.col("text")))
     whole_turn = F.concat(template.opening(F.col("role")), "text", F.lit(template.turn_end))
-    turns = turns.withColumns({"whole": whole_turn, "place": -F.col("distance")})
+    turns = turns.withColumn("whole", whole_turn)
     turn_end = F.sum(F.length("whole")).over(Window.partitionBy(_PATH).orderBy("place"))
     turns = turns.withColumn("start", turn_end - len(template.turn_end) - F.length("text"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachbook.llm.bpe import encode_documents
-from breachbook.llm.chat import format_conversations, messages_from_turns
+from breachbook.llm.chat import format_turns
 from breachbook.llm.jaccard import near_duplicate_components
 from breachbook.llm.packing import cut_pieces, place_pieces
 from breachbook.llm.quality_classifier import fit_classifier, score_documents
@@ -72,8 +72,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation for training, with a loss mask over the assistant's texts."""
-    turns = read_corpus_table(spark, data_dir, "conversations")
-    return format_conversations(messages_from_turns(turns))
+    return format_turns(read_corpus_table(spark, data_dir, "conversations"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from breachbook.llm.chat import format_conversations, messages_from_turns
+from breachbook.llm.chat import format_conversations, format_turns
 from breachbook.llm.chat_template import ChatTemplate
+from tests.comparison import physical_plan
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.samples import frame
 
@@ -67,7 +68,7 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     ties = [(2, 5, "assistant", "b"), *[(2, 5, "user", "a")] * 2, (2, None, "assistant", "last")]
     rows = with_clashing_columns(frame(spark, [*turns, *ties, (None, 0, "user", "x")][::-1], TURNS))
 
-    found = read_back(format_conversations(messages_from_turns(rows)))
+    found = read_back(format_turns(rows))
     for row, own in zip(found, [turns, ties], strict=True):
         assert row.turns == [(role or "", text or "") for *_, role, text in own]
         assert row.trained == "".join(text or "" for *_, role, text in own if role == "assistant")
@@ -77,8 +78,26 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     assert found[1].loss_spans[0] == (31, 1)
 
 
+def test_turns_far_apart_stay_in_order_and_their_texts_are_shuffled_once(spark):
+    numbers = [-(2**63), -70_000, -1, 0, 65_535, 65_536, 2**40, None]
+    turns = [(1, number, "assistant", f"\ufeff👩 {number}") for number in numbers]
+    conversations = format_turns(frame(spark, turns[::-1], TURNS))
+    assert physical_plan(conversations).count("hashpartitioning") == 1
+    [found] = read_back(conversations)
+    assert found.turns == [turn[2:] for turn in turns]
+    assert found.trained == "".join(text for *_, text in turns)
+
+
+def test_the_mask_of_a_very_long_conversation_is_read_whole(spark):
+    turns, text = 200_000, "question é answer ü."
+    starts = F.sequence(F.lit(11), F.lit(turns * len(text)), F.lit(len(text)))
+    spans = F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(9).alias("length")))
+    trained = TEMPLATE.masked_text(F.repeat("text", turns), spans)
+    assert frame(spark, [(text,)], "text string").select(trained).first()[0] == "answer ü." * turns
+
+
 def test_an_empty_table_gives_no_conversations(spark):
-    assert format_conversations(messages_from_turns(frame(spark, [], TURNS))).collect() == []
+    assert format_turns(frame(spark, [], TURNS)).collect() == []
 
 
 @pytest.mark.parametrize("turn_end", ["\n", "<<end>", "<s>!", "\\end"])
