@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise
 
 import numpy as np
@@ -112,7 +113,7 @@ class MergeTransducer:
         window = list(islice(unread, self.window_size))
         while len(window) == self.window_size:
             emitted = 0
-            for token in self._merge(window.copy()):
+            for token in self._merge(window):
                 if emitted + len(token) + self.lookahead > self.window_size:
                     break
                 emitted += len(token)
@@ -122,18 +123,31 @@ class MergeTransducer:
             window[-1] += self._word_end
             yield from self._merge(window)
 
-    def _merge(self, parts: list[str]) -> list[str]:
-        rank_of, never = self._ranks.get, len(self._products)
-        ranks = [rank_of(pair, never) for pair in pairwise(parts)]
-        while ranks and (rank := min(ranks)) < never:
-            at = ranks.index(rank)
-            parts[at] = product = self._products[rank]
-            del parts[at + 1], ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((parts[at - 1], product), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((product, parts[at + 1]), never)
-        return parts
+    def _merge(self, symbols: list[str]) -> Iterator[str]:
+        """Merge by rank, then from the left. A token takes the place of its first symbol."""
+        rank_of, products = self._ranks.get, self._products
+        # The empty part at the end merges with nothing, and is also the one before the first.
+        parts = [*symbols, ""]
+        before, after = [*range(-1, len(symbols))], [*range(1, len(parts))]
+        ranks = [*map(rank_of, pairwise(parts)), None]
+        waiting = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
+        heapify(waiting)
+        while waiting:
+            rank, at = heappop(waiting)
+            if rank != ranks[at]:
+                continue
+            left, absorbed = before[at], after[at]
+            after[at] = right = after[absorbed]
+            before[right] = at
+            parts[at] = product = products[rank]
+            parts[absorbed], ranks[absorbed] = "", None
+            ranks[left] = rank = rank_of((parts[left], product))
+            if rank is not None:
+                heappush(waiting, (rank, left))
+            ranks[at] = rank = rank_of((product, parts[right]))
+            if rank is not None:
+                heappush(waiting, (rank, at))
+        return filter(None, parts)
 
 
 class BpeCodec:
