@@ -9,15 +9,21 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from breachbook.schema import RETRACT
 
-_STATE_SCHEMA = "micros bigint, update_id bigint, content string"
-_CHANGE_SCHEMA = f"incident_id bigint, {_STATE_SCHEMA}, sign int"
+# Ids that differ only in this many low bits are a block: one entry in the store, and one call.
+_BLOCK_BITS = 8
+_BLOCK_SCHEMA = (
+    "incident_ids array<bigint>, micros array<bigint>, update_ids array<bigint>, "
+    "contents array<string>"
+)
+_CHANGE_SCHEMA = "incident_id bigint, micros bigint, update_id bigint, content string, sign int"
 
 
 def state_changes(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Give, per batch of a stream, each new state with `sign` 1 and the one it ends with -1.
 
     The states have the columns of `deciding_updates`. Updates are thinned out before the shuffle,
-    so an incident that changes very often sends one row for each Arrow batch.
+    so an incident that changes very often sends one row for each Arrow batch. A batch reads only
+    the blocks of 256 neighboring ids that it touches.
     """
     content = F.struct((F.col("change_type") == RETRACT).alias("retracted"), *fields)
     content_type = updates.select(content).schema[0].dataType
@@ -27,7 +33,7 @@ def state_changes(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
         "update_id",
         F.to_json(content).alias("content"),
     )
-    columns = [*ranked.columns, "sign"]
+    columns = ranked.columns
 
     def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -37,16 +43,21 @@ def state_changes(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
     def advance(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
-        earlier = [state.get] if state.exists else []
-        if all(newest > each for each in earlier):
-            state.update(newest)
-            rows = [(*key, *newest, 1), *((*key, *each, -1) for each in earlier)]
-            yield pd.DataFrame(rows, columns=columns)
-
-    by_incident = ranked.mapInPandas(thin_out, ranked.schema).groupBy("incident_id")
-    changes = by_incident.applyInPandasWithState(
-        advance, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        earlier = {row[0]: row for row in zip(*state.get)} if state.exists else {}
+        current = earlier.copy()
+        for batch in batches:
+            for row in zip(*(batch[name].tolist() for name in columns)):
+                current[row[0]] = max(row, current.get(row[0], row))
+        before, after = set(earlier.values()), set(current.values())
+        if after != before:
+            state.update(tuple(map(list, zip(*current.values()))))
+            rows = [(*row, 1) for row in after - before] + [(*row, -1) for row in before - after]
+            yield pd.DataFrame(rows, columns=[*columns, "sign"])
+
+    thinned = ranked.mapInPandas(thin_out, ranked.schema)
+    blocks = thinned.withColumn("block", F.shiftright("incident_id", _BLOCK_BITS)).groupBy("block")
+    changes = blocks.applyInPandasWithState(
+        advance, _CHANGE_SCHEMA, _BLOCK_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     return changes.withColumn("content", F.from_json("content", content_type)).select(
         "incident_id",

@@ -162,6 +162,18 @@ def test_a_country_leaves_the_winners_with_its_last_incident(store, feed):
     assert states.collect() == [(3, True)]
 
 
+def test_a_revision_leaves_the_incidents_with_neighboring_ids_alone(store, feed):
+    def timed(update_id, incident_id, hours):
+        state = {"country": "Orn", "defense_mechanism": "Filter", "resolution_hours": hours}
+        return update(update_id, incident_id, "revise", 0, **state)
+
+    job, ids = queries.stream_best_defense, [-1, 0, 1, 2**63 - 2, 2**63 - 1]
+    feed(job, *(timed(number, each, 10) for number, each in enumerate(ids)))
+    assert feed(job, timed(5, 0, 20), timed(6, ids[-1], 20)) == [("Orn", "Filter", 14.0, 5)]
+    assert feed(job, timed(7, 1, 0), timed(4, ids[-1], 10)) == [("Orn", "Filter", 12.0, 5)]
+    assert store.read(leaderboards.STATE_LOG).count() == 8
+
+
 def test_a_status_follows_the_clock_of_the_feed(feed):
     def status(*updates):
         return {row[0]: row[3] for row in feed(queries.stream_overdue_incidents, *updates)}
