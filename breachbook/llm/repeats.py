@@ -81,7 +81,7 @@ def remove_repeats(
 
 def _with_spans(docs: DataFrame, parser: PhraseParser, max_bucket: int) -> DataFrame:
     """Add `spans`, which may overlap and are null if there are none, and make `text` binary."""
-    docs = docs.withColumn("text", text_bytes()).withColumn("checksum", F.crc32("text"))
+    docs = docs.withColumn("text", text_bytes()).withColumn("checksum", F.xxhash64("text"))
     # With the columns in the order of `docs`, both joins below can share one shuffle of the texts.
     texts = docs.select("doc_id", "text", "checksum")
     phrases = stage(_sort_parse(texts, parser))

@@ -101,3 +101,12 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert cut_repeats(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_and_a_crc_keep_their_own_spans(spark, doc_id):
+    # These two words have the same CRC-32, and so have texts that differ only in them.
+    before, after = prose(60, "before")[:100], prose(60, "after")[:100]
+    copied, single = (f"{before}{word}{after}" for word in ("plumless", "buckeroo"))
+    cut = cut_repeats(documents(spark, [(doc_id, copied), (doc_id, single), (1, copied)]))
+    assert sorted(bytes(row.kept) for row in cut.collect()) == [b"", b"", single.encode()]
