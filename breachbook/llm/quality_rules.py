@@ -5,8 +5,8 @@ one of the trusted documents, one of the whole corpus (Xie et al., "Data Selecti
 Models via Importance Resampling", 2023). It is divided by the number of n-grams, so that one
 threshold fits all lengths.
 
-Everything here is a built-in Spark expression. Fitting shuffles one count per bucket and task.
-Judging happens within the row and shuffles nothing.
+Everything here is a built-in Spark expression. Fitting shuffles a few hashes per document, and one
+count per bucket and task. Judging happens within the row and shuffles nothing.
 """
 
 import math
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachbook.functions.vocabulary import constant_array
-from breachbook.operators.joins import broadcast_if_small
+from breachbook.operators.joins import broadcast_if_small, lookup_join
+from breachbook.session import temporary_stages
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -29,8 +30,13 @@ _WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 # N-grams are made of runs of ASCII punctuation and runs of the other characters of words.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# A passage takes 40 characters, and then goes on to the end of its sentence or line.
+_PASSAGE = r"(?s).{1,40}[^.\n]*"
+_SKETCH_PASSAGES = 15
 _WINDOW_WORDS = 3
+# Whole numbers add up alike in any order, so ratios and shares of a text are counted in units.
 _WEIGHT_UNITS = 10_000
+_SHARE_UNITS = 2**20
 
 
 def fit_log_ratios(
@@ -40,14 +46,17 @@ def fit_log_ratios(
 
     The corpus counts are scaled to the trusted total before `smoothing` is added to both, so a
     bucket with little evidence has a ratio near 0. Without trusted text, all ratios are 0.
-    Repeated documents count each time; repeated, null and unknown trusted ids change nothing.
+
+    Copies, near copies and repeated rows share the weight of one document. Counted in full, a
+    large group would make its own text look like junk, or, if it is trusted, all other texts. Rows
+    without an id count in full. Repeated, null and unknown trusted ids change nothing.
     """
+    docs = docs.select("doc_id", "text")
     trusted = trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(broadcast_if_small(trusted), "doc_id", "left")
-    # Lambdas aren't compiled. Apart from them, exploding and counting become one compiled loop.
-    hashed = marked.select("is_trusted", _ngram_buckets(_text(), buckets).alias("ngrams"))
-    counts = hashed.withColumn("bucket", F.explode_outer("ngrams")).groupBy("bucket")
-    rows = counts.agg(F.count("is_trusted"), F.count("*")).dropna(subset="bucket").collect()
+    with temporary_stages(docs.sparkSession) as hold:
+        marks = hold(trusted.join(_copy_counts(docs, hold), "doc_id", "full"))
+        marked = docs.join(broadcast_if_small(marks), "doc_id", "left")
+        rows = _bucket_counts(marked, buckets).collect()
 
     scale = sum(row[1] for row in rows) / max(sum(row[2] for row in rows), 1)
     ratios = [0.0] * buckets
@@ -84,6 +93,33 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _copy_counts(docs: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give `doc_id` and the number of `copies` for texts that occur again, whole or nearly so.
+
+    A text is sketched by its passages with the smallest hashes, and has as many copies as the
+    median one. A few edits don't lower that, and a line that many texts quote doesn't raise it.
+    """
+    passages = F.regexp_extract_all(_text(), F.lit(_PASSAGE), 0)
+    hashes = F.array_distinct(F.transform(passages, lambda passage: F.xxhash64(passage)))
+    sketch = F.slice(F.sort_array(hashes), 1, _SKETCH_PASSAGES)
+    sketches = hold(docs.select("doc_id", F.explode(sketch).alias("passage")).dropna())
+    shared = hold(sketches.groupBy("passage").count().where(F.col("count") > 1))
+    counted = lookup_join(sketches, shared, ["passage"], "doc_id", "left")
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY coalesce(count, 1))")
+    return counted.groupBy("doc_id").agg(median.alias("copies")).where(F.col("copies") > 1)
+
+
+def _bucket_counts(marked: DataFrame, buckets: int) -> DataFrame:
+    """Give each used bucket with its n-grams in trusted documents and in all, copies as one."""
+    share = F.ceil(_SHARE_UNITS / F.coalesce("copies", F.lit(1))).alias("share")
+    # Lambdas aren't compiled. Apart from them, exploding and counting become one compiled loop.
+    hashed = marked.select("is_trusted", share, _ngram_buckets(_text(), buckets).alias("ngrams"))
+    counts = hashed.withColumn("bucket", F.explode_outer("ngrams")).groupBy("bucket")
+    in_trusted = F.sum(F.when(F.col("is_trusted"), F.col("share")).otherwise(0))
+    totals = counts.agg(in_trusted / _SHARE_UNITS, F.sum("share") / _SHARE_UNITS)
+    return totals.dropna(subset="bucket")
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once. As a column it could be inlined into a loop over its own elements."""
     return F.transform(F.array(value), use)[0]

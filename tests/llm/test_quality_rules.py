@@ -36,6 +36,17 @@ def trusted(spark, ids):
     return frame(spark, [(each,) for each in ids], "doc_id long")
 
 
+def sentences(seed):
+    return ". ".join(prose(12, (seed, n)) for n in range(20))
+
+
+def edited(text, edits, seed):
+    words = text.split(" ")
+    for at in random.Random(seed).sample(range(len(words)), edits):
+        words[at] = prose(1, (seed, at))
+    return " ".join(words)
+
+
 def test_the_counts_of_odd_and_repetitive_texts(spark, odd_rows):
     draw = random.Random(5)
     texts = ["".join(draw.choices("ab# \n\r", k=10 * n)) for n in range(40)]
@@ -62,6 +73,38 @@ def test_junk_goes_and_clean_rows_keep_all_their_columns(spark):
     assert in_order(kept.collect()) == in_order(docs.where("doc_id < 60").collect())
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("edits", [0, 4])
+@pytest.mark.parametrize("trusted_copies", [0, 150])
+def test_a_third_of_the_corpus_in_copies_changes_no_verdict(spark, edits, trusted_copies):
+    clean = [(n, sentences(n)) for n in range(280)]
+    # Made-up junk: prose with a bar between its words.
+    junk = [(n, sentences(n).replace(" ", " | ")) for n in range(280, 300)]
+    copies = [(n, edited(sentences("copied"), edits, n)) for n in range(300, 450)]
+    docs = documents(spark, [*clean, *junk, *copies])
+    ratios = fit_log_ratios(docs, trusted(spark, [*range(100), *range(300, 300 + trusted_copies)]))
+    kept = keep_passing(docs, ratios).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == [n for n, _ in [*clean, *copies]]
+
+
+def test_a_text_weighs_the_same_however_many_copies_it_has(spark):
+    rows = [(n, sentences(n)) for n in range(3)]
+    copies = [rows[2], (3, sentences(2)), (4, sentences(2))]
+    once, four_times = (documents(spark, each) for each in (rows, [*rows, *copies]))
+    first = trusted(spark, [0])
+    assert fit_log_ratios(four_times, first) == fit_log_ratios(once, first)
+
+
+def test_junk_that_shares_one_line_is_not_taken_for_copies(spark, odd_rows):
+    # Made-up junk: prose with a bar between its words, under a heading that all of it has.
+    heading = prose(12, "heading")
+    junk = [(n, f"{heading}\n{sentences(n).replace(' ', ' | ')}") for n in range(2000, 2100)]
+    docs = documents(spark, [*((n, sentences(n)) for n in range(1000, 2000)), *junk, *odd_rows])
+    kept = keep_passing(docs, fit_log_ratios(docs, trusted(spark, range(1000, 1400))))
+    ids = kept.where("doc_id >= 1000").select("doc_id").collect()
+    assert sorted(row.doc_id for row in ids) == [*range(1000, 2000)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_trusted_text_nothing_is_unlikely(spark, rows):
     docs = documents(spark, rows)
