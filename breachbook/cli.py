@@ -34,6 +34,7 @@ PACKAGES = (
 OPTION_HELP = {
     "batch": "the name of this batch of lines",
     "batches": "how many commits to divide the backlog into",
+    "compact": "after catching up, merge the small files that the batches have left",
     "cutoff": "the publication covers what had arrived by this ISO date or time",
     "decimal_mark": "the mark in printed numbers",
     "deviations": "how many standard deviations from the mean a value may lie",

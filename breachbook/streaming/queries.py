@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachbook.ingest.loading import append_lines, describe_loaded_files
+from breachbook.ingest.loading import QUARANTINE, RECORDS, append_lines, describe_loaded_files
 from breachbook.insights.watchlists import watched_tokens
+from breachbook.maintenance.compaction import compact_table
 from breachbook.plans import analyses, jobs
 from breachbook.plans.runner import report_entries
 from breachbook.plans.shared_scan import SharedScan
@@ -26,11 +27,23 @@ from breachbook.streaming.runner import run_stream
 
 
 def stream_load_incidents(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    """Load lines as they are delivered, into a typed table and a quarantine, each exactly once."""
+    """Load lines as they are delivered, into a typed table and a quarantine, each exactly once.
+
+    Each batch adds files. An occasional run with `compact` merges the small ones, year by year.
+    """
+    if compact and every:
+        raise ValueError("only a run that stops can compact its tables")
     store, lines = open_output(spark, output), stream_table(spark, data_dir, "incident_lines")
     run_stream(lines, store, append_lines, every)
+    if compact:
+        compact_table(store, RECORDS, "year")
+        compact_table(store, QUARANTINE)
     return describe_loaded_files(store)
 
 
