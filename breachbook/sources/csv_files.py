@@ -4,13 +4,28 @@ A line ends at LF, CRLF or a lone CR, and a byte order mark that opens a file is
 readers take the text in one pass, split large files and shuffle nothing.
 """
 
+import gzip
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from io import BytesIO, TextIOWrapper
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachbook.errors import InvalidInputError
 from breachbook.operators.ordering import place_in_partition
-from breachbook.sources.filesystem import SharedPath
+from breachbook.sources.filesystem import SharedPath, compression_suffixes
+
+# Files up to this size are fetched whole, many to a task, and cut into lines a batch at a time.
+_SMALL_FILE_BYTES = 4 * 2**20
+_BATCH_BYTES = 128 * 2**10
+# Spark's usual charge of 4 MB for opening a file would leave a task only 32 files, however small.
+_OPEN_COST_BYTES = 64 * 2**10
 
+_LINES_SCHEMA = "file_path string, byte_offset bigint, line string"
 _TEXT_INPUT = (
     "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
     "org.apache.hadoop.io.LongWritable",
@@ -22,22 +37,21 @@ def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
     """Give `file_id`, `byte_offset`, `feed`, `line` and `file_path` for each line under `location`.
 
     `feed` is the name of the file's folder and `file_id` a hash of its path. Offsets count the
-    byte order mark, and in a compressed file the uncompressed bytes. Spark's text source doesn't
-    say where a line starts, so this goes through Hadoop's, which is slower.
+    byte order mark, and in a compressed file the uncompressed bytes. Small files, plain or gzipped,
+    share tasks. Every other file is streamed, in splits if its compression allows that.
     """
     if not SharedPath(spark, location).matches_anything():
         raise InvalidInputError(f"there is nothing at {location}")
-    settings = {
-        "mapreduce.input.fileinputformat.inputdir": location.replace(",", r"\,"),
-        "mapreduce.input.fileinputformat.input.dir.recursive": "true",
-    }
-    pairs = spark.sparkContext.newAPIHadoopRDD(*_TEXT_INPUT, conf=settings)
-    lines = spark.createDataFrame(pairs, "byte_offset bigint, line string", verifySchema=False)
+    reader = _many_files_per_task(spark).read.format("binaryFile")
+    files, is_small = reader.load(location, recursiveFileLookup=True), _is_small_file(spark)
+    others = [row.path for row in files.where(~is_small).select("path").collect()]
+    # A union belongs to the session of its first part, which is the caller's.
+    lines = _streamed_lines(spark, others).unionByName(_whole_file_lines(files.where(is_small)))
     path = F.col("file_path")
-    return lines.withColumn("file_path", F.input_file_name()).select(
+    return lines.select(
         F.xxhash64(path).alias("file_id"),
         "byte_offset",
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("feed"),
+        F.substring_index(F.substring_index(path, "/", -2), "/", 1).alias("feed"),
         _unless_parquet(path, F.col("line")).alias("line"),
         path,
     )
@@ -57,14 +71,75 @@ def read_csv_text(spark: SparkSession, location: str) -> DataFrame:
     return placed.select(F.when(opens_file, 0).alias("byte_offset"), line.alias("line"))
 
 
+def _is_small_file(spark: SparkSession) -> Column:
+    """Tell from the folder's listing alone whether a file can be read whole."""
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    is_compressed = name.rlike(f"({'|'.join(map(re.escape, compression_suffixes(spark)))})$")
+    fits = size <= min(_SMALL_FILE_BYTES, spark._jconf.filesMaxPartitionBytes())
+    return fits & (name.endswith(".gz") | ~is_compressed)
+
+
+def _whole_file_lines(files: DataFrame) -> DataFrame:
+    """Cut the `content` of each file into its lines."""
+
+    def lines_of(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        stream = gzip.open(BytesIO(content)) if path.endswith(".gz") else BytesIO(content)
+        # Latin-1 has one character for each byte, and `newline=""` keeps all three line ends.
+        text, start = TextIOWrapper(stream, "latin-1", newline=""), 0
+        while pieces := text.readlines(_BATCH_BYTES):
+            *offsets, start = accumulate(map(len, pieces), initial=start)
+            block = "".join(pieces).encode("latin-1")
+            lines = (block if offsets[0] else block.removeprefix(BOM_UTF8)).splitlines()
+            yield pa.record_batch(
+                {
+                    "file_path": pa.repeat(pa.scalar(path, pa.string()), len(lines)),
+                    "byte_offset": pa.array(offsets[: len(lines)], pa.int64()),
+                    "line": pa.array(lines, pa.binary()),
+                }
+            )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from lines_of(path.as_py(), content.as_py())
+
+    schema = "file_path string, byte_offset bigint, line binary"
+    lines = files.select("path", "content").mapInArrow(cut, schema)
+    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
+
+
+def _streamed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read files through Hadoop's text input, since Spark's doesn't say where a line starts."""
+    if not paths:
+        return spark.createDataFrame([], _LINES_SCHEMA).limit(0)
+    # The setting is a list of patterns, so a name is escaped as a pattern and then as a list item.
+    patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+    listed = ",".join(re.sub(r"[\\,]", r"\\\g<0>", pattern) for pattern in patterns)
+    settings = {"mapreduce.input.fileinputformat.inputdir": listed}
+    pairs = spark.sparkContext.newAPIHadoopRDD(*_TEXT_INPUT, conf=settings)
+    lines = spark.createDataFrame(pairs, "byte_offset bigint, line string", verifySchema=False)
+    return lines.withColumn("file_path", F.input_file_name())
+
+
+def _many_files_per_task(spark: SparkSession) -> SparkSession:
+    session = _session_like(spark)
+    session.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST_BYTES)
+    return session
+
+
 def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    session = _session_like(spark)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _session_like(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if session.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
-    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
-    session.conf.unset("spark.sql.files.maxPartitionNum")
     return session
 
 

@@ -11,6 +11,16 @@ def _hadoop(context: SparkContext) -> tuple:
     return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
 
 
+def compression_suffixes(spark: SparkSession) -> list[str]:
+    """List the endings of file names, such as `.gz`, that the cluster's text readers decompress."""
+    context = spark.sparkContext
+    factory_class = getattr(context._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    _, configuration = _hadoop(context)
+    factory = factory_class(configuration)
+    names = (codec.getName() for codec in factory_class.getCodecClasses(configuration))
+    return [factory.getCodecByClassName(name).getDefaultExtension() for name in names]
+
+
 class SharedPath:
     """A path as the cluster sees it: local, HDFS or an object store."""
 

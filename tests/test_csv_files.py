@@ -1,5 +1,6 @@
 """Reading CSV text files gives exactly their lines and byte offsets, however they are split."""
 
+import bz2
 import gzip
 import re
 
@@ -104,6 +105,36 @@ def test_landed_lines_are_input_for_the_reports_and_never_double(
     assert ("UK", 20) in [row[:2] for row in incidents_by_country(spark, store.root).collect()]
 
 
+def test_many_small_files_land_in_few_tasks_and_few_files(spark, tmp_path, store):
+    (tmp_path / "drop").mkdir()
+    for number in range(0, 400, 2):
+        (tmp_path / "drop" / f"{number}.csv").write_bytes(b"a\r\nb")
+        (tmp_path / "drop" / f"{number + 1}.csv.gz").write_bytes(gzip.compress(b"a\r\nb"))
+    landed = land_delivered_files(spark, str(tmp_path / "drop"), store.root, numbered=True)
+    expected = [(number, *line) for number in range(400) for line in [(0, "a"), (3, "b")]]
+    assert sorted(landed.collect()) == expected
+    assert len(landed.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("task_bytes", [1, 2**20])
+def test_small_and_large_files_are_read_alike(spark, tmp_path, configure, task_bytes):
+    configure("spark.sql.files.maxPartitionBytes", task_bytes)
+    # The odd names and the bytes that aren't UTF-8 are made up for the test.
+    files = {
+        "a,b [1] {2,3} ${user.name} *?\\.csv": (b"caf\xe9\rx", [(0, "caf\ufffd"), (5, "x")]),
+        "mark.csv": (MARK.encode(), []),
+        "marked_blank.csv": (f"{MARK}\n{MARK}".encode(), [(0, ""), (4, MARK)]),
+        "packed.csv.bz2": (bz2.compress(b"only"), [(0, "only")]),
+        "long.csv": (b"a\x0b\x0c\r\n" * 60_000, [(5 * n, "a\x0b\x0c") for n in range(60_000)]),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    lines = read_csv_lines(spark, str(tmp_path))
+    expected = [(f"file:{tmp_path / name}", *line) for name in files for line in files[name][1]]
+    assert sorted(lines.select("file_path", "byte_offset", "line").collect()) == sorted(expected)
+    assert lines.sparkSession is spark
+
+
 def test_numbered_files_keep_their_ids(spark, tmp_path):
     (tmp_path / "-7.csv").write_text("a\nb")
     landed = land_delivered_files(spark, str(tmp_path), numbered=True)
