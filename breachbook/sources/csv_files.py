@@ -19,13 +19,17 @@ from breachbook.errors import InvalidInputError
 from breachbook.operators.ordering import place_in_partition
 from breachbook.sources.filesystem import SharedPath, compression_suffixes
 
-# Files up to this size are fetched whole, many to a task, and cut into lines a batch at a time.
+# Files up to this size are fetched whole, many to a task, and cut into lines a block at a time.
 _SMALL_FILE_BYTES = 4 * 2**20
-_BATCH_BYTES = 128 * 2**10
+_BLOCK_BYTES = 128 * 2**10
+_BATCH_BYTES = 2**20
 # Spark's usual charge of 4 MB for opening a file would leave a task only 32 files, however small.
 _OPEN_COST_BYTES = 64 * 2**10
 
 _LINES_SCHEMA = "file_path string, byte_offset bigint, line string"
+_BLOCKS_SCHEMA = pa.schema(
+    {"file_path": pa.string(), "byte_offset": pa.list_(pa.int64()), "line": pa.list_(pa.binary())}
+)
 _TEXT_INPUT = (
     "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
     "org.apache.hadoop.io.LongWritable",
@@ -82,29 +86,34 @@ def _is_small_file(spark: SparkSession) -> Column:
 def _whole_file_lines(files: DataFrame) -> DataFrame:
     """Cut the `content` of each file into its lines."""
 
-    def lines_of(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    def blocks_of(path: str, content: bytes) -> Iterator[tuple[int, dict]]:
         stream = gzip.open(BytesIO(content)) if path.endswith(".gz") else BytesIO(content)
         # Latin-1 has one character for each byte, and `newline=""` keeps all three line ends.
         text, start = TextIOWrapper(stream, "latin-1", newline=""), 0
-        while pieces := text.readlines(_BATCH_BYTES):
+        while pieces := text.readlines(_BLOCK_BYTES):
             *offsets, start = accumulate(map(len, pieces), initial=start)
             block = "".join(pieces).encode("latin-1")
             lines = (block if offsets[0] else block.removeprefix(BOM_UTF8)).splitlines()
-            yield pa.record_batch(
-                {
-                    "file_path": pa.repeat(pa.scalar(path, pa.string()), len(lines)),
-                    "byte_offset": pa.array(offsets[: len(lines)], pa.int64()),
-                    "line": pa.array(lines, pa.binary()),
-                }
-            )
+            row = {"file_path": path, "byte_offset": offsets[: len(lines)], "line": lines}
+            yield len(block), row
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Handing a batch over costs more than cutting a small file, so files share their batches.
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield from lines_of(path.as_py(), content.as_py())
-
-    schema = "file_path string, byte_offset bigint, line binary"
-    lines = files.select("path", "content").mapInArrow(cut, schema)
+            blocks, held_bytes = [], 0
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                for size, block in blocks_of(path, content.as_py()):
+                    blocks.append(block)
+                    held_bytes += size
+                    if held_bytes >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(blocks, _BLOCKS_SCHEMA)
+                        blocks, held_bytes = [], 0
+            if blocks:
+                yield pa.RecordBatch.from_pylist(blocks, _BLOCKS_SCHEMA)
+
+    schema = "file_path string, byte_offset array<bigint>, line array<binary>"
+    cut_files = files.select("path", "content").mapInArrow(cut, schema)
+    lines = cut_files.select("file_path", F.inline(F.arrays_zip("byte_offset", "line")))
     return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
 
 

@@ -3,7 +3,9 @@
 import bz2
 import gzip
 import re
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -116,6 +118,29 @@ def test_many_small_files_land_in_few_tasks_and_few_files(spark, tmp_path, store
     assert len(landed.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_small_files_share_batches_of_a_bounded_size(spark, tmp_path):
+    kind = type(spark.range(0))
+    with patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as mapped:
+        read_csv_lines(spark, str(tmp_path))
+    cut = mapped.call_args.args[1]
+
+    def batches(files):
+        return list(cut([pa.record_batch({"path": list(files), "content": list(files.values())})]))
+
+    assert len(batches({f"{number}.csv": b"a\r\nb" for number in range(500)})) == 1
+    unpacked = batches({"large.csv.gz": gzip.compress((b"x" * 99 + b"\n") * 100_000)})
+    assert len(unpacked) > 1 and max(batch.nbytes for batch in unpacked) < 2 * 2**20
+
+
+def test_lines_keep_their_file_and_offset_across_batches(spark, tmp_path):
+    expected = []
+    for file_id, end in enumerate(["\n", "\r\n", "\r"]):
+        lines = [f"{file_id}{number:0999}" for number in range(900)]
+        (tmp_path / f"{file_id}.csv").write_bytes(end.join(lines).encode())
+        expected += [(file_id, n * (1000 + len(end)), line) for n, line in enumerate(lines)]
+    assert sorted(land_delivered_files(spark, str(tmp_path), numbered=True).collect()) == expected
+
+
 @pytest.mark.parametrize("task_bytes", [1, 2**20])
 def test_small_and_large_files_are_read_alike(spark, tmp_path, configure, task_bytes):
     configure("spark.sql.files.maxPartitionBytes", task_bytes)
