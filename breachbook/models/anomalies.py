@@ -7,37 +7,40 @@ Outlier Score", 2012). Every peer group is blended with a few incidents' worth o
 so an incident without peers is judged against everyone.
 """
 
+from collections.abc import Collection
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breachbook.functions.arithmetic import sum_or_zero
 from breachbook.operators.aggregates import group_count
 from breachbook.operators.filters import drop_nulls
-from breachbook.operators.joins import lookup_join
+from breachbook.operators.joins import MAX_BROADCAST_BYTES, lookup_join
 from breachbook.schema import LABEL_FIELDS
-from breachbook.session import stage
+from breachbook.session import shuffle_partitions, stage
 
 PRIOR_INCIDENTS = 20
+ROWS_PER_TASK = 500_000
+
+# What a cell and its surprise take in a broadcast, apart from their text.
+_CELL_BYTES = 128
 
 
-def score_incidents(incidents: DataFrame, prior_incidents: int = PRIOR_INCIDENTS) -> DataFrame:
+def score_incidents(
+    incidents: DataFrame, prior_incidents: int = PRIOR_INCIDENTS, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Give every incident an `unusual_score` and the trait that adds most to it, `main_reason`.
 
     A missing measure adds nothing. An incident that is usual in every way scores 0, with no reason.
+    However large the archive, a task joins or groups about `rows_per_task` of its rows at most.
     """
     traits = _traits()
     binned = incidents.select(
-        "incident_id", "attack_type", F.posexplode(F.array(*traits.values())).alias("trait", "bin")
-    )
-    cell = F.struct("attack_type", "trait", "bin").alias("cell")
-    cells = drop_nulls(binned, ["bin"]).select("incident_id", cell)
-    looked_up = lookup_join(cells, _surprises(cells, prior_incidents), ["cell"], "incident_id")
-
-    def surprise_of(trait: int) -> Column:
-        return F.max(F.when(F.col("cell.trait") == trait, F.col("surprise")).otherwise(0.0))
-
-    scored = looked_up.groupBy("incident_id", "cell.attack_type").agg(
-        *(surprise_of(number).alias(name) for number, name in enumerate(traits))
+        "incident_id", "attack_type", *(value.alias(name) for name, value in traits.items())
     )
+    surprises = _surprises(_cells(binned, traits), prior_incidents)
+    scored = _look_up_surprises(binned, traits, surprises, rows_per_task)
     greatest = F.greatest(*traits)
     reasons = (F.when(F.col(name) == greatest, name) for name in traits)
     return scored.select(
@@ -66,8 +69,19 @@ def _magnitude(value: Column) -> Column:
     return (power * 2 + (value < 0).cast("int")).cast("string")
 
 
+def _cell(trait: Column, value: str) -> Column:
+    return F.struct("attack_type", trait.alias("trait"), F.col(value).alias("bin")).alias("cell")
+
+
+def _cells(binned: DataFrame, traits: Collection[str]) -> DataFrame:
+    """Give an incident one row for each `cell` it is in: its attack type, a trait and a bin."""
+    bins = F.posexplode(F.array(*traits)).alias("trait", "bin")
+    filled = drop_nulls(binned.select("incident_id", "attack_type", bins), ["bin"])
+    return filled.select("incident_id", _cell(F.col("trait"), "bin"))
+
+
 def _surprises(cells: DataFrame, prior_incidents: int) -> DataFrame:
-    """Give every cell that occurs its `surprise`."""
+    """Give every cell that occurs its number of `rows` and its `surprise`."""
     counts = stage(
         group_count(cells, ["cell"], "rows").withColumns(
             {
@@ -91,4 +105,48 @@ def _surprises(cells: DataFrame, prior_incidents: int) -> DataFrame:
     # An incident vouches for its own bin only by its peers' share of the archive.
     own = F.col("peer_rows") / F.col("all_rows")
     surprise = F.log((F.col("usual") + own) / (support + own))
-    return stage(compared.select("cell", surprise.alias("surprise")))
+    return stage(compared.select("cell", "rows", surprise.alias("surprise")))
+
+
+def _look_up_surprises(
+    binned: DataFrame, traits: Collection[str], surprises: DataFrame, rows_per_task: int
+) -> DataFrame:
+    """Replace each bin by its surprise. Rows with one id and attack type keep the highest.
+
+    Common cells are broadcast, so an incident is shuffled as one row plus one for each rare cell.
+    A cell is common if its share of all rows is at least the share that it takes of the broadcast
+    limit. Thus the common cells always fit that limit, and no rare cell is a hot key.
+    """
+    rows, trait = F.col("rows"), F.col("cell.trait")
+    all_rows = surprises.agg(sum_or_zero(rows)).first()[0]
+    cell_bytes = _CELL_BYTES + F.octet_length(F.concat_ws("", "cell.attack_type", "cell.bin"))
+    is_common = rows >= cell_bytes * (all_rows / MAX_BROADCAST_BYTES)
+    # The first trait is a label, so every incident has a bin for it.
+    incident_rows, rare_rows = surprises.agg(
+        sum_or_zero(F.when(trait == 0, rows)), sum_or_zero(F.when(~is_common, rows))
+    ).first()
+
+    def spread(df: DataFrame, key: str, size: int) -> DataFrame:
+        tasks = max(shuffle_partitions(df.sparkSession), ceil(size / rows_per_task))
+        return df.repartition(tasks, key)
+
+    common = F.broadcast(surprises.where(is_common).select("cell", "surprise"))
+    from_common = binned
+    for number, name in enumerate(traits):
+        found = from_common.select("*", _cell(F.lit(number), name)).join(common, "cell", "left")
+        from_common = found.withColumn(name, F.col("surprise")).select(binned.columns)
+
+    rare = spread(surprises.where(~is_common), "cell", rare_rows).hint("merge")
+    # A stored struct has nullable fields. Left to the join, that cast would cost another shuffle.
+    as_stored = F.col("cell").cast(surprises.schema["cell"].dataType)
+    in_rare = _cells(binned, traits).join(common, "cell", "anti").withColumn("cell", as_stored)
+    looked_up = spread(in_rare, "cell", rare_rows).join(rare, "cell")
+    from_rare = looked_up.select(
+        "incident_id",
+        "cell.attack_type",
+        *(F.when(trait == n, F.col("surprise")).alias(name) for n, name in enumerate(traits)),
+    )
+    parts = spread(from_common.unionByName(from_rare), "incident_id", incident_rows + rare_rows)
+    return parts.groupBy("incident_id", "attack_type").agg(
+        *(F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in traits)
+    )

@@ -219,3 +219,31 @@ def test_rare_labels_stand_out_from_a_long_tail_and_from_nulls(spark):
 def test_every_incident_gets_a_finite_score(spark, any_dir):
     scores = scored_rows(queries.unusual_incidents(spark, any_dir), archive(any_dir)).unusual_score
     assert np.isfinite(scores).all() and scores.min() >= 0 and scores.nunique() > 100
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1, 50_000])
+def test_scores_are_the_same_whichever_cells_are_broadcast(
+    spark, odd_dir, monkeypatch, broadcast_bytes
+):
+    incidents = read_incidents(spark, odd_dir)
+    expected = sorted(anomalies.score_incidents(incidents).collect())
+    monkeypatch.setattr(anomalies, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert sorted(anomalies.score_incidents(incidents).collect()) == expected
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_a_larger_archive_is_scored_in_more_tasks_of_the_same_size(spark, size):
+    one = table(spark, "incidents", [{"incident_id": 0, "attack_type": "Flood"}])
+    incidents = spark.range(size).toDF("incident_id").crossJoin(one.drop("incident_id"))
+    scored = anomalies.score_incidents(incidents, rows_per_task=100)
+    tasks = Counter(row[0] for row in scored.select(F.spark_partition_id(), "*").collect())
+    assert tasks.total() == size and max(tasks.values()) < 150
+
+
+def test_rows_with_one_id_and_attack_type_share_their_most_unusual_traits(spark):
+    usual = {"attack_type": "Flood", "country": "Orn"}
+    rows = [usual | {"incident_id": number} for number in range(50)]
+    rows += [rows[0] | {"country": "Vale"}, rows[1], rows[2] | {"attack_type": None}]
+    scored = anomalies.score_incidents(table(spark, "incidents", rows)).collect()
+    assert sorted(row.incident_id for row in scored) == sorted([*range(50), 2])
+    assert {row.incident_id: row.main_reason for row in scored if row.main_reason} == {0: "country"}
