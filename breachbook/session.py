stream_overdue_incidents: stop writing a file per task and day

Symptom: stream_overdue_incidents took 809 CPU seconds per GB, about half of them to write and read small files.
Evidence: a stream with state runs without adaptive execution, so the rebalancing before both writes was ignored and each of 12 tasks wrote a file for each of 31 days.
Fix: once a batch is checkpointed, work on it in the caller's session, where the rebalancing merges small days and splits large ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 787 -> 382 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 159 -> 167 MB; at 6 GB of input CPU 1284 -> 750 s, shuffle 1.69 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.44 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 107 -> 235 MB; with hot keys, at 1 GB of input CPU 693 -> 365 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 167 MB.

@@ -114,6 +114,12 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         folder.discard()
 
 
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Have `df`, and what is built on it, run with the settings of another session."""
+    # A union belongs to the session of its first part.
+    return spark.createDataFrame([], df.schema).limit(0).union(df)
+
+
 def unsplit_if_tiny(stored: DataFrame, folder: str) -> DataFrame:
     """Have one task read a table whose folder measures a few megabytes, which spares its shuffles.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from breachbook.functions.instants import shifted
 from breachbook.operators.joins import lookup_join
 from breachbook.schema import RETRACT
-from breachbook.session import materialize
+from breachbook.session import in_session, materialize
 from breachbook.sources.parts import PART, parts_of, read_parts, rewrite_parts, stored_parts
 from breachbook.sources.store import Commit
 from breachbook.streaming.change_feed import day_number, is_late, is_opening
@@ -51,7 +51,10 @@ def milestones(updates: DataFrame) -> DataFrame:
 
 def update_statuses(commit: Commit, changed: DataFrame) -> None:
     """Restate the days of the changed milestones, and those whose deadlines have just passed."""
-    store, changed = commit.store, materialize(changed)
+    store = commit.store
+    # A stream with state runs without adaptive execution. Its session would ignore the rebalancing
+    # below, and every task would write a file for every day.
+    changed = in_session(store.spark, materialize(changed))
     closings = changed.where(F.col("closing").isNotNull()).select("incident_id", "closing.*")
     closings = closings.withColumn(PART, day_number("changed_at"))
     commit.append(CLOSINGS, closings.hint("rebalance", PART), PART)

@@ -186,6 +186,13 @@ def test_a_status_follows_the_clock_of_the_feed(feed):
     assert status(update(6, 1, "open", 0)) == {1: "retracted"}
 
 
+def test_a_small_batch_writes_one_file_of_statuses_and_closings_a_day(store, feed):
+    updates = [update(n, n, "open", 30 * n, resolution_hours=1) for n in range(96)]
+    assert len(feed(queries.stream_overdue_incidents, *updates)) == 96
+    for name in (deadlines.STATUSES, deadlines.CLOSINGS):
+        assert len(part_files(store.folder(name))) == 2
+
+
 def test_an_alert_is_appended_in_the_batch_of_its_first_match(feed):
     def alerted(*updates):
         return sorted(row[0] for row in feed(queries.stream_watchlist_alerts, *updates))
