stream_overdue_incidents: keep closings out of the stream's state

Symptom: half of the remaining CPU of stream_overdue_incidents went into its stateful aggregation, the cost that grows with every update.
Evidence: each closing update was sorted, shuffled and saved as a group of its own, 292,449 of them, though the closings table already keeps them.
Fix: pass closings straight to that table and aggregate only the rest. The batch is read twice, which Spark counts as a second source, so a stream begun before this change refuses to resume and needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 787 -> 382 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 159 -> 167 MB; at 6 GB of input CPU 1284 -> 750 s, shuffle 1.69 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.44 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 107 -> 235 MB; with hot keys, at 1 GB of input CPU 693 -> 365 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 167 MB.

@@ -30,23 +30,24 @@ def milestones(updates: DataFrame) -> DataFrame:
     """Reduce a stream to one row per `closing` update, per opened incident, and for all the rest.
 
     An incident's row has every day on which it was opened, so that its stored status can be found
-    when an earlier opening arrives.
+    when an earlier opening arrives. Closings bypass Spark's state: they go to a table of their own,
+    and since only the first one counts, a replay among them changes no status.
     """
+    kept = updates.where(~is_late()).withColumn("clock", F.unix_micros("changed_at"))
     retracts = F.col("change_type") == RETRACT
-    closes = retracts | F.col("resolution_hours").isNotNull()
+    closes = F.coalesce(retracts, F.lit(False)) | F.col("resolution_hours").isNotNull()
     closing = F.struct("changed_at", "update_id", retracts.alias("retracts"))
-    keys = F.array(
-        F.when(is_opening(), F.struct("incident_id", F.lit(None).alias("closing"))),
-        F.when(closes, F.struct("incident_id", closing.alias("closing"))),
-    )
-    rows = updates.where(~is_late()).select("changed_at", F.inline(keys))
-    opens = F.col("incident_id").isNotNull() & F.col("closing").isNull()
-    opened_at = F.when(opens, F.col("changed_at"))
-    return rows.groupBy("incident_id", "closing").agg(
+    closings = kept.where(closes).select("incident_id", closing.alias("closing"), "clock")
+
+    opens = is_opening() & F.col("incident_id").isNotNull()
+    opened_id, opened_at = (F.when(opens, F.col(name)) for name in ("incident_id", "changed_at"))
+    others = kept.where(opens | ~closes)
+    opened = others.groupBy(opened_id.alias("incident_id")).agg(
         F.min(opened_at).alias("opened_at"),
         F.collect_set(day_number(opened_at)).alias("opening_days"),
-        F.max(F.unix_micros("changed_at")).alias("clock"),
+        F.max("clock").alias("clock"),
     )
+    return opened.unionByName(closings, allowMissingColumns=True)
 
 
 def update_statuses(commit: Commit, changed: DataFrame) -> None:

@@ -193,6 +193,36 @@ def test_a_small_batch_writes_one_file_of_statuses_and_closings_a_day(store, fee
         assert len(part_files(store.folder(name))) == 2
 
 
+def test_closings_take_no_room_in_the_state_of_the_stream(spark, store, feed):
+    closings = [update(n, 1, "revise", n, resolution_hours=1) for n in range(1, 50)]
+    statuses = feed(queries.stream_overdue_incidents, update(0, 1, "open", 0), *closings)
+    assert statuses == [(1, minute(0), minute(1), "resolved")]
+    assert spark.read.format("statestore").load(f"{store.root}/_stream").count() == 1
+
+
+def test_statuses_with_replays_and_missing_values(feed):
+    updates = [
+        *(update(n, n, "open", 0) for n in (1, 2, 3)),
+        update(4, 1, None, 5, resolution_hours=1),
+        update(5, 2, "retract", 5),
+        update(6, 2, "revise", 5, resolution_hours=1),
+        update(7, 3, "retract", 5) | {"received_at": None},
+        update(8, 4, "open", 10, resolution_hours=0),
+        update(9, 5, "open", 20),
+        update(10, None, "retract", 5),
+        update(11, None, "open", 48 * 60 + 1),
+    ]
+    settled = [
+        (1, minute(0), minute(5), "resolved"),
+        (2, minute(0), minute(5), "retracted"),
+        (3, minute(0), None, "overdue"),
+        (4, minute(10), minute(10), "resolved"),
+    ]
+    job, later = queries.stream_overdue_incidents, update(12, 6, None, 49 * 60)
+    assert sorted(feed(job, *updates, *updates)) == [*settled, (5, minute(20), None, "pending")]
+    assert sorted(feed(job, *updates, later)) == [*settled, (5, minute(20), None, "overdue")]
+
+
 def test_an_alert_is_appended_in_the_batch_of_its_first_match(feed):
     def alerted(*updates):
         return sorted(row[0] for row in feed(queries.stream_watchlist_alerts, *updates))
